@@ -1,6 +1,6 @@
 """Sources and models by name. Each model declares what it reads and is built after that."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +61,11 @@ class Catalog:
         """A catalog in which these tables stand in for the sources or models of their names."""
         return Catalog(self.spark, self.data_dir, {**self._given, **tables})
 
+    def create_views(self, names: Iterable[str]) -> None:
+        """Offer the sources and models to Spark SQL, as temporary views of their names."""
+        for name in names:
+            self[name].createOrReplaceTempView(name)
+
     def _build(self, name: str) -> DataFrame:
         if name in SOURCES:
             return read_source(self.spark, self.data_dir, SOURCES[name])

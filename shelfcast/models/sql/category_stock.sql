@@ -6,8 +6,8 @@ WITH histories AS (
     FROM ${category_sales}
 )
 SELECT retailer_id, month, state, category, valid, sales,
-    list_avg(history) AS usual,
     list_stddev_samp(history) AS spread,
+    if(spread = 0, history[1], list_avg(history)) AS usual,
     spread * 1.96 AS safety_stock,
     safety_stock * ifnull(MAP {'Improving': 1.1, 'Declining': 0.9}[consumer_sentiment_trend], 1)
         AS adjusted,

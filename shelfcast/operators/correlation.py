@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import clip, sum_or_zero
-from shelfcast.functions.columns import as_rows, record
+from shelfcast.functions.columns import choose, record
 from shelfcast.operators.lookups import join_monthly
+from shelfcast.sources.readers import literal_table
 
 
 def correlations(
@@ -20,29 +21,33 @@ def correlations(
     ``monthly`` and may be null. The rows are reduced to moments per month before anything else, so
     the work per row doesn't grow with the indicators. A constant variable has no correlation.
     """
-    months = join_monthly(_monthly_moments(rows, measures), monthly, indicators).withColumns(
-        {name: record(mean=name, least=name, greatest=name) for name in indicators}
+    variables = F.explode(F.lit([*measures, *indicators]))
+    summaries = {name: F.col(name) for name in measures} | {
+        name: record(mean=name, least=name, greatest=name) for name in indicators
+    }
+    # A month without rows keeps every pair in the result, also when there are no rows at all.
+    blank_month = literal_table(rows.sparkSession, [(0,)], "n bigint")
+    months = join_monthly(_monthly_moments(rows, measures), monthly, indicators)
+    pairs = (
+        months.unionByName(blank_month, allowMissingColumns=True)
+        .withColumn("variable_x", variables)
+        .withColumn("variable_y", variables)
+        .withColumns({side: choose(f"variable_{side}", summaries) for side in "xy"})
     )
-
-    def within_month(x: str, y: str) -> Column:
-        return F.col(f"{x}_by_{y}") if x in measures and y in measures else F.lit(0.0)
-
-    def pair(x: str, y: str) -> Column:
-        moments = record(
-            n="n", x=x, y=y, xx=within_month(x, x), yy=within_month(y, y), xy=within_month(x, y)
-        )
-        has_both = F.isnotnull(f"{x}.mean") & F.isnotnull(f"{y}.mean")
-        return record(variable_x=F.lit(x), variable_y=F.lit(y), moments=F.when(has_both, moments))
-
-    pairs = (pair(x, y) for x, y in product([*measures, *indicators], repeat=2))
-    return _pool_months(months.select(as_rows(pairs)).select("variable_x", "variable_y", "moments.*"))
+    has_both = F.isnotnull("x.mean") & F.isnotnull("y.mean")
+    return _pool_months(pairs.withColumn("n", F.when(has_both, F.col("n"))))
 
 
 def _monthly_moments(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per month: its rows, a summary of each measure, and their covariances by 'x y'."""
+    pairs = list(product(measures, repeat=2))
+    covariances = F.map_from_arrays(
+        F.lit([f"{x} {y}" for x, y in pairs]), F.array(*(F.covar_pop(x, y) for x, y in pairs))
+    )
     return rows.groupBy("month").agg(
         F.count("*").alias("n"),
         *(record(mean=F.avg(x), least=F.min(x), greatest=F.max(x)).alias(x) for x in measures),
-        *(F.covar_pop(x, y).alias(f"{x}_by_{y}") for x, y in product(measures, repeat=2)),
+        covariances.alias("covariances"),
     )
 
 
@@ -56,10 +61,13 @@ def _pool_months(moments: DataFrame) -> DataFrame:
         return mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
 
     def scatter(a: str, b: str) -> Column:
-        return F.sum(n * (F.col(a + b) + F.col(f"offset_{a}") * F.col(f"offset_{b}")))
+        within = F.col("covariances")[F.concat_ws(" ", f"variable_{a}", f"variable_{b}")]
+        between = F.col(f"offset_{a}") * F.col(f"offset_{b}")
+        return F.sum(n * (F.coalesce(within, F.lit(0.0)) + between))
 
     def varies(side: str) -> Column:
-        return F.min(f"{side}.least") < F.max(f"{side}.greatest")
+        counted = F.when(n.isNotNull(), F.col(side))
+        return F.min(counted["least"]) < F.max(counted["greatest"])
 
     coefficient = F.try_divide(scatter("x", "y"), F.sqrt(scatter("x", "x") * scatter("y", "y")))
     return (

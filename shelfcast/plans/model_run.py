@@ -78,6 +78,5 @@ def _build_models(sources: Catalog, output_dir: str, steps: StepLog) -> Catalog:
 
     marts = [name for name, model in MODELS.items() if model.is_mart]
     models = sources.replacing(dict(map_concurrently(sources.spark, store, marts)))
-    for name in MODELS:
-        models[name].createOrReplaceTempView(name)
+    models.create_views(MODELS)
     return models
