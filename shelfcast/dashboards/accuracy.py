@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import FORECAST, MAPE_TARGET, SALES, SALES_COLUMNS, SALES_KEY, SERIES_KEY
+from shelfcast.domain import FORECAST, MAPE_TARGET, SALES, SALES_KEY, SERIES_KEY
 from shelfcast.functions.categories import per_category
 from shelfcast.functions.columns import is_true, named
 from shelfcast.models.accuracy import ACTUAL, PERCENTAGE_ERROR
+from shelfcast.operators.lookups import join_sales
 from shelfcast.operators.ranking import approximate_quantiles
 from shelfcast.operators.reshape import by_category
 
@@ -96,10 +97,10 @@ def forecast_lines(forecast_log: DataFrame, sales: DataFrame) -> DataFrame:
         forecast_log.where(is_timely & F.isnotnull("state"))
         .groupBy(*SALES_KEY)
         .agg(*named(per_category(FORECAST, last_issued, FORECAST)))
-        .join(sales.select(*SALES_KEY, *SALES_COLUMNS), list(SALES_KEY), "left")
     )
+    compared = join_sales(chosen, sales, "left")
     return (
-        by_category(chosen, ["retailer_id", "month"], forecast=FORECAST, actual=SALES)
+        by_category(compared, ["retailer_id", "month"], forecast=FORECAST, actual=SALES)
         .where(F.isnotnull("forecast"))
         .groupBy("retailer_id", "month", "category")
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import SALES, SALES_COLUMNS, SALES_KEY, SERIES_KEY
+from shelfcast.domain import SALES, SALES_KEY, SERIES_KEY
 from shelfcast.functions.arithmetic import excess, fraction
 from shelfcast.functions.categories import of_category
 from shelfcast.functions.columns import first_match, named
@@ -17,6 +17,7 @@ from shelfcast.models.marts import (
 )
 from shelfcast.models.metrics import MEAN_DEMAND, SAFETY_STOCK
 from shelfcast.models.staging import current_reports
+from shelfcast.operators.lookups import join_sales
 from shelfcast.operators.reshape import by_category
 from shelfcast.operators.series import SALES_SERIES
 
@@ -142,18 +143,15 @@ def stockout_risk(reports: DataFrame, inventory_metrics: DataFrame) -> DataFrame
         "shortfall": excess(required, stock),
         "risk": first_match(risks, default="Low"),
     }
-    return (
-        current_reports(reports, ["inventory_value"])
-        .join(inventory_metrics, list(SALES_KEY), "left")
-        .select(*SALES_KEY, "category_code", stock, *named(assessment))
+    return join_sales(current_reports(reports, ["inventory_value"]), inventory_metrics, "left").select(
+        *SALES_KEY, "category_code", stock, *named(assessment)
     )
 
 
 def inventory_turnover(reports: DataFrame, sales: DataFrame) -> DataFrame:
     """How often a year each series sells its mean stock, and for how many days that stock lasts."""
     stocked = (
-        current_reports(reports, ["inventory_value"])
-        .join(sales.select(*SALES_KEY, *SALES_COLUMNS), list(SALES_KEY))
+        join_sales(current_reports(reports, ["inventory_value"]), sales)
         .withColumn("sales", of_category("category_code", SALES))
         .where((F.col("inventory_value") >= 0) & (F.col("sales") >= 0))
     )

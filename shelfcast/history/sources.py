@@ -6,19 +6,21 @@ from pyspark.sql.types import DoubleType
 
 from shelfcast.ingest.payloads import Feed
 from shelfcast.operators.merge import latest
+from shelfcast.operators.ordered import OrderedGroups, has_large_group
 from shelfcast.operators.versions import number_versions
+from shelfcast.sources.readers import literal_table
 from shelfcast.sources.stored import StoredTable
 
 # The rows that the table started with come first, whatever their load time.
-_OBSERVATION_ORDER = ("is_fetched", "observed_at", "payload_id")
+_OBSERVATION_ORDER = ("is_fetched", "valid_from", "payload_id")
 
 
 class SourceHistory:
     """The stored versions of the rows that a feed delivers.
 
-    Beside the versions, a log keeps every observation, changed or not. A payload that arrives late
-    may split an old version in two, and only the log shows where the second part begins. The
-    history is therefore the same for any split of the payloads into runs.
+    Beside the versions, a log keeps every record, changed or not. A payload that arrives late may
+    split an old version in two, and only the log shows where the second part begins. The history
+    is therefore the same for any split of the payloads into runs.
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, output_dir: str) -> None:
@@ -27,54 +29,56 @@ class SourceHistory:
         self._measures = [
             field.name for field in feed.target.fields if isinstance(field.dataType, DoubleType)
         ]
-        self._log = StoredTable(spark, f"{output_dir}/{feed.name}_observations")
+        self._log = StoredTable(spark, f"{output_dir}/{feed.name}_record_log")
         self._versions = StoredTable(spark, f"{output_dir}/{feed.name}_history")
 
     def record(self, payloads: DataFrame, initial: DataFrame | None = None) -> None:
         """Add the versions that the payloads bring, all or nothing. Known payloads are skipped.
 
         On the first run, the ``initial`` rows of the source table become the first versions. Later
-        runs renumber only the keys that they observe.
+        runs renumber only the keys for which they have a record.
         """
         # A run that stopped between the two writes left log rows with this same number,
         # so their keys are renumbered now.
         run = self._versions.version() + 1
-        self._log.append(self._new_observations(payloads, initial).withColumn("run", F.lit(run)))
+        self._log.append(self._new_records(payloads).withColumn("run", F.lit(run)))
         log = self._log.read()
         if run == 1:
-            self._versions.overwrite(self._numbered(log))
+            if initial is None:
+                initial = literal_table(payloads.sparkSession, [], self._feed.target.schema)
+            origins = initial.withColumnRenamed("loaded_at", "valid_from")
+            self._versions.overwrite(self._numbered(origins, log))
             return
-        observed = log.where(F.col("run") == run).select(*self._key).distinct()
-        renumbered = self._numbered(log.join(observed, self._key, "left_semi"))
-        others = self.read().join(observed, self._key, "left_anti")
-        self._versions.overwrite(others.unionByName(renumbered))
+
+        stored = self._versions.read()
+        touched = log.where(F.col("run") == run).select(*self._key).distinct()
+        origins = stored.where(~F.col("is_fetched")).join(touched, self._key, "left_semi")
+        renumbered = self._numbered(origins, log.join(touched, self._key, "left_semi"))
+        self._versions.overwrite(stored.join(touched, self._key, "left_anti").unionByName(renumbered))
 
     def read(self) -> DataFrame:
         """All versions, numbered from 1 within their key."""
-        return self._versions.read()
+        return self._versions.read().drop("is_fetched")
 
-    def _new_observations(self, payloads: DataFrame, initial: DataFrame | None) -> DataFrame:
+    def _new_records(self, payloads: DataFrame) -> DataFrame:
+        """Each new payload's last record for each key, once however often it was delivered."""
         if self._log.exists():
             known = self._log.read().select("payload_id").distinct()
-            return self._fetched(payloads.join(known, "payload_id", "left_anti"))
-        if initial is None:
-            return self._fetched(payloads)
-        stored = initial.select(
-            *self._key,
-            *self._measures,
-            F.col("loaded_at").alias("observed_at"),
-            F.lit(False).alias("is_fetched"),
-        )
-        return self._fetched(payloads).unionByName(stored, allowMissingColumns=True)
+            payloads = payloads.join(known, "payload_id", "left_anti")
+        records = self._feed.accepted_records(payloads).withColumnRenamed("fetched_at", "valid_from")
+        return latest(records, [*self._key, "valid_from", "payload_id"], ["position"], self._measures)
 
-    def _fetched(self, payloads: DataFrame) -> DataFrame:
-        """Each accepted payload's last record for each key, once however often it was delivered."""
-        records = self._feed.accepted_records(payloads).withColumnRenamed("fetched_at", "observed_at")
-        observation = [*self._key, "observed_at", "payload_id"]
-        last = latest(records, observation, ["position"], self._measures)
-        return last.withColumn("is_fetched", F.lit(True))
-
-    def _numbered(self, observations: DataFrame) -> DataFrame:
-        return number_versions(
-            observations, self._key, _OBSERVATION_ORDER, self._measures, "observed_at"
+    def _numbered(self, origins: DataFrame, records: DataFrame) -> DataFrame:
+        """The versions of keys, from the rows that they started with and all their records."""
+        shared = [*self._key, *self._measures, "valid_from"]
+        observations = (
+            records.select(*shared, "payload_id")
+            .unionByName(origins.select(*shared), allowMissingColumns=True)
+            .withColumn("is_fetched", F.isnotnull("payload_id"))
+        )
+        groups = OrderedGroups(observations, self._key, _OBSERVATION_ORDER)
+        if has_large_group(records, self._key):
+            groups = groups.sliced_evenly()
+        return number_versions(groups, self._measures).select(
+            *self._key, "version", *self._measures, "valid_from", "valid_to", "is_fetched"
         )

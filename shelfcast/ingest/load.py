@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_concurrently
+from shelfcast.concurrency import map_concurrently, run_concurrently
 from shelfcast.ingest.macro import MACRO_FEED
 from shelfcast.ingest.payloads import Feed, rejected
 from shelfcast.ingest.sales import SALES_FEED
@@ -60,8 +60,11 @@ def load_feed(
     if initial is None:
         initial = literal_table(spark, [], feed.target.schema)
     with cached_verdicts(feed, payloads) as inspected:
-        publish(rejected(inspected), quarantine_path(feed, output_dir))
-        table.create_if_missing(feed.target.conform(initial))
+        run_concurrently(
+            spark,
+            lambda: publish(rejected(inspected), quarantine_path(feed, output_dir)),
+            lambda: table.create_if_missing(feed.target.conform(initial)),
+        )
         records = feed.flatten(inspected)
         touched = table.partitions_of(records)
         if touched:

@@ -55,7 +55,7 @@ class Feed:
     def inspect(self, payloads: DataFrame) -> DataFrame:
         """Add ``records`` to each accepted payload and a ``reason`` to each rejected one.
 
-        A payload is accepted only whole. Its verdict needs no other row, so nothing is shuffled.
+        A payload is accepted only whole, and its verdict depends on no other row.
         """
         envelope, records = F.col("envelope"), F.col("records")
         document = F.get(envelope["documents"], 0)
@@ -66,7 +66,8 @@ class Feed:
             "the body has no records": F.coalesce(F.array_size(records), F.lit(0)) == 0,
         }
         return (
-            payloads.withColumn("envelope", _parse_in_envelope(F.col("body"), self.document))
+            _spread_over_cores(payloads)
+            .withColumn("envelope", _parse_in_envelope(F.col("body"), self.document))
             .withColumn("records", self.records(document))
             .withColumn("reason", first_match(faults))
             .withColumn("records", F.when(F.isnull("reason"), records))
@@ -104,6 +105,12 @@ def rejected(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("reason").isNotNull()).drop("records")
 
 
+def _spread_over_cores(payloads: DataFrame) -> DataFrame:
+    """JSON compresses so well that a few files, read by as few tasks, can hold a lot of parsing."""
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    return payloads.repartition(cores) if len(payloads.inputFiles()) < cores else payloads
+
+
 def _parse_in_envelope(body: Column, schema: str) -> Column:
     """Parse the body as a part of a larger document.
 

@@ -7,6 +7,7 @@ from shelfcast.functions.arithmetic import percentage_error
 from shelfcast.functions.categories import category_names, per_category
 from shelfcast.functions.columns import named
 from shelfcast.functions.dates import month_index
+from shelfcast.operators.lookups import join_sales
 
 ACTUAL = "actual_{}_sales"
 PERCENTAGE_ERROR = "ape_{}"
@@ -21,8 +22,7 @@ def technical_metrics(forecast_log: DataFrame, sales: DataFrame) -> DataFrame:
     actuals = sales.select(
         *SALES_KEY, *named({ACTUAL.format(each): SALES.format(each) for each in CATEGORIES})
     )
-    forecasts = forecast_log.dropDuplicates(["forecast_id", *SALES_KEY])
-    return forecasts.join(actuals, list(SALES_KEY)).select(
+    return join_sales(forecast_log.distinct(), actuals).select(
         "forecast_id",
         *SALES_KEY,
         "model_name",

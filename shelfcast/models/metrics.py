@@ -1,15 +1,16 @@
 """Intermediate models of the sales series: growth, seasonality, demand and safety stock."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import SALES, SALES_COLUMNS, SALES_KEY, SHARE
+from shelfcast.domain import CATEGORIES, SALES, SALES_COLUMNS, SALES_KEY, SHARE
 from shelfcast.functions.arithmetic import growth
 from shelfcast.functions.categories import category_names, per_category
 from shelfcast.functions.dates import month_index
 from shelfcast.models.staging import valid_sales
 from shelfcast.operators.reshape import by_category
 from shelfcast.operators.series import SALES_SERIES
+from shelfcast.operators.trailing import with_trailing_moments
 
 PREVIOUS_SALES = "prev_month_{}_sales"
 GROWTH = "mom_growth_{}"
@@ -54,22 +55,12 @@ def with_safety_stock(
     sales: DataFrame, rows: int = DEMAND_HISTORY_ROWS, service_factor: float = SERVICE_FACTOR
 ) -> DataFrame:
     """Add the mean and spread of the series' preceding sales, and the safety stock they imply."""
-
-    def exact_if_constant(mean: Column, spread: Column, previous: Column) -> Column:
-        # A constant series has a safety band of no width, which a rounded mean would miss.
-        return F.when(spread == 0, previous).otherwise(mean)
-
-    return (
-        sales.withColumns(
-            per_category(MEAN_DEMAND, SALES_SERIES.trailing_mean, SALES, rows=rows)
-            | per_category(DEMAND_SPREAD, SALES_SERIES.trailing_stddev, SALES, rows=rows)
-            | per_category(PREVIOUS_SALES, SALES_SERIES.previous, SALES)
-        )
-        .withColumns(
-            per_category(MEAN_DEMAND, exact_if_constant, MEAN_DEMAND, DEMAND_SPREAD, PREVIOUS_SALES)
-            | per_category(SAFETY_STOCK, lambda spread: service_factor * spread, DEMAND_SPREAD)
-        )
-        .drop(*category_names(PREVIOUS_SALES))
+    outputs = {
+        SALES.format(category): (MEAN_DEMAND.format(category), DEMAND_SPREAD.format(category))
+        for category in CATEGORIES
+    }
+    return with_trailing_moments(sales, SALES_SERIES, outputs, rows).withColumns(
+        per_category(SAFETY_STOCK, lambda spread: service_factor * spread, DEMAND_SPREAD)
     )
 
 

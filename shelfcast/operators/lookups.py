@@ -1,10 +1,11 @@
-"""Attach the economy and the climate to rows that have a month and a state."""
+"""Attach the economy, the climate and the sales to rows that have their keys."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.domain import SALES_KEY
 from shelfcast.functions.dates import month_code
 
 
@@ -32,3 +33,13 @@ def join_climate(
     normals = climate.select("state", F.col("month").alias("month_code"), *columns)
     coded = rows.withColumn("month_code", month_code("month"))
     return coded.join(normals, ["state", "month_code"], how).select(*rows.columns, *columns)
+
+
+def join_sales(rows: DataFrame, sales: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of a table that has one row per retailer, month and state.
+
+    Such a table is the largest there is, but a few compressed columns of it can look small enough
+    to broadcast. The hint keeps to a sort-merge join, which can spill and whose hot keys adaptive
+    execution splits.
+    """
+    return rows.join(sales.hint("merge"), list(SALES_KEY), how)

@@ -88,12 +88,6 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Measure the groups, and slice them if any is too large for one task."""
-        groups = cls(rows, keys, order)
-        return groups.sliced_evenly() if has_large_group(rows, keys) else groups
-
     def sliced_by(self, label: Column) -> "OrderedGroups":
         """Slice by a non-null label that never decreases along the order, such as the hour."""
         return replace(self, frame=self.frame.withColumn(_SLICE, label))

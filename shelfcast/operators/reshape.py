@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import CATEGORIES
-from shelfcast.functions.columns import as_rows, named, record
+from shelfcast.functions.columns import named
 
 SUBTOTAL = "ALL"
 
@@ -17,14 +17,12 @@ def by_category(rows: DataFrame, keep: Sequence[str], **templates: str) -> DataF
 
     ``by_category(rows, ["month"], sales="category_{}_sales")`` gives month, category and sales.
     """
-    records = [
-        record(
-            category=F.lit(category),
-            **{name: template.format(category) for name, template in templates.items()},
-        )
-        for category in CATEGORIES
-    ]
-    return rows.select(*keep, as_rows(records))
+
+    def fields(category: str) -> str:
+        values = (f"{template.format(category)} AS {name}" for name, template in templates.items())
+        return f"struct('{category}' AS category, {', '.join(values)})"
+
+    return rows.selectExpr(*keep, f"inline(array({', '.join(map(fields, CATEGORIES))}))")
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:

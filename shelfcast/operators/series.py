@@ -35,10 +35,6 @@ class MonthlySeries:
         """All rows of ``whole`` before the current one."""
         return self.in_order(*within).rowsBetween(Window.unboundedPreceding, -1)
 
-    def preceding(self, rows: int) -> WindowSpec:
-        """Up to ``rows`` rows before the current one."""
-        return self.in_order().rowsBetween(-rows, -1)
-
     def months_between(self, first: int, last: int) -> WindowSpec:
         """The rows from ``first`` to ``last`` calendar months after the current one."""
         return self.whole().orderBy(month_index(self.month)).rangeBetween(first, last)
@@ -61,11 +57,7 @@ class MonthlySeries:
 
     def trailing_mean(self, value: ColumnOrName, rows: int) -> Column:
         """The mean of up to ``rows`` rows before the current one."""
-        return F.avg(value).over(self.preceding(rows))
-
-    def trailing_stddev(self, value: ColumnOrName, rows: int) -> Column:
-        """The sample standard deviation of up to ``rows`` rows before the current one."""
-        return F.stddev_samp(value).over(self.preceding(rows))
+        return F.avg(value).over(self.in_order().rowsBetween(-rows, -1))
 
     def filled_once(self, value: ColumnOrName) -> Column:
         """The value, or else that of the previous row. Filled values aren't passed on."""

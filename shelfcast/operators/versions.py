@@ -66,29 +66,18 @@ def _unchanged(old: Column, new: Column, field: StructField) -> Column:
     return old[field.name].eqNullSafe(new[field.name])
 
 
-def number_versions(
-    observations: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    measures: Sequence[str],
-    observed_at: str,
-) -> DataFrame:
-    """Turn each key's observations into numbered versions with ``valid_from`` and ``valid_to``.
+def number_versions(observations: OrderedGroups, measures: Sequence[str]) -> DataFrame:
+    """Keep the observations that open a version, and add ``version`` and ``valid_to``.
 
-    An observation opens a version if its measures differ from the one just before it; null equals
-    null. A key may have any number of observations: large ones are spread over several tasks.
+    Each observation has a ``valid_from``. It opens a version if its measures differ from the one
+    just before it in its group; null equals null.
     """
-    versions = (
-        OrderedGroups.of(observations, key, order)
-        .scan(previous=previous_row(*measures))
+    return (
+        observations.scan(previous=previous_row(*measures))
         .where(~F.col("previous").eqNullSafe(F.struct(*measures)))
-        .scan(earlier_versions=total_before(F.lit(1)), successor=next_row(observed_at))
+        .scan(earlier_versions=total_before(F.lit(1)), successor=next_row("valid_from"))
         .rows()
-    )
-    return versions.select(
-        *key,
-        (F.col("earlier_versions") + 1).cast("int").alias("version"),
-        *measures,
-        F.col(observed_at).alias("valid_from"),
-        F.col("successor")[observed_at].alias("valid_to"),
+        .withColumn("version", (F.col("earlier_versions") + 1).cast("int"))
+        .withColumn("valid_to", F.col("successor.valid_from"))
+        .drop("previous", "earlier_versions", "successor")
     )

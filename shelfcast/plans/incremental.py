@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import run_concurrently
 from shelfcast.domain import SALES_COLUMNS, SALES_KEY, SERIES_KEY
 from shelfcast.ingest.payloads import APPLY_ORDER
 from shelfcast.ingest.sales import SALES_FEED
@@ -20,10 +21,12 @@ def update_inventory_mart(tables: Catalog, payloads: DataFrame, path: str) -> Da
     other months come from the mart itself, so each update builds on the ones before it.
     """
     mart = KeyedTable(tables.spark, path, SALES_KEY)
-    mart.create_if_missing(tables["inventory_mart"])
-
-    records = SALES_FEED.accepted_records(payloads)
-    revised = materialize(latest(records, SALES_KEY, APPLY_ORDER, SALES_COLUMNS), "revised-sales")
+    changes = latest(SALES_FEED.accepted_records(payloads), SALES_KEY, APPLY_ORDER, SALES_COLUMNS)
+    revised, _ = run_concurrently(
+        tables.spark,
+        lambda: materialize(changes, "revised-sales"),
+        lambda: mart.create_if_missing(tables["inventory_mart"]),
+    )
     other_months = (
         mart.read()
         .join(revised.select(*SERIES_KEY).distinct(), list(SERIES_KEY), "left_semi")

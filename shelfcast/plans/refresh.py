@@ -13,6 +13,7 @@ from shelfcast.ingest.payloads import Feed
 from shelfcast.models.catalog import Catalog
 from shelfcast.models.marts import ADJUSTED_SAFETY_STOCK, RECOMMENDATION
 from shelfcast.models.metrics import GROWTH
+from shelfcast.operators.lookups import join_sales
 from shelfcast.plans.model_run import ModelRun, run_models
 from shelfcast.plans.steps import StepLog
 from shelfcast.quality.column_tests import CORRECTED_TESTS
@@ -48,4 +49,4 @@ def refreshed_plan(run: ModelRun) -> DataFrame:
     growth = run.snapshot.select(
         *SALES_KEY, *category_names(GROWTH), F.col("valid_from").alias("snapshot_at")
     )
-    return plan.join(growth, list(SALES_KEY), "left")
+    return join_sales(plan, growth, "left")

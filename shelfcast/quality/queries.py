@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import run_concurrently
 from shelfcast.domain import SALES_COLUMNS, SALES_KEY
 from shelfcast.models.catalog import Catalog
 from shelfcast.quality import sales
@@ -55,8 +56,11 @@ def sales_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store clean and suspect sales rows as two tables, and return the suspect ones."""
     folder = output_folder(spark, output_dir)
     clean, suspect = sales.split_sales(Catalog(spark, data_dir)["retail_sales"])
-    publish(clean, f"{folder}/clean_sales")
-    quarantined = publish(suspect, f"{folder}/quarantined_sales")
+    _, quarantined = run_concurrently(
+        spark,
+        lambda: publish(clean, f"{folder}/clean_sales"),
+        lambda: publish(suspect, f"{folder}/quarantined_sales"),
+    )
     return quarantined.select(*SALES_KEY, *SALES_COLUMNS, *sales.QUARANTINE_FLAGS)
 
 

@@ -48,7 +48,7 @@ class KeyedTable:
         """Add or replace rows, one per key, all or nothing. Returns the version that has them."""
         version = self.version() + 1
         self._table.append(self._stamped(rows, version, is_change=True))
-        if len(self._table.folders().get(_CHANGES, [])) >= self._compact_after:
+        if self._pending_upserts() >= self._compact_after:
             self.compact()
         return version
 
@@ -67,9 +67,13 @@ class KeyedTable:
         changed_keys = changes.select(*self._key)
         if self._order:
             changes = changes.unionByName(base.join(changed_keys, self._key, "left_semi"))
-        winners = latest(changes, self._key, [*self._order, WRITTEN_IN])
+        if self._order or self._pending_upserts() > 1:
+            changes = latest(changes, self._key, [*self._order, WRITTEN_IN])
         untouched = base.join(changed_keys, self._key, "left_anti")
-        return untouched.unionByName(winners).select(*base.columns)
+        return untouched.unionByName(changes).select(*base.columns)
+
+    def _pending_upserts(self) -> int:
+        return len(self._table.folders().get(_CHANGES, []))
 
     @staticmethod
     def _stamped(rows: DataFrame, version: int, is_change: bool) -> DataFrame:

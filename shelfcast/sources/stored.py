@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources.files import Folder
 from shelfcast.sources.readers import literal_table
+from shelfcast.sources.writers import parquet_writer
 
 _PARTITION_COLUMN = "part"
 _WHOLE_TABLE = "all"
@@ -111,10 +112,10 @@ class StoredTable:
         """Write rows to a new folder and return where each partition went."""
         path = f"{self.path}/{name}"
         if self._partition_by is None:
-            rows.write.parquet(path)
+            parquet_writer(rows).save(path)
             return {_WHOLE_TABLE: name}
         labelled = rows.withColumn(_PARTITION_COLUMN, self._partition_by)
-        labelled.write.partitionBy(_PARTITION_COLUMN).parquet(path)
+        parquet_writer(labelled).save(path, partitionBy=_PARTITION_COLUMN)
         prefix = f"{_PARTITION_COLUMN}="
         return {
             entry.removeprefix(prefix): f"{name}/{entry}"

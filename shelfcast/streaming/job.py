@@ -13,6 +13,7 @@ from shelfcast.sources.files import Folder
 from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.readers import read_source, source_path
 from shelfcast.sources.schemas import TableSpec
+from shelfcast.sources.writers import parquet_writer
 
 REPLAY_BATCHES = 3
 
@@ -92,8 +93,8 @@ class StreamJob(ABC):
         folder = Folder(self.spark, self.folder)
         if not folder.has("landing"):
             name = f"landing-{uuid4().hex}"
-            writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / files))
-            writer.parquet(f"{self.folder}/{name}")
+            rows_per_file = ceil(rows.count() / files)
+            parquet_writer(rows).save(f"{self.folder}/{name}", maxRecordsPerFile=rows_per_file)
             folder.create_text("landing", name)
         return f"{self.folder}/{folder.read_text('landing')}"
 

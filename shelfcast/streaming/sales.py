@@ -41,7 +41,7 @@ class SalesLoad(StreamJob):
 
     def apply_batch(self, batch: DataFrame) -> None:
         with cached_verdicts(SALES_FEED, batch) as inspected:
-            self.quarantine.upsert(rejected(inspected))
+            self.quarantine.upsert(rejected(inspected).distinct())
             self.table.upsert(SALES_FEED.newest(SALES_FEED.flatten(inspected)))
 
     def result(self) -> DataFrame:

@@ -51,11 +51,12 @@ def test_upsert_equals_applying_changes_one_by_one(spark):
     assert sorted(map(tuple, merged.collect())) == sorted(expected.values())
 
 
-def test_scans_equal_a_loop_over_each_group(spark, either_way):
+@pytest.mark.parametrize("sliced", [False, True])
+def test_scans_equal_a_loop_over_each_group(spark, tiny_tasks, sliced):
     rows = [*skewed_rows([None, None, -3, 1, 8]), ("single", 0, 4)]
-    scanned = OrderedGroups.of(
-        literal_table(spark, rows, "key string, place int, value int"), ["key"], ["place"]
-    ).scan(
+    table = literal_table(spark, rows, "key string, place int, value int")
+    groups = OrderedGroups(table, ["key"], ["place"])
+    scanned = (groups.sliced_evenly() if sliced else groups).scan(
         before=previous_row("value"),
         after=next_row("value"),
         total=total_before("value"),
@@ -73,7 +74,8 @@ def test_scans_equal_a_loop_over_each_group(spark, either_way):
 
 
 def test_slicing_spreads_one_hot_group(spark, tiny_tasks):
-    groups = OrderedGroups.of(spark.range(100).withColumn("key", F.lit(1)), ["key"], ["id"])
+    one_group = spark.range(100).withColumn("key", F.lit(1))
+    groups = OrderedGroups(one_group, ["key"], ["id"]).sliced_evenly()
     assert max(size for _, size in groups.frame.groupBy("_slice").count().collect()) <= 10
 
 

@@ -9,6 +9,9 @@ from shelfcast.ingest.load import FEEDS
 from shelfcast.models.catalog import Catalog
 from shelfcast.registry import QUERIES
 
+# The JVM only interprets longer methods, which makes them about ten times as slow.
+JVM_HUGE_METHOD_BYTES = 8000
+
 WITHOUT_STORAGE = [
     name for name, query in QUERIES.items() if "output_dir" not in inspect.signature(query).parameters
 ]
@@ -70,3 +73,11 @@ def test_each_body_is_parsed_once(spark, sample_dir, plan_of, feed):
     tables = Catalog(spark, sample_dir)
     records = feed.accepted_records(tables[feed.payloads.name])
     assert plan_of(feed.apply(tables[feed.target.name], records)).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("name", ["inventory_mart", "forecast_features"])
+def test_generated_methods_are_short_enough_to_be_compiled(spark, sample_dir, setting, capsys, name):
+    with setting("spark.sql.adaptive.enabled", "false"):
+        Catalog(spark, sample_dir)[name].explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < JVM_HUGE_METHOD_BYTES
