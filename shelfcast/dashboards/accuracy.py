@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import FORECAST, MAPE_TARGET, SALES, SALES_KEY, SERIES_KEY
-from shelfcast.functions.categories import per_category
+from shelfcast.functions.arithmetic import percentage_error, positive
+from shelfcast.functions.categories import of_category, per_category
 from shelfcast.functions.columns import is_true, named
 from shelfcast.models.accuracy import ACTUAL, PERCENTAGE_ERROR
 from shelfcast.operators.lookups import join_sales
@@ -86,6 +87,27 @@ def champions(metrics: DataFrame) -> DataFrame:
     )
 
 
+def forecast_value_added(metrics: DataFrame, sales: DataFrame) -> DataFrame:
+    """Whether each model's timely forecasts beat simply repeating the same month of last year.
+
+    Both are scored on the same forecasts: those whose series had positive sales a year earlier.
+    """
+    last_year = sales.withColumn("month", F.add_months("month", 12))
+    naive = positive(of_category("category", SALES))
+    return (
+        join_sales(scored_forecasts(metrics.where(F.col("horizon") > 0)), last_year)
+        .withColumn("naive_ape", percentage_error("actual", naive))
+        .where(F.isnotnull("naive_ape"))
+        .groupBy("model", "category")
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg("ape").alias("mape"),
+            F.avg("naive_ape").alias("naive_mape"),
+        )
+        .withColumn("value_added", F.col("naive_mape") - F.col("mape"))
+    )
+
+
 def forecast_lines(forecast_log: DataFrame, sales: DataFrame) -> DataFrame:
     """Per retailer, month and category, the states' last timely forecasts against their sales."""
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.domain import SALES, SALES_KEY, SERIES_KEY
 from shelfcast.functions.arithmetic import excess, fraction
-from shelfcast.functions.categories import of_category
+from shelfcast.functions.categories import category_names, of_category, per_category
 from shelfcast.functions.columns import first_match, named
 from shelfcast.models.marts import (
     ADJUSTED_SAFETY_STOCK,
@@ -13,9 +13,10 @@ from shelfcast.models.marts import (
     RECOMMENDATION,
     RECOMMENDATIONS,
     stock_plan,
+    with_adjusted_safety_stock,
     with_recommendations,
 )
-from shelfcast.models.metrics import MEAN_DEMAND, SAFETY_STOCK
+from shelfcast.models.metrics import DEMAND_HISTORY_ROWS, MEAN_DEMAND, SAFETY_STOCK, SERVICE_FACTOR
 from shelfcast.models.staging import current_reports
 from shelfcast.operators.lookups import join_sales
 from shelfcast.operators.reshape import by_category
@@ -86,6 +87,66 @@ def safety_stock_panel(
         safety_stock=SAFETY_STOCK,
         adjusted_safety_stock=ADJUSTED_SAFETY_STOCK,
     )
+    return _with_last_reported_stock(targets, reports)
+
+
+def replenishment_plan(sales: DataFrame, macro_trends: DataFrame, reports: DataFrame) -> DataFrame:
+    """What each series should order for the month after its latest one.
+
+    The mart judges months that have passed. This carries its rule one month ahead: the target is
+    the mean of the last twelve rows plus their safety stock, adjusted for the latest sentiment. The
+    order is what the last reported stock lacks of that; it is null where either is unknown.
+    """
+    age = F.row_number().over(SALES_SERIES.whole().orderBy(F.desc("month")))
+    demand = per_category(MEAN_DEMAND, F.avg, SALES) | per_category(
+        SAFETY_STOCK, lambda value: SERVICE_FACTOR * F.stddev_samp(value), SALES
+    )
+    last_year = (
+        sales.withColumn("age", age)
+        .where(F.col("age") <= DEMAND_HISTORY_ROWS)
+        .groupBy(*SERIES_KEY)
+        .agg(F.max("month").alias("month"), *named(demand))
+    )
+    targets = by_category(
+        with_adjusted_safety_stock(last_year, macro_trends),
+        SERIES_KEY,
+        month="month",
+        expected_demand=MEAN_DEMAND,
+        adjusted_safety_stock=ADJUSTED_SAFETY_STOCK,
+    )
+    target_stock = F.col("expected_demand") + F.col("adjusted_safety_stock")
+    return _with_last_reported_stock(targets, reports).withColumns(
+        {
+            "month": F.add_months("month", 1),
+            "order_value": excess(target_stock, F.col("current_stock")),
+        }
+    )
+
+
+def recommendation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The stock advice that changes between two states of the inventory metrics.
+
+    ``sales_revised`` is false where only an earlier month of the series was added or revised.
+    """
+
+    def advice(metrics: DataFrame, name: str) -> DataFrame:
+        columns = F.struct(*category_names(SALES, RECOMMENDATION))
+        return with_recommendations(metrics).select(*SALES_KEY, columns.alias(name))
+
+    pairs = by_category(
+        join_sales(advice(before, "old"), advice(after, "new")),
+        SALES_KEY,
+        recommendation_before=f"old.{RECOMMENDATION}",
+        recommendation_after=f"new.{RECOMMENDATION}",
+        sales_before=f"old.{SALES}",
+        sales_after=f"new.{SALES}",
+    )
+    changed = pairs.where(F.col("recommendation_before") != F.col("recommendation_after"))
+    return changed.withColumn("sales_revised", F.col("sales_before") != F.col("sales_after"))
+
+
+def _with_last_reported_stock(targets: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add to each series and category the last stock reported by its ``month``."""
     stock = (
         current_reports(reports, ["inventory_value"])
         .where(F.isnotnull("inventory_value"))

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.dashboards import accuracy, business, economy, inventory, summary, weather
 from shelfcast.domain import SALES_KEY
 from shelfcast.functions.categories import category_names
+from shelfcast.ingest.load import after_load
+from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.models.catalog import Catalog
 from shelfcast.models.marts import ADJUSTED_SAFETY_STOCK, RECOMMENDATION, stock_plan
 from shelfcast.models.queries import technical_metrics
@@ -35,6 +37,12 @@ def forecast_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.champions(technical_metrics(spark, data_dir))
 
 
+def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each logged model gains over repeating the same month of last year."""
+    sales = Catalog(spark, data_dir)["retail_sales"]
+    return accuracy.forecast_value_added(technical_metrics(spark, data_dir), sales)
+
+
 def forecast_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retailer's last timely forecasts against its actual sales."""
     tables = Catalog(spark, data_dir)
@@ -67,6 +75,23 @@ def safety_stock_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each series should order for its coming month."""
+    tables = Catalog(spark, data_dir)
+    return inventory.replenishment_plan(
+        tables["retail_sales"], tables["macro_trends"], tables["business_performance"]
+    )
+
+
+def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock recommendations that loading the sales payloads overturns."""
+    tables = Catalog(spark, data_dir)
+    loaded = tables.replacing({"retail_sales": after_load(SALES_FEED, tables)})
+    return inventory.recommendation_changes(
+        tables["inventory_metrics"], loaded["inventory_metrics"]
+    )
+
+
 def safety_stock_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service level that base and adjusted safety stock would have given."""
     tables = Catalog(spark, data_dir)

@@ -105,7 +105,8 @@ def stockout_classifier(
 ) -> DataFrame:
     """Store a model of next month's stockouts and give the held-out reports their probability."""
     reports = Catalog(spark, data_dir)["business_performance"]
-    return stockouts.predict_stockouts(reports, output_folder(spark, output_dir))
+    path = f"{output_folder(spark, output_dir)}/stockout_model"
+    return stockouts.predict_stockouts(reports, path)
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,10 +60,10 @@ def seasonal_clusters(
     The mean profiles are stored as ``seasonal_cluster_profiles``.
     """
     spark = profiles.sparkSession
-    in_order = F.sort_array(F.collect_list(F.struct("month_number", "seasonal_factor")))
-    vectors = materialize(
-        profiles.groupBy(*PROFILE_KEY).agg(in_order["seasonal_factor"].alias("factors")), "profiles"
-    )
+    # Rounding keeps profiles that differ only by floating-point noise from counting as distinct.
+    entry = F.struct("month_number", F.round("seasonal_factor", 12).alias("factor"))
+    factors = F.sort_array(F.collect_list(entry))["factor"].alias("factors")
+    vectors = materialize(profiles.groupBy(*PROFILE_KEY).agg(factors), "profiles")
 
     def fit(category: str) -> Clustering | None:
         return kmeans(vectors.where(F.col("category") == category), "factors", clusters)

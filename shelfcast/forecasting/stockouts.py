@@ -1,10 +1,10 @@
 """The probability of a stockout, learned from each series' earlier business reports."""
 
 from datetime import date
-from uuid import uuid4
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from shelfcast.functions.columns import flag, named
 from shelfcast.models.features import calendar_features
 from shelfcast.models.staging import current_reports
 from shelfcast.operators.series import REPORT_SERIES
+from shelfcast.sources.pipelines import load_pipeline, publish_pipeline
 from shelfcast.sources.scratch import materialize
 
 # A slight penalty keeps the fit finite where a feature separates the outcomes perfectly.
@@ -43,35 +44,35 @@ def _features() -> dict[str, Column]:
 
 
 def stockout_examples(reports: DataFrame) -> DataFrame:
-    """The current reports that have an outcome and a report the month before, with ``features``."""
+    """The current reports that have an outcome and a report the month before, with their inputs."""
     features = _features()
     follows_a_report = F.add_months(REPORT_SERIES.previous("month"), 1) == F.col("month")
-    examples = (
+    return (
         current_reports(reports, ["stockout_events", "inventory_value", "total_demand"])
         .withColumn("had_stockout", F.col("stockout_events") > 0)
         .select(*_OUTPUT, *named(features), follows_a_report.alias("follows_a_report"))
         .where(F.col("follows_a_report") & F.isnotnull("had_stockout"))
+        .drop("follows_a_report")
         .fillna(0, list(features))
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(examples).select(*_OUTPUT, "features")
 
 
 def predict_stockouts(
-    reports: DataFrame, output_dir: str, holdout_start: date = HOLDOUT_START
+    reports: DataFrame, model_path: str, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
     """Fit and store a logistic regression, and give the held-out examples its probabilities."""
+    spark = reports.sparkSession
     examples = materialize(stockout_examples(reports), "stockout-examples")
     training = examples.where(F.col("month") < holdout_start)
     held_out = examples.where(F.col("month") >= holdout_start)
     if training.isEmpty():
         return held_out.select(*_OUTPUT, F.lit(UNINFORMED_PROBABILITY).alias("probability"))
 
-    # Reweighted least squares converges in a handful of passes, where gradient descent needs dozens.
-    estimator = GeneralizedLinearRegression(
+    inputs = VectorAssembler(inputCols=examples.drop(*_OUTPUT).columns, outputCol="features")
+    # Reweighted least squares converges in a few passes, where gradient descent needs dozens.
+    regression = GeneralizedLinearRegression(
         family="binomial", regParam=PENALTY, predictionCol="probability"
     )
-    path = f"{output_dir}/stockout_models/{uuid4().hex}"
-    estimator.fit(training.withColumn("label", F.col("had_stockout").cast("double"))).save(path)
-    model = GeneralizedLinearRegressionModel.load(path)
-    return model.transform(held_out).select(*_OUTPUT, "probability")
+    labelled = training.withColumn("label", F.col("had_stockout").cast("double"))
+    publish_pipeline(spark, Pipeline(stages=[inputs, regression]).fit(labelled), model_path)
+    return load_pipeline(spark, model_path).transform(held_out).select(*_OUTPUT, "probability")

@@ -30,7 +30,9 @@ class SourceHistory:
             field.name for field in feed.target.fields if isinstance(field.dataType, DoubleType)
         ]
         self._log = StoredTable(spark, f"{output_dir}/{feed.name}_record_log")
-        self._versions = StoredTable(spark, f"{output_dir}/{feed.name}_history")
+        self._versions = StoredTable(
+            spark, f"{output_dir}/{feed.name}_history", feed.partitioning()
+        )
 
     def record(self, payloads: DataFrame, initial: DataFrame | None = None) -> None:
         """Add the versions that the payloads bring, all or nothing. Known payloads are skipped.
@@ -42,31 +44,35 @@ class SourceHistory:
         # so their keys are renumbered now.
         run = self._versions.version() + 1
         self._log.append(self._new_records(payloads).withColumn("run", F.lit(run)))
-        log = self._log.read()
-        if run == 1:
-            if initial is None:
-                initial = literal_table(payloads.sparkSession, [], self._feed.target.schema)
-            origins = initial.withColumnRenamed("loaded_at", "valid_from")
-            self._versions.overwrite(self._numbered(origins, log))
+        if self._versions.exists():
+            self._renumber(run)
             return
-
-        stored = self._versions.read()
-        touched = log.where(F.col("run") == run).select(*self._key).distinct()
-        origins = stored.where(~F.col("is_fetched")).join(touched, self._key, "left_semi")
-        renumbered = self._numbered(origins, log.join(touched, self._key, "left_semi"))
-        self._versions.overwrite(stored.join(touched, self._key, "left_anti").unionByName(renumbered))
+        if initial is None:
+            initial = literal_table(payloads.sparkSession, [], self._feed.target.schema)
+        origins = initial.withColumnRenamed("loaded_at", "valid_from")
+        self._versions.overwrite(self._numbered(origins, self._log.read()))
 
     def read(self) -> DataFrame:
         """All versions, numbered from 1 within their key."""
         return self._versions.read().drop("is_fetched")
 
+    def _renumber(self, run: int) -> None:
+        """Redo the keys that have a record from this run, rewriting only their partitions."""
+        key, log = self._key, self._log.read()
+        touched = log.where(F.col("run") == run).select(*key).distinct()
+        partitions = self._versions.partitions_of(touched)
+        stored = self._versions.read(partitions)
+        origins = stored.where(~F.col("is_fetched")).join(touched, key, "left_semi")
+        renumbered = self._numbered(origins, log.join(touched, key, "left_semi"))
+        untouched = stored.join(touched, key, "left_anti")
+        self._versions.replace_partitions(untouched.unionByName(renumbered), partitions)
+
     def _new_records(self, payloads: DataFrame) -> DataFrame:
-        """Each new payload's last record for each key, once however often it was delivered."""
+        """What the payloads that aren't in the log yet say about each key."""
         if self._log.exists():
             known = self._log.read().select("payload_id").distinct()
             payloads = payloads.join(known, "payload_id", "left_anti")
-        records = self._feed.accepted_records(payloads).withColumnRenamed("fetched_at", "valid_from")
-        return latest(records, [*self._key, "valid_from", "payload_id"], ["position"], self._measures)
+        return self._feed.statements(payloads).withColumnRenamed("loaded_at", "valid_from")
 
     def _numbered(self, origins: DataFrame, records: DataFrame) -> DataFrame:
         """The versions of keys, from the rows that they started with and all their records."""

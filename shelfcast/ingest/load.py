@@ -1,4 +1,4 @@
-"""The load jobs: gate the payloads, quarantine the bad ones and upsert the rest."""
+"""The load jobs: quarantine the bad payloads and upsert the rest."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,13 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_concurrently, run_concurrently
+from shelfcast.concurrency import map_concurrently
 from shelfcast.ingest.macro import MACRO_FEED
 from shelfcast.ingest.payloads import Feed, rejected
 from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.ingest.weather import WEATHER_FEED
 from shelfcast.models.catalog import Catalog
-from shelfcast.operators.reshape import union_all
 from shelfcast.sources.readers import literal_table
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored import StoredTable, publish
@@ -22,8 +21,7 @@ FEEDS = (SALES_FEED, MACRO_FEED, WEATHER_FEED)
 
 def target_table(spark: SparkSession, feed: Feed, output_dir: str) -> StoredTable:
     """The stored table that the feed is loaded into."""
-    partition_by = F.year("month") if feed.partitioned_by_year else None
-    return StoredTable(spark, f"{output_dir}/{feed.target.name}", partition_by)
+    return StoredTable(spark, f"{output_dir}/{feed.target.name}", feed.partitioning())
 
 
 def quarantine_path(feed: Feed, output_dir: str) -> str:
@@ -60,11 +58,8 @@ def load_feed(
     if initial is None:
         initial = literal_table(spark, [], feed.target.schema)
     with cached_verdicts(feed, payloads) as inspected:
-        run_concurrently(
-            spark,
-            lambda: publish(rejected(inspected), quarantine_path(feed, output_dir)),
-            lambda: table.create_if_missing(feed.target.conform(initial)),
-        )
+        publish(rejected(inspected), quarantine_path(feed, output_dir))
+        table.create_if_missing(feed.target.conform(initial))
         records = feed.flatten(inspected)
         touched = table.partitions_of(records)
         if touched:
@@ -77,34 +72,17 @@ def load_from_catalog(feed: Feed, tables: Catalog, output_dir: str) -> DataFrame
     return load_feed(feed, tables[feed.payloads.name], output_dir, tables[feed.target.name])
 
 
+def after_load(feed: Feed, tables: Catalog) -> DataFrame:
+    """The feed's source table as its load would leave it, without changing any stored table."""
+    return feed.apply(tables[feed.target.name], feed.accepted_records(tables[feed.payloads.name]))
+
+
 def after_loads(tables: Catalog) -> Catalog:
     """The catalog as the three loads would leave it, without changing any stored table."""
 
     def loaded(feed: Feed) -> tuple[str, DataFrame]:
-        records = feed.accepted_records(tables[feed.payloads.name])
-        rows = feed.apply(tables[feed.target.name], records)
+        rows = after_load(feed, tables)
         # The lookup tables are written out, so that Spark sees how small they are.
         return feed.target.name, rows if feed is SALES_FEED else materialize(rows, feed.name)
 
     return tables.replacing(dict(map_concurrently(tables.spark, loaded, FEEDS)))
-
-
-def gate_payloads(tables: Catalog, output_dir: str) -> DataFrame:
-    """Say for each payload of each feed whether it may load, and quarantine those that may not.
-
-    No target table is read or changed.
-    """
-
-    def judged(feed: Feed) -> DataFrame:
-        records = F.coalesce(F.array_size("records"), F.lit(0)).cast("long")
-        inspected = verdicts(feed, tables[feed.payloads.name])
-        return inspected.withColumns({"feed": F.lit(feed.name), "records": records})
-
-    deliveries = materialize(union_all(map(judged, FEEDS), fill_missing=True), "verdicts")
-    publish(rejected(deliveries), f"{output_dir}/rejected_payloads")
-    return (
-        deliveries.groupBy("feed", "payload_id", "records", "reason")
-        .agg(F.count("*").alias("deliveries"))
-        .withColumn("accepted", F.isnull("reason"))
-        .select("feed", "payload_id", "deliveries", "accepted", "records", "reason")
-    )

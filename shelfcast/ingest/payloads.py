@@ -52,6 +52,10 @@ class Feed:
     insert_only: tuple[str, ...] = ()
     partitioned_by_year: bool = False
 
+    def partitioning(self) -> Column | None:
+        """What the feed's stored tables are partitioned by, if they are large enough to need it."""
+        return F.year("month") if self.partitioned_by_year else None
+
     def inspect(self, payloads: DataFrame) -> DataFrame:
         """Add ``records`` to each accepted payload and a ``reason`` to each rejected one.
 
@@ -91,6 +95,15 @@ class Feed:
         """The flat records of those raw payloads that pass inspection."""
         return self.flatten(self.inspect(payloads))
 
+    def statements(self, payloads: DataFrame) -> DataFrame:
+        """The target rows that each accepted payload states, with its ``payload_id``.
+
+        A payload counts once however often it came. If it has a row twice, the later one stands.
+        """
+        key = [*self.target.key, "payload_id"]
+        last = latest(self.accepted_records(payloads).drop("fetched_at"), key, ["position"])
+        return last.select(*self.target.schema.names, "payload_id")
+
     def newest(self, records: DataFrame) -> DataFrame:
         """The record that applies last, for each row of the target."""
         return latest(records, self.target.key, APPLY_ORDER).select(*records.columns)

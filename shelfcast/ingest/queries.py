@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.ingest import revisions
-from shelfcast.ingest.load import gate_payloads, load_from_catalog
+from shelfcast.ingest import gate, revisions
+from shelfcast.ingest.load import load_from_catalog
 from shelfcast.ingest.macro import MACRO_FEED
+from shelfcast.ingest.payloads import Feed
 from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.ingest.weather import WEATHER_FEED
 from shelfcast.models.catalog import Catalog
@@ -29,7 +30,7 @@ def weather_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def load_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every payload of the three feeds without loading any, and quarantine the bad ones."""
-    return gate_payloads(Catalog(spark, data_dir), output_folder(spark, output_dir))
+    return gate.gate_payloads(Catalog(spark, data_dir), output_folder(spark, output_dir))
 
 
 def sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +38,33 @@ def sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Catalog(spark, data_dir)
     records = SALES_FEED.accepted_records(tables["sales_payloads"])
     return revisions.sales_revisions(tables["retail_sales"], records)
+
+
+def macro_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's indicators were revised after their first publication."""
+    records = MACRO_FEED.accepted_records(Catalog(spark, data_dir)["macro_payloads"])
+    return revisions.indicator_revisions(records)
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads, repeats, acceptance rate and records per feed and month of fetching."""
+    return gate.feed_health(Catalog(spark, data_dir))
+
+
+def flat_sales_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each accepted sales payload says about each month and state."""
+    return _flat_payloads(spark, data_dir, SALES_FEED)
+
+
+def flat_macro_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each accepted indicator payload says about each month, in six fixed columns."""
+    return _flat_payloads(spark, data_dir, MACRO_FEED)
+
+
+def flat_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each accepted climate payload says about each state and month of the year."""
+    return _flat_payloads(spark, data_dir, WEATHER_FEED)
+
+
+def _flat_payloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return feed.statements(Catalog(spark, data_dir)[feed.payloads.name])

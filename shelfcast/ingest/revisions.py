@@ -1,10 +1,11 @@
-"""What a sales load would change."""
+"""How much the feeds revise what was known before."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import SALES, SALES_COLUMNS, SALES_KEY
+from shelfcast.domain import INDICATORS, SALES, SALES_COLUMNS, SALES_KEY
 from shelfcast.functions.arithmetic import growth, sum_or_zero
+from shelfcast.functions.columns import as_rows, record
 from shelfcast.ingest.payloads import APPLY_ORDER
 from shelfcast.operators.merge import latest
 from shelfcast.operators.reshape import by_category
@@ -30,3 +31,24 @@ def sales_revisions(sales: DataFrame, records: DataFrame) -> DataFrame:
         F.sum(after).alias("sales_after"),
         F.avg(revision_pct).alias("mean_revision_pct"),
     )
+
+
+def indicator_revisions(records: DataFrame) -> DataFrame:
+    """Per month and indicator, the first published value against the latest one.
+
+    Large revisions mark the indicators on which a backtest must use what was known at the time.
+    """
+    cells = as_rows(record(indicator=F.lit(name), value=name) for name in INDICATORS)
+    published = F.struct(*APPLY_ORDER)
+    return (
+        records.select("month", *APPLY_ORDER, cells)
+        .where(F.isnotnull("value"))
+        .groupBy("month", "indicator")
+        .agg(
+            F.min("fetched_at").alias("first_published_at"),
+            F.min_by("value", published).alias("first_value"),
+            F.max_by("value", published).alias("latest_value"),
+            (F.max("value") - F.min("value")).alias("value_range"),
+        )
+        .withColumn("revision", F.col("latest_value") - F.col("first_value"))
+    )

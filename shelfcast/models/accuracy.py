@@ -14,15 +14,20 @@ PERCENTAGE_ERROR = "ape_{}"
 
 
 def technical_metrics(forecast_log: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each logged forecast, once, beside its actual sales and its percentage error.
+    """Each logged forecast, once however often it was logged, with its actuals and its errors."""
+    return with_actuals(forecast_log.distinct(), sales)
+
+
+def with_actuals(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
+    """The forecasts, which may be a stream, beside their actual sales and percentage errors.
 
     Forecasts without a sales row drop out. ``horizon`` counts the calendar months from issue to
-    the forecast month, so it is at least 1 for a timely forecast. The log may be a stream.
+    the forecast month, so it is at least 1 for a timely forecast.
     """
     actuals = sales.select(
         *SALES_KEY, *named({ACTUAL.format(each): SALES.format(each) for each in CATEGORIES})
     )
-    return join_sales(forecast_log.distinct(), actuals).select(
+    return join_sales(forecasts, actuals).select(
         "forecast_id",
         *SALES_KEY,
         "model_name",

@@ -44,11 +44,15 @@ def inventory_mart(
 
 def stock_plan(inventory_metrics: DataFrame, macro_trends: DataFrame) -> DataFrame:
     """Add consumer sentiment, the safety stock adjusted for it, and the stock recommendations."""
+    return with_recommendations(with_adjusted_safety_stock(inventory_metrics, macro_trends))
+
+
+def with_adjusted_safety_stock(inventory_metrics: DataFrame, macro_trends: DataFrame) -> DataFrame:
+    """Add the month's consumer sentiment, and raise or lower the safety stock with it."""
     sentiment = ["consumer_confidence", "consumer_sentiment_trend"]
-    adjusted = join_monthly(inventory_metrics, macro_trends, sentiment).withColumns(
+    return join_monthly(inventory_metrics, macro_trends, sentiment).withColumns(
         per_category(ADJUSTED_SAFETY_STOCK, _adjusted_for_sentiment, SAFETY_STOCK)
     )
-    return with_recommendations(adjusted)
 
 
 def with_recommendations(inventory_metrics: DataFrame) -> DataFrame:

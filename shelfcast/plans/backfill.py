@@ -32,9 +32,9 @@ def backfill_sales(
     steps = StepLog(spark, output_dir, run)
 
     year = F.year("month")
-    wanted = year >= FIRST_YEAR
+    wanted = (year >= FIRST_YEAR) & ~year.cast("string").isin(steps.finished())
     if years is not None:
-        wanted &= year.isin([each for each in years if not steps.is_finished(str(each))])
+        wanted &= year.isin(list(years))
     records = SALES_FEED.accepted_records(payloads).where(wanted)
     staged = StoredTable(spark, scratch_folder(spark, "backfill"), partition_by=year)
     staged.append(RETAIL_SALES.conform(SALES_FEED.newest(records)))

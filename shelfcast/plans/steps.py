@@ -22,18 +22,19 @@ class StepLog:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, run: str) -> None:
-        self._finished = Folder(spark, f"{output_dir}/_runs/{run}")
+        self._marks = Folder(spark, f"{output_dir}/_runs/{run}")
         self._wait_seconds = float(spark.conf.get(RETRY_WAIT_SETTING, "1"))
 
-    def is_finished(self, step: str) -> bool:
-        """Whether this run has finished the step."""
-        return self._finished.has(step)
+    def finished(self) -> list[str]:
+        """The steps that this run has finished."""
+        return self._marks.names()
 
     def run(self, step: str, action: Callable[[], object]) -> None:
         """Run the step unless it is finished. After a failure, wait and retry up to three times."""
-        if self.is_finished(step):
+        if step in self.finished():
             logger.info("step %s is already finished", step)
             return
+        started = time.monotonic()
         for attempt in range(RETRIES + 1):
             try:
                 action()
@@ -43,4 +44,5 @@ class StepLog:
                     raise
                 logger.warning("step %s failed and will be retried", step, exc_info=True)
                 time.sleep(self._wait_seconds * 2**attempt)
-        self._finished.create_text(step, "finished")
+        self._marks.create_text(step, "finished")
+        logger.info("step %s finished in %.1f seconds", step, time.monotonic() - started)

@@ -9,7 +9,7 @@ from shelfcast.concurrency import run_concurrently
 from shelfcast.domain import SALES_COLUMNS, SALES_KEY
 from shelfcast.models.catalog import Catalog
 from shelfcast.quality import sales
-from shelfcast.quality.column_tests import DECLARED_TESTS, run_column_tests
+from shelfcast.quality.column_tests import CORRECTED_TESTS, DECLARED_TESTS, run_column_tests
 from shelfcast.quality.freshness import check_freshness
 from shelfcast.quality.keys import check_relationships, check_unique_keys
 from shelfcast.quality.ranges import check_ranges
@@ -25,6 +25,11 @@ def declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_column_tests(Catalog(spark, data_dir), DECLARED_TESTS)
 
 
+def corrected_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results of the tests that gate the monthly refresh, without running the refresh."""
+    return run_column_tests(Catalog(spark, data_dir), CORRECTED_TESTS)
+
+
 def source_freshness(
     spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = DEFAULT_CHECK_TIMES
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small control files on whatever file system Spark writes to: HDFS, an object store or a disk."""
 
+import json
+from bisect import bisect_left
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -45,3 +47,36 @@ class Folder:
 
     def _child(self, name: str) -> JavaObject:
         return self._new_path(self._path, name)
+
+
+class CommitLog:
+    """Small JSON documents, numbered from 1, of which the last says what is current at a path."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
+        self._folder = Folder(spark, f"{path}/_commits")
+
+    def last_number(self) -> int:
+        """The number of the last commit; 0 without any."""
+        # Numbers have no gaps, so probing finds the last one without listing them all.
+        beyond = 1
+        while not self._is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_missing) - 1
+
+    def read(self, number: int) -> dict:
+        """The commit with that number."""
+        if not number:
+            raise FileNotFoundError(f"nothing was published at {self._path}")
+        return json.loads(self._folder.read_text(self._name(number)))
+
+    def add(self, number: int, content: dict) -> None:
+        """Add the next commit. This fails if another writer has taken the number meanwhile."""
+        self._folder.create_text(self._name(number), json.dumps(content))
+
+    def _is_missing(self, number: int) -> bool:
+        return not self._folder.has(self._name(number))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:08d}.json"

@@ -6,16 +6,14 @@ that make up the table. A job that fails before that leaves the table as it was,
 keeps the folders that it started with. Nothing is ever deleted. A table has one writer at a time.
 """
 
-import json
-from bisect import bisect_left
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.files import Folder
+from shelfcast.sources.files import CommitLog, Folder
 from shelfcast.sources.readers import literal_table
 from shelfcast.sources.writers import parquet_writer
 
@@ -23,58 +21,40 @@ _PARTITION_COLUMN = "part"
 _WHOLE_TABLE = "all"
 
 
-@dataclass(frozen=True)
-class _Commit:
-    """A state of a table: its schema, and the data folders of each partition."""
-
-    number: int = 0
-    schema: dict = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
-
-
 class StoredTable:
     """A table in a folder of its own.
 
-    ``partition_by`` derives a label from each row, such as its year. Partitions can be read and
-    replaced without touching the others. Only writers need to give it.
+    ``partition_by`` derives one of a few non-null labels from each row, such as its year.
+    Partitions can be read and replaced without touching the others. Only writers need to give it.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None) -> None:
         self.spark = spark
         self.path = path
         self._partition_by = partition_by
-        self._commits = Folder(spark, f"{path}/_commits")
+        self._commits = CommitLog(spark, path)
 
     def version(self) -> int:
         """The number of changes published so far."""
-        # Commits are numbered without gaps, so probing finds the last one without listing them.
-        def is_missing(number: int) -> bool:
-            return not self._commits.has(_commit_file(number))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return self._commits.last_number()
 
     def exists(self) -> bool:
         """Whether anything was published yet, if only an empty table."""
-        return self._commits.has(_commit_file(1))
+        return self.version() > 0
 
     def folders(self) -> dict[str, list[str]]:
         """The data folders in use for each partition, relative to the table's path."""
-        return self._last_commit().folders
+        return self._folders_at(self.version())
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The published rows, of all partitions or of the given ones."""
-        commit = self._last_commit()
-        if not commit.number:
-            raise FileNotFoundError(f"no table was published at {self.path}")
-        labels = commit.folders if partitions is None else sorted(set(map(str, partitions)))
-        paths = [f"{self.path}/{name}" for label in labels for name in commit.folders.get(label, [])]
-        schema = StructType.fromJson(commit.schema)
-        if not paths:
+        commit = self._commits.read(self.version())
+        folders, schema = commit["folders"], StructType.fromJson(commit["schema"])
+        labels = folders if partitions is None else sorted(set(map(str, partitions)))
+        names = list(chain.from_iterable(folders.get(label, []) for label in labels))
+        if not names:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that the rows belong in."""
@@ -98,16 +78,19 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> list[str]:
         """Drop the partitions and add the rows in one change. Returns the partitions written to."""
-        last = self._last_commit()
-        dropped = set(map(str, partitions))
-        folders = {label: names for label, names in last.folders.items() if label not in dropped}
-        written = self._write(rows, f"{last.number + 1:08d}-{uuid4().hex}")
+        version = self.version()
+        folders = self._folders_at(version)
+        for label in partitions:
+            folders.pop(str(label), None)
+        written = self._write(rows, f"{version + 1:08d}-{uuid4().hex}")
         for label, name in written.items():
-            folders[label] = [*folders.get(label, []), name]
-        commit = _Commit(last.number + 1, rows.schema.jsonValue(), folders)
-        self._commits.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+            folders.setdefault(label, []).append(name)
+        self._commits.add(version + 1, {"folders": folders, "schema": rows.schema.jsonValue()})
         return list(written)
 
+    def _folders_at(self, version: int) -> dict[str, list[str]]:
+        return self._commits.read(version)["folders"] if version else {}
+
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         """Write rows to a new folder and return where each partition went."""
         path = f"{self.path}/{name}"
@@ -123,19 +106,9 @@ class StoredTable:
             if entry.startswith(prefix)
         }
 
-    def _last_commit(self) -> _Commit:
-        number = self.version()
-        if not number:
-            return _Commit()
-        return _Commit(**json.loads(self._commits.read_text(_commit_file(number))))
-
 
 def publish(rows: DataFrame, path: str, partition_by: Column | None = None) -> DataFrame:
     """Replace the table at ``path`` with the rows, all or nothing, and read them back."""
     table = StoredTable(rows.sparkSession, path, partition_by)
     table.overwrite(rows)
     return table.read()
-
-
-def _commit_file(number: int) -> str:
-    return f"{number:08d}.json"

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.operators.ordered import rows_per_task
 from shelfcast.sources.files import Folder
 from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.readers import read_source, source_path
@@ -79,21 +80,28 @@ class StreamJob(ABC):
         """Stream the source table of ``data_dir`` through the job and return the result.
 
         A table of many files is streamed where it lies. One of too few files to make several
-        batches is first split into a landing folder, once.
+        batches is first split into a landing folder, once. Adaptive execution can't resize the
+        state's partitions, so unless the session sets their number, it follows the table's size.
         """
         rows = read_source(self.spark, data_dir, self.source)
+        row_count = rows.count()
         landing_dir = source_path(data_dir, self.source)
         if len(rows.inputFiles()) < batches:
-            landing_dir = self._split_into_files(rows, batches)
+            landing_dir = self._split_into_files(rows, ceil(row_count / batches))
         files = len(self.spark.read.schema(self.source.schema).parquet(landing_dir).inputFiles())
-        self.start(landing_dir, ceil(files / batches)).awaitTermination()
+
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = max(cores, ceil(row_count / rows_per_task(rows)))
+        with _default_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = self.start(landing_dir, ceil(files / batches))
+        query.awaitTermination()
         return self.result()
 
-    def _split_into_files(self, rows: DataFrame, files: int) -> str:
+    def _split_into_files(self, rows: DataFrame, rows_per_file: int) -> str:
+        """The landing folder. A restart finds the same files, so that no row arrives twice."""
         folder = Folder(self.spark, self.folder)
         if not folder.has("landing"):
             name = f"landing-{uuid4().hex}"
-            rows_per_file = ceil(rows.count() / files)
             parquet_writer(rows).save(f"{self.folder}/{name}", maxRecordsPerFile=rows_per_file)
             folder.create_text("landing", name)
         return f"{self.folder}/{folder.read_text('landing')}"

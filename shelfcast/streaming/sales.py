@@ -8,7 +8,7 @@ from shelfcast.domain import SALES, SALES_COLUMNS, SALES_KEY, SERIES_KEY
 from shelfcast.ingest.load import cached_verdicts, quarantine_path
 from shelfcast.ingest.payloads import APPLY_ORDER, rejected
 from shelfcast.ingest.sales import SALES_FEED
-from shelfcast.models.accuracy import technical_metrics
+from shelfcast.models.accuracy import with_actuals
 from shelfcast.models.marts import MAINTAIN, RECOMMENDATION, with_recommendations
 from shelfcast.models.metrics import MEAN_DEMAND, SAFETY_STOCK, with_safety_stock
 from shelfcast.operators.reshape import by_category
@@ -98,5 +98,5 @@ class ForecastMape(AggregateJob):
         self._sales = sales
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        matched = technical_metrics(arrivals, self._sales)
+        matched = with_actuals(arrivals.dropDuplicates(["forecast_id"]), self._sales)
         return matched.groupBy(*self.key).agg(F.count("*").alias("forecasts"), *mape_columns())

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.domain import MAPE_TARGET, SALES_COLUMNS, SALES_KEY
+from shelfcast.domain import CATEGORIES, MAPE_TARGET, SALES_COLUMNS, SALES_KEY
 from shelfcast.forecasting import queries
 from shelfcast.forecasting.demand import run_demand_model
 from shelfcast.forecasting.examples import FEATURE_GROUPS, demand_examples, predicted_sales
@@ -14,9 +14,10 @@ from shelfcast.forecasting.outlook import demand_outlook
 from shelfcast.forecasting.seasonality import seasonal_clusters
 from shelfcast.forecasting.series import HOLDOUT_START
 from shelfcast.forecasting.stockouts import predict_stockouts
-from shelfcast.forecasting.tuning import CANDIDATES, load_winners
+from shelfcast.forecasting.tuning import CANDIDATES, winner_path
 from shelfcast.functions.arithmetic import percentage_error
 from shelfcast.models.catalog import Catalog
+from shelfcast.sources.pipelines import load_pipeline
 from shelfcast.sources.stored import StoredTable
 from tests.compare import assert_same_rows, run_sql, to_pandas
 from tests.tables import column, series
@@ -89,12 +90,12 @@ def test_tuning_stores_the_best_validated_model(spark, sample_dir, output_dir):
     board = to_pandas(queries.demand_model_tuning(spark, sample_dir, output_dir))
     tables = Catalog(spark, sample_dir)
     held_out = examples_of(tables, tables["retail_sales"]).where(F.col("month") >= HOLDOUT_START)
-    winners = load_winners(spark, output_dir)
-    assert set(winners) == {"445", "448"}
-    for category, model in winners.items():
+    for category in CATEGORIES:
+        model = load_pipeline(spark, winner_path(output_dir, category))
         ranked = board[board.category == category].sort_values("rank")
         assert list(ranked.is_winner) == [True] + [False] * (len(CANDIDATES) - 1)
-        assert ranked.validation_mape.is_monotonic_increasing
+        assert list(ranked.validation_years) == [2, 2, 1, 1, 1]
+        assert ranked.groupby("validation_years").validation_mape.is_monotonic_increasing.all()
         forecasts = (predicted_sales(F.col("prediction")), "baseline")
         scored = model.transform(held_out.where(F.col("category") == category))
         mape, naive = scored.agg(*(F.avg(percentage_error("actual", f)) for f in forecasts)).first()

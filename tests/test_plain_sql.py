@@ -15,6 +15,7 @@ WITH_CLOCK_TIMES = ["stream_weather_lag", "stream_station_outages", "macro_known
 ROWS_WITHOUT_INPUT = {
     "model_run": 22,
     "declared_tests": 35,
+    "corrected_tests": 33,
     "source_freshness": 12,
     "unique_key_checks": 6,
     "relationship_checks": 4,

@@ -55,7 +55,7 @@ def test_a_step_that_keeps_failing_stays_unfinished(spark, output_dir):
     with pytest.raises(OSError):
         steps.run("step", action)
     assert action.call_count == 4
-    assert not steps.is_finished("step")
+    assert steps.finished() == []
 
 
 def test_failed_tests_leave_models_but_no_history(spark, awkward_dir, output_dir):
