@@ -87,14 +87,14 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", parents=[returns], help="run a query")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--output-dir", help="where the query stores tables; scratch space by default")
+    query.add_argument("--output-dir", help="where tables are stored; scratch space by default")
     query.set_defaults(command=_query)
 
     sql = commands.add_parser("sql", parents=[returns], help="run SQL over sources and models")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
-    monthly = commands.add_parser("refresh", parents=[stores], help="load, build, test and snapshot")
+    monthly = commands.add_parser("refresh", parents=[stores], help="load, build, test, snapshot")
     monthly.add_argument("--run-time", required=True, type=datetime.fromisoformat)
     monthly.set_defaults(command=_refresh)
 

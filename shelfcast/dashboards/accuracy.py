@@ -11,7 +11,7 @@ from shelfcast.functions.categories import of_category, per_category
 from shelfcast.functions.columns import is_true, named
 from shelfcast.models.accuracy import ACTUAL, PERCENTAGE_ERROR
 from shelfcast.operators.lookups import join_sales
-from shelfcast.operators.ranking import approximate_quantiles
+from shelfcast.operators.quantiles import approximate_quantiles
 from shelfcast.operators.reshape import by_category
 
 ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

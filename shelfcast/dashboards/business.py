@@ -1,5 +1,6 @@
 """Business performance: cost, stockouts and labor, against the yearly targets."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -57,7 +58,9 @@ def business_kpis(reports: DataFrame) -> DataFrame:
     )
 
 
-def business_targets(reports: DataFrame, targets: tuple[ReductionTarget, ...] = TARGETS) -> DataFrame:
+def business_targets(
+    reports: DataFrame, targets: Sequence[ReductionTarget] = TARGETS
+) -> DataFrame:
     """Each retailer's yearly reduction in each measure, and whether it meets the target.
 
     Only reports with a counterpart exactly a year earlier count, so openings and closings of
@@ -85,6 +88,7 @@ def business_targets(reports: DataFrame, targets: tuple[ReductionTarget, ...] =
             F.sum("earlier").alias("prior_total"),
             F.sum("later").alias("current_total"),
         )
-        .withColumns({"reduction": reduction, "meets_target": is_true(reduction >= F.col("target"))})
+        .withColumn("reduction", reduction)
+        .withColumn("meets_target", is_true(reduction >= F.col("target")))
         .drop("target")
     )

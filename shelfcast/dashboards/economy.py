@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import HEADLINE_INDICATORS, SALES_COLUMNS, SALES_KEY
-from shelfcast.functions.arithmetic import positive, sum_or_zero
+from shelfcast.functions.arithmetic import ratio_of_sums, sum_or_zero
 from shelfcast.functions.categories import per_category
 from shelfcast.functions.columns import named
 from shelfcast.models.metrics import GROWTH
@@ -27,7 +27,7 @@ def sales_index(sales: DataFrame, staged_macro: DataFrame) -> DataFrame:
         .groupBy("retailer_id", "month")
         .agg(F.sum(sum(map(F.col, SALES_COLUMNS))).alias("total_sales"))
     )
-    trading_month = F.when(positive("total_sales").isNotNull(), F.col("month"))
+    trading_month = F.when(F.col("total_sales") > 0, F.col("month"))
     base = F.min_by("total_sales", trading_month).over(MonthlySeries(["retailer_id"]).whole())
     indexed = totals.withColumn("sales_index", 100 * F.col("total_sales") / base)
     return join_monthly(indexed, staged_macro, ["consumer_confidence", "unemployment_rate"])
@@ -46,9 +46,7 @@ def sentiment_spells(macro_trends: DataFrame, retail_metrics: DataFrame) -> Data
         F.count("*").alias("sales_rows"),
         *named(per_category("sum_{}", F.sum, GROWTH) | per_category("count_{}", F.count, GROWTH)),
     )
-    mean_growth = per_category(
-        "mean_growth_{}", lambda total, n: F.try_divide(F.sum(total), F.sum(n)), "sum_{}", "count_{}"
-    )
+    mean_growth = per_category("mean_growth_{}", ratio_of_sums, "sum_{}", "count_{}")
     return (
         months.join(monthly_growth, "month", "left")
         .groupBy(trend, "spell")

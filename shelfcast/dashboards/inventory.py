@@ -44,11 +44,11 @@ def stock_heatmap(inventory_metrics: DataFrame) -> DataFrame:
 
 def recommendation_streaks(inventory_metrics: DataFrame) -> DataFrame:
     """Lasting shifts in demand: consecutive months with the same advice to change the stock."""
-    recommended = with_recommendations(inventory_metrics).withColumn(
+    advised = with_recommendations(inventory_metrics).withColumn(
         "is_last", SALES_SERIES.following("month").isNull()
     )
     return (
-        by_category(recommended, [*SALES_KEY, "is_last"], sales=SALES, recommendation=RECOMMENDATION)
+        by_category(advised, [*SALES_KEY, "is_last"], sales=SALES, recommendation=RECOMMENDATION)
         .where(F.col("recommendation") != MAINTAIN)
         .withColumn("streak", SALES_SERIES.run_of_months("category", "recommendation"))
         .groupBy(*SERIES_KEY, "category", "recommendation", "streak")
@@ -76,7 +76,7 @@ def recommendation_streaks(inventory_metrics: DataFrame) -> DataFrame:
 def safety_stock_panel(
     inventory_metrics: DataFrame, macro_trends: DataFrame, reports: DataFrame
 ) -> DataFrame:
-    """Each series' latest safety stock, base and adjusted, beside the last stock reported by then."""
+    """Each series' latest safety stock, base and adjusted, beside its last reported stock."""
     last_rows = inventory_metrics.withColumn("next_month", SALES_SERIES.following("month")).where(
         F.isnull("next_month")
     )
@@ -189,7 +189,7 @@ def safety_stock_backtest(inventory_metrics: DataFrame, macro_trends: DataFrame)
 
 
 def stockout_risk(reports: DataFrame, inventory_metrics: DataFrame) -> DataFrame:
-    """Rate each reported stock: 'High' risk below usual demand, 'Medium' within the safety stock."""
+    """The risk of each reported stock: 'High' below usual demand, 'Medium' within safety stock."""
     stock = F.col("inventory_value")
     expected = of_category("category_code", MEAN_DEMAND)
     required = expected + of_category("category_code", SAFETY_STOCK)
@@ -204,9 +204,8 @@ def stockout_risk(reports: DataFrame, inventory_metrics: DataFrame) -> DataFrame
         "shortfall": excess(required, stock),
         "risk": first_match(risks, default="Low"),
     }
-    return join_sales(current_reports(reports, ["inventory_value"]), inventory_metrics, "left").select(
-        *SALES_KEY, "category_code", stock, *named(assessment)
-    )
+    stocked = join_sales(current_reports(reports, ["inventory_value"]), inventory_metrics, "left")
+    return stocked.select(*SALES_KEY, "category_code", stock, *named(assessment))
 
 
 def inventory_turnover(reports: DataFrame, sales: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ WITH cells AS (
         WHERE data_quality_check = 'Valid'
     )
     UNPIVOT INCLUDE NULLS (value FOR name IN (
-        category_445_sales, category_448_sales, consumer_confidence, unemployment_rate, inflation_rate
+        category_445_sales, category_448_sales, consumer_confidence, unemployment_rate,
+        inflation_rate
     ))
 )
 SELECT x.name AS variable_x, y.name AS variable_y, count(x.value + y.value) AS pairs,

@@ -12,7 +12,8 @@ WITH issued AS (
     ) = 1
 )
 SELECT retailer_id, month, category, count(*) AS states, sum(forecast) AS forecast_sales,
-    count(sales) AS matched_states, sum(forecast) FILTER (sales IS NOT NULL) AS matched_forecast_sales,
+    count(sales) AS matched_states,
+    sum(forecast) FILTER (sales IS NOT NULL) AS matched_forecast_sales,
     sum(sales) AS actual_sales
 FROM chosen LEFT JOIN ${category_sales} USING (retailer_id, month, state, category)
 GROUP BY ALL

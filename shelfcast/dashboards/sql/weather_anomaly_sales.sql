@@ -4,8 +4,10 @@ WITH observed AS (
     FROM ${current_readings} WHERE temperature IS NOT NULL GROUP BY ALL
 ), growth AS (
     SELECT state, month,
-        sum(sales) FILTER (category = '445') / sum(prior) FILTER (category = '445') - 1 AS yoy_growth_445,
-        sum(sales) FILTER (category = '448') / sum(prior) FILTER (category = '448') - 1 AS yoy_growth_448
+        sum(sales) FILTER (category = '445') / sum(prior) FILTER (category = '445') - 1
+            AS yoy_growth_445,
+        sum(sales) FILTER (category = '448') / sum(prior) FILTER (category = '448') - 1
+            AS yoy_growth_448
     FROM ${yearly_pairs} GROUP BY ALL
 )
 SELECT observed.*, observed_temp - mean_temp AS temp_anomaly, yoy_growth_445, yoy_growth_448

@@ -1,2 +1,3 @@
 -- California's temperature and precipitation through the year.
-SELECT state, month, mean_temp, mean_precipitation FROM weather_stats WHERE state = 'CA' ORDER BY month
+SELECT state, month, mean_temp, mean_precipitation
+FROM weather_stats WHERE state = 'CA' ORDER BY month

@@ -13,7 +13,7 @@ from shelfcast.models.metrics import SEASONAL_INDEX
 from shelfcast.models.staging import valid_sales
 from shelfcast.models.weather import current_readings
 from shelfcast.operators.lookups import join_climate
-from shelfcast.operators.ranking import approximate_quantiles, exact_quantiles
+from shelfcast.operators.quantiles import approximate_quantiles, exact_quantiles
 from shelfcast.operators.reshape import by_category
 from shelfcast.operators.sampling import stratified_sample
 from shelfcast.operators.series import SALES_SERIES

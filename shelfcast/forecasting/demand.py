@@ -1,13 +1,20 @@
 """The next-month demand model: train it, score it and explain its forecasts."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import CATEGORIES, MAPE_TARGET, SALES_KEY
 from shelfcast.forecasting.examples import FEATURE_GROUPS, FEATURES, LABEL, predicted_sales
-from shelfcast.forecasting.linear import CategoryModels, fitted_by_category, load_models, save_models
+from shelfcast.forecasting.linear import (
+    CategoryModels,
+    fitted_by_category,
+    load_models,
+    save_models,
+)
 from shelfcast.forecasting.series import HOLDOUT_START
 from shelfcast.functions.arithmetic import percentage_error
 from shelfcast.functions.columns import choose, is_true, named, record
@@ -31,8 +38,8 @@ def train_demand_models(examples: DataFrame, path: str, until: date) -> Category
 
 def predict_demand(examples: DataFrame, models: CategoryModels) -> DataFrame:
     """Each example's predicted sales beside its actual sales and the previous-month forecast."""
-    predicted = predicted_sales(fitted_by_category(models))
-    return examples.select(*SALES_KEY, "category", "actual", "baseline", predicted.alias("predicted"))
+    predicted = predicted_sales(fitted_by_category(models)).alias("predicted")
+    return examples.select(*SALES_KEY, "category", "actual", "baseline", predicted)
 
 
 def score_predictions(predictions: DataFrame) -> DataFrame:
@@ -75,17 +82,19 @@ def explain_predictions(examples: DataFrame, models: CategoryModels) -> DataFram
     turned into amounts of sales in proportion to their logarithms, so that base and effects add up
     to the prediction. ``main_effect`` names the largest of them.
     """
+
+    def by_model(term: Callable[[LinearModel], Column]) -> Column:
+        return choose("category", {category: term(model) for category, model in models.items()})
+
     logs = {
-        group: choose("category", {name: model.contribution(inputs) for name, model in models.items()})
+        group: by_model(partial(LinearModel.contribution, inputs=inputs))
         for group, inputs in FEATURE_GROUPS.items()
     }
-    at_means = {name: F.lit(model.fitted_at_means()) for name, model in models.items()}
+    base_sales = predicted_sales(by_model(lambda model: F.lit(model.fitted_at_means())))
     total = sum(map(F.col, logs))
     sales_per_log = F.col("base_sales") * F.coalesce(F.try_divide(F.expm1(total), total), F.lit(1))
     largest = F.greatest(*(record(size=F.abs(group), name=F.lit(group)) for group in logs))
-    return examples.withColumns(
-        {**logs, "base_sales": predicted_sales(choose("category", at_means))}
-    ).select(
+    return examples.withColumns({**logs, "base_sales": base_sales}).select(
         *SALES_KEY,
         "category",
         predicted_sales(fitted_by_category(models)).alias("predicted"),

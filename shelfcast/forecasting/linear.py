@@ -6,7 +6,7 @@ from pyspark.sql import Column, SparkSession
 
 from shelfcast.functions.columns import choose
 from shelfcast.operators.regression import INTERCEPT, LinearModel
-from shelfcast.sources.readers import literal_table
+from shelfcast.sources.literals import literal_table
 from shelfcast.sources.stored import StoredTable, publish
 
 CategoryModels = dict[str, LinearModel]

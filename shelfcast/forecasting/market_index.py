@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.domain import CATEGORIES
 from shelfcast.forecasting.series import positive_histories
-from shelfcast.functions.arrays import array_sum, let
-from shelfcast.sources.readers import literal_table
+from shelfcast.functions.arrays import array_sum, shifted
+from shelfcast.functions.columns import flag
+from shelfcast.sources.literals import literal_table
 
 _SCHEMA = "category string, month date, series bigint, sales_index double"
 
@@ -44,7 +45,7 @@ def _month_equations(sales: DataFrame, calendar: list[date]) -> DataFrame:
     months are summed first, so that each such pattern is handled once.
     """
     logs, months = F.col("logs"), F.col("months")
-    deviations = let(array_sum(logs) / F.size(logs), lambda mean: F.transform(logs, lambda y: y - mean))
+    deviations = shifted(logs, -array_sum(logs) / F.size(logs))
     patterns = (
         positive_histories(sales)
         .where(F.size("points") > 0)
@@ -56,9 +57,7 @@ def _month_equations(sales: DataFrame, calendar: list[date]) -> DataFrame:
         )
     )
     weight = F.col("series") / F.size(months)
-    overlap = F.transform(
-        F.lit(calendar), lambda month: F.when(F.array_contains(months, month), weight).otherwise(0.0)
-    )
+    overlap = F.transform(F.lit(calendar), lambda day: weight * flag(F.array_contains(months, day)))
     return (
         patterns.withColumn("overlap", array_to_vector(overlap))
         .select("category", "series", "overlap", F.inline(F.arrays_zip("months", "deviations")))

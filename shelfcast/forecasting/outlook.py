@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.domain import SALES, SALES_KEY, SERIES_KEY
 from shelfcast.forecasting.series import HOLDOUT_START, log_sales_by_month, positive_histories
-from shelfcast.functions.arrays import array_median, drop_first, let
+from shelfcast.functions.arrays import array_median, drop_first, let, shifted
 from shelfcast.functions.dates import month_index
-from shelfcast.operators.ranking import exact_quantiles
+from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.reshape import by_category
 from shelfcast.sources.scratch import materialize
 
@@ -45,15 +45,15 @@ def demand_outlook(sales: DataFrame, start: date = HOLDOUT_START) -> DataFrame:
 
 
 def _paths_and_errors(past: DataFrame, start: date) -> DataFrame:
-    """Per active series and category, next year's log ``path`` and the ``errors`` of earlier ones."""
+    """Per active series and category, next year's log ``path`` and earlier years' ``errors``."""
     origin, years = month_index(F.lit(start)), F.col("years")
     is_active = (F.size("points") >= MIN_ACTIVE_MONTHS) & (
         month_index(F.array_max("points.month")) == origin - 1
     )
 
     def latest_years_first(logs: Column) -> Column:
-        year_starts = F.sequence(origin - 12, F.array_min(F.map_keys(logs)) - 11, F.lit(-12))
-        return F.transform(year_starts, lambda first: _each_month(lambda month: logs[first + month]))
+        starts = F.sequence(origin - 12, F.array_min(F.map_keys(logs)) - 11, F.lit(-12))
+        return F.transform(starts, lambda first: _each_month(lambda month: logs[first + month]))
 
     def errors_of_year(year: Column, age: Column) -> Column:
         return F.zip_with(year, _next_year(drop_first(years, age + 1)), lambda a, b: a - b)
@@ -75,7 +75,7 @@ def _next_year(years: Column) -> Column:
     """The log sales expected in the year after the given ones, which come latest first."""
 
     def around_median(year: Column) -> Column:
-        return let(array_median(year), lambda median: F.transform(year, lambda log: log - median))
+        return shifted(year, -array_median(year))
 
     def usual_season(centered: Column) -> Column:
         return _each_month(
@@ -86,7 +86,7 @@ def _next_year(years: Column) -> Column:
 
     def path(season: Column) -> Column:
         level = array_median(F.zip_with(F.get(years, 0), season, lambda a, b: a - b))
-        return let(level, lambda level: F.transform(season, lambda effect: level + effect))
+        return shifted(season, level)
 
     return let(let(F.transform(years, around_median), usual_season), path)
 

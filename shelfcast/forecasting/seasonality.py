@@ -13,7 +13,7 @@ from shelfcast.functions.columns import choose
 from shelfcast.operators.clustering import Clustering, kmeans
 from shelfcast.operators.reshape import by_category
 from shelfcast.operators.series import CATEGORY_SERIES, SALES_SERIES
-from shelfcast.sources.readers import literal_table
+from shelfcast.sources.literals import literal_table
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored import publish
 
@@ -80,5 +80,7 @@ def seasonal_clusters(
     cluster = choose("category", {name: found.cluster() for name, found in clusterings.items()})
     distance = choose("category", {name: found.distance() for name, found in clusterings.items()})
     return vectors.select(
-        *PROFILE_KEY, cluster.cast("int").alias("cluster"), distance.cast("double").alias("distance")
+        *PROFILE_KEY,
+        cluster.cast("int").alias("cluster"),
+        distance.cast("double").alias("distance"),
     )

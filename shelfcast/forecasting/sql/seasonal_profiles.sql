@@ -1,7 +1,8 @@
 -- Twelve seasonal factors per series and category, from ratios to the centered yearly mean.
 WITH sold AS (SELECT * FROM ${category_sales} WHERE sales > 0), ratios AS (
     SELECT retailer_id, state, category, this.month,
-        this.sales / sum(near.sales / if(abs(date_diff('month', near.month, this.month)) = 6, 24, 12))
+        this.sales / sum(near.sales
+            / if(abs(date_diff('month', near.month, this.month)) = 6, 24, 12))
             AS ratio
     FROM sold this JOIN sold near USING (retailer_id, state, category)
     WHERE abs(date_diff('month', near.month, this.month)) <= 6

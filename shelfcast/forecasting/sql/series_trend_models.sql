@@ -1,6 +1,7 @@
 -- The log-linear trend of each series and category.
 WITH points AS (
-    SELECT *, year(month) * 12 + month(month) AS t, ln(sales) AS y FROM ${category_sales} WHERE sales > 0
+    SELECT *, year(month) * 12 + month(month) AS t, ln(sales) AS y
+    FROM ${category_sales} WHERE sales > 0
 )
 SELECT retailer_id, state, category, count(*) AS points, regr_slope(y, t) AS slope,
     exp(12 * slope) - 1 AS annual_growth,

@@ -1,12 +1,14 @@
 -- Exponential smoothing of each series with the best of nine weights.
 WITH RECURSIVE histories AS (
-    SELECT retailer_id, state, category, list(sales ORDER BY month) AS history, max(month) AS last_month
+    SELECT retailer_id, state, category, list(sales ORDER BY month) AS history,
+        max(month) AS last_month
     FROM ${category_sales}
     WHERE sales > 0
     GROUP BY ALL
     HAVING count(*) >= 3
 ), steps AS (
-    SELECT *, unnest(range(1, 10)) / 10 AS alpha, 1 AS done, history[1] AS level, 0::DOUBLE AS squares
+    SELECT *, unnest(range(1, 10)) / 10 AS alpha, 1 AS done, history[1] AS level,
+        0::DOUBLE AS squares
     FROM histories
     UNION ALL
     SELECT * REPLACE (

@@ -55,7 +55,10 @@ def macro_sensitivity(sales: DataFrame, staged_macro: DataFrame) -> DataFrame:
     Comparing each series with itself a year earlier removes its size and its season.
     """
     changes = staged_macro.withColumns(
-        {effect: F.col(name) - ECONOMY_SERIES.year_earlier(name) for effect, name in EFFECTS.items()}
+        {
+            effect: F.col(indicator) - ECONOMY_SERIES.year_earlier(indicator)
+            for effect, indicator in EFFECTS.items()
+        }
     ).dropna(subset=list(EFFECTS))
     compared = sales.withColumns(per_category("prior_{}", SALES_SERIES.year_earlier, SALES))
     in_economy = join_monthly(compared, changes, EFFECTS, "inner")

@@ -22,6 +22,11 @@ def excess(value: Column, limit: Column) -> Column:
     return F.when(value <= limit, 0.0).otherwise(value - limit)
 
 
+def log_bin(value: ColumnOrName, bins_per_unit: int) -> Column:
+    """A bin number that never decreases as the value grows, on a logarithmic scale."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * bins_per_unit)
+
+
 def growth(value: ColumnOrName, earlier: ColumnOrName) -> Column:
     """The change as a fraction of the earlier value; null if that is null or zero."""
     return F.try_divide(as_column(value) - as_column(earlier), earlier)

@@ -16,6 +16,11 @@ def drop_first(values: Column, count: int | Column = 1) -> Column:
     return F.slice(values, count + 1, F.size(values))
 
 
+def shifted(values: Column, amount: Column) -> Column:
+    """The array with ``amount`` added to every element."""
+    return let(amount, lambda shift: F.transform(values, lambda value: value + shift))
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of non-null numbers."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
@@ -26,6 +31,7 @@ def array_median(values: Column) -> Column:
 
     def middle(ordered: Column) -> Column:
         size = F.size(ordered)
-        return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+        lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
+        return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
 
     return let(F.sort_array(F.filter(values, lambda value: value.isNotNull())), middle)

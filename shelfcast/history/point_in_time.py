@@ -18,7 +18,8 @@ def confidence_known_at_issue(
     forecasts = forecast_log.select("forecast_id", "issued_at").distinct()
     published = macro_records.where(F.isnotnull("consumer_confidence"))
     newest = F.struct("month", "fetched_at", "payload_id", "consumer_confidence")
-    known = with_best_known(forecasts, "issued_at", published, "fetched_at", newest, "known").select(
+    answered = with_best_known(forecasts, "issued_at", published, "fetched_at", newest, "known")
+    known = answered.select(
         "forecast_id",
         "issued_at",
         "known.month",

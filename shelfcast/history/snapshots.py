@@ -24,7 +24,8 @@ class SnapshotHistory:
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], changes_only: bool = False
     ) -> None:
-        self._table = StoredTable(spark, path, F.when(F.isnull("valid_to"), _OPEN).otherwise(_CLOSED))
+        status = F.when(F.isnull("valid_to"), _OPEN).otherwise(_CLOSED)
+        self._table = StoredTable(spark, path, partition_by=status)
         self._key = key
         self._changes_only = changes_only
 

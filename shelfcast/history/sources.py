@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from shelfcast.ingest.payloads import Feed
-from shelfcast.operators.merge import latest
-from shelfcast.operators.ordered import OrderedGroups, has_large_group
+from shelfcast.operators.ordered import OrderedGroups, large_groups
+from shelfcast.operators.reshape import union_all
 from shelfcast.operators.versions import number_versions
-from shelfcast.sources.readers import literal_table
+from shelfcast.sources.literals import literal_table
 from shelfcast.sources.stored import StoredTable
 
 # The rows that the table started with come first, whatever their load time.
@@ -83,8 +83,7 @@ class SourceHistory:
             .withColumn("is_fetched", F.isnotnull("payload_id"))
         )
         groups = OrderedGroups(observations, self._key, _OBSERVATION_ORDER)
-        if has_large_group(records, self._key):
-            groups = groups.sliced_evenly()
-        return number_versions(groups, self._measures).select(
+        parts = groups.split(large_groups(records, self._key))
+        return union_all(number_versions(part, self._measures) for part in parts).select(
             *self._key, "version", *self._measures, "valid_from", "valid_to", "is_fetched"
         )

@@ -6,7 +6,8 @@ WITH known AS (
     FROM ${macro_records}
     WHERE consumer_confidence IS NOT NULL
 )
-SELECT forecast_id, issued_at, best.month AS known_month, best.consumer_confidence AS known_confidence,
+SELECT forecast_id, issued_at, best.month AS known_month,
+    best.consumer_confidence AS known_confidence,
     macro_indicators.consumer_confidence AS table_confidence
 FROM (SELECT DISTINCT forecast_id, issued_at FROM forecast_log) forecasts
 ASOF LEFT JOIN known ON issued_at >= known.loaded_at

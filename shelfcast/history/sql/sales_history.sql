@@ -5,7 +5,8 @@ WITH seen AS (
 ), changes AS (
     SELECT *, row_number() OVER applied AS place FROM seen
     WINDOW applied AS (
-        PARTITION BY retailer_id, month, state ORDER BY payload_id IS NOT NULL, loaded_at, payload_id
+        PARTITION BY retailer_id, month, state
+        ORDER BY payload_id IS NOT NULL, loaded_at, payload_id
     )
     QUALIFY measures IS DISTINCT FROM lag(measures) OVER applied
 )

@@ -5,7 +5,8 @@ WITH seen AS (
     QUALIFY row_number() OVER (PARTITION BY state, month, payload_id ORDER BY entry DESC) = 1
 ), changes AS (
     SELECT *, row_number() OVER applied AS place FROM seen
-    WINDOW applied AS (PARTITION BY state, month ORDER BY payload_id IS NOT NULL, loaded_at, payload_id)
+    WINDOW applied
+        AS (PARTITION BY state, month ORDER BY payload_id IS NOT NULL, loaded_at, payload_id)
     QUALIFY measures IS DISTINCT FROM lag(measures) OVER applied
 )
 SELECT state, month, (row_number() OVER versions)::INT AS version, COLUMNS('^mean_|_total$'),

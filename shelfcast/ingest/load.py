@@ -12,7 +12,7 @@ from shelfcast.ingest.payloads import Feed, rejected
 from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.ingest.weather import WEATHER_FEED
 from shelfcast.models.catalog import Catalog
-from shelfcast.sources.readers import literal_table
+from shelfcast.sources.literals import literal_table
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored import StoredTable, publish
 

@@ -38,7 +38,9 @@ def _record(month: Column, state: Column) -> Column:
         measures[SALES.format(category)] = state["value"][field]["sales_value"]
         measures[SHARE.format(category)] = state["value"][field]["state_share"]
         measures[NATIONAL_TOTAL.format(category)] = month["data"]["national_total"][field]
-    return record(month=month["month"], state=state["key"], last_updated=month["updated"], **measures)
+    return record(
+        month=month["month"], state=state["key"], last_updated=month["updated"], **measures
+    )
 
 
 def _faults(document: Column, records: Column) -> dict[str, Column]:

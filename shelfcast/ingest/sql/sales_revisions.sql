@@ -10,6 +10,7 @@ SELECT month, category,
     count(*) FILTER (new = sales) AS unchanged,
     coalesce(sum(sales), 0) AS sales_before,
     sum(new) AS sales_after,
-    avg(100 * abs(new - sales) / abs(sales)) FILTER (new <> sales AND sales <> 0) AS mean_revision_pct
+    avg(100 * abs(new - sales) / abs(sales)) FILTER (new <> sales AND sales <> 0)
+        AS mean_revision_pct
 FROM loaded LEFT JOIN ${category_sales} USING (retailer_id, month, state, category)
 GROUP BY month, category

@@ -46,7 +46,7 @@ def _faults(document: Column, records: Column) -> dict[str, Column]:
 
     return {
         "a state code is missing or too long": F.exists(entries, lacks_a_state),
-        "a state lacks its months": F.exists(entries, lambda each: each["monthly_weather"].isNull()),
+        "a state lacks months": F.exists(entries, lambda each: each["monthly_weather"].isNull()),
         "a key isn't a month of the year": F.exists(records, lambda row: row["month"].isNull()),
         "a month lacks a measure": F.exists(
             records, lambda row: any_of(row[name].isNull() for name in CLIMATE_MEASURES)

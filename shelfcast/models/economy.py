@@ -28,11 +28,12 @@ def macro_trends(staged_macro: DataFrame) -> DataFrame:
     confidence = F.col("consumer_confidence")
     earlier = ECONOMY_SERIES.previous(confidence, TREND_ROWS)
     trend = {"Improving": confidence > earlier, "Declining": confidence < earlier}
+    span = TREND_ROWS + 1
     return staged_macro.select(
         "month",
         *HEADLINE_INDICATORS,
-        ECONOMY_SERIES.moving_mean(confidence, TREND_ROWS + 1).alias("confidence_3m_avg"),
-        ECONOMY_SERIES.moving_mean("unemployment_rate", TREND_ROWS + 1).alias("unemployment_3m_avg"),
+        ECONOMY_SERIES.moving_mean(confidence, span).alias("confidence_3m_avg"),
+        ECONOMY_SERIES.moving_mean("unemployment_rate", span).alias("unemployment_3m_avg"),
         first_match(trend, default="Stable").alias("consumer_sentiment_trend"),
     )
 

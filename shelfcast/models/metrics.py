@@ -1,5 +1,7 @@
 """Intermediate models of the sales series: growth, seasonality, demand and safety stock."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +33,12 @@ def retail_metrics(sales: DataFrame) -> DataFrame:
 
     Invalid rows are dropped first, so growth is measured against the previous valid row.
     """
+    moving_mean = partial(SALES_SERIES.moving_mean, rows=MOVING_AVERAGE_ROWS)
     return (
         valid_sales(sales)
         .withColumns(
             per_category(PREVIOUS_SALES, SALES_SERIES.previous, SALES)
-            | per_category(MOVING_AVERAGE, SALES_SERIES.moving_mean, SALES, rows=MOVING_AVERAGE_ROWS)
+            | per_category(MOVING_AVERAGE, moving_mean, SALES)
         )
         .withColumns(
             per_category(GROWTH, growth, SALES, PREVIOUS_SALES)
@@ -67,7 +70,9 @@ def with_safety_stock(
 def inventory_metrics(sales: DataFrame) -> DataFrame:
     """Trailing demand, its spread and the safety stock of every sales row, invalid ones too."""
     return with_safety_stock(sales).select(
-        *SALES_KEY, *category_names(SALES, MEAN_DEMAND, DEMAND_SPREAD), *category_names(SAFETY_STOCK)
+        *SALES_KEY,
+        *category_names(SALES, MEAN_DEMAND, DEMAND_SPREAD),
+        *category_names(SAFETY_STOCK),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.domain import NATIONAL_TOTAL, SALES, SALES_KEY, SHARE
 from shelfcast.functions.categories import per_category
 from shelfcast.models.staging import positive_sales, valid_sales
-from shelfcast.operators.ranking import with_descending_rank
+from shelfcast.operators.ranking import with_standing
 from shelfcast.operators.reshape import by_category
 
 MARKET_KEY = ("month", "state", "category")
@@ -41,19 +41,13 @@ def state_share(sales: DataFrame) -> DataFrame:
 def market_share(sales: DataFrame) -> DataFrame:
     """Each retailer's share of, and rank in, the market of a month, state and category.
 
-    A market grows with the number of retailers. Its totals are therefore aggregated and joined
-    back, and its ranking is spread over several tasks once it outgrows one.
+    A market grows with the number of retailers, so one that outgrows a task is ranked by several.
     """
-    sellers = positive_sales(valid_sales(sales))
-    markets = sellers.groupBy(*MARKET_KEY).agg(
-        F.count("*").alias("retailers"), F.sum("sales").alias("market_sales")
-    )
-    ranked = with_descending_rank(sellers, MARKET_KEY, "sales", "market_rank")
-    return ranked.join(markets, list(MARKET_KEY)).select(
+    return with_standing(positive_sales(valid_sales(sales)), MARKET_KEY, "sales").select(
         *MARKET_KEY,
         "retailer_id",
         "sales",
-        "retailers",
-        (F.col("sales") / F.col("market_sales")).alias("market_share"),
-        "market_rank",
+        F.col("group_rows").alias("retailers"),
+        (F.col("sales") / F.col("group_total")).alias("market_share"),
+        F.col("rank").alias("market_rank"),
     )

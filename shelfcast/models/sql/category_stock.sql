@@ -1,7 +1,8 @@
 -- Usual demand, safety stock and advice for each sales row, one row per category.
 WITH histories AS (
     SELECT *, list(sales) OVER (
-        PARTITION BY retailer_id, state, category ORDER BY month ROWS 12 PRECEDING EXCLUDE CURRENT ROW
+        PARTITION BY retailer_id, state, category
+        ORDER BY month ROWS 12 PRECEDING EXCLUDE CURRENT ROW
     ) AS history
     FROM ${category_sales}
 )

@@ -1,14 +1,18 @@
 -- Lag, economy, weather, calendar and interaction features of each sales row.
 WITH lags AS ${category_lags}, macro AS ${staged_macro}, plain AS (
     SELECT f.retailer_id, f.month, f.state, f.sales AS target_445, c.sales AS target_448,
-        f.prev_month AS prev_month_445, f.prev_2month AS prev_2month_445, f.prev_year AS prev_year_445,
+        f.prev_month AS prev_month_445, f.prev_2month AS prev_2month_445,
+        f.prev_year AS prev_year_445,
         f.moving_avg_3m AS moving_avg_3m_445, f.growth AS mom_growth_445,
-        c.prev_month AS prev_month_448, c.prev_2month AS prev_2month_448, c.prev_year AS prev_year_448,
+        c.prev_month AS prev_month_448, c.prev_2month AS prev_2month_448,
+        c.prev_year AS prev_year_448,
         c.moving_avg_3m AS moving_avg_3m_448, c.growth AS mom_growth_448,
         (consumer_confidence - (SELECT avg(consumer_confidence) FROM macro))
-            / (SELECT nullif(stddev_samp(consumer_confidence), 0) FROM macro) AS normalized_confidence,
+            / (SELECT nullif(stddev_samp(consumer_confidence), 0) FROM macro)
+                AS normalized_confidence,
         (unemployment_rate - (SELECT avg(unemployment_rate) FROM macro))
-            / (SELECT nullif(stddev_samp(unemployment_rate), 0) FROM macro) AS normalized_unemployment,
+            / (SELECT nullif(stddev_samp(unemployment_rate), 0) FROM macro)
+                AS normalized_unemployment,
         inflation_rate,
         (mean_temp < 0)::INT AS is_freezing,
         (mean_temp BETWEEN 0 AND 15)::INT AS is_cold,

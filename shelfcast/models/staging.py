@@ -79,5 +79,6 @@ def _band(value: Column, bands: dict[str, int | None]) -> Column:
 
 def current_reports(reports: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The key and measures of the business reports that stand: soundly keyed and not restated."""
-    sound = reports.dropna(subset=["month", "state"]).where(F.col("category_code").isin(*CATEGORIES))
+    has_category = F.col("category_code").isin(*CATEGORIES)
+    sound = reports.where(has_category).dropna(subset=["month", "state"])
     return latest(sound, BUSINESS_PERFORMANCE.key, ["loaded_at", "report_id"], measures)

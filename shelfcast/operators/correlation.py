@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arithmetic import clip, sum_or_zero
 from shelfcast.functions.columns import choose, record
 from shelfcast.operators.lookups import join_monthly
-from shelfcast.sources.readers import literal_table
+from shelfcast.sources.literals import literal_table
 
 
 def correlations(

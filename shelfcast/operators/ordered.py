@@ -26,9 +26,9 @@ def rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any group is too large for one task. Counts the keys, which runs a job."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > rows_per_task(rows)).isEmpty()
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups that are too large for one task."""
+    return rows.groupBy(*keys).count().where(F.col("count") > rows_per_task(rows)).select(*keys)
 
 
 @dataclass(frozen=True)
@@ -103,6 +103,15 @@ class OrderedGroups:
         sliced = ranges.withColumn(_SLICE, F.spark_partition_id())
         return replace(self, frame=materialize(sliced, "slices"))
 
+    def split(self, large: DataFrame) -> list["OrderedGroups"]:
+        """The groups as one or two parts, so that only the ``large`` keys pay for slicing."""
+        if large.isEmpty():
+            return [self]
+        large = materialize(large, "large-groups")
+        others = replace(self, frame=self.frame.join(large, list(self.keys), "left_anti"))
+        chosen = replace(self, frame=self.frame.join(large, list(self.keys), "left_semi"))
+        return [others, chosen.sliced_evenly()]
+
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep the rows that meet the condition."""
         return replace(self, frame=self.frame.where(condition))

@@ -1,94 +1,60 @@
-"""Ranks and quantiles in groups of any size."""
+"""Exact ranks in groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import any_of, named
-from shelfcast.operators.ordered import OrderedGroups, has_large_group, rows_per_task, total_before
+from shelfcast.functions.arithmetic import log_bin
+from shelfcast.operators.ordered import OrderedGroups, rows_per_task, total_before
 from shelfcast.sources.scratch import materialize
 
-# Histogram bins per unit of the natural logarithm, which makes a bin about 0.4 percent wide.
-# The whole range of doubles then has fewer than 400,000 bins.
-BINS_PER_LOG_UNIT = 256
 
+def with_standing(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add each row's ``rank`` from the top, and its group's ``group_rows`` and ``group_total``.
 
-def with_descending_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of the group's rows with a greater value. Neither may be null."""
-    if not has_large_group(rows, keys):
-        window = Window.partitionBy(*keys).orderBy(F.desc(value))
-        return rows.withColumn(name, F.rank().over(window).cast("long"))
-    ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
-    levels = OrderedGroups(ties.withColumn("_negated", -F.col(value)), keys, ["_negated"])
-    counted = levels.sliced_evenly().scan(_greater=total_before("_tied")).rows()
-    ranks = counted.select(*keys, value, (F.col("_greater") + 1).alias(name))
-    return rows.join(ranks, [*keys, value]).select(*rows.columns, name)
-
-
-def approximate_quantiles(
-    value: str, quantiles: Mapping[str, float], rank_error: float
-) -> list[Column]:
-    """Aggregates: a named column for each quantile, all from one sketch of bounded size."""
-    estimates = F.percentile_approx(value, list(quantiles.values()), ceil(1 / rank_error))
-    return [estimates[index].alias(name) for index, name in enumerate(quantiles)]
-
-
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
-    """Per group of non-null keys, ``row_count`` and a column for each quantile. Nulls are skipped.
-
-    A quantile p lies at position p * (n - 1) among the ascending values, interpolated linearly.
-    Spark's ``percentile`` would hold a whole group in memory. Here a first pass counts values in
-    narrow bins, and a second one orders only the values of the bins that hold a wanted position.
+    Equal values share a rank; keys and values must not be null. The groups are counted first. If
+    one is too large for a task, they are cut into bins by value. Rows are then ranked within their
+    bin, and a histogram tells how many lie in higher bins. Either way they are shuffled once.
     """
-    binned = rows.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).alias("value"), _bin(F.col(value)).alias("bin")
+    limit, group = rows_per_task(rows), Window.partitionBy(*keys)
+    largest = _greatest_count(rows.groupBy(*keys).count())
+    if largest <= limit:
+        totals = {"group_rows": F.count("*").over(group), "group_total": F.sum(value).over(group)}
+        return _rank_by_sorting(rows, keys, value).withColumns(totals)
+
+    bin_key = [*keys, "_bin"]
+    binned = rows.withColumn("_bin", log_bin(value, bins_per_unit=2 * ceil(largest / limit)))
+    histogram = binned.groupBy(*bin_key).agg(F.count("*").alias("count"), F.sum(value).alias("sum"))
+    across_bins = {
+        "_higher": F.sum("count").over(group.orderBy(F.desc("_bin"))) - F.col("count"),
+        "group_rows": F.sum("count").over(group),
+        "group_total": F.sum("sum").over(group),
+    }
+    bins = materialize(histogram.withColumns(across_bins), "rank-bins")
+    rank = _rank_by_sorting if _greatest_count(bins) <= limit else _rank_distinct_values
+    return (
+        rank(binned, bin_key, value)
+        .join(bins.select(*bin_key, *across_bins), bin_key)
+        .withColumn("rank", F.col("rank") + F.col("_higher"))
+        .select(*rows.columns, "rank", "group_rows", "group_total")
     )
-    positions = {name: (F.col("row_count") - 1) * float(p) for name, p in quantiles.items()}
-    bins = materialize(_bins_holding(binned, keys, list(positions.values())), "quantile-bins")
-
-    bin_key = [*keys, "bin"]
-    values = binned.join(bins, bin_key, "left_semi").groupBy(*bin_key, "value").count()
-    ordered = OrderedGroups(values, bin_key, ["value"])
-    if not bins.where(F.col("count") > rows_per_task(rows)).isEmpty():
-        ordered = ordered.sliced_evenly()
-    placed = (
-        ordered.scan(offset=total_before("count"))
-        .rows()
-        .join(bins.drop("count"), bin_key)
-        .withColumn("start", F.col("start") + F.col("offset"))
-    )
-    return placed.groupBy(*keys, "row_count").agg(
-        *named({name: _interpolated(position) for name, position in positions.items()})
-    )
-
-
-def _bin(value: Column) -> Column:
-    """A bin number that never decreases as the value grows."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT)
 
 
-def _bins_holding(binned: DataFrame, keys: Sequence[str], positions: list[Column]) -> DataFrame:
-    """The bins on either side of each position, with their size and their first position."""
-    group = Window.partitionBy(*keys)
-    histogram = binned.groupBy(*keys, "bin").count()
-    placed = histogram.withColumns(
-        {
-            "start": F.sum("count").over(group.orderBy("bin")) - F.col("count"),
-            "row_count": F.sum("count").over(group),
-        }
-    )
-    return placed.where(any_of(_covers(F.floor(at)) | _covers(F.ceil(at)) for at in positions))
+def _greatest_count(counts: DataFrame) -> int:
+    return counts.agg(F.max("count")).first()[0] or 0
 
 
-def _covers(position: Column) -> Column:
-    return (F.col("start") <= position) & (position < F.col("start") + F.col("count"))
+def _rank_by_sorting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    from_the_top = Window.partitionBy(*keys).orderBy(F.desc(value))
+    return rows.withColumn("rank", F.rank().over(from_the_top).cast("long"))
 
 
-def _interpolated(position: Column) -> Column:
-    below = F.max(F.when(_covers(F.floor(position)), F.col("value")))
-    above = F.max(F.when(_covers(F.ceil(position)), F.col("value")))
-    return below + (above - below) * (position - F.floor(position))
+def _rank_distinct_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The slower way, for values so alike that even a bin is too large for a task."""
+    ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
+    levels = OrderedGroups(ties.withColumn("_negated", -F.col(value)), keys, ["_negated"])
+    counted = levels.sliced_evenly().scan(_greater=total_before("_tied")).rows()
+    ranks = counted.select(*keys, value, (F.col("_greater") + 1).alias("rank"))
+    return rows.join(ranks, [*keys, value])

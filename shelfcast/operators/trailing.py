@@ -34,7 +34,8 @@ def with_trailing_moments(
         total = F.expr(" + ".join(offsets))
         squares = F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))
         moments[mean] = F.col(f"_{value}_1") + F.try_divide(total, count)
-        moments[deviation] = F.sqrt(F.try_divide(count * squares - total * total, count * (count - 1)))
+        variance = F.try_divide(count * squares - total * total, count * (count - 1))
+        moments[deviation] = F.sqrt(variance)
     return rows.selectExpr("*", *lags).withColumns(moments).select(*rows.columns, *moments)
 
 

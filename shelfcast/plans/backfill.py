@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.ingest.load import target_table
 from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.plans.steps import StepLog
-from shelfcast.sources.readers import literal_table
+from shelfcast.sources.literals import literal_table
 from shelfcast.sources.schemas import RETAIL_SALES
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.stored import StoredTable

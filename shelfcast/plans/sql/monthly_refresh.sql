@@ -1,5 +1,6 @@
 -- The stock plan after the three loads, with the growth that the snapshot holds.
-WITH retail_sales AS ${sales_load}, macro_indicators AS ${macro_load}, weather_stats AS ${weather_load},
+WITH retail_sales AS ${sales_load}, macro_indicators AS ${macro_load},
+    weather_stats AS ${weather_load},
 snapshot AS (
     SELECT retailer_id, month, state, mom_growth_445, mom_growth_448,
         TIMESTAMP '2025-05-06' AS snapshot_at

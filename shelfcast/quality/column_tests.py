@@ -54,7 +54,10 @@ _COMMON_TESTS = (
     *not_null("retail_mart", "state", *SALES_COLUMNS),
     *not_null("inventory_mart", "month", "state"),
     *not_null("forecast_features", "month", "state", *category_names(TARGET)),
-    *(ColumnTest("inventory_mart", name, RECOMMENDATIONS) for name in category_names(RECOMMENDATION)),
+    *(
+        ColumnTest("inventory_mart", column, RECOMMENDATIONS)
+        for column in category_names(RECOMMENDATION)
+    ),
 )
 
 # The tests as first declared. Their two lists for the climate are narrower than what staging

@@ -57,7 +57,9 @@ def business_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_business_rules(Catalog(spark, data_dir)["business_performance"])
 
 
-def sales_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store clean and suspect sales rows as two tables, and return the suspect ones."""
     folder = output_folder(spark, output_dir)
     clean, suspect = sales.split_sales(Catalog(spark, data_dir)["retail_sales"])

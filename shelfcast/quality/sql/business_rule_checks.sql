@@ -1,7 +1,8 @@
 -- The rules that each business report breaks.
 WITH judged AS (
     SELECT report_id, retailer_id,
-        abs(total_carrying_cost - (storage_cost + insurance_cost + obsolescence_cost)) > 0.01 AS cost_sum,
+        abs(total_carrying_cost - (storage_cost + insurance_cost + obsolescence_cost)) > 0.01
+            AS cost_sum,
         inventory_value < 0 AS negative_inventory,
         lost_sales_value > total_demand AS loss_above_demand,
         lost_sales_value > 0 AND stockout_events = 0 AS loss_without_stockout,

@@ -34,7 +34,8 @@ WITH weather AS ${staged_weather}, plan AS ${inventory_mart}, nulls AS (
         count(*) - unnest([count(state), count(category_445_sales), count(category_448_sales)])
     FROM ${retail_mart}
     UNION ALL
-    SELECT 'inventory_mart', unnest(['month', 'state']), count(*) - unnest([count(month), count(state)])
+    SELECT 'inventory_mart', unnest(['month', 'state']),
+        count(*) - unnest([count(month), count(state)])
     FROM plan
     UNION ALL
     SELECT 'forecast_features', unnest(['month', 'state', 'target_445', 'target_448']),

@@ -4,7 +4,8 @@ WITH children AS (
     FROM retail_sales
     UNION ALL SELECT 'retail_sales', 'weather_stats', [state, strftime(month, '%m')]
     FROM retail_sales
-    UNION ALL SELECT 'business_performance', 'retail_sales', [retailer_id::VARCHAR, month::VARCHAR, state]
+    UNION ALL SELECT 'business_performance', 'retail_sales', [retailer_id::VARCHAR, month::VARCHAR,
+        state]
     FROM business_performance
     UNION ALL SELECT 'forecast_log', 'retail_sales', [retailer_id::VARCHAR, month::VARCHAR, state]
     FROM forecast_log
@@ -22,6 +23,7 @@ WITH children AS (
 )
 SELECT child, parent, count(*) FILTER (NOT checked) AS null_key_rows,
     count(*) FILTER (checked) AS checked_rows, count(*) FILTER (orphan) AS orphan_rows,
-    count(DISTINCT key) FILTER (orphan) AS orphan_keys, if(orphan_rows = 0, 'pass', 'fail') AS status
+    count(DISTINCT key) FILTER (orphan) AS orphan_keys,
+    if(orphan_rows = 0, 'pass', 'fail') AS status
 FROM pairs LEFT JOIN judged USING (child, parent)
 GROUP BY child, parent

@@ -12,7 +12,8 @@ WITH loads AS (
     FROM loads
 )
 SELECT source, checked_at, last_loaded_at, epoch(checked_at - last_loaded_at) / 3600 AS age_hours,
-    CASE WHEN age_hours <= warn_at THEN 'pass' WHEN age_hours <= error_at THEN 'warn' ELSE 'error' END
+    CASE WHEN age_hours <= warn_at THEN 'pass' WHEN age_hours <= error_at THEN 'warn'
+        ELSE 'error' END
         AS status,
     (age_hours < 1) IS TRUE AS meets_target
 FROM checks

@@ -1,33 +1,17 @@
-"""Read input tables with their declared schemas, and build small literal tables."""
+"""Read input tables with their declared schemas."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from shelfcast.sources.schemas import TableSpec
-
-
-def source_path(data_dir: str, spec: TableSpec) -> str:
-    """Where an input table lies: a Parquet file, or a folder of them."""
-    return f"{data_dir}/{spec.name}.parquet"
+from shelfcast.sources.stored import StoredTable
 
 
 def read_source(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """An input table. The declared schema spares Spark a job to infer it."""
-    return spark.read.schema(spec.schema).parquet(source_path(data_dir, spec))
-
-
-def literal_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
-    """A table of a few given rows, such as fitted coefficients.
+    """An input table: ``<name>.parquet``, a file or a folder of files.
 
-    Arrow embeds the rows in the plan, so Spark knows their size and needs no Python workers.
+    Once a load has stored the table in ``data_dir`` itself, that newer table is read instead.
     """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    loaded = StoredTable(spark, f"{data_dir}/{spec.name}")
+    if loaded.exists():
+        return loaded.read()
+    return spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")

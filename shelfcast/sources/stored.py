@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.files import CommitLog, Folder
-from shelfcast.sources.readers import literal_table
+from shelfcast.sources.literals import literal_table
 from shelfcast.sources.writers import parquet_writer
 
 _PARTITION_COLUMN = "part"

@@ -30,7 +30,8 @@ class SalesLoad(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, initial: DataFrame) -> None:
         super().__init__(spark, output_dir)
         self.table = KeyedTable(spark, f"{self.folder}/retail_sales", SALES_KEY, APPLY_ORDER)
-        self.quarantine = KeyedTable(spark, quarantine_path(SALES_FEED, self.folder), ["payload_id"])
+        rejects = quarantine_path(SALES_FEED, self.folder)
+        self.quarantine = KeyedTable(spark, rejects, SALES_PAYLOADS.key)
         # Null sorts first, so any record beats an initial row.
         no_payload = {
             "fetched_at": F.lit(None).cast("timestamp_ntz"),

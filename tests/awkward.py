@@ -104,7 +104,7 @@ def _sales_payload(random: Random, number: int) -> dict:
     months = random.sample(["2018-12", "2023-05-01", "2024-12", "2025-01"], 2)
     amounts = [100.0, 100.0, 250, -3.5]
     body = sales_body(
-        {key: {state: random.choice(amounts) for state in random.sample(STATES, 3)} for key in months}
+        {m: {state: random.choice(amounts) for state in random.sample(STATES, 3)} for m in months}
     )
     retailer = random.choice([1, 1, 1, 99])
     return payload(number, _or_broken(random, body), _fetch_time(random), retailer_id=retailer)

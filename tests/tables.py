@@ -76,7 +76,8 @@ def reading(reading_id: int, observed_at: datetime, **others) -> dict:
 
 def payload(payload_id: int, body: dict | str | None, fetched_at: datetime = FETCHED, **others):
     text = json.dumps(body) if isinstance(body, dict) else body
-    return {"payload_id": payload_id, "retailer_id": 1, "fetched_at": fetched_at, "body": text} | others
+    row = {"payload_id": payload_id, "retailer_id": 1, "fetched_at": fetched_at, "body": text}
+    return row | others
 
 
 def sales_body(months: dict[str, dict[str, float]]) -> dict:

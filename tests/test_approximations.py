@@ -39,12 +39,14 @@ def test_forecast_error_quantiles(spark, data_dir):
     errors = to_pandas(run_sql("forecast_errors", data_dir)).dropna(subset="ape").round({"ape": 8})
     groups = errors.groupby(keys)["ape"]
     assert_same_rows(found[[*keys, "forecasts"]], groups.agg(forecasts="size").reset_index())
-    assert_quantiles_close(found.set_index(keys), groups, ERROR_QUANTILES, ERROR_QUANTILE_RANK_ERROR)
+    found = found.set_index(keys)
+    assert_quantiles_close(found, groups, ERROR_QUANTILES, ERROR_QUANTILE_RANK_ERROR)
 
 
 def test_retailer_and_series_counts(spark, data_dir):
     keys = ["period", "state", "row_count"]
-    found = to_pandas(queries.approx_retailer_coverage(spark, data_dir)).set_index(keys).sort_index()
+    estimates = queries.approx_retailer_coverage(spark, data_dir)
+    found = to_pandas(estimates).set_index(keys).sort_index()
     exact = to_pandas(run_sql("retailer_coverage", data_dir)).set_index(keys).sort_index()
     assert found.index.equals(exact.index)
     np.testing.assert_allclose(found, exact, rtol=0.03)

@@ -51,7 +51,8 @@ def test_seasonal_smoothing(spark, data_dir):
             season[t % 12] += 0.15 * error
         for ahead in range(1, 13):
             t = max(y) + ahead
-            expected.append((*key, ahead, month(t, 0), np.exp(level + ahead * trend + season[t % 12])))
+            forecast = np.exp(level + ahead * trend + season[t % 12])
+            expected.append((*key, ahead, month(t, 0), forecast))
     assert_rows(queries.seasonal_smoothing_forecast(spark, data_dir), expected)
 
 
@@ -75,7 +76,8 @@ def test_macro_sensitivity(spark, data_dir):
     macro = to_pandas(run_sql("staged_macro", data_dir)).set_index("month")[[*HEADLINE_INDICATORS]]
     expected = []
     for key, pairs in to_pandas(run_sql("yearly_pairs", data_dir)).groupby(["state", "category"]):
-        changes = macro.reindex(pairs.month).to_numpy() - macro.reindex(pairs.prior_month).to_numpy()
+        later, earlier = macro.reindex(pairs.month), macro.reindex(pairs.prior_month)
+        changes = later.to_numpy() - earlier.to_numpy()
         known = ~np.isnan(changes).any(axis=1)
         if known.sum() >= 24:
             design = np.column_stack([np.ones(known.sum()), changes[known]])
@@ -99,7 +101,8 @@ def predict(training: pd.DataFrame, test: pd.DataFrame, inputs: int) -> np.ndarr
     for index in range(inputs + 1):
         if np.linalg.matrix_rank(known[:, [*kept, index]]) > len(kept):
             kept.append(index)
-    return np.exp(design(test)[:, kept] @ np.linalg.lstsq(known[:, kept], np.log(training.target))[0])
+    weights = np.linalg.lstsq(known[:, kept], np.log(training.target))[0]
+    return np.exp(design(test)[:, kept] @ weights)
 
 
 def test_demand_regression(spark, data_dir):

@@ -142,7 +142,8 @@ def test_stockout_examples_follow_a_report_of_the_month_before(spark, awkward_di
     found = to_pandas(queries.stockout_classifier(spark, awkward_dir))
     reports = to_pandas(run_sql("current_reports", awkward_dir))
     reports["t"] = [when.year * 12 + when.month for when in reports.month]
-    examples = reports.merge(reports[SERIES].assign(t=reports.t + 1)).dropna(subset="stockout_events")
+    month_after = reports[SERIES].assign(t=reports.t + 1)
+    examples = reports.merge(month_after).dropna(subset="stockout_events")
     expected = examples[examples.month >= HOLDOUT_START].eval("had_stockout = stockout_events > 0")
     assert_same_rows(found.drop(columns="probability"), expected[found.columns[:-1]])
     assert found.probability.between(0, 1).all()
@@ -155,12 +156,14 @@ def test_stockout_model_sees_no_report_of_its_own_month(spark, sample_dir, outpu
 
     reports = Catalog(spark, sample_dir)["business_performance"]
     measures = ["stockout_events", "inventory_value", "total_demand", "lost_sales_value"]
-    assert_same_rows(probabilities(rewritten_from(reports, MARCH, measures)), probabilities(reports))
+    rewritten = rewritten_from(reports, MARCH, measures)
+    assert_same_rows(probabilities(rewritten), probabilities(reports))
 
 
 def test_stockout_model_copes_with_a_single_outcome(spark, awkward_dir, output_dir):
     reports = Catalog(spark, awkward_dir)["business_performance"]
-    found = to_pandas(predict_stockouts(reports.withColumn("stockout_events", F.lit(0)), output_dir))
+    never_out = reports.withColumn("stockout_events", F.lit(0))
+    found = to_pandas(predict_stockouts(never_out, output_dir))
     assert len(found) and found.probability.between(0, 0.01).all()
 
 
@@ -175,7 +178,8 @@ def test_seasonal_clusters_are_settled_tight_and_repeatable(spark, sample_dir, o
         points = vectors.loc[rows.index].to_numpy()
         means = np.array([points[rows.cluster == number].mean(axis=0) for number in range(4)])
         distances = np.linalg.norm(points[:, None] - means, axis=2)
-        np.testing.assert_allclose(rows.distance, distances[np.arange(len(rows)), rows.cluster], atol=1e-9)
+        to_own_mean = distances[np.arange(len(rows)), rows.cluster]
+        np.testing.assert_allclose(rows.distance, to_own_mean, atol=1e-9)
         assert (distances.argmin(axis=1) == rows.cluster).mean() >= 0.99
         assert (rows.distance**2).sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
         factors = stored[stored.category == category].sort_values(["cluster", "month_number"])

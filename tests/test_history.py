@@ -1,6 +1,7 @@
 """Snapshots and source histories over several runs."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,7 @@ from shelfcast.history.sources import SourceHistory
 from shelfcast.ingest.load import FEEDS
 from shelfcast.ingest.macro import MACRO_FEED
 from shelfcast.models.catalog import Catalog
-from shelfcast.sources.readers import literal_table
-from shelfcast.sources.stored import StoredTable
+from shelfcast.sources.literals import literal_table
 from tests.compare import assert_matches_sql
 
 FIRST, SECOND, THIRD = (datetime(2025, number, 6) for number in (1, 2, 3))
@@ -44,8 +44,8 @@ def test_every_run_versions_every_row_once(spark, output_dir):
 def test_only_real_changes_open_a_version(spark, output_dir):
     history = SnapshotHistory(spark, output_dir, ["key"], changes_only=True)
     snapshot(history, spark, FIRST, emptied=0.0, moved=1.0, noise=1.0, null=None)
-    for run_time in (SECOND, THIRD):
-        snapshot(history, spark, run_time, emptied=None, moved=1 + 1e-11, noise=1 + 1e-13, null=None)
+    for later in (SECOND, THIRD):
+        snapshot(history, spark, later, emptied=None, moved=1 + 1e-11, noise=1 + 1e-13, null=None)
     assert versions(history.read()) == [
         ("emptied", 0.0, FIRST, SECOND),
         ("emptied", None, SECOND, None),
@@ -57,7 +57,7 @@ def test_only_real_changes_open_a_version(spark, output_dir):
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
-def test_late_and_repeated_payloads_give_the_history_of_one_run(spark, awkward_dir, output_dir, feed):
+def test_late_and_repeated_payloads_give_the_same_history(spark, awkward_dir, output_dir, feed):
     tables = Catalog(spark, awkward_dir)
     payloads = tables[feed.payloads.name]
     initial = None if feed is MACRO_FEED else tables[feed.target.name]
@@ -68,15 +68,15 @@ def test_late_and_repeated_payloads_give_the_history_of_one_run(spark, awkward_d
     assert_matches_sql(history.read(), f"{feed.name}_history", awkward_dir)
 
 
-def test_a_run_that_stops_before_publishing_is_made_up_for(spark, awkward_dir, output_dir, monkeypatch):
+def test_a_run_that_stops_halfway_is_made_up_for(spark, awkward_dir, output_dir, monkeypatch):
     payloads = Catalog(spark, awkward_dir)["macro_payloads"]
     history = SourceHistory(spark, MACRO_FEED, output_dir)
     history.record(payloads.where("payload_id < 10"))
     before = history.read().count()
 
     with monkeypatch.context() as broken:
-        broken.delattr(StoredTable, "overwrite")
-        with pytest.raises(AttributeError):
+        broken.setattr("shelfcast.history.sources.number_versions", Mock(side_effect=OSError))
+        with pytest.raises(OSError):
             history.record(payloads.where("payload_id >= 10"))
     assert history.read().count() == before
 

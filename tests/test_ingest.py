@@ -1,4 +1,4 @@
-"""Payload validation and the load jobs. All bodies, sound and corrupted, are made up for the test."""
+"""Payload validation and loads. All bodies, sound and corrupted, are made up for the test."""
 
 import json
 from datetime import date, datetime
@@ -44,8 +44,9 @@ def not_numbers(body: str, number: str) -> list[str]:
 
 
 def not_months(body: str) -> list[str]:
-    keys = ["2024-13", "2024-00", "2024-1", "2024-01-02", "2024-Q1", " 2024-01", "2024-01\\n", "2024"]
-    return [body.replace("2024-01", key) for key in keys]
+    keys = ["2024-13", "2024-00", "2024-1", "2024-01-02", "2024-Q1", "2024"]
+    padded = [" 2024-01", "2024-01\\n"]
+    return [body.replace("2024-01", key) for key in keys + padded]
 
 
 def with_extra_month(value: str) -> str:
@@ -88,7 +89,8 @@ CASES = {
             '{"2024-01-01": {}}',
             MACRO.replace("2.5", "null"),
             MACRO.replace("inflation_rate", "unknown").replace("2.5", '"text"'),
-            *(MACRO.replace('{"value": 2.5}', x) for x in ("4", "null", '"x"', "{}", "[1]", "true")),
+            *(MACRO.replace('{"value": 2.5}', x) for x in ("4", "null", '"x"', "true")),
+            *(MACRO.replace('{"value": 2.5}', x) for x in ("{}", "[1]")),
             MACRO.replace('{"value": 2.5}', json.dumps('{"value": "text"}')),
         ],
         [
@@ -110,7 +112,7 @@ CASES = {
             *not_json(WEATHER),
             *not_numbers(WEATHER, "9.5"),
             *not_numbers(WEATHER, "3.5"),
-            *(WEATHER.replace('"1"', f'"{key}"') for key in ("0", "00", "13", "001", "1\\n", "all")),
+            *(WEATHER.replace('"1"', f'"{m}"') for m in ("0", "00", "13", "001", "1\\n", "all")),
             *(WEATHER.replace('"CA"', name) for name in ("12", "{}", "null", '" CA"')),
             *(WEATHER.replace("[", f"[{x}, ") for x in ("null", "5", '{"state_name": "TX"}')),
             WEATHER.replace('{"mean": 9.5}', "9.5"),

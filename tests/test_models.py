@@ -8,7 +8,8 @@ import pytest
 from shelfcast.models import queries
 from shelfcast.models.staging import staged_sales, staged_weather, valid_sales
 from shelfcast.quality.queries import sales_quarantine, source_freshness
-from shelfcast.sources.readers import literal_table, read_source
+from shelfcast.sources.literals import literal_table
+from shelfcast.sources.readers import read_source
 from shelfcast.sources.schemas import RETAIL_SALES, SALES_MEASURES
 from shelfcast.sources.stored import StoredTable
 from tests.compare import assert_same_rows
@@ -26,7 +27,8 @@ def test_the_first_problem_labels_a_sales_row(spark, tables):
 
 
 def test_null_measures_fall_through_to_the_last_label(spark):
-    sales = literal_table(spark, [[None] * 6], ", ".join(f"{name} double" for name in SALES_MEASURES))
+    schema = ", ".join(f"{name} double" for name in SALES_MEASURES)
+    sales = literal_table(spark, [[None] * 6], schema)
     assert staged_sales(sales).first().data_quality_check == "Valid"
     assert valid_sales(sales).count() == 1
     weather = literal_table(spark, [(None, None)], "mean_temp double, mean_precipitation double")
@@ -35,10 +37,14 @@ def test_null_measures_fall_through_to_the_last_label(spark):
 
 def test_a_value_on_an_edge_is_in_the_higher_band(spark, tables):
     edges = [(-0.1, -1.0), (0.0, 0.0), (10.0, 49.9), (20.0, 50.0), (30.0, 100.0)]
-    rows = [climate("CA", n, mean_temp=t, mean_precipitation=p) for n, (t, p) in enumerate(edges, 1)]
+    rows = [
+        climate("CA", number, mean_temp=temperature, mean_precipitation=rain)
+        for number, (temperature, rain) in enumerate(edges, start=1)
+    ]
     staged = queries.staged_weather(spark, tables(weather_stats=rows))
     assert column(staged, "temp_category") == ["Very Cold", "Cold", "Mild", "Warm", "Hot"]
-    assert column(staged, "precipitation_category") == ["Light", "None", "Light", "Moderate", "Heavy"]
+    rain_bands = column(staged, "precipitation_category")
+    assert rain_bands == ["Light", "None", "Light", "Moderate", "Heavy"]
 
 
 def test_indicators_are_filled_once_and_trend_over_three_rows(spark, tables):
@@ -95,7 +101,8 @@ def test_freshness_limits_are_strict(spark, tables):
     sales = checks.where("source = 'retail_sales'")
     assert column(sales, "status", "checked_at") == ["pass"] * 5 + ["warn"] * 3 + ["error"]
     assert column(sales, "meets_target", "checked_at") == [True] + [False] * 8
-    assert set(column(checks.where("source = 'weather_stats'"), "status", "checked_at")) == {"error"}
+    never_loaded = checks.where("source = 'weather_stats'")
+    assert set(column(never_loaded, "status", "checked_at")) == {"error"}
 
 
 def test_clean_and_quarantined_rows_make_up_the_input(spark, awkward_dir, output_dir):

@@ -19,10 +19,11 @@ from shelfcast.operators.ordered import (
     previous_row,
     total_before,
 )
-from shelfcast.operators.ranking import exact_quantiles, with_descending_rank
+from shelfcast.operators.quantiles import exact_quantiles
+from shelfcast.operators.ranking import with_standing
 from shelfcast.operators.regression import collect_moments, fit_per_group
 from shelfcast.operators.sampling import stratified_sample
-from shelfcast.sources.readers import literal_table
+from shelfcast.sources.literals import literal_table
 from tests.compare import assert_same_rows
 
 
@@ -79,11 +80,20 @@ def test_slicing_spreads_one_hot_group(spark, tiny_tasks):
     assert max(size for _, size in groups.frame.groupBy("_slice").count().collect()) <= 10
 
 
-def test_rank_counts_the_greater_values(spark, either_way):
-    rows = skewed_rows([-1.0, 0.0, 2.5, 2.5, 2.5, 7.0, 8.0, 9.0, 10.0])
+@pytest.mark.parametrize(
+    "values",
+    [[-1.0, 0.0, 2.5, 2.5, 2.5, 7.0, 7.001, 7.002], [float(n) for n in range(-100, 200)]],
+    ids=["crowded", "spread"],
+)
+def test_rank_counts_the_greater_values(spark, either_way, values):
+    rows = skewed_rows(values)
     table = literal_table(spark, rows, "key string, place int, value double")
-    expected = [(*row, 1 + sum(k == row[0] and v > row[2] for k, _, v in rows)) for row in rows]
-    assert sorted(with_descending_rank(table, ["key"], "value", "rank").collect()) == sorted(expected)
+    found = with_standing(table, ["key"], "value").collect()
+    assert sorted(row[:3] for row in found) == sorted(rows)
+    for row in found:
+        group = [value for key, _, value in rows if key == row.key]
+        assert row.rank == 1 + sum(value > row.value for value in group)
+        assert (row.group_rows, row.group_total) == (len(group), pytest.approx(sum(group), 1e-12))
 
 
 @pytest.mark.parametrize(
@@ -106,8 +116,8 @@ def test_quantiles_are_exact(spark, either_way, values):
 def test_best_known_fact_includes_the_same_moment(spark):
     random = Random(3)
     moments = [datetime(2024, 1, 1) + timedelta(minutes=25 * step) for step in range(40)]
-    facts = [(moment, place + random.randrange(9)) for place, moment in enumerate(moments[5::2] * 2)]
-    questions = literal_table(spark, [(moment,) for moment in [None, *moments * 2]], "at timestamp_ntz")
+    facts = [(at, place + random.randrange(9)) for place, at in enumerate(moments[5::2] * 2)]
+    questions = literal_table(spark, [(at,) for at in [None, *moments * 2]], "at timestamp_ntz")
     known = literal_table(spark, facts, "known_at timestamp_ntz, value int")
     answers = with_best_known(questions, "at", known, "known_at", F.col("value"), "best").collect()
     assert len(answers) == 81
@@ -148,7 +158,9 @@ def test_group_fit_equals_least_squares(points):
     assert fit_per_group(rows, ["key"], "y", ["a", "b"]).first()[2:] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("inputs", [["a", "b", "mix"], ["constant", "a", "b"], ["a", "constant", "b"]])
+@pytest.mark.parametrize(
+    "inputs", [["a", "b", "mix"], ["constant", "a", "b"], ["a", "constant", "b"]]
+)
 def test_group_fit_is_null_without_a_unique_solution(points, inputs):
     rows, _ = points
     assert fit_per_group(rows, ["key"], "y", inputs).first()[1:] == (200, None, None, None, None)
@@ -158,7 +170,8 @@ def test_group_fit_is_null_without_a_unique_solution(points, inputs):
 def test_kmeans_leaves_no_cluster_empty(spark, distinct):
     rows = [([0.0, 0.0],)] * 50 + [([float(n), 1.0],) for n in range(1, distinct)]
     table = literal_table(spark, rows, "vector array<double>")
-    clusters = {number for (number,) in table.select(kmeans(table, "vector", 4).cluster()).collect()}
+    assigned = table.select(kmeans(table, "vector", 4).cluster())
+    clusters = {number for (number,) in assigned.collect()}
     assert clusters == set(range(min(distinct, 4)))
 
 

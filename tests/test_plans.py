@@ -104,6 +104,13 @@ def test_next_months_refresh_builds_on_the_stored_tables(spark, tables, output_d
     assert column(history, "valid_to", "month", "valid_from") == [june, None, None]
 
 
+def test_queries_see_what_a_refresh_stored_in_their_folder(spark, tables):
+    revision = payload(1, sales_body({"2023-02": {"CA": 15.0}}))
+    warehouse = tables(retail_sales=series([10.0, 11.0]), sales_payloads=[revision])
+    refresh(spark, warehouse, warehouse, AFTER_LOADS)
+    assert column(Catalog(spark, warehouse)["retail_metrics"], "mom_growth_445") == [None, 0.5]
+
+
 @pytest.mark.parametrize("years", [None, [2025, 2018, 2023, 2024, 2020]])
 def test_a_stopped_backfill_loads_only_unfinished_years(
     spark, awkward_dir, output_dir, monkeypatch, years

@@ -13,7 +13,9 @@ from shelfcast.registry import QUERIES
 JVM_HUGE_METHOD_BYTES = 8000
 
 WITHOUT_STORAGE = [
-    name for name, query in QUERIES.items() if "output_dir" not in inspect.signature(query).parameters
+    name
+    for name, query in QUERIES.items()
+    if "output_dir" not in inspect.signature(query).parameters
 ]
 ONE_SHUFFLE_BY_SERIES = [
     "retail_metrics",
@@ -76,7 +78,7 @@ def test_each_body_is_parsed_once(spark, sample_dir, plan_of, feed):
 
 
 @pytest.mark.parametrize("name", ["inventory_mart", "forecast_features"])
-def test_generated_methods_are_short_enough_to_be_compiled(spark, sample_dir, setting, capsys, name):
+def test_generated_methods_can_be_compiled(spark, sample_dir, setting, capsys, name):
     with setting("spark.sql.adaptive.enabled", "false"):
         Catalog(spark, sample_dir)[name].explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)

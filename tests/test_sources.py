@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources.files import Folder
 from shelfcast.sources.keyed import KeyedTable
-from shelfcast.sources.readers import literal_table
+from shelfcast.sources.literals import literal_table
 from shelfcast.sources.schemas import MACRO_PAYLOADS
 from shelfcast.sources.scratch import materialize, shared_root
 from shelfcast.sources.stored import StoredTable

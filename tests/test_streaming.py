@@ -33,7 +33,8 @@ def landing(tmp_path):
 
 @pytest.mark.parametrize("kind", JOBS)
 def test_a_batch_that_fails_after_its_write_is_not_doubled(spark, awkward_dir, output_dir, kind):
-    sales = [read_source(spark, awkward_dir, RETAIL_SALES)] if kind in (SalesLoad, ForecastMape) else []
+    needs_sales = kind in (SalesLoad, ForecastMape)
+    sales = [read_source(spark, awkward_dir, RETAIL_SALES)] if needs_sales else []
     applied = []
 
     class FailsOnce(kind):
