@@ -19,6 +19,7 @@ from shelfcast.operators.sampling import stratified_sample
 from shelfcast.operators.series import SALES_SERIES
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+BOX = {"min_sales": 0.0, **QUARTILES, "max_sales": 1.0}
 QUARTILE_RANK_ERROR = 0.002
 POINTS_PER_BAND = 200
 
@@ -63,27 +64,28 @@ def weather_scatter_sample(
 
 def season_box(sales: DataFrame) -> DataFrame:
     """The exact extremes and quartiles of valid sales per season and category."""
-    box = {"min_sales": 0.0, **QUARTILES, "max_sales": 1.0}
-    return exact_quantiles(_seasonal_sales(sales), ["season", "category"], "sales", box)
+    values = by_category(_in_seasons(sales), ["season"], sales=SALES)
+    return exact_quantiles(values, ["season", "category"], "sales", BOX)
 
 
 def approximate_season_box(sales: DataFrame) -> DataFrame:
     """Exact extremes and sketched quartiles of valid sales per state, season and category."""
-    return (
-        _seasonal_sales(sales)
-        .groupBy("state", "season", "category")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("sales").alias("min_sales"),
-            *approximate_quantiles("sales", QUARTILES, QUARTILE_RANK_ERROR),
-            F.max("sales").alias("max_sales"),
-        )
+
+    def box(value: Column) -> Column:
+        quartiles = approximate_quantiles(value, QUARTILES, QUARTILE_RANK_ERROR)
+        return F.struct(*quartiles, *named({"min_sales": F.min(value), "max_sales": F.max(value)}))
+
+    boxes = (
+        _in_seasons(sales)
+        .groupBy("state", "season")
+        .agg(F.count("*").alias("row_count"), *named(per_category("box_{}", box, SALES)))
     )
+    figures = {name: f"box_{{}}.{name}" for name in BOX}
+    return by_category(boxes, ["state", "season"], row_count="row_count", **figures)
 
 
-def _seasonal_sales(sales: DataFrame) -> DataFrame:
-    in_seasons = valid_sales(sales).withColumn("season", season("month"))
-    return by_category(in_seasons, ["state", "season"], sales=SALES)
+def _in_seasons(sales: DataFrame) -> DataFrame:
+    return valid_sales(sales).withColumn("season", season("month"))
 
 
 def weather_anomalies(readings: DataFrame, weather: DataFrame, sales: DataFrame) -> DataFrame:

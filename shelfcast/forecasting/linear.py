@@ -6,8 +6,7 @@ from pyspark.sql import Column, SparkSession
 
 from shelfcast.functions.columns import choose
 from shelfcast.operators.regression import INTERCEPT, LinearModel
-from shelfcast.sources.literals import literal_table
-from shelfcast.sources.stored import StoredTable, publish
+from shelfcast.sources.stored import StoredTable, publish_literal
 
 CategoryModels = dict[str, LinearModel]
 
@@ -20,7 +19,7 @@ def save_models(spark: SparkSession, models: CategoryModels, path: str) -> None:
     for category, model in models.items():
         rows.append((category, INTERCEPT, model.intercept, 1.0))
         rows += [(category, term, w, model.means[term]) for term, w in model.coefficients.items()]
-    publish(literal_table(spark, rows, _SCHEMA), path)
+    publish_literal(spark, rows, _SCHEMA, path)
 
 
 def load_models(spark: SparkSession, path: str) -> CategoryModels:

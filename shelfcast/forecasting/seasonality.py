@@ -13,9 +13,8 @@ from shelfcast.functions.columns import choose
 from shelfcast.operators.clustering import Clustering, kmeans
 from shelfcast.operators.reshape import by_category
 from shelfcast.operators.series import CATEGORY_SERIES, SALES_SERIES
-from shelfcast.sources.literals import literal_table
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.stored import publish
+from shelfcast.sources.stored import publish_literal
 
 PROFILE_KEY = (*SERIES_KEY, "category")
 SEASONAL_CLUSTERS = 4
@@ -76,7 +75,7 @@ def seasonal_clusters(
         for (cluster, month), factor in np.ndenumerate(found.means)
     ]
     schema = "category string, cluster int, month_number int, seasonal_factor double"
-    publish(literal_table(spark, means, schema), f"{output_dir}/seasonal_cluster_profiles")
+    publish_literal(spark, means, schema, f"{output_dir}/seasonal_cluster_profiles")
     cluster = choose("category", {name: found.cluster() for name, found in clusterings.items()})
     distance = choose("category", {name: found.distance() for name, found in clusterings.items()})
     return vectors.select(

@@ -24,10 +24,13 @@ def smoothing_forecast(sales: DataFrame) -> DataFrame:
         def step(fit: Column, value: Column) -> Column:
             error = value - fit["level"]
             squares = fit["squares"] + error * error
-            return record(squares=squares, alpha=alpha, level=fit["level"] + alpha * error)
+            return record(squares=squares, level=fit["level"] + alpha * error)
 
-        start = record(squares=F.lit(0.0), alpha=alpha, level=values[0])
-        return F.aggregate(drop_first(values), start, step)
+        def finish(fit: Column) -> Column:
+            return record(squares=fit["squares"], alpha=alpha, level=fit["level"])
+
+        start = record(squares=F.lit(0.0), level=values[0])
+        return F.aggregate(drop_first(values), start, step, finish)
 
     count = F.size("points")
     return (

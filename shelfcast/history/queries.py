@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import run_concurrently
 from shelfcast.domain import AFTER_LOADS, BEFORE_LOADS, SALES_KEY
 from shelfcast.history.point_in_time import confidence_known_at_issue
 from shelfcast.history.snapshots import SnapshotHistory
@@ -62,6 +63,10 @@ def macro_known_at_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot_around_loads(tables: Catalog, history: SnapshotHistory) -> DataFrame:
-    history.record(tables["retail_mart"], BEFORE_LOADS)
-    history.record(after_loads(tables)["retail_mart"], AFTER_LOADS)
+    _, loaded_mart = run_concurrently(
+        tables.spark,
+        lambda: history.record(tables["retail_mart"], BEFORE_LOADS),
+        lambda: after_loads(tables)["retail_mart"],
+    )
+    history.record(loaded_mart, AFTER_LOADS)
     return history.read()

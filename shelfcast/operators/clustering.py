@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_sum, let
+from shelfcast.operators.sampling import draw_by_hash
 
-SEED_POINTS = 4096
+SEED_POINTS = 1000
 SEED_TRIALS = 8
 MAX_ITERATIONS = 100
 # The clusters are settled once no more than this share of the points would still move.
@@ -43,12 +44,12 @@ def kmeans(points: DataFrame, vector: str, clusters: int) -> Clustering | None:
     With fewer distinct points than clusters, each distinct point is a cluster. The points are read
     once per iteration, so pass a stored table.
     """
-    distinct = points.select(vector).distinct()
-    seeds = distinct.orderBy(F.xxhash64(vector), vector).limit(SEED_POINTS).collect()
+    drawn = draw_by_hash(points.select(vector).distinct(), [], [vector], SEED_POINTS)
+    seeds = sorted(point for (point,) in drawn.collect())
     if not seeds:
         return None
     clusters = min(clusters, len(seeds))
-    centers = _first_centers(np.array([point for (point,) in seeds]), clusters)
+    centers = _first_centers(np.array(seeds), clusters)
     found = None
     for _ in range(MAX_ITERATIONS):
         means, moved_share = _reassign(points, vector, centers, found)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import log_bin
-from shelfcast.functions.columns import any_of, named
+from shelfcast.functions.columns import ColumnOrName, any_of, named
 from shelfcast.operators.ordered import OrderedGroups, rows_per_task, total_before
 from shelfcast.sources.scratch import materialize
 
@@ -16,7 +16,7 @@ BINS_PER_LOG_UNIT = 256
 
 
 def approximate_quantiles(
-    value: str, quantiles: Mapping[str, float], rank_error: float
+    value: ColumnOrName, quantiles: Mapping[str, float], rank_error: float
 ) -> list[Column]:
     """Aggregates: a named column for each quantile, all from one sketch of bounded size."""
     estimates = F.percentile_approx(value, list(quantiles.values()), ceil(1 / rank_error))

@@ -1,33 +1,37 @@
-"""Repeatable stratified sampling."""
+"""Repeatable samples of a fixed size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import ColumnOrName
-
 # The number of tasks over which the first draw spreads each stratum.
 LANES = 256
 
 
-def stratified_sample(
+def draw_by_hash(
     rows: DataFrame, strata: Sequence[str], row_key: Sequence[str], size: int, seed: int = 0
 ) -> DataFrame:
     """Draw ``size`` rows from each stratum, or all that it has, with equal chances.
 
     The rows whose ``row_key`` has the smallest hashes are drawn, so the sample doesn't depend on
     row order or partitioning. A first draw within lanes keeps a large stratum out of any one task.
-    Adds ``stratum_rows``, the stratum's size, and ``weight``, the rows that a drawn row stands for.
     """
     ticket = F.xxhash64(F.lit(seed), *row_key)
 
-    def draw(candidates: DataFrame, *within: ColumnOrName) -> DataFrame:
+    def draw(candidates: DataFrame, *within: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*within).orderBy(ticket, *row_key))
         return candidates.withColumn("_place", place).where(F.col("_place") <= size).drop("_place")
 
     in_lanes = rows.withColumn("_lane", F.spark_partition_id() % LANES)
-    drawn = draw(draw(in_lanes, *strata, "_lane"), *strata)
+    return draw(draw(in_lanes, *strata, "_lane"), *strata).drop("_lane")
+
+
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], row_key: Sequence[str], size: int, seed: int = 0
+) -> DataFrame:
+    """The draw, with the ``stratum_rows`` and the ``weight`` of rows that each row stands for."""
+    drawn = draw_by_hash(rows, strata, row_key, size, seed)
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     return drawn.join(sizes, list(strata)).select(

@@ -6,7 +6,7 @@ that make up the table. A job that fails before that leaves the table as it was,
 keeps the folders that it started with. Nothing is ever deleted. A table has one writer at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import chain
 from uuid import uuid4
 
@@ -112,3 +112,10 @@ def publish(rows: DataFrame, path: str, partition_by: Column | None = None) -> D
     table = StoredTable(rows.sparkSession, path, partition_by)
     table.overwrite(rows)
     return table.read()
+
+
+def publish_literal(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str, path: str
+) -> DataFrame:
+    """Like ``publish`` for a few given rows, such as fitted coefficients, kept in one file."""
+    return publish(literal_table(spark, rows, schema).coalesce(1), path)

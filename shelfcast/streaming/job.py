@@ -96,7 +96,7 @@ class StreamJob(ABC):
         cores = self.spark.sparkContext.defaultParallelism
         partitions = max(cores, ceil(row_count / rows_per_task(rows)))
         with _default_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            query = self.start(landing_dir, ceil(files / batches))
+            query = self.start(landing_dir, files_per_batch=max(1, round(files / batches)))
         query.awaitTermination()
         return self.result()
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import run_concurrently
 from shelfcast.dashboards.accuracy import mape_columns
 from shelfcast.domain import SALES, SALES_COLUMNS, SALES_KEY, SERIES_KEY
 from shelfcast.ingest.load import cached_verdicts, quarantine_path
@@ -42,8 +43,11 @@ class SalesLoad(StreamJob):
 
     def apply_batch(self, batch: DataFrame) -> None:
         with cached_verdicts(SALES_FEED, batch) as inspected:
-            self.quarantine.upsert(rejected(inspected).distinct())
-            self.table.upsert(SALES_FEED.newest(SALES_FEED.flatten(inspected)))
+            run_concurrently(
+                batch.sparkSession,
+                lambda: self.quarantine.upsert(rejected(inspected).distinct()),
+                lambda: self.table.upsert(SALES_FEED.newest(SALES_FEED.flatten(inspected))),
+            )
 
     def result(self) -> DataFrame:
         return self.table.read().drop(*APPLY_ORDER)

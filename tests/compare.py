@@ -42,9 +42,10 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
     )
 
 
-def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The rows and column types are those of the named statement, and null is never NaN."""
-    found, expected = actual.toArrow(), run_sql(name, data_dir)
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = run_sql(name, data_dir)
     assert _layout(found) == _layout(expected)
     assert_same_rows(found, expected)
 

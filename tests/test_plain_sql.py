@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pandas as pd
 import pytest
 
@@ -25,14 +27,32 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_realistic_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """A future for each selected folder and query. Their jobs are tiny, so they run together."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
 
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    cases = [(item.callspec.params["folder"], item.callspec.params["name"]) for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (folder, name): pool.submit(run, name, request.getfixturevalue(folder))
+            for folder, name in cases
+        }
 
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_result_equals_plain_sql(request, results, folder, name):
+    assert_matches_sql(results[folder, name].result(), name, request.getfixturevalue(folder))
+
+
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(results, folder, name):
+    assert len(results[folder, name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", [*HISTORIES, "market_share", "season_box"])
@@ -46,11 +66,6 @@ def test_in_a_time_zone_with_daylight_saving(spark, awkward_dir, setting, name):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-
-
 @pytest.mark.parametrize("values", [[1.0, 2.000001], [1.0, None], [1.0, 2.0, 2.0], [1.0]])
 def test_the_comparison_notices_differences(values):
     with pytest.raises(AssertionError):
