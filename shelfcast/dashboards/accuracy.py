@@ -19,19 +19,19 @@ ERROR_QUANTILE_RANK_ERROR = 0.001
 MIN_CHAMPION_FORECASTS = 3
 
 
-def mape_columns() -> list[Column]:
+def _mape_columns() -> list[Column]:
     """Aggregates over the accuracy model: each category's mean absolute percentage error."""
     return named(per_category("mape_{}", F.avg, PERCENTAGE_ERROR))
 
 
 def mape_by(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The error of both categories per group, with every forecast weighing the same."""
-    return metrics.groupBy(*keys).agg(*mape_columns())
+    return metrics.groupBy(*keys).agg(*_mape_columns())
 
 
 def mape_by_category(metrics: DataFrame) -> DataFrame:
     """Each category's overall error against the target; a category without forecasts misses it."""
-    totals = metrics.agg(*mape_columns(), *named(per_category("n_{}", F.count, PERCENTAGE_ERROR)))
+    totals = metrics.agg(*_mape_columns(), *named(per_category("n_{}", F.count, PERCENTAGE_ERROR)))
     gauges = by_category(totals, [], forecasts="n_{}", mape="mape_{}")
     return gauges.withColumn("meets_target", is_true(F.col("mape") < MAPE_TARGET))
 

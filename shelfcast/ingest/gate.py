@@ -1,4 +1,4 @@
-"""Judge the payloads of all feeds without reading or changing any target table."""
+"""Check the payloads of all feeds without reading or changing any target table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -29,7 +29,7 @@ def weather_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def load_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every payload of the three feeds without loading any, and quarantine the bad ones."""
+    """Check every payload of the three feeds without loading any, and quarantine the bad ones."""
     return gate.gate_payloads(Catalog(spark, data_dir), output_folder(spark, output_dir))
 
 

@@ -49,7 +49,7 @@ class StreamJob(ABC):
         return arrivals
 
     @abstractmethod
-    def apply_batch(self, batch: DataFrame) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored result up to date. After a failure, the same batch comes again."""
 
     @abstractmethod
@@ -72,7 +72,7 @@ class StreamJob(ABC):
             self.transform(reader.parquet(landing_dir))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, _: self.apply_batch(batch))
+            .foreachBatch(self.apply_batch)
             .trigger(**trigger)
         )
         with _default_settings(self.spark, _STATE_STORE_DEFAULTS):
@@ -119,7 +119,7 @@ class AggregateJob(StreamJob):
         super().__init__(spark, output_dir)
         self.table = KeyedTable(spark, f"{self.folder}/result", self.key)
 
-    def apply_batch(self, batch: DataFrame) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch)
 
     def result(self) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.sources.readers import read_source
 from shelfcast.sources.schemas import RETAIL_SALES
 from shelfcast.sources.scratch import output_folder
-from shelfcast.streaming.sales import ForecastMape, SalesLoad, StockAlerts
+from shelfcast.streaming.forecasts import ForecastMape
+from shelfcast.streaming.sales import SalesLoad, StockAlerts
 from shelfcast.streaming.weather import MonthlyWeather, StationOutages, WeatherLag
 
 

@@ -1,20 +1,18 @@
-"""Streaming jobs on sales and forecasts."""
+"""Streaming jobs on the sales."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_concurrently
-from shelfcast.dashboards.accuracy import mape_columns
 from shelfcast.domain import SALES, SALES_COLUMNS, SALES_KEY, SERIES_KEY
 from shelfcast.ingest.load import cached_verdicts, quarantine_path
 from shelfcast.ingest.payloads import APPLY_ORDER, rejected
 from shelfcast.ingest.sales import SALES_FEED
-from shelfcast.models.accuracy import with_actuals
 from shelfcast.models.marts import MAINTAIN, RECOMMENDATION, with_recommendations
 from shelfcast.models.metrics import MEAN_DEMAND, SAFETY_STOCK, with_safety_stock
 from shelfcast.operators.reshape import by_category
 from shelfcast.sources.keyed import KeyedTable
-from shelfcast.sources.schemas import FORECAST_LOG, RETAIL_SALES, SALES_PAYLOADS
+from shelfcast.sources.schemas import RETAIL_SALES, SALES_PAYLOADS
 from shelfcast.streaming.job import AggregateJob, StreamJob
 
 
@@ -41,7 +39,7 @@ class SalesLoad(StreamJob):
         }
         self.table.create_if_missing(RETAIL_SALES.conform(initial).withColumns(no_payload))
 
-    def apply_batch(self, batch: DataFrame) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached_verdicts(SALES_FEED, batch) as inspected:
             run_concurrently(
                 batch.sparkSession,
@@ -76,7 +74,7 @@ class StockAlerts(AggregateJob):
         months = F.collect_set(F.struct("month", *SALES_COLUMNS))
         return arrivals.groupBy(*SERIES_KEY).agg(months.alias("months"))
 
-    def apply_batch(self, batch: DataFrame) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         sales = batch.select(*SERIES_KEY, F.inline_outer("months"))
         advice = by_category(
             with_recommendations(with_safety_stock(sales)), SALES_KEY, **self._ALERT_COLUMNS
@@ -89,19 +87,3 @@ class StockAlerts(AggregateJob):
     def result(self) -> DataFrame:
         alerts = self.table.read().select(*SERIES_KEY, F.inline("alerts"))
         return alerts.select(*SALES_KEY, "category", *self._ALERT_COLUMNS)
-
-
-class ForecastMape(AggregateJob):
-    """Keep each retailer's monthly forecast error against a fixed table of ``sales``."""
-
-    name = "stream_forecast_mape"
-    source = FORECAST_LOG
-    key = ("retailer_id", "month")
-
-    def __init__(self, spark: SparkSession, output_dir: str, sales: DataFrame) -> None:
-        super().__init__(spark, output_dir)
-        self._sales = sales
-
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        matched = with_actuals(arrivals.dropDuplicates(["forecast_id"]), self._sales)
-        return matched.groupBy(*self.key).agg(F.count("*").alias("forecasts"), *mape_columns())

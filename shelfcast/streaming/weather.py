@@ -59,7 +59,7 @@ class MonthlyWeather(StreamJob):
         needed = [*WEATHER_READINGS.key, *CORRECTION_ORDER, "state", "temperature", "precipitation"]
         return arrivals.select(*needed, month_start("observed_at").alias("month"))
 
-    def apply_batch(self, batch: DataFrame) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         months = self._readings.append(batch)
         weather = observed_monthly_weather(self._readings.read(months))
         if self.table.exists():
@@ -86,7 +86,7 @@ class StationOutages(StreamJob):
         super().__init__(spark, output_dir)
         self.table = KeyedTable(spark, f"{self.folder}/result", ["station_id"])
 
-    def apply_batch(self, batch: DataFrame) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # No outage fits into a single day, so a day's first and last reading stand for all.
         days = (
             batch.groupBy("station_id", F.col("observed_at").cast("date"))

@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.sources.readers import read_source
 from shelfcast.sources.schemas import RETAIL_SALES
+from shelfcast.streaming.forecasts import ForecastMape
 from shelfcast.streaming.job import StreamJob
-from shelfcast.streaming.sales import ForecastMape, SalesLoad, StockAlerts
+from shelfcast.streaming.sales import SalesLoad, StockAlerts
 from shelfcast.streaming.weather import MonthlyWeather, StationOutages, WeatherLag
 from tests.compare import assert_matches_sql
 from tests.tables import FETCHED, column, month, payload, reading, sales_body, series, write_table
@@ -38,16 +39,16 @@ def test_a_batch_that_fails_after_its_write_is_not_doubled(spark, awkward_dir, o
     applied = []
 
     class FailsOnce(kind):
-        def apply_batch(self, batch):
-            super().apply_batch(batch)
-            applied.append(batch)
+        def apply_batch(self, batch, batch_id):
+            super().apply_batch(batch, batch_id)
+            applied.append(batch_id)
             if len(applied) == 2:
                 raise OSError("stopped")
 
     with pytest.raises(StreamingQueryException):
         FailsOnce(spark, output_dir, *sales).replay(awkward_dir)
     result = FailsOnce(spark, output_dir, *sales).replay(awkward_dir)
-    assert len(applied) == 4
+    assert applied == [0, 1, 1, 2]
     assert_matches_sql(result, kind.name, awkward_dir)
 
 
