@@ -1,8 +1,5 @@
 """The load jobs: quarantine the bad payloads and upsert the rest."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +10,7 @@ from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.ingest.weather import WEATHER_FEED
 from shelfcast.models.catalog import Catalog
 from shelfcast.sources.literals import literal_table
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import cached, materialize
 from shelfcast.sources.stored import StoredTable, publish
 
 FEEDS = (SALES_FEED, MACRO_FEED, WEATHER_FEED)
@@ -34,16 +31,6 @@ def verdicts(feed: Feed, payloads: DataFrame) -> DataFrame:
     return feed.inspect(payloads).withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
 
-@contextmanager
-def cached_verdicts(feed: Feed, payloads: DataFrame) -> Iterator[DataFrame]:
-    """The verdicts, cached for the block, so that quarantine and load share one parse."""
-    inspected = verdicts(feed, payloads).persist()
-    try:
-        yield inspected
-    finally:
-        inspected.unpersist()
-
-
 def load_feed(
     feed: Feed, payloads: DataFrame, output_dir: str, initial: DataFrame | None = None
 ) -> DataFrame:
@@ -57,7 +44,7 @@ def load_feed(
     table = target_table(spark, feed, output_dir)
     if initial is None:
         initial = literal_table(spark, [], feed.target.schema)
-    with cached_verdicts(feed, payloads) as inspected:
+    with cached(verdicts(feed, payloads)) as inspected:
         publish(rejected(inspected), quarantine_path(feed, output_dir))
         table.create_if_missing(feed.target.conform(initial))
         records = feed.flatten(inspected)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_concurrently
 from shelfcast.domain import SALES, SALES_COLUMNS, SALES_KEY, SERIES_KEY
-from shelfcast.ingest.load import cached_verdicts, quarantine_path
+from shelfcast.ingest.load import quarantine_path, verdicts
 from shelfcast.ingest.payloads import APPLY_ORDER, rejected
 from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.models.marts import MAINTAIN, RECOMMENDATION, with_recommendations
@@ -13,6 +13,7 @@ from shelfcast.models.metrics import MEAN_DEMAND, SAFETY_STOCK, with_safety_stoc
 from shelfcast.operators.reshape import by_category
 from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.schemas import RETAIL_SALES, SALES_PAYLOADS
+from shelfcast.sources.scratch import cached
 from shelfcast.streaming.job import AggregateJob, StreamJob
 
 
@@ -40,7 +41,7 @@ class SalesLoad(StreamJob):
         self.table.create_if_missing(RETAIL_SALES.conform(initial).withColumns(no_payload))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached_verdicts(SALES_FEED, batch) as inspected:
+        with cached(verdicts(SALES_FEED, batch)) as inspected:
             run_concurrently(
                 batch.sparkSession,
                 lambda: self.quarantine.upsert(rejected(inspected).distinct()),
