@@ -1,19 +1,30 @@
-"""The command line: run a query, a SQL statement, the monthly refresh or a backfill."""
+"""The command line: run a query, a SQL statement, a load, the refresh, a backfill or a stream."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from shelfcast.ingest.load import FEEDS, load_feed
 from shelfcast.models.catalog import MODELS, Catalog
 from shelfcast.plans.backfill import backfill_sales
 from shelfcast.plans.refresh import refresh
 from shelfcast.registry import QUERIES
 from shelfcast.session import build_session
+from shelfcast.sources.readers import read_payload_files
 from shelfcast.sources.schemas import SOURCES
+from shelfcast.streaming.forecasts import ForecastMape
+from shelfcast.streaming.sales import SalesLoad, StockAlerts
+from shelfcast.streaming.weather import MonthlyWeather, StationOutages, WeatherLag
+
+_FEEDS = {feed.name: feed for feed in FEEDS}
+_STREAMS = {
+    job.name: job
+    for job in (SalesLoad, StockAlerts, ForecastMape, MonthlyWeather, WeatherLag, StationOutages)
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -45,6 +56,20 @@ def _sql(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _load(arguments: argparse.Namespace) -> int:
+    spark, feed = build_session(arguments.master), _FEEDS[arguments.feed]
+    payloads = read_payload_files(spark, arguments.folder, feed.payloads)
+    load_feed(feed, payloads, arguments.output_dir)
+    return 0
+
+
+def _stream(arguments: argparse.Namespace) -> int:
+    spark = build_session(arguments.master)
+    job = _STREAMS[arguments.name].over(spark, arguments.data_dir, arguments.output_dir)
+    job.start(arguments.folder, arguments.files_per_batch, arguments.every).awaitTermination()
+    return 0
+
+
 def _refresh(arguments: argparse.Namespace) -> int:
     spark = build_session(arguments.master)
     run = refresh(spark, arguments.data_dir, arguments.output_dir, arguments.run_time)
@@ -69,37 +94,50 @@ def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    reads = argparse.ArgumentParser(add_help=False)
+    runs = argparse.ArgumentParser(add_help=False)
+    runs.add_argument("--master", help="Spark master; by default that of spark-submit")
+
+    reads = argparse.ArgumentParser(add_help=False, parents=[runs])
     reads.add_argument("--data-dir", required=True, help="folder of the input tables")
-    reads.add_argument("--master", help="Spark master; by default that of spark-submit")
 
     returns = argparse.ArgumentParser(add_help=False, parents=[reads])
     returns.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     returns.add_argument("--save-to", metavar="FOLDER", help="write the result to this new folder")
     returns.add_argument("--format", choices=["parquet", "csv", "json", "orc"], default="parquet")
 
-    stores = argparse.ArgumentParser(add_help=False, parents=[reads])
+    stores = argparse.ArgumentParser(add_help=False)
     stores.add_argument("--output-dir", required=True, help="folder of the stored tables")
 
     parser = argparse.ArgumentParser(prog="shelfcast", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
 
-    query = commands.add_parser("query", parents=[returns], help="run a query")
+    def command(name: str, run: Callable, summary: str, *options) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, parents=options)
+        subparser.set_defaults(command=run)
+        return subparser
+
+    command("list", _list, "list the queries")
+
+    query = command("query", _query, "run a query", returns)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output-dir", help="where tables are stored; scratch space by default")
-    query.set_defaults(command=_query)
 
-    sql = commands.add_parser("sql", parents=[returns], help="run SQL over sources and models")
-    sql.add_argument("statement")
-    sql.set_defaults(command=_sql)
+    command("sql", _sql, "run SQL over the sources and models", returns).add_argument("statement")
+
+    load = command("load", _load, "load a folder of fetched JSON files", runs, stores)
+    load.add_argument("feed", choices=_FEEDS)
+    load.add_argument("folder")
 
-    monthly = commands.add_parser("refresh", parents=[stores], help="load, build, test, snapshot")
+    monthly = command("refresh", _refresh, "load, build, test and snapshot", reads, stores)
     monthly.add_argument("--run-time", required=True, type=datetime.fromisoformat)
-    monthly.set_defaults(command=_refresh)
 
-    backfill = commands.add_parser("backfill", parents=[stores], help="rebuild years of sales")
+    backfill = command("backfill", _backfill, "rebuild years of sales", reads, stores)
     backfill.add_argument("--years", type=int, nargs="+", help="by default all from 2019 on")
     backfill.add_argument("--run", default="backfill", help="name under which progress is kept")
-    backfill.set_defaults(command=_backfill)
+
+    stream = command("stream", _stream, "process the Parquet files in a folder", reads, stores)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("folder")
+    stream.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int)
     return parser

@@ -38,6 +38,12 @@ MODELS = {
 }
 
 
+def lineage(name: str) -> set[str]:
+    """The table itself and all that it is built from, down to the sources."""
+    reads = MODELS[name].reads if name in MODELS else ()
+    return {name}.union(*map(lineage, reads))
+
+
 class Catalog:
     """The sources in ``data_dir`` and the models over them, as lazy DataFrames.
 
@@ -59,7 +65,11 @@ class Catalog:
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> "Catalog":
         """A catalog in which these tables stand in for the sources or models of their names."""
-        return Catalog(self.spark, self.data_dir, {**self._given, **tables})
+        catalog = Catalog(self.spark, self.data_dir, {**self._given, **tables})
+        for name, rows in self._tables.copy().items():
+            if lineage(name).isdisjoint(tables):
+                catalog._tables[name] = rows
+        return catalog
 
     def create_views(self, names: Iterable[str]) -> None:
         """Offer the sources and models to Spark SQL, as temporary views of their names."""

@@ -1,6 +1,7 @@
 """Read input tables with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.sources.schemas import TableSpec
 from shelfcast.sources.stored import StoredTable
@@ -15,3 +16,17 @@ def read_source(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFram
     if loaded.exists():
         return loaded.read()
     return spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
+
+
+def read_payload_files(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """A payload table from a folder with one fetched document per ``.json`` file.
+
+    A file's modification time is its fetch time, and the hash of its path its id. Sales documents
+    don't name their retailer, so they lie in subfolders called ``retailer_id=<id>``.
+    """
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    header = {
+        "payload_id": F.xxhash64("_metadata.file_path"),
+        "fetched_at": F.col("_metadata.file_modification_time"),
+    }
+    return spec.conform(files.withColumns(header).withColumnRenamed("value", "body"))

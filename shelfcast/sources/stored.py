@@ -46,6 +46,16 @@ class StoredTable:
         """The data folders in use for each partition, relative to the table's path."""
         return self._folders_at(self.version())
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders of earlier versions and failed writes, which may be expired.
+
+        A write that may still be running isn't listed. Allow running readers time to finish.
+        """
+        version = self.version()
+        in_use = {name.split("/")[0] for name in chain(*self._folders_at(version).values())}
+        written = (name for name in Folder(self.spark, self.path).names() if name[:8].isdigit())
+        return [name for name in written if name not in in_use and int(name[:8]) <= version]
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The published rows, of all partitions or of the given ones."""
         commit = self._commits.read(self.version())

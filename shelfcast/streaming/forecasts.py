@@ -7,7 +7,7 @@ from shelfcast.functions.categories import category_names, per_category
 from shelfcast.functions.columns import named
 from shelfcast.models.accuracy import PERCENTAGE_ERROR, with_actuals
 from shelfcast.sources.keyed import KeyedTable
-from shelfcast.sources.schemas import FORECAST_LOG
+from shelfcast.sources.schemas import FORECAST_LOG, RETAIL_SALES
 from shelfcast.sources.stored import StoredTable
 from shelfcast.streaming.job import StreamJob
 
@@ -25,6 +25,7 @@ class ForecastMape(StreamJob):
 
     name = "stream_forecast_mape"
     source = FORECAST_LOG
+    fixed = (RETAIL_SALES,)
 
     def __init__(self, spark: SparkSession, output_dir: str, sales: DataFrame) -> None:
         super().__init__(spark, output_dir)

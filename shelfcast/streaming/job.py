@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from math import ceil
 from posixpath import dirname
+from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -39,11 +40,18 @@ class StreamJob(ABC):
 
     name: str
     source: TableSpec
+    # The tables that the constructor takes after the output folder.
+    fixed: tuple[TableSpec, ...] = ()
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.folder = f"{output_dir}/{self.name}"
 
+    @classmethod
+    def over(cls, spark: SparkSession, data_dir: str, output_dir: str) -> Self:
+        """The job, given whatever fixed tables it needs from ``data_dir``."""
+        return cls(spark, output_dir, *(read_source(spark, data_dir, spec) for spec in cls.fixed))
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The part of the work that Spark runs incrementally, with its own state."""
         return arrivals

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.readers import read_source
-from shelfcast.sources.schemas import RETAIL_SALES
 from shelfcast.sources.scratch import output_folder
 from shelfcast.streaming.forecasts import ForecastMape
+from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.sales import SalesLoad, StockAlerts
 from shelfcast.streaming.weather import MonthlyWeather, StationOutages, WeatherLag
 
@@ -14,41 +13,45 @@ def stream_sales_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the sales payloads into a stored table that starts as the sales table."""
-    initial = read_source(spark, data_dir, RETAIL_SALES)
-    return SalesLoad(spark, output_folder(spark, output_dir), initial).replay(data_dir)
+    return _replay(SalesLoad, spark, data_dir, output_dir)
 
 
 def stream_stock_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the sales and return the stock alerts that stand at the end."""
-    return StockAlerts(spark, output_folder(spark, output_dir)).replay(data_dir)
+    return _replay(StockAlerts, spark, data_dir, output_dir)
 
 
 def stream_forecast_mape(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the forecast log and return each retailer's monthly forecast error."""
-    sales = read_source(spark, data_dir, RETAIL_SALES)
-    return ForecastMape(spark, output_folder(spark, output_dir), sales).replay(data_dir)
+    return _replay(ForecastMape, spark, data_dir, output_dir)
 
 
 def stream_weather_monthly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the readings and return each state's observed monthly weather."""
-    return MonthlyWeather(spark, output_folder(spark, output_dir)).replay(data_dir)
+    return _replay(MonthlyWeather, spark, data_dir, output_dir)
 
 
 def stream_weather_lag(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the readings and return how late they came, hour by hour."""
-    return WeatherLag(spark, output_folder(spark, output_dir)).replay(data_dir)
+    return _replay(WeatherLag, spark, data_dir, output_dir)
 
 
 def stream_station_outages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the readings and return the station outages that stand at the end."""
-    return StationOutages(spark, output_folder(spark, output_dir)).replay(data_dir)
+    return _replay(StationOutages, spark, data_dir, output_dir)
+
+
+def _replay(
+    job: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
+    return job.over(spark, data_dir, output_folder(spark, output_dir)).replay(data_dir)

@@ -26,6 +26,7 @@ class SalesLoad(StreamJob):
 
     name = "stream_sales_load"
     source = SALES_PAYLOADS
+    fixed = (RETAIL_SALES,)
 
     def __init__(self, spark: SparkSession, output_dir: str, initial: DataFrame) -> None:
         super().__init__(spark, output_dir)

@@ -1,12 +1,16 @@
 """The command line."""
 
+import json
+import os
+
 import pytest
 
 from shelfcast.cli import main
 from shelfcast.registry import QUERIES
 from shelfcast.sources.stored import StoredTable
+from shelfcast.streaming.sales import StockAlerts
 from tests.compare import assert_matches_sql
-from tests.tables import climate, series
+from tests.tables import climate, column, sales_body, series, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,3 +47,28 @@ def test_backfill_loads_the_given_years(spark, awkward_dir, output_dir):
     options = ["--data-dir", awkward_dir, "--output-dir", output_dir, "--years", "2024"]
     assert main(["backfill", *options]) == 0
     assert list(StoredTable(spark, f"{output_dir}/retail_sales").folders()) == ["2024"]
+
+
+def test_load_applies_json_files_in_the_order_they_were_fetched(spark, tmp_path, output_dir):
+    folder = tmp_path / "fetched" / "retailer_id=7"
+    folder.mkdir(parents=True)
+    for name, food, fetched in [("a", 2.0, 1_740_000_060), ("b", 1.0, 1_740_000_000)]:
+        path = folder / f"{name}.json"
+        path.write_text(json.dumps(sales_body({"2024-01": {"CA": food}}), indent=2))
+        os.utime(path, (fetched, fetched))
+    # This document is made up to be cut off.
+    (folder / "c.json").write_text('{"metadata": ')
+
+    assert main(["load", "sales", str(folder.parent), "--output-dir", output_dir]) == 0
+    (row,) = StoredTable(spark, f"{output_dir}/retail_sales").read().collect()
+    assert (row.retailer_id, row.category_445_sales) == (7, 2.0)
+    assert StoredTable(spark, f"{output_dir}/rejected_sales_payloads").read().count() == 1
+
+
+def test_stream_processes_the_landed_files(spark, empty_dir, tmp_path, output_dir):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    write_table(landing / "first.parquet", "retail_sales", series([10.0, 11.0, 50.0]))
+    options = ["--data-dir", empty_dir, "--output-dir", output_dir]
+    assert main(["stream", "stream_stock_alerts", str(landing), *options]) == 0
+    assert column(StockAlerts(spark, output_dir).result(), "recommendation") == ["Increase"]

@@ -6,6 +6,7 @@ from math import sqrt
 import pytest
 
 from shelfcast.models import queries
+from shelfcast.models.catalog import Catalog
 from shelfcast.models.staging import staged_sales, staged_weather, valid_sales
 from shelfcast.quality.queries import sales_quarantine, source_freshness
 from shelfcast.sources.literals import literal_table
@@ -94,6 +95,14 @@ def test_weather_features_need_indicators_in_their_year(spark, tables):
     assert_same_rows(repeated.distinct(), features)
 
 
+def test_replacing_a_source_rebuilds_just_the_models_that_read_it(spark, awkward_dir):
+    given = Catalog(spark, awkward_dir)
+    assert not given["retail_mart"].isEmpty()
+    without_sales = given.replacing({"retail_sales": given["retail_sales"].limit(0)})
+    assert without_sales["retail_mart"].isEmpty()
+    assert without_sales["staged_macro"] is given["staged_macro"]
+
+
 def test_freshness_limits_are_strict(spark, tables):
     ages = [timedelta(hours=hours, seconds=extra) for hours in (1, 24, 48) for extra in (-1, 0, 1)]
     data_dir = tables(retail_sales=series([1.0]))

@@ -42,9 +42,11 @@ def test_a_failed_write_leaves_the_earlier_table(spark, output_dir):
     with pytest.raises(Exception, match="lost"):
         table.overwrite(spark.range(100).select(fails_late.alias("id")))
     assert ids(table.read()) == [0, 1, 2]
+    assert table.superseded_folders() == []
 
     table.overwrite(spark.range(1))
     assert ids(table.read()) == [0]
+    assert len(table.superseded_folders()) == 2
 
 
 def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_rows(spark, output_dir):
@@ -65,6 +67,7 @@ def test_partitions_are_read_replaced_and_emptied_on_their_own(spark, output_dir
     assert ids(table.read()) == [2, 5, 9]
     assert ids(table.read([2])) == [2, 5]
     assert ids(table.read([1])) == []
+    assert table.superseded_folders() == []
 
 
 def test_a_control_file_is_never_replaced(spark, output_dir):

@@ -6,8 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfcast.sources.readers import read_source
-from shelfcast.sources.schemas import RETAIL_SALES
 from shelfcast.streaming.forecasts import ForecastMape
 from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.sales import SalesLoad, StockAlerts
@@ -34,8 +32,6 @@ def landing(tmp_path):
 
 @pytest.mark.parametrize("kind", JOBS)
 def test_a_batch_that_fails_after_its_write_is_not_doubled(spark, awkward_dir, output_dir, kind):
-    needs_sales = kind in (SalesLoad, ForecastMape)
-    sales = [read_source(spark, awkward_dir, RETAIL_SALES)] if needs_sales else []
     applied = []
 
     class FailsOnce(kind):
@@ -46,8 +42,8 @@ def test_a_batch_that_fails_after_its_write_is_not_doubled(spark, awkward_dir, o
                 raise OSError("stopped")
 
     with pytest.raises(StreamingQueryException):
-        FailsOnce(spark, output_dir, *sales).replay(awkward_dir)
-    result = FailsOnce(spark, output_dir, *sales).replay(awkward_dir)
+        FailsOnce.over(spark, awkward_dir, output_dir).replay(awkward_dir)
+    result = FailsOnce.over(spark, awkward_dir, output_dir).replay(awkward_dir)
     assert applied == [0, 1, 1, 2]
     assert_matches_sql(result, kind.name, awkward_dir)
 
@@ -55,7 +51,7 @@ def test_a_batch_that_fails_after_its_write_is_not_doubled(spark, awkward_dir, o
 def test_an_older_payload_that_comes_late_adds_but_never_overwrites(
     spark, empty_dir, output_dir, landing
 ):
-    job = SalesLoad(spark, output_dir, read_source(spark, empty_dir, RETAIL_SALES))
+    job = SalesLoad.over(spark, empty_dir, output_dir)
     deliver(job, landing, [payload(1, sales_body({"2024-01": {"CA": 2.0}}))])
     older = sales_body({"2024-01": {"CA": 1.0, "TX": 5.0}})
     # The second body is made up to be broken.
