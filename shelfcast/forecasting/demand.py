@@ -31,7 +31,7 @@ def train_demand_models(examples: DataFrame, path: str, until: date) -> Category
     training = examples.where((F.col("month") < until) & F.isnotnull(LABEL))
     models = dict.fromkeys(CATEGORIES, _LEVEL_ONLY)
     for (category,), moments in collect_moments(training, ["category"], [*FEATURES, LABEL]).items():
-        models[category] = moments.fit(LABEL, FEATURES)
+        models[category] = moments.fit(LABEL, FEATURES).rounded(decimals=8)
     save_models(examples.sparkSession, models, path)
     return load_models(examples.sparkSession, path)
 

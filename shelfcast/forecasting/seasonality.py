@@ -10,7 +10,7 @@ from shelfcast.functions.arithmetic import positive
 from shelfcast.functions.arrays import array_median
 from shelfcast.functions.categories import per_category
 from shelfcast.functions.columns import choose
-from shelfcast.operators.clustering import Clustering, kmeans
+from shelfcast.operators.clustering import MEAN_DECIMALS, Clustering, kmeans
 from shelfcast.operators.reshape import by_category
 from shelfcast.operators.series import CATEGORY_SERIES, SALES_SERIES
 from shelfcast.sources.scratch import materialize
@@ -60,7 +60,7 @@ def seasonal_clusters(
     """
     spark = profiles.sparkSession
     # Rounding keeps profiles that differ only by floating-point noise from counting as distinct.
-    entry = F.struct("month_number", F.round("seasonal_factor", 12).alias("factor"))
+    entry = F.struct("month_number", F.round("seasonal_factor", MEAN_DECIMALS).alias("factor"))
     factors = F.sort_array(F.collect_list(entry))["factor"].alias("factors")
     vectors = materialize(profiles.groupBy(*PROFILE_KEY).agg(factors), "profiles")
 

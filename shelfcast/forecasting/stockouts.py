@@ -75,4 +75,6 @@ def predict_stockouts(
     )
     labelled = training.withColumn("label", F.col("had_stockout").cast("double"))
     publish_pipeline(spark, Pipeline(stages=[inputs, regression]).fit(labelled), model_path)
-    return load_pipeline(spark, model_path).transform(held_out).select(*_OUTPUT, "probability")
+    predicted = load_pipeline(spark, model_path).transform(held_out)
+    # The last digits depend on the order in which tasks finish.
+    return predicted.select(*_OUTPUT, F.round("probability", 6).alias("probability"))

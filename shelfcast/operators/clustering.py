@@ -17,6 +17,7 @@ from shelfcast.operators.sampling import draw_by_hash
 SEED_POINTS = 1000
 SEED_TRIALS = 8
 MAX_ITERATIONS = 100
+MEAN_DECIMALS = 11
 # The clusters are settled once no more than this share of the points would still move.
 SETTLED_SHARE = 0.002
 
@@ -75,7 +76,8 @@ def _reassign(
         .collect()
     )
     moved_share = sum(row.moved for row in clusters) / sum(row.size for row in clusters)
-    return np.array([row.mean for row in clusters]), moved_share
+    # The last digits of a mean depend on the order of summation.
+    return np.array([row.mean for row in clusters]).round(MEAN_DECIMALS), moved_share
 
 
 def _farthest_point(points: DataFrame, vector: str, centers: np.ndarray) -> list[float]:

@@ -32,6 +32,11 @@ class LinearModel:
         terms = (f"{weight!r}D * `{name}`" for name, weight in self.coefficients.items())
         return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
+    def rounded(self, decimals: int) -> "LinearModel":
+        """The model without its last digits, which depend on the order of summation."""
+        weights = {name: round(weight, decimals) for name, weight in self.coefficients.items()}
+        return LinearModel(round(self.intercept, decimals), weights, self.means)
+
     def fitted_at_means(self) -> float:
         """The fitted value of an average training row."""
         return self.intercept + sum(w * self.means[name] for name, w in self.coefficients.items())
