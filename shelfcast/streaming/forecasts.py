@@ -6,64 +6,43 @@ from pyspark.sql import functions as F
 from shelfcast.functions.categories import category_names, per_category
 from shelfcast.functions.columns import named
 from shelfcast.models.accuracy import PERCENTAGE_ERROR, with_actuals
-from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.schemas import FORECAST_LOG, RETAIL_SALES
 from shelfcast.sources.stored import StoredTable
-from shelfcast.streaming.job import StreamJob
+from shelfcast.streaming.totals import TotalsJob, add
 
-_KEY = ["retailer_id", "month"]
-_ERROR_SUM, _SCORED, _MAPE = "error_sum_{}", "scored_{}", "mape_{}"
+_ERROR_SUM, _SCORED = "error_sum_{}", "scored_{}"
 
 
-class ForecastMape(StreamJob):
+class ForecastMape(TotalsJob):
     """Keep each retailer's monthly forecast error against a fixed table of ``sales``.
 
-    Spark's state drops repeated forecasts, and each batch adds the errors of the new ones to stored
-    totals. A join inside the stream would shuffle all sales for every batch, without adaptive
-    execution. Joined as a batch, only the months concerned are read, and hot keys are split.
+    A join inside the stream would shuffle all sales for every batch, without adaptive execution.
+    The new forecasts are therefore stored and joined as a table: only the months concerned are
+    read from the sales, and hot keys are split.
     """
 
     name = "stream_forecast_mape"
     source = FORECAST_LOG
     fixed = (RETAIL_SALES,)
+    key = ("retailer_id", "month")
+    merges = dict.fromkeys(["forecasts", *category_names(_ERROR_SUM, _SCORED)], add)
 
     def __init__(self, spark: SparkSession, output_dir: str, sales: DataFrame) -> None:
         super().__init__(spark, output_dir)
         self._sales = sales
         self._new_forecasts = StoredTable(spark, f"{self.folder}/new_forecasts")
-        self.table = KeyedTable(spark, f"{self.folder}/result", _KEY)
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.dropDuplicates(["forecast_id"])
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._new_forecasts.overwrite(batch)
-        totals = self._totals_of(self._new_forecasts.read()).withColumn("batch_id", F.lit(batch_id))
-        if self.table.version():
-            totals = _added_once(totals, self.table.read())
-        errors = per_category(_MAPE, F.try_divide, _ERROR_SUM, _SCORED)
-        self.table.upsert(totals.withColumns(errors))
-
-    def result(self) -> DataFrame:
-        return self.table.read().select(*_KEY, "forecasts", *category_names(_MAPE))
-
-    def _totals_of(self, forecasts: DataFrame) -> DataFrame:
+    def totals_of(self, new_rows: DataFrame) -> DataFrame:
+        self._new_forecasts.overwrite(new_rows)
+        forecasts = self._new_forecasts.read()
         months = [month for (month,) in forecasts.select("month").distinct().collect()]
         matched = with_actuals(forecasts, self._sales.where(F.col("month").isin(months)))
-        return matched.groupBy(*_KEY).agg(
+        return matched.groupBy(*self.key).agg(
             F.count("*").alias("forecasts"),
             *named(per_category(_ERROR_SUM, F.sum, PERCENTAGE_ERROR)),
             *named(per_category(_SCORED, F.count, PERCENTAGE_ERROR)),
         )
 
-
-def _added_once(totals: DataFrame, stored: DataFrame) -> DataFrame:
-    """A batch's totals plus the stored ones, leaving out the keys that already have this batch."""
-    before = stored.select(*_KEY, F.struct(*stored.columns).alias("before"))
-    sums = ["forecasts", *category_names(_ERROR_SUM, _SCORED)]
-    return (
-        totals.join(before, _KEY, "left")
-        .where(~F.col("before.batch_id").eqNullSafe(F.col("batch_id")))
-        .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"before.{name}") for name in sums})
-        .drop("before")
-    )
+    def result(self) -> DataFrame:
+        errors = per_category("mape_{}", F.try_divide, _ERROR_SUM, _SCORED)
+        return super().result().select(*self.key, "forecasts", *named(errors))

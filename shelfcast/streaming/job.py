@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.ordered import rows_per_task
 from shelfcast.sources.files import Folder
-from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.readers import read_source
 from shelfcast.sources.schemas import TableSpec
 from shelfcast.sources.writers import parquet_writer
@@ -118,22 +117,6 @@ class StreamJob(ABC):
         return f"{self.folder}/{folder.read_text('landing')}"
 
 
-class AggregateJob(StreamJob):
-    """A job whose ``transform`` aggregates by ``key``. Each batch stores the groups it changed."""
-
-    key: tuple[str, ...]
-
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, output_dir)
-        self.table = KeyedTable(spark, f"{self.folder}/result", self.key)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for the block. A query keeps a copy."""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import run_concurrently
 from shelfcast.domain import SALES, SALES_COLUMNS, SALES_KEY, SERIES_KEY
 from shelfcast.ingest.load import quarantine_path, verdicts
 from shelfcast.ingest.payloads import APPLY_ORDER, rejected
@@ -14,7 +13,7 @@ from shelfcast.operators.reshape import by_category
 from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.schemas import RETAIL_SALES, SALES_PAYLOADS
 from shelfcast.sources.scratch import cached
-from shelfcast.streaming.job import AggregateJob, StreamJob
+from shelfcast.streaming.job import StreamJob
 
 
 class SalesLoad(StreamJob):
@@ -43,17 +42,14 @@ class SalesLoad(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(verdicts(SALES_FEED, batch)) as inspected:
-            run_concurrently(
-                batch.sparkSession,
-                lambda: self.quarantine.upsert(rejected(inspected).distinct()),
-                lambda: self.table.upsert(SALES_FEED.newest(SALES_FEED.flatten(inspected))),
-            )
+            self.quarantine.upsert(rejected(inspected).distinct())
+            self.table.upsert(SALES_FEED.newest(SALES_FEED.flatten(inspected)))
 
     def result(self) -> DataFrame:
         return self.table.read().drop(*APPLY_ORDER)
 
 
-class StockAlerts(AggregateJob):
+class StockAlerts(StreamJob):
     """Keep the alerts for sales that left their safety band.
 
     Spark's state holds the months of each series, which the calendar bounds. A batch recomputes
@@ -63,7 +59,6 @@ class StockAlerts(AggregateJob):
 
     name = "stream_stock_alerts"
     source = RETAIL_SALES
-    key = SERIES_KEY
 
     _ALERT_COLUMNS = {
         "sales": SALES,
@@ -72,6 +67,10 @@ class StockAlerts(AggregateJob):
         "recommendation": RECOMMENDATION,
     }
 
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, output_dir)
+        self.table = KeyedTable(spark, f"{self.folder}/result", SERIES_KEY)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         months = F.collect_set(F.struct("month", *SALES_COLUMNS))
         return arrivals.groupBy(*SERIES_KEY).agg(months.alias("months"))

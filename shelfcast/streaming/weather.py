@@ -10,33 +10,32 @@ from shelfcast.quality.freshness import TARGET_HOURS, WEATHER_FRESHNESS
 from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.schemas import WEATHER_READINGS
 from shelfcast.sources.stored import StoredTable
-from shelfcast.streaming.job import AggregateJob, StreamJob
+from shelfcast.streaming.job import StreamJob
+from shelfcast.streaming.totals import TotalsJob, add
 
 
-class WeatherLag(AggregateJob):
+class WeatherLag(TotalsJob):
     """Count, per hour of receipt, the readings that came on time, late and very late."""
 
     name = "stream_weather_lag"
     source = WEATHER_READINGS
     key = ("hour_start",)
+    merges = {
+        **dict.fromkeys(["readings", "within_target", "over_warning", "over_error"], add),
+        "max_lag_hours": F.greatest,
+    }
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        lag = F.col("lag_hours")
-        return (
-            arrivals.select(
-                "reading_id",
-                hour_start("received_at").alias("hour_start"),
-                hours_between("observed_at", "received_at").alias("lag_hours"),
-            )
-            .dropDuplicates(["reading_id"])
-            .groupBy(*self.key)
-            .agg(
-                F.count("*").alias("readings"),
-                F.count_if(lag < TARGET_HOURS).alias("within_target"),
-                F.count_if(lag > WEATHER_FRESHNESS.warn_hours).alias("over_warning"),
-                F.count_if(lag > WEATHER_FRESHNESS.error_hours).alias("over_error"),
-                F.max(lag).alias("max_lag_hours"),
-            )
+        return super().transform(arrivals.select("reading_id", "observed_at", "received_at"))
+
+    def totals_of(self, new_rows: DataFrame) -> DataFrame:
+        lag = hours_between("observed_at", "received_at")
+        return new_rows.groupBy(hour_start("received_at").alias("hour_start")).agg(
+            F.count("*").alias("readings"),
+            F.count_if(lag < TARGET_HOURS).alias("within_target"),
+            F.count_if(lag > WEATHER_FRESHNESS.warn_hours).alias("over_warning"),
+            F.count_if(lag > WEATHER_FRESHNESS.error_hours).alias("over_error"),
+            F.max(lag).alias("max_lag_hours"),
         )
 
 

@@ -92,6 +92,25 @@ def test_a_repeat_counts_once_however_late(spark, output_dir, landing):
     assert column(deliver(job, landing, [reading(1, NOON)]), "readings", "hour_start") == [1, 1]
 
 
+def test_a_batch_that_fails_after_updating_the_state_is_not_lost(spark, awkward_dir, output_dir):
+    class FailsBeforeWriting(WeatherLag):
+        def apply_batch(self, batch, batch_id):
+            if batch_id == 1:
+                batch.count()
+                raise OSError("stopped")
+            super().apply_batch(batch, batch_id)
+
+    with pytest.raises(StreamingQueryException):
+        FailsBeforeWriting(spark, output_dir).replay(awkward_dir)
+    result = WeatherLag(spark, output_dir).replay(awkward_dir)
+    assert_matches_sql(result, WeatherLag.name, awkward_dir)
+
+
+def test_many_batches_with_compaction_give_the_same_result(spark, awkward_dir, output_dir):
+    result = WeatherLag(spark, output_dir).replay(awkward_dir, batches=26)
+    assert_matches_sql(result, WeatherLag.name, awkward_dir)
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, output_dir):
     table = tmp_path / "weather_readings.parquet"
     table.mkdir()
