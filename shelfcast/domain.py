@@ -38,7 +38,7 @@ HEADLINE_INDICATORS = ("consumer_confidence", "unemployment_rate", "inflation_ra
 # A forecast is good enough when its mean absolute percentage error stays below this.
 MAPE_TARGET = 15.0
 
-# No job reads the clock, so that every run can be repeated. These are the default run times of
+# No result depends on the clock, so every run can be repeated. These are the default run times of
 # the sources as they are given, and of the sources once the waiting payloads are loaded.
 BEFORE_LOADS = datetime(2025, 2, 6)
 AFTER_LOADS = datetime(2025, 5, 6)

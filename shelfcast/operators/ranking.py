@@ -16,7 +16,8 @@ def with_standing(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
     Equal values share a rank; keys and values must not be null. The groups are counted first. If
     one is too large for a task, they are cut into bins by value. Rows are then ranked within their
-    bin, and a histogram tells how many lie in higher bins. Either way they are shuffled once.
+    bin, and a histogram tells how many lie in higher bins. The rows are shuffled only once,
+    unless even a bin is too large.
     """
     limit, group = rows_per_task(rows), Window.partitionBy(*keys)
     largest = _greatest_count(rows.groupBy(*keys).count())

@@ -68,7 +68,8 @@ def test_demand_model_sees_no_sales_of_its_own_month(spark, sample_dir, output_d
         return found.where(F.col("month") <= MARCH).select(*KEY, "predicted")
 
     sales = tables["retail_sales"]
-    assert_same_rows(predictions(rewritten_from(sales, MARCH, SALES_COLUMNS)), predictions(sales))
+    rewritten = rewritten_from(sales, MARCH, SALES_COLUMNS)
+    assert_same_rows(predictions(rewritten), predictions(sales), tolerance=0)
 
 
 def test_demand_model_without_training_rows_predicts_the_level(spark, tables):
@@ -157,7 +158,7 @@ def test_stockout_model_sees_no_report_of_its_own_month(spark, sample_dir, outpu
     reports = Catalog(spark, sample_dir)["business_performance"]
     measures = ["stockout_events", "inventory_value", "total_demand", "lost_sales_value"]
     rewritten = rewritten_from(reports, MARCH, measures)
-    assert_same_rows(probabilities(rewritten), probabilities(reports))
+    assert_same_rows(probabilities(rewritten), probabilities(reports), tolerance=0)
 
 
 def test_stockout_model_copes_with_a_single_outcome(spark, awkward_dir, output_dir):
@@ -186,4 +187,4 @@ def test_seasonal_clusters_are_settled_tight_and_repeatable(spark, sample_dir, o
         np.testing.assert_allclose(factors.seasonal_factor, means.ravel())
 
     shuffled = queries.seasonal_profiles(spark, sample_dir).repartition(5)
-    assert_same_rows(seasonal_clusters(shuffled, output_dir), clusters)
+    assert_same_rows(seasonal_clusters(shuffled, output_dir), clusters, tolerance=0)
