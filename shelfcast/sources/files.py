@@ -16,6 +16,14 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
         return self._files.exists(self._child(name))
@@ -35,11 +43,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small text file that readers see whole or not at all. It must be new."""
+        """Like ``create_file``, for text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file that readers see whole or not at all. It must be new."""
         draft = self._child(f".{name}.{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
