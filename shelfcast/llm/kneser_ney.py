@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import find_sorted
 
 DISCOUNT = 0.75
+# The term that stands for all words outside the vocabulary.
+UNKNOWN = 0
 
 
 @dataclass(frozen=True)
@@ -18,8 +20,10 @@ class BigramModel:
     """P(term | previous) = direct[previous, term] + backoff[previous] * continuation[term].
 
     ``bigrams`` holds the sorted codes ``previous * size + term`` of the entries of ``direct``.
+    A predecessor that the class never had is unknown to it, which ``contexts`` maps it to.
     """
 
+    contexts: np.ndarray
     bigrams: np.ndarray
     direct: np.ndarray
     backoff: np.ndarray
@@ -27,6 +31,7 @@ class BigramModel:
 
     def probabilities(self, previous: np.ndarray, terms: np.ndarray) -> np.ndarray:
         """The probability of each term after its predecessor. It is never zero."""
+        previous = self.contexts[previous]
         places = find_sorted(self.bigrams, previous * len(self.backoff) + terms)
         probabilities = self.backoff[previous] * self.continuation[terms]
         probabilities[places >= 0] += self.direct[places[places >= 0]]
@@ -53,6 +58,7 @@ def fit_bigram_models(
     kept = frequent.limit(max_bigrams).toArrow()
     kept = kept.sort_by([("previous", "ascending"), ("term", "ascending")])
     previous = kept["previous"].to_numpy()
+    bigrams = previous * size + kept["term"].to_numpy()
 
     shared = _by_term(contexts, "term", "shared", size) + 1
     shared /= shared.sum()
@@ -61,9 +67,11 @@ def fit_bigram_models(
         own = _by_term(contexts, "term", name, size)
         continuation = _discounted(own, own.sum())
         continuation += (1 - continuation.sum()) * shared
-        direct = _discounted(kept[name].to_numpy(), _by_term(totals, "previous", name, size)[previous])
+        uses = _by_term(totals, "previous", name, size)
+        direct = _discounted(kept[name].to_numpy(), uses[previous])
         backoff = 1 - np.bincount(previous, direct, size)
-        return BigramModel(previous * size + kept["term"].to_numpy(), direct, backoff, continuation)
+        known = np.where(uses > 0, np.arange(size), UNKNOWN)
+        return BigramModel(known, bigrams, direct, backoff, continuation)
 
     return [model_of(name) for name in classes]
 

@@ -1,10 +1,10 @@
 """Score toxicity by comparing a toxic and an ordinary Kneser-Ney language model.
 
-Both models read a text as a chain of terms. A word stands for itself if the classes use it at
-clearly different rates, else for its stem if they use that differently, else for one shared
-"other" term. Without this, chance differences among millions of rare words would drown the few
-words that matter. The score is the difference of the two log-likelihoods per word, put through a
-logistic curve that is fitted on texts which the scoring models have not counted.
+Both models read a text as a chain of terms. A term is a word or a stem, whichever tells more,
+that the classes use at clearly different rates. All other words are one "unknown" term. Without
+this, chance differences among millions of rare words would drown the few that matter. The score is
+the difference of the two log-likelihoods per word, put through a logistic curve. To fit that curve,
+each half of the training texts is scored by models that counted only the other half.
 """
 
 import math
@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_concurrently
 from shelfcast.llm.arrays import find_sorted, hash_strings, mix
 from shelfcast.llm.joins import join_few
-from shelfcast.llm.kneser_ney import BigramModel, fit_bigram_models
+from shelfcast.llm.kneser_ney import UNKNOWN, BigramModel, fit_bigram_models
 from shelfcast.llm.words import bare_words
 from shelfcast.llm.workers import map_texts, text_of, text_udf
 from shelfcast.sources.scratch import materialize
 
 REJECT_FROM = 0.5
 STEM_LETTERS = 4
-_OTHER = 0
 _CLASSES = ("toxic", "ordinary")
+_COUNTS = "toxic long, ordinary long"
 # Ratios are calibrated on a grid of this step within this limit, which has 10,001 points.
 _RATIO_STEP, _RATIO_LIMIT = 0.001, 5
 
@@ -84,8 +84,9 @@ def fit_toxicity(
     spark = docs.sparkSession
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     labelled = join_few(docs.select("doc_id", "text"), labels, "doc_id")
-    examples = materialize(labelled.groupBy(text_of()).agg(F.max("toxic").alias("label")), "examples")
-    examples = examples.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
+    distinct = labelled.groupBy(text_of()).agg(F.max("toxic").alias("label"))
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    examples = materialize(distinct.withColumn("half", half), "examples")
 
     vocabulary = _telling_terms(examples, max_terms)
     counts = materialize(_bigram_counts(examples, vocabulary), "bigrams")
@@ -120,18 +121,20 @@ def _bigrams(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.nd
     """For every word: the term before it, its own term and the index of its text."""
     words = bare_words(texts)
     as_word, as_stem = (find_sorted(vocabulary, h) + 1 for h in _term_hashes(words.distinct))
-    terms = np.where(as_word != _OTHER, as_word, as_stem)[words.codes]
+    terms = np.where(as_word != UNKNOWN, as_word, as_stem)[words.codes]
     starts_text = np.diff(words.owners, prepend=-1) != 0
-    return np.where(starts_text, _OTHER, np.roll(terms, 1)), terms, words.owners
+    return np.where(starts_text, UNKNOWN, np.roll(terms, 1)), terms, words.owners
 
 
 def _texts_per_term(texts: pa.Array, batch: pa.RecordBatch) -> dict:
     """In how many toxic and ordinary texts of the batch each word and each stem occurs."""
     words = bare_words(texts)
-    terms, codes = np.unique(np.stack(_term_hashes(words.distinct)), return_inverse=True)
+    wholes, stems = _term_hashes(words.distinct)
+    terms, firsts, codes = np.unique([wholes, stems], return_index=True, return_inverse=True)
     uses = np.sort((codes.reshape(2, -1)[:, words.codes] * len(texts) + words.owners).ravel())
     used, owners = np.divmod(uses[np.diff(uses, prepend=-1) != 0], len(texts))
-    return {"term": terms} | _class_counts(used, batch["label"].to_numpy()[owners], len(terms))
+    counts = _class_counts(used, batch["label"].to_numpy()[owners], len(terms))
+    return {"term": terms, "stem": np.tile(stems, 2)[firsts]} | counts
 
 
 def _class_counts(codes: np.ndarray, labels: np.ndarray, size: int) -> dict:
@@ -147,19 +150,22 @@ def _summed(counts: DataFrame, *key: str) -> DataFrame:
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms whose share of texts differs between the classes, by a likelihood-ratio test."""
-    all_toxic, all_ordinary = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    sizes = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)")
+    all_toxic, all_ordinary = sizes.first()
     toxic, ordinary = map(F.col, _CLASSES)
     gain = (
         _log_likelihood(toxic, ordinary)
         + _log_likelihood(all_toxic - toxic, all_ordinary - ordinary)
         - _log_likelihood(F.lit(all_toxic), F.lit(all_ordinary))
     )
-    counts = map_texts(examples, _texts_per_term, "term long, toxic long, ordinary long")
-    terms = _summed(counts, "term").select("term", gain.alias("gain"))
+    counts = map_texts(examples, _texts_per_term, f"term long, stem long, {_COUNTS}")
+    terms = _summed(counts, "term", "stem").select("term", "stem", gain.alias("gain"))
     # More texts bring more words that differ by chance, so the bar rises with their number.
     telling = terms.where(F.col("gain") > math.log1p(all_toxic + all_ordinary))
-    best = telling.orderBy(F.desc("gain"), "term").limit(max_terms)
-    return np.sort(best.toArrow()["term"].to_numpy())
+    best = telling.orderBy(F.desc("gain"), "term").limit(max_terms).collect()
+    gains = {row.term: row.gain for row in best}
+    kept = [row.term for row in best if row.term == row.stem or row.gain > gains.get(row.stem, 0)]
+    return np.sort(np.array(kept, np.int64))
 
 
 def _log_likelihood(*counts: Column) -> Column:
@@ -177,7 +183,7 @@ def _bigram_counts(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
         columns = dict(zip(("half", "previous", "term"), np.unravel_index(keys, shape)))
         return columns | _class_counts(codes, batch["label"].to_numpy()[owners], len(keys))
 
-    schema = "half long, previous long, term long, toxic long, ordinary long"
+    schema = f"half long, previous long, term long, {_COUNTS}"
     return _summed(map_texts(examples, count, schema), "half", "previous", "term")
 
 
@@ -195,7 +201,7 @@ def _unseen_ratios(examples: DataFrame, without_half: list[ClassModels]) -> pa.T
         labels = batch["label"].to_numpy()[has_words]
         return {"step": steps.astype(np.int64), "toxic": labels, "ordinary": 1 - labels}
 
-    steps = map_texts(examples, histogram, "step long, toxic long, ordinary long")
+    steps = map_texts(examples, histogram, f"step long, {_COUNTS}")
     return _summed(steps, "step").toArrow().sort_by("step")
 
 
