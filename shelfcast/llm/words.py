@@ -19,7 +19,8 @@ class Words(NamedTuple):
 
 def spaced_words(texts: pa.Array) -> Words:
     """The lower-cased stretches between white space, with their punctuation."""
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Arrow doesn't reliably split off white space at the very end of an array.
+    lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
     encoded = pc.dictionary_encode(lists.flatten())
     filled = pc.binary_length(lists.flatten()).to_numpy() > 0
     owners = pc.list_parent_indices(lists).to_numpy()
