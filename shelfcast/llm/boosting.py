@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -110,15 +111,19 @@ def _histograms(cells: DataFrame, tree: Tree, nodes: Sequence[int]) -> dict[int,
 
 
 def _best_split(bins: Sequence[Row]) -> tuple[float, int, int, list[float]]:
-    """The gain, feature and threshold of a node's best split, and both sides' Newton steps."""
+    """The gain, feature and threshold of a node's best split, and both sides' Newton steps.
+
+    A threshold lies midway between two values, so an unseen value joins the nearer side.
+    """
     slope = sum(row.slope for row in bins if row.feature == 0)
     curvature = sum(row.curvature for row in bins if row.feature == 0)
-    low_slope, low_curvature, candidates = defaultdict(float), defaultdict(float), []
-    for row in bins:
-        low_slope[row.feature] += row.slope
-        low_curvature[row.feature] += row.curvature
-        low = low_slope[row.feature], low_curvature[row.feature]
-        sides = low, (slope - low[0], curvature - low[1])
-        gain = sum(g * g / (h + _RIDGE) for g, h in sides) - slope * slope / (curvature + _RIDGE)
-        candidates.append((gain, row.feature, row.value, [g / (h + _RIDGE) for g, h in sides]))
+    unsplit, candidates = slope * slope / (curvature + _RIDGE), [(-math.inf, 0, 0, [])]
+    for feature, rows in groupby(bins, key=lambda row: row.feature):
+        low = 0.0, 0.0
+        for row, following in pairwise(rows):
+            low = low[0] + row.slope, low[1] + row.curvature
+            sides = low, (slope - low[0], curvature - low[1])
+            gain = sum(g * g / (h + _RIDGE) for g, h in sides) - unsplit
+            steps = [g / (h + _RIDGE) for g, h in sides]
+            candidates.append((gain, feature, (row.value + following.value) // 2, steps))
     return max(candidates, key=lambda candidate: candidate[0])
