@@ -26,7 +26,7 @@ _UNICODE_ESCAPE = re.compile(
     r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\}|[\\/\"'])"
 )
 _REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});")
-_UTF16 = re.compile(r"[ -~](?:\0[ -~]){11,}+")
+_UTF16 = re.compile(r"[ -~](?:\0[\t\n\r -~]){11,}+")
 # The first bytes of gzip, zlib, bzip2 and xz streams.
 _COMPRESSED = re.compile("\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\0")
 _MEANINGFUL = re.compile(f"[\0 -~]{{12}}|{_COMPRESSED.pattern}")
@@ -68,7 +68,7 @@ class Layers:
         return self._budget < 0
 
     def __iter__(self) -> Iterator[Layer]:
-        waiting, seen = deque([Layer(self._text)]), set()
+        waiting, seen = deque([Layer(self._text)]), {(self._text, 0, len(self._text))}
         while waiting:
             layer = waiting.popleft()
             yield layer
