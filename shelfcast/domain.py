@@ -4,7 +4,7 @@ Sales are reported monthly by retailer and state, with one column for each produ
 Per-category column names are written as templates: ``SALES.format(FOOD)``.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 # NAICS codes of food and beverage stores, and of clothing stores.
 FOOD = "445"
@@ -42,3 +42,7 @@ MAPE_TARGET = 15.0
 # the sources as they are given, and of the sources once the waiting payloads are loaded.
 BEFORE_LOADS = datetime(2025, 2, 6)
 AFTER_LOADS = datetime(2025, 5, 6)
+# The month that is forecast and planned by default: the first after the sales as they are given.
+COMING_MONTH = date(2025, 1, 1)
+# A series counts as active, and a stock report as current, for this many months.
+RECENT_MONTHS = 2

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from shelfcast.domain import INDICATORS, SALES_KEY
+from shelfcast.domain import INDICATORS, SALES_KEY, SERIES_KEY
 
 BIGINT, DATE, DOUBLE = LongType(), DateType(), DoubleType()
 STRING, TIMESTAMP = StringType(), TimestampNTZType()
@@ -172,6 +172,31 @@ FORECAST_LOG = TableSpec(
     row_id="forecast_id",
 )
 
+LEAD_TIMES = TableSpec(
+    "lead_times",
+    (
+        *_required(BIGINT, "term_id", "retailer_id"),
+        *_optional(STRING, "state", "category_code"),
+        *_optional(BIGINT, "lead_days"),
+        *_required(DATE, "valid_from"),
+    ),
+    key=(*SERIES_KEY, "category_code", "valid_from"),
+    row_id="term_id",
+)
+
+PURCHASE_ORDERS = TableSpec(
+    "purchase_orders",
+    (
+        *_required(BIGINT, "order_id", "retailer_id"),
+        *_optional(STRING, "state", "category_code"),
+        *_optional(DOUBLE, "order_value"),
+        *_required(DATE, "ordered_on"),
+        *_optional(DATE, "received_on", "cancelled_on"),
+    ),
+    key=("order_id",),
+    row_id="order_id",
+)
+
 SALES_PAYLOADS = _payloads("sales_payloads", "retailer_id")
 MACRO_PAYLOADS = _payloads("macro_payloads")
 WEATHER_PAYLOADS = _payloads("weather_payloads")
@@ -185,6 +210,8 @@ SOURCES = {
         WEATHER_READINGS,
         BUSINESS_PERFORMANCE,
         FORECAST_LOG,
+        LEAD_TIMES,
+        PURCHASE_ORDERS,
         SALES_PAYLOADS,
         MACRO_PAYLOADS,
         WEATHER_PAYLOADS,

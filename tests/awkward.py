@@ -1,6 +1,6 @@
 """Made-up tables that draw from very few values, so that ties, copies and edges are common."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from random import Random
 
 from shelfcast.domain import INDICATORS
@@ -38,6 +38,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "weather_readings": [_reading(random, n) for n in range(500)],
         "business_performance": [_report(random, n) for n in range(1500)],
         "forecast_log": [_forecast(random, n) for n in range(1200)],
+        "lead_times": [_agreement(random, n) for n in range(150)],
+        "purchase_orders": [_order(random, n) for n in range(300)],
     }
     delivered = {name: rows + rows[::5] + rows[:1] * 20 for name, rows in logs.items()}
     return {name: random.sample(rows, len(rows)) for name, rows in (keyed | delivered).items()}
@@ -172,3 +174,29 @@ def _forecast(random: Random, number: int) -> dict:
         "forecast_445_sales": random.choice([None, -10.0, 100.0, 120.0]),
         "forecast_448_sales": random.choice([None, 0.0, 100.0]),
     }
+
+
+def _supplied(random: Random) -> dict:
+    return {
+        "retailer_id": random.choice([1, 1, 2, 77]),
+        "state": random.choice([*STATES, None]),
+        "category_code": random.choice(["445", "445", "448", "448", "445 ", None]),
+    }
+
+
+def _agreement(random: Random, number: int) -> dict:
+    start = random.choice([*MONTHS[5::9], date(2025, 1, 1)]) + timedelta(random.choice([-1, 0, 1]))
+    lead_days = random.choice([None, -1, 0, 7, 29, 30, 95])
+    return {"term_id": number, "lead_days": lead_days, "valid_from": start, **_supplied(random)}
+
+
+def _order(random: Random, number: int) -> dict:
+    days = [date(2024, 1, 5), date(2024, 10, 3), date(2024, 12, 31), date(2025, 1, 1)]
+    return {
+        "order_id": number,
+        "order_value": random.choice([None, -5.0, 0.0, 20.0, 70.0]),
+        "ordered_on": random.choice(days),
+        "received_on": random.choice([None, None, None, *days[1:]]),
+        "cancelled_on": random.choice([None, None, None, *days[2:]]),
+        **_supplied(random),
+    }

@@ -5,10 +5,10 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from shelfcast.plain_sql import plain_sql
-from shelfcast.sources.schemas import SOURCES
 
 Rows = DataFrame | pa.Table | pd.DataFrame
 
@@ -16,11 +16,9 @@ Rows = DataFrame | pa.Table | pd.DataFrame
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of the named plain SQL statement over the tables in a folder."""
     with duckdb.connect() as database:
-        for table in SOURCES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(plain_sql(name)).to_arrow_table()
 
 
@@ -42,6 +40,14 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
     )
 
 
+def assert_rows(actual: DataFrame, columns: str, expected: list[tuple]) -> None:
+    """The named columns hold these rows when sorted by them, nulls first, up to rounding."""
+    found = actual.select(*columns.split()).orderBy(*columns.split()).collect()
+    assert [tuple(row) for row in found] == [
+        tuple(pytest.approx(v) if type(v) in (int, float) else v for v in row) for row in expected
+    ]
+
+
 def assert_matches_sql(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The rows and column types are those of the named statement, and null is never NaN."""
     found = actual.toArrow() if isinstance(actual, DataFrame) else actual

@@ -12,6 +12,7 @@ from shelfcast.sources.schemas import CLIMATE_MEASURES, SOURCES
 
 LOADED = datetime(2025, 2, 5, 8)
 FETCHED = datetime(2025, 3, 1, 8)
+FOOD_IN_CA = {"retailer_id": 1, "state": "CA", "category_code": "445"}
 
 
 def month(offset: int, year: int = 2023) -> date:
@@ -74,6 +75,33 @@ def reading(reading_id: int, observed_at: datetime, **others) -> dict:
     }
 
 
+def report(report_id: int, when: date | None, **others) -> dict:
+    return {"report_id": report_id, "month": when, **FOOD_IN_CA, "loaded_at": LOADED, **others}
+
+
+def forecast(forecast_id: int, when: date | None, food: float | None, **others) -> dict:
+    """A forecast of food sales that was issued in December 2022."""
+    return {
+        "forecast_id": forecast_id,
+        "retailer_id": 1,
+        "month": when,
+        "state": "CA",
+        "model_name": "blend",
+        "issued_at": datetime(2022, 12, 15),
+        "forecast_445_sales": food,
+        **others,
+    }
+
+
+def agreement(term_id: int, valid_from: date, lead_days: int | None) -> dict:
+    return {"term_id": term_id, **FOOD_IN_CA, "lead_days": lead_days, "valid_from": valid_from}
+
+
+def order(order_id: int, ordered_on: date, value: float | None, **others) -> dict:
+    row = {"order_id": order_id, **FOOD_IN_CA, "order_value": value, "ordered_on": ordered_on}
+    return row | others
+
+
 def payload(payload_id: int, body: dict | str | None, fetched_at: datetime = FETCHED, **others):
     text = json.dumps(body) if isinstance(body, dict) else body
     row = {"payload_id": payload_id, "retailer_id": 1, "fetched_at": fetched_at, "body": text}
