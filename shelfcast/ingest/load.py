@@ -10,8 +10,9 @@ from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.ingest.weather import WEATHER_FEED
 from shelfcast.models.catalog import Catalog
 from shelfcast.sources.literals import literal_table
+from shelfcast.sources.readers import has_source, read_source
 from shelfcast.sources.scratch import cached, materialize
-from shelfcast.sources.stored import StoredTable, publish
+from shelfcast.sources.stored import StoredTable
 
 FEEDS = (SALES_FEED, MACRO_FEED, WEATHER_FEED)
 
@@ -36,32 +37,45 @@ def load_feed(
 ) -> DataFrame:
     """Upsert the accepted payloads into the feed's stored table and read that back.
 
-    A missing table is created, with the ``initial`` rows or empty. This load's rejected payloads
-    are stored beside it before it changes. Only partitions that get a record are rewritten, in one
-    change, so a failed load leaves the table as it was. Loading payloads again changes nothing.
+    A missing table is created, in one write, from the changes and the ``initial`` rows, by default
+    the ``starting_rows``. Rejected payloads are added to the quarantine before the table changes.
+    Only partitions that get a record are rewritten, in one change, so a failed load leaves the
+    table as it was. Loading payloads again changes nothing.
     """
     spark = payloads.sparkSession
-    table = target_table(spark, feed, output_dir)
-    if initial is None:
-        initial = literal_table(spark, [], feed.target.schema)
     with cached(verdicts(feed, payloads)) as inspected:
-        publish(rejected(inspected), quarantine_path(feed, output_dir))
-        table.create_if_missing(feed.target.conform(initial))
-        records = feed.flatten(inspected)
-        touched = table.partitions_of(records)
-        if touched:
-            table.replace_partitions(feed.apply(table.read(touched), records), touched)
+        changes = feed.changes(feed.flatten(inspected))
+        _quarantine(rejected(inspected), StoredTable(spark, quarantine_path(feed, output_dir)))
+
+    table = target_table(spark, feed, output_dir)
+    if not table.exists():
+        first = starting_rows(spark, feed, output_dir) if initial is None else initial
+        table.append(feed.apply(feed.target.conform(first), changes))
+    elif touched := table.partitions_of(changes):
+        table.replace_partitions(feed.apply(table.read(touched), changes), touched)
     return table.read()
 
 
+def starting_rows(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
+    """The feed's source table in the folder, which a table stored there would hide, or no rows."""
+    if has_source(spark, folder, feed.target):
+        return read_source(spark, folder, feed.target)
+    return literal_table(spark, [], feed.target.schema)
+
+
 def load_from_catalog(feed: Feed, tables: Catalog, output_dir: str) -> DataFrame:
     """Load the catalog's payloads into a stored table that starts as the catalog's source."""
     return load_feed(feed, tables[feed.payloads.name], output_dir, tables[feed.target.name])
 
 
+def pending_changes(feed: Feed, tables: Catalog) -> DataFrame:
+    """The rows that loading the catalog's payloads would write."""
+    return feed.changes(feed.accepted_records(tables[feed.payloads.name]))
+
+
 def after_load(feed: Feed, tables: Catalog) -> DataFrame:
     """The feed's source table as its load would leave it, without changing any stored table."""
-    return feed.apply(tables[feed.target.name], feed.accepted_records(tables[feed.payloads.name]))
+    return feed.apply(tables[feed.target.name], pending_changes(feed, tables))
 
 
 def after_loads(tables: Catalog) -> Catalog:
@@ -73,3 +87,12 @@ def after_loads(tables: Catalog) -> Catalog:
         return feed.target.name, rows if feed is SALES_FEED else materialize(rows, feed.name)
 
     return tables.replacing(dict(map_concurrently(tables.spark, loaded, FEEDS)))
+
+
+def _quarantine(rejects: DataFrame, table: StoredTable) -> None:
+    """Add the rejected payloads that the table doesn't hold yet."""
+    if table.exists():
+        rejects = rejects.join(table.read(), ["payload_id", "fetched_at"], "left_anti").select(
+            *rejects.columns
+        )
+    table.append(rejects)

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import first_match
-from shelfcast.operators.merge import latest, upsert
+from shelfcast.operators.merge import latest, net_changes, upsert
 from shelfcast.sources.schemas import TableSpec
+from shelfcast.sources.scratch import materialize
 
 # Records apply in this order; ``position`` is a record's place within its payload.
 APPLY_ORDER = ("fetched_at", "payload_id", "position")
@@ -108,9 +109,14 @@ class Feed:
         """The record that applies last, for each row of the target."""
         return latest(records, self.target.key, APPLY_ORDER).select(*records.columns)
 
-    def apply(self, table: DataFrame, records: DataFrame) -> DataFrame:
-        """The table with the records upserted in order, whatever its own timestamps say."""
-        return upsert(table, records, self.target.key, APPLY_ORDER, self.insert_only)
+    def changes(self, records: DataFrame) -> DataFrame:
+        """The net effect of the records on each row, written out so that Spark knows its size."""
+        netted = net_changes(records, self.target.key, APPLY_ORDER, self.insert_only)
+        return materialize(self.target.conform(netted), f"{self.name}-changes")
+
+    def apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        """The table with the ``changes`` upserted, whatever its own timestamps say."""
+        return upsert(table, changes, self.target.key, self.insert_only)
 
 
 def rejected(inspected: DataFrame) -> DataFrame:
@@ -119,9 +125,9 @@ def rejected(inspected: DataFrame) -> DataFrame:
 
 
 def _spread_over_cores(payloads: DataFrame) -> DataFrame:
-    """JSON compresses so well that a few files, read by as few tasks, can hold a lot of parsing."""
+    """JSON compresses so well that an input of few partitions can hold a lot of parsing."""
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    return payloads.repartition(cores) if len(payloads.inputFiles()) < cores else payloads
+    return payloads.repartition(cores) if payloads.rdd.getNumPartitions() < cores else payloads
 
 
 def _parse_in_envelope(body: Column, schema: str) -> Column:
@@ -136,8 +142,15 @@ def _parse_in_envelope(body: Column, schema: str) -> Column:
 
 
 def _is_intact(envelope: Column) -> Column:
+    """Whether the body is exactly one JSON value that fits the schema.
+
+    A body could close the envelope's list itself and go on with fields of its own. So it must also
+    be valid as a field of an object, where such a bracket closes nothing.
+    """
+    as_field = F.concat(F.lit('[{"body":'), "body", F.lit("}]"))
     return (
         envelope["malformed"].isNull()
         & envelope["complete"].isNotNull()
         & (F.array_size(envelope["documents"]) == 1)
+        & F.json_array_length(as_field).eqNullSafe(1)
     )

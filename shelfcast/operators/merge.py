@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,33 +19,37 @@ def latest(
     return rows.groupBy(*key).agg(last.alias("last")).select(*key, "last.*")
 
 
-def upsert(
-    target: DataFrame,
-    changes: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    insert_only: Sequence[str] = (),
+def net_changes(
+    changes: DataFrame, key: Sequence[str], order: Sequence[str], insert_only: Sequence[str] = ()
 ) -> DataFrame:
-    """The target as it would be after applying the changes one by one in ``order``.
+    """One change per key that has the effect of all its changes, applied one by one in ``order``.
 
-    A change replaces the row with its key, nulls included, or adds one. ``insert_only`` columns
-    keep the value that the row got when it was added. Changes are netted per key before the join.
+    ``insert_only`` columns come from the first change, and all others from the last.
     """
-    updated = [name for name in target.columns if name not in (*key, *insert_only)]
+    updated = [name for name in changes.columns if name not in (*key, *order, *insert_only)]
     sequence = F.struct(*order)
-    net_changes = changes.groupBy(*key).agg(
-        F.max_by(F.struct(*updated), sequence).alias("new"),
+    netted = changes.groupBy(*key).agg(
+        F.max_by(F.struct(*updated), sequence).alias("last"),
         *(F.min_by(name, sequence).alias(name) for name in insert_only),
     )
-    stored = target.select(*key, F.struct(*updated, *insert_only).alias("old"))
-    old, new = F.col("old"), F.col("new")
-
-    def merged(name: str) -> Column:
-        if name in key:
-            return F.col(name)
-        if name in insert_only:
-            return F.when(old.isNull(), F.col(name)).otherwise(old[name])
-        return F.when(new.isNull(), old[name]).otherwise(new[name])
-
-    joined = stored.join(net_changes, list(key), "full")
-    return joined.select(*(merged(name).alias(name) for name in target.columns))
+    return netted.select(*key, "last.*", *insert_only)
+
+
+def upsert(
+    target: DataFrame, changes: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()
+) -> DataFrame:
+    """The target with each change, one per key, replacing its row, nulls included, or adding one.
+
+    ``insert_only`` columns keep the value that the row got when it was added. The target is only
+    filtered by the changed keys. If ``changes`` is a stored table below the broadcast threshold,
+    that takes no shuffle.
+    """
+    changed_keys = changes.select(*key)
+    if insert_only:
+        stored = target.select(*key, F.struct(*insert_only).alias("old"))
+        old = F.col("old")
+        kept = {n: F.when(old.isNull(), F.col(n)).otherwise(old[n]) for n in insert_only}
+        replaced = stored.join(changed_keys, list(key), "left_semi")
+        changes = changes.join(replaced, list(key), "left").withColumns(kept)
+    untouched = target.join(changed_keys, list(key), "left_anti")
+    return untouched.unionByName(changes.select(*target.columns)).select(*target.columns)

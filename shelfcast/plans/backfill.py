@@ -1,4 +1,4 @@
-"""Build the sales table from payloads alone, one year at a time."""
+"""Build or complete the sales table from payloads, one year at a time."""
 
 from collections.abc import Iterable
 from functools import partial
@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.ingest.load import target_table
+from shelfcast.ingest.load import starting_rows, target_table
 from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.plans.steps import StepLog
-from shelfcast.sources.literals import literal_table
 from shelfcast.sources.schemas import RETAIL_SALES
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.stored import StoredTable
@@ -20,15 +19,16 @@ FIRST_YEAR = 2019
 def backfill_sales(
     payloads: DataFrame, output_dir: str, years: Iterable[int] | None = None, run: str = "backfill"
 ) -> DataFrame:
-    """Replace each of the years in the stored sales table with what the payloads say about it.
+    """Upsert what the payloads say about each of the years into the stored sales table.
 
-    Without ``years``, all years from 2019 on that the payloads cover are loaded. The payloads are
-    parsed once; then each year is published on its own, all or nothing. Started again under the
-    same ``run`` name, the job loads only unfinished years. Use a new name to load a year again.
+    Stored rows that no payload mentions stay. Without ``years``, all years from 2019 on that the
+    payloads cover are loaded. The payloads are parsed once; then each year is published on its own,
+    all or nothing. Started again under the same ``run`` name, the job loads only unfinished years.
+    Use a new name to load a year again.
     """
     spark = payloads.sparkSession
     table = target_table(spark, SALES_FEED, output_dir)
-    table.create_if_missing(literal_table(spark, [], RETAIL_SALES.schema))
+    table.create_if_missing(starting_rows(spark, SALES_FEED, output_dir))
     steps = StepLog(spark, output_dir, run)
 
     year = F.year("month")
@@ -40,7 +40,8 @@ def backfill_sales(
     staged.append(RETAIL_SALES.conform(SALES_FEED.newest(records)))
 
     def publish_year(label: str) -> None:
-        table.replace_partitions(staged.read([label]), [label])
+        rows = SALES_FEED.apply(table.read([label]), staged.read([label]))
+        table.replace_partitions(rows, [label])
 
     for label in sorted(staged.folders()):
         steps.run(label, partial(publish_year, label))

@@ -20,6 +20,10 @@ class Folder:
         """The folder's address with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether the path is a folder, and neither missing nor a file."""
+        return self._files.isDirectory(self._path)
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.sources.files import Folder
 from shelfcast.sources.schemas import TableSpec
 from shelfcast.sources.stored import StoredTable
 
@@ -18,6 +19,19 @@ def read_source(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFram
     return spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
 
 
+def has_source(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    """Whether ``read_source`` would find the table."""
+    is_loaded = StoredTable(spark, f"{data_dir}/{spec.name}").exists()
+    return is_loaded or Folder(spark, data_dir).has(f"{spec.name}.parquet")
+
+
+def source_folder(spark: SparkSession, data_dir: str, spec: TableSpec) -> str | None:
+    """The folder that holds the table's files and nothing else, if there is one."""
+    path = f"{data_dir}/{spec.name}.parquet"
+    is_loaded = StoredTable(spark, f"{data_dir}/{spec.name}").exists()
+    return path if Folder(spark, path).exists() and not is_loaded else None
+
+
 def read_payload_files(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """A payload table from a folder with one fetched document per ``.json`` file.
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from random import Random
 
 import pytest
 
@@ -34,6 +35,9 @@ def not_json(body: str) -> list[str | None]:
     """Bodies that are no single JSON object, most of them close to the sound one."""
     unrelated = [None, "", " \n", "null", "5", '"text"', "[]", "{}", "<html>busy</html>"]
     trailing = [body + tail for tail in ("x", "}", "]", ",", body, f",{body}", "] x")]
+    trailing += [body + tail for tail in ('],"x":[1', '],"complete":true} junk', ',0],"x":[1')]
+    trailing.append(f'0,0],"documents":[{body}')
+    trailing.append(f'{body},{body}],"documents":[{body}')
     cut_off = [body[:end] for end in range(1, len(body), 7)]
     return [*unrelated, *trailing, *cut_off, f"[{body}]", body.replace('"', "'")]
 
@@ -134,6 +138,32 @@ def test_a_payload_is_accepted_only_whole(spark, tables, feed, sound, broken):
     assert all(len(row.records) == 1 for row in verdicts if row.reason is None)
 
 
+def is_json(body: str) -> bool:
+    try:
+        json.loads(body)
+    except ValueError:
+        return False
+    return True
+
+
+@pytest.mark.parametrize("feed, sound, _", CASES.values(), ids=CASES)
+def test_no_mutated_body_is_accepted_unless_it_is_json(spark, tables, feed, sound, _):
+    random = Random(3)
+    splices = [*'[]{},:"\\ \n\t\0\x0c\xa0\ufeff-+.e0/#', "", "/**/"]
+    splices += ["],", '"x":[1', '"documents":[']
+
+    def mutated(body: str) -> str:
+        for _ in range(random.randint(1, 3)):
+            at = random.choice([random.randrange(len(body)), len(body)])
+            body = body[:at] + random.choice(splices) + body[at + random.randrange(2) :]
+        return body
+
+    payloads = [payload(number, mutated(random.choice(sound))) for number in range(3000)]
+    rows = read_source(spark, tables(**{feed.payloads.name: payloads}), feed.payloads)
+    accepted = [row.body for row in feed.inspect(rows).collect() if row.reason is None]
+    assert accepted and [body for body in accepted if not is_json(body)] == []
+
+
 def test_gate_counts_records_and_quarantines_bodies_unchanged(spark, awkward_dir, output_dir):
     gate = queries.load_gate(spark, awkward_dir, output_dir)
     assert_matches_sql(gate.drop("reason"), "payload_verdicts", awkward_dir)
@@ -180,6 +210,18 @@ def test_load_creates_a_typed_table_and_reports_rejects(spark, tables, output_di
     assert column(rejects, "body", "payload_id") == ["{"]
 
 
+def test_the_first_load_writes_once_and_later_ones_keep_its_rejects(spark, tables, output_dir):
+    first = [payload(1, SALES), payload(2, "{")]
+    data_dir = tables(retail_sales=[sale(date(2023, 1, 1), 1.0)], sales_payloads=first)
+    loaded = queries.sales_load(spark, data_dir, output_dir)
+    assert column(loaded, "category_445_sales") == [1, 10.5]
+    assert target_table(spark, SALES_FEED, output_dir).version() == 1
+
+    queries.sales_load(spark, tables(sales_payloads=[first[1], payload(3, "[")]), output_dir)
+    rejects = StoredTable(spark, quarantine_path(SALES_FEED, output_dir)).read()
+    assert column(rejects, "body", "payload_id") == ["{", "["]
+
+
 def test_load_rewrites_only_the_years_that_it_touches(spark, tables, output_dir):
     stored = [sale(date(2023, 1, 1), 1.0), sale(date(2024, 1, 1), 2.0)]
     queries.sales_load(spark, tables(retail_sales=stored), output_dir)

@@ -11,7 +11,7 @@ from shelfcast.functions.arrays import array_median
 from shelfcast.operators import clustering
 from shelfcast.operators.asof import with_best_known
 from shelfcast.operators.clustering import kmeans
-from shelfcast.operators.merge import upsert
+from shelfcast.operators.merge import net_changes, upsert
 from shelfcast.operators.ordered import (
     OrderedGroups,
     max_before,
@@ -48,7 +48,8 @@ def test_upsert_equals_applying_changes_one_by_one(spark):
         expected[key] = (key, value, expected[key][2] if key in expected else step)
 
     ordered = literal_table(spark, changes[::-1], schema).withColumn("step", F.col("created"))
-    merged = upsert(literal_table(spark, target, schema), ordered, ["key"], ["step"], ["created"])
+    netted = net_changes(ordered, ["key"], ["step"], ["created"])
+    merged = upsert(literal_table(spark, target, schema), netted, ["key"], ["created"])
     assert sorted(map(tuple, merged.collect())) == sorted(expected.values())
 
 
