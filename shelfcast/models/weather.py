@@ -16,6 +16,7 @@ MISSING_VALUE = -9999.0
 CORRECTION_ORDER = ("received_at", "reading_id")
 # Daily amounts that add up over a month; all other measures are levels.
 AMOUNTS = ("precipitation", "sunshine_hours")
+OBSERVED_MEASURES = ("temperature", "precipitation")
 
 
 def current_readings(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -40,11 +41,7 @@ def climate_normals(readings: DataFrame) -> DataFrame:
     station_months = (
         current_readings(readings, READING_MEASURES)
         .groupBy("state", "month", "station_id")
-        .agg(
-            F.count("*").alias("readings"),
-            *(F.sum(name).alias(f"sum_{name}") for name in READING_MEASURES),
-            *(F.count(name).alias(f"count_{name}") for name in READING_MEASURES),
-        )
+        .agg(*_sums_and_counts(READING_MEASURES))
     )
     normals = dict(zip(CLIMATE_MEASURES, map(_normal, READING_MEASURES), strict=True))
     return station_months.groupBy("state", month_code("month").alias("month")).agg(
@@ -54,22 +51,41 @@ def climate_normals(readings: DataFrame) -> DataFrame:
     )
 
 
-def _normal(measure: str) -> Column:
-    if measure in AMOUNTS:
-        return F.avg(f"sum_{measure}")
-    return F.try_divide(F.sum(f"sum_{measure}"), F.sum(f"count_{measure}"))
-
-
-def observed_monthly_weather(readings: DataFrame) -> DataFrame:
-    """The temperature and precipitation observed in each state and calendar month."""
+def station_month_sums(readings: DataFrame) -> DataFrame:
+    """Per station, state and calendar month, what the observed monthly weather is made of."""
     return (
-        current_readings(readings, ["temperature", "precipitation"])
-        .groupBy("state", "month")
+        current_readings(readings, OBSERVED_MEASURES)
+        .groupBy("station_id", "month", "state")
         .agg(
-            F.count("*").alias("readings"),
-            F.avg("temperature").alias("mean_temp"),
+            *_sums_and_counts(OBSERVED_MEASURES),
             F.min("temperature").alias("min_temp"),
             F.max("temperature").alias("max_temp"),
-            F.avg("precipitation").alias("mean_daily_precipitation"),
         )
     )
+
+
+def monthly_weather_of(station_months: DataFrame) -> DataFrame:
+    """The temperature and precipitation of each state and month, from ``station_month_sums``."""
+    return station_months.groupBy("state", "month").agg(
+        F.sum("readings").alias("readings"),
+        _mean("temperature").alias("mean_temp"),
+        F.min("min_temp").alias("min_temp"),
+        F.max("max_temp").alias("max_temp"),
+        _mean("precipitation").alias("mean_daily_precipitation"),
+    )
+
+
+def _sums_and_counts(measures: Sequence[str]) -> list[Column]:
+    return [
+        F.count("*").alias("readings"),
+        *(F.sum(name).alias(f"sum_{name}") for name in measures),
+        *(F.count(name).alias(f"count_{name}") for name in measures),
+    ]
+
+
+def _normal(measure: str) -> Column:
+    return F.avg(f"sum_{measure}") if measure in AMOUNTS else _mean(measure)
+
+
+def _mean(measure: str) -> Column:
+    return F.try_divide(F.sum(f"sum_{measure}"), F.sum(f"count_{measure}"))

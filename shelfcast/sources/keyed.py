@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.merge import latest
 from shelfcast.sources.stored import StoredTable
 
+COMPACT_AFTER = 24
 WRITTEN_IN = "written_in"
 _IS_CHANGE = "is_change"
 _BASE, _CHANGES = "base", "changes"
@@ -29,7 +30,7 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         order: Sequence[str] = (),
-        compact_after: int = 24,
+        compact_after: int = COMPACT_AFTER,
     ) -> None:
         self._table = StoredTable(spark, path, F.when(F.col(_IS_CHANGE), _CHANGES).otherwise(_BASE))
         self._key = list(key)
@@ -56,14 +57,17 @@ class KeyedTable:
         """Fold the changes into a new base. The rows that readers see stay the same."""
         self._table.overwrite(self.read_with_version().withColumn(_IS_CHANGE, F.lit(False)))
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self.read_with_version().drop(WRITTEN_IN)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of the keys that agree with a row of ``matching``.
 
-    def read_with_version(self) -> DataFrame:
-        """The current rows, each with the table version that wrote it as ``written_in``."""
-        base = self._table.read([_BASE]).drop(_IS_CHANGE)
-        changes = self._table.read([_CHANGES]).drop(_IS_CHANGE)
+        ``matching`` has some or all of the key's columns. If it is a small stored table, no other
+        rows than the matching ones are shuffled.
+        """
+        return self.read_with_version(matching).drop(WRITTEN_IN)
+
+    def read_with_version(self, matching: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, with the table version that wrote each row as ``written_in``."""
+        base, changes = (self._part(label, matching) for label in (_BASE, _CHANGES))
         changed_keys = changes.select(*self._key)
         if self._order:
             changes = changes.unionByName(base.join(changed_keys, self._key, "left_semi"))
@@ -72,6 +76,12 @@ class KeyedTable:
         untouched = base.join(changed_keys, self._key, "left_anti")
         return untouched.unionByName(changes).select(*base.columns)
 
+    def _part(self, label: str, matching: DataFrame | None) -> DataFrame:
+        rows = self._table.read([label]).drop(_IS_CHANGE)
+        if matching is None:
+            return rows
+        return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+
     def _pending_upserts(self) -> int:
         return len(self._table.folders().get(_CHANGES, []))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.domain import SALES_KEY
 from shelfcast.functions.categories import category_names, per_category
 from shelfcast.functions.columns import named
 from shelfcast.models.accuracy import PERCENTAGE_ERROR, with_actuals
@@ -18,7 +19,7 @@ class ForecastMape(TotalsJob):
 
     A join inside the stream would shuffle all sales for every batch, without adaptive execution.
     The new forecasts are therefore stored and joined as a table: only the months concerned are
-    read from the sales, and hot keys are split.
+    read from the sales, a small batch picks its rows by broadcast, and hot keys are split.
     """
 
     name = "stream_forecast_mape"
@@ -36,7 +37,9 @@ class ForecastMape(TotalsJob):
         self._new_forecasts.overwrite(new_rows)
         forecasts = self._new_forecasts.read()
         months = [month for (month,) in forecasts.select("month").distinct().collect()]
-        matched = with_actuals(forecasts, self._sales.where(F.col("month").isin(months)))
+        keys = forecasts.select(*SALES_KEY).distinct()
+        sales = self._sales.where(F.col("month").isin(months))
+        matched = with_actuals(forecasts, sales.join(keys, list(SALES_KEY), "left_semi"))
         return matched.groupBy(*self.key).agg(
             F.count("*").alias("forecasts"),
             *named(per_category(_ERROR_SUM, F.sum, PERCENTAGE_ERROR)),

@@ -4,9 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from math import ceil
-from posixpath import dirname
 from typing import Self
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.ordered import rows_per_task
 from shelfcast.sources.files import Folder
-from shelfcast.sources.readers import read_source
+from shelfcast.sources.readers import read_source, source_folder
 from shelfcast.sources.schemas import TableSpec
 from shelfcast.sources.writers import parquet_writer
 
@@ -88,15 +86,13 @@ class StreamJob(ABC):
     def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Stream the source table of ``data_dir`` through the job and return the result.
 
-        A folder with enough files for the batches is streamed where it lies. Any other table is
-        first split into a landing folder, once. Adaptive execution can't resize the state's
-        partitions, so unless the session sets their number, it follows the table's size.
+        A table that is a folder of enough files for the batches is streamed where it lies. Any
+        other is first split into a landing folder, once. Adaptive execution can't resize the
+        state's partitions, so unless the session sets their number, it follows the table's size.
         """
         rows = read_source(self.spark, data_dir, self.source)
-        row_count, paths = rows.count(), rows.inputFiles()
-        if len(paths) >= batches and len(set(map(dirname, paths))) == 1:
-            landing_dir = unquote(dirname(paths[0]))
-        else:
+        row_count, landing_dir = rows.count(), source_folder(self.spark, data_dir, self.source)
+        if landing_dir is None or len(rows.inputFiles()) < batches:
             landing_dir = self._split_into_files(rows, ceil(row_count / batches))
         files = len(self.spark.read.schema(self.source.schema).parquet(landing_dir).inputFiles())
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources.keyed import KeyedTable
+from shelfcast.sources.scratch import materialize
 from shelfcast.streaming.job import StreamJob
 
 
@@ -56,7 +57,9 @@ class TotalsJob(StreamJob):
         return self.table.read().drop("batch_id")
 
     def _merged(self, totals: DataFrame) -> DataFrame:
-        before = self.table.read().select(*self.key, F.struct("*").alias("stored"))
+        totals = materialize(totals, "totals")
+        before = self.table.read(matching=totals.select(*self.key))
+        before = before.select(*self.key, F.struct("*").alias("stored"))
         stored = F.col("stored")
         merged = {name: merge(F.col(name), stored[name]) for name, merge in self.merges.items()}
         return (

@@ -1,14 +1,23 @@
 """Streaming jobs on the weather stations' readings."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import flag, record
 from shelfcast.functions.dates import hour_start, hours_between, month_start
-from shelfcast.models.weather import CORRECTION_ORDER, observed_monthly_weather
+from shelfcast.models.weather import (
+    CORRECTION_ORDER,
+    OBSERVED_MEASURES,
+    monthly_weather_of,
+    station_month_sums,
+)
+from shelfcast.operators.merge import latest
 from shelfcast.quality.freshness import TARGET_HOURS, WEATHER_FRESHNESS
-from shelfcast.sources.keyed import KeyedTable
+from shelfcast.sources.keyed import COMPACT_AFTER, KeyedTable
 from shelfcast.sources.schemas import WEATHER_READINGS
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored import StoredTable
 from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.totals import TotalsJob, add
@@ -43,26 +52,45 @@ class MonthlyWeather(StreamJob):
     """Keep each state's observed monthly weather.
 
     A correction can take a month's extreme away, which no running aggregate can undo. The readings
-    are therefore kept by month, and a batch recomputes just the months in which it has a reading.
+    are therefore kept, and so are their sums and extremes per station and month. A batch redoes
+    these for just the station-months in which it has a reading, and adds up their months anew.
     """
 
     name = "stream_weather_monthly"
     source = WEATHER_READINGS
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    _STATION_MONTH = ("station_id", "month")
+    _READING = (*_STATION_MONTH, "observed_at")
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str, compact_after: int = COMPACT_AFTER
+    ) -> None:
         super().__init__(spark, output_dir)
-        self._readings = StoredTable(spark, f"{self.folder}/readings", F.col("month"))
+        keyed = partial(KeyedTable, spark, compact_after=compact_after)
+        self._readings = keyed(f"{self.folder}/current", self._READING, CORRECTION_ORDER)
+        self._stations = keyed(f"{self.folder}/stations", self._STATION_MONTH)
         self.table = StoredTable(spark, f"{self.folder}/result")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        needed = [*WEATHER_READINGS.key, *CORRECTION_ORDER, "state", "temperature", "precipitation"]
+        needed = [*WEATHER_READINGS.key, *CORRECTION_ORDER, "state", *OBSERVED_MEASURES]
         return arrivals.select(*needed, month_start("observed_at").alias("month"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._readings.append(batch)
-        weather = observed_monthly_weather(self._readings.read(months))
+        arrived = materialize(latest(batch, self._READING, CORRECTION_ORDER), "readings")
+        self._readings.upsert(arrived)
+        months = [month for (month,) in arrived.select("month").distinct().collect()]
+        is_touched = F.col("month").isin(months)
+
+        touched = arrived.select(*self._STATION_MONTH).distinct()
+        sums = station_month_sums(self._readings.read(matching=touched).where(is_touched))
+        # A station-month is replaced whole, also by no states at all once all are withdrawn.
+        states = F.collect_list(F.struct(*sums.drop(*self._STATION_MONTH).columns))
+        listed = sums.groupBy(*self._STATION_MONTH).agg(states.alias("states"))
+        self._stations.upsert(touched.join(listed, list(self._STATION_MONTH), "left"))
+
+        stations = self._stations.read().where(is_touched)
+        weather = monthly_weather_of(stations.select("month", F.inline("states")))
         if self.table.exists():
-            is_touched = F.col("month").cast("string").isin(months)
             weather = weather.unionByName(self.table.read().where(~is_touched))
         self.table.overwrite(weather)
 

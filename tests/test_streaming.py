@@ -1,17 +1,34 @@
 """Streaming jobs across restarts, repeated batches and late rows."""
 
+import re
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.sources import scratch, stored
+from shelfcast.sources.stored import StoredTable
+from shelfcast.sources.writers import parquet_writer
 from shelfcast.streaming.forecasts import ForecastMape
 from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.sales import SalesLoad, StockAlerts
 from shelfcast.streaming.weather import MonthlyWeather, StationOutages, WeatherLag
 from tests.compare import assert_matches_sql
-from tests.tables import FETCHED, column, month, payload, reading, sales_body, series, write_table
+from tests.tables import (
+    FETCHED,
+    column,
+    forecast,
+    month,
+    payload,
+    reading,
+    sale,
+    sales_body,
+    series,
+    write_table,
+)
 
 JOBS = [SalesLoad, StockAlerts, ForecastMape, MonthlyWeather, WeatherLag, StationOutages]
 NOON = datetime(2024, 1, 1, 12)
@@ -25,6 +42,15 @@ def deliver(job: StreamJob, landing: Path, rows: list[dict]):
     return job.result()
 
 
+def shuffled_rows(rows) -> int:
+    """Run a plan, and add up the rows that its shuffles report in ``explain``."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", plan.getvalue())
+    return int(sum(map(float, counts)))
+
+
 @pytest.fixture
 def landing(tmp_path):
     return tmp_path / "landing"
@@ -48,6 +74,51 @@ def test_a_batch_that_fails_after_its_write_is_not_doubled(spark, awkward_dir, o
     assert_matches_sql(result, kind.name, awkward_dir)
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_other_numbers_of_batches_give_the_same_rows(spark, awkward_dir, output_dir, batches):
+    def replay(kind):
+        return kind.over(spark, awkward_dir, output_dir).replay(awkward_dir, batches)
+
+    for kind in JOBS:
+        assert_matches_sql(replay(kind), kind.name, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "kind, row", [(MonthlyWeather, reading(-1, NOON)), (ForecastMape, forecast(-1, month(0), 1.0))]
+)
+def test_a_batch_of_one_row_shuffles_no_whole_month(
+    spark, tables, output_dir, landing, monkeypatch, kind, row
+):
+    earlier = {
+        MonthlyWeather: [
+            reading(n, NOON + timedelta(minutes=n), station_id=n % 50) for n in range(5000)
+        ],
+        ForecastMape: [forecast(n, month(0), 1.0, retailer_id=n) for n in range(5000)],
+    }
+    data_dir = tables(retail_sales=[sale(month(0), 2.0, retailer_id=n) for n in range(5000)])
+    job = kind.over(spark, data_dir, output_dir)
+    deliver(job, landing, earlier[kind])
+    shuffled = []
+
+    def counting_writer(rows):
+        shuffled.append(shuffled_rows(rows))
+        return parquet_writer(rows)
+
+    for module in (scratch, stored):
+        monkeypatch.setattr(module, "parquet_writer", counting_writer)
+    deliver(job, landing, [row])
+    assert 0 < sum(shuffled) < 500
+
+
+def test_the_weather_jobs_folders_stay_few(spark, output_dir, landing):
+    job = MonthlyWeather(spark, output_dir, compact_after=2)
+    for day in range(5):
+        result = deliver(job, landing, [reading(day, NOON + timedelta(days=day))])
+    assert result.first().readings == 5
+    for table in Path(job.folder).glob("*/_commits"):
+        assert sum(map(len, StoredTable(spark, str(table.parent)).folders().values())) <= 2
+
+
 def test_an_older_payload_that_comes_late_adds_but_never_overwrites(
     spark, empty_dir, output_dir, landing
 ):
