@@ -1,8 +1,8 @@
 """K-means whose result doesn't depend on row order or partitioning.
 
 Spark ML's k-means draws its first centers partition by partition, so the same rows can give other
-clusters tomorrow. Here the first centers come from rows picked by hash, and Lloyd's iterations
-then run over all rows, one aggregate each.
+clusters tomorrow. Here chance comes from a hash of each point. Drawing a center, scoring the
+starts and each of Lloyd's iterations is one aggregate over all rows.
 """
 
 from dataclasses import dataclass
@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_sum, let
-from shelfcast.operators.sampling import draw_by_hash
 
-SEED_POINTS = 1000
-SEED_TRIALS = 8
+STARTS = 8
 MAX_ITERATIONS = 100
 MEAN_DECIMALS = 11
 # The clusters are settled once no more than this share of the points would still move.
@@ -45,13 +43,10 @@ def kmeans(points: DataFrame, vector: str, clusters: int) -> Clustering | None:
     With fewer distinct points than clusters, each distinct point is a cluster. The points are read
     once per iteration, so pass a stored table.
     """
-    drawn = draw_by_hash(points.select(vector).distinct(), [], [vector], SEED_POINTS)
-    seeds = sorted(point for (point,) in drawn.collect())
-    if not seeds:
+    centers = _first_centers(points, vector, clusters)
+    if not len(centers):
         return None
-    clusters = min(clusters, len(seeds))
-    centers = _first_centers(np.array(seeds), clusters)
-    found = None
+    clusters, found = len(centers), None
     for _ in range(MAX_ITERATIONS):
         means, moved_share = _reassign(points, vector, centers, found)
         if found and moved_share <= SETTLED_SHARE:
@@ -81,8 +76,12 @@ def _reassign(
 
 
 def _farthest_point(points: DataFrame, vector: str, centers: np.ndarray) -> list[float]:
-    distance = F.array_min(_squared_distances(vector, centers))
-    return points.agg(F.max_by(vector, F.struct(distance, vector))).first()[0]
+    return points.agg(F.max_by(vector, F.struct(_cost(vector, centers), vector))).first()[0]
+
+
+def _cost(vector: str, centers: np.ndarray) -> Column:
+    """A point's squared distance from the nearest center."""
+    return F.array_min(_squared_distances(vector, centers))
 
 
 def _squared_distances(vector: str, centers: np.ndarray) -> Column:
@@ -97,25 +96,23 @@ def _nearest(vector: str, centers: np.ndarray) -> Column:
     return let(distances, lambda each: F.array_position(each, F.array_min(each)) - 1).cast("int")
 
 
-def _first_centers(seeds: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of a few k-means++ runs on the distinct seed points."""
-    random = np.random.default_rng(0)
-
-    def squared(centers: np.ndarray) -> np.ndarray:
-        return ((seeds[:, None, :] - centers) ** 2).sum(axis=2)
-
-    def trial() -> np.ndarray:
-        centers = random.choice(seeds, 1)
-        while len(centers) < clusters:
-            weights = squared(centers).min(axis=1)
-            centers = np.vstack([centers, random.choice(seeds, p=weights / weights.sum())])
-        for _ in range(MAX_ITERATIONS):
-            nearest = squared(centers).argmin(axis=1)
-            means = np.array([seeds[nearest == each].mean(axis=0) for each in np.unique(nearest)])
-            if len(means) < clusters or np.array_equal(means, centers):
-                break
-            centers = means
-        return centers
-
-    trials = [trial() for _ in range(SEED_TRIALS)]
-    return min(trials, key=lambda centers: squared(centers).min(axis=1).sum())
+def _first_centers(points: DataFrame, vector: str, clusters: int) -> np.ndarray:
+    """The best of a few k-means++ starts, drawn side by side. Each center is a distinct point."""
+    starts = [[] for _ in range(STARTS)]
+    for step in range(clusters):
+        draws = (_draw(vector, start, step * STARTS + n) for n, start in enumerate(starts))
+        drawn = points.agg(*draws).first()
+        if None in tuple(drawn):
+            break
+        starts = [[*start, point] for start, point in zip(starts, drawn, strict=True)]
+    if not starts[0]:
+        return np.empty(0)
+    costs = points.agg(*(F.avg(_cost(vector, np.array(start))) for start in starts)).first()
+    return np.array(starts[np.round(tuple(costs), MEAN_DECIMALS).argmin()])
+
+
+def _draw(vector: str, centers: list[list[float]], seed: int) -> Column:
+    """Aggregate: a point, with a chance in proportion to its cost. Null if all are centers."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), vector), 12) + 0.5) / 2**52
+    weight = _cost(vector, np.array(centers)) if centers else F.lit(1.0)
+    return F.min_by(vector, F.try_divide(-F.log(uniform), weight))
