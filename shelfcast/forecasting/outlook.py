@@ -19,6 +19,8 @@ MIN_ACTIVE_MONTHS = 24
 LINES = {"lower": 0.025, "forecast": 0.5, "upper": 0.975}
 # The log errors assumed where a category has no past to test on.
 DEFAULT_ERRORS = {"lower": -0.35, "forecast": 0.0, "upper": 0.35}
+# What is added to every series' own spread, for the swings of the market that none escapes.
+SHARED_SPREAD = 0.02
 
 
 def demand_outlook(sales: DataFrame, start: date = HOLDOUT_START) -> DataFrame:
@@ -26,18 +28,24 @@ def demand_outlook(sales: DataFrame, start: date = HOLDOUT_START) -> DataFrame:
 
     A series is active in a category if it sold in the month before and in 24 months overall. Its
     path is last year's level plus its usual season, both from medians. The same method is run from
-    each earlier year, and its errors over all series give the drift and the interval. Sales from
-    ``start`` on are only shown beside the forecast.
+    each earlier year. Its errors, in units of each series' own ``spread``, are pooled by category
+    and months ahead, and give the drift and the interval. Sales from ``start`` on are only shown
+    beside the forecast.
     """
     paths = materialize(_paths_and_errors(sales.where(F.col("month") < start), start), "outlook")
-    errors = paths.select("category", F.explode("errors").alias("error"))
-    one_row_per_category = exact_quantiles(errors, ["category"], "error", LINES)
+    errors = paths.select("category", "spread", F.posexplode("errors")).select(
+        "category", (F.col("pos") % 12).alias("ahead"), F.expr("col / spread AS error")
+    )
+    twelve_rows_per_category = exact_quantiles(errors, ["category", "ahead"], "error", LINES)
+    log_errors = {
+        line: F.coalesce(F.col(line) * F.col("spread"), F.lit(default))
+        for line, default in DEFAULT_ERRORS.items()
+    }
     forecasts = (
-        paths.select(*SERIES_KEY, "category", F.posexplode("path").alias("offset", "log_sales"))
-        .withColumn("month", F.add_months(F.lit(start), "offset"))
-        .join(F.broadcast(one_row_per_category), "category", "left")
-        .fillna(DEFAULT_ERRORS)
-        .withColumns({line: F.exp(F.col("log_sales") + F.col(line)) for line in LINES})
+        paths.select("*", F.posexplode("path").alias("ahead", "log_sales"))
+        .withColumn("month", F.add_months(F.lit(start), "ahead"))
+        .join(F.broadcast(twelve_rows_per_category), ["category", "ahead"], "left")
+        .withColumns({line: F.exp(F.col("log_sales") + log_errors[line]) for line in LINES})
     )
     actuals = by_category(sales.where(F.col("month") >= start), SALES_KEY, actual=SALES)
     key = [*SALES_KEY, "category"]
@@ -45,7 +53,7 @@ def demand_outlook(sales: DataFrame, start: date = HOLDOUT_START) -> DataFrame:
 
 
 def _paths_and_errors(past: DataFrame, start: date) -> DataFrame:
-    """Per active series and category, next year's log ``path`` and earlier years' ``errors``."""
+    """Per active series and category, next year's log ``path``, past ``errors`` and ``spread``."""
     origin, years = month_index(F.lit(start)), F.col("years")
     is_active = (F.size("points") >= MIN_ACTIVE_MONTHS) & (
         month_index(F.array_max("points.month")) == origin - 1
@@ -67,10 +75,23 @@ def _paths_and_errors(past: DataFrame, start: date) -> DataFrame:
             "category",
             _next_year(years).alias("path"),
             F.flatten(F.transform(years, errors_of_year)).alias("errors"),
+            _spread(years).alias("spread"),
         )
     )
 
 
+def _spread(years: Column) -> Column:
+    """How erratic a series is: the median change of its year-on-year growth from month to month."""
+
+    def changes(values: Column, lag: int) -> Column:
+        return F.zip_with(drop_first(values, lag), values, lambda later, earlier: later - earlier)
+
+    yearly_growth = let(F.flatten(F.reverse(years)), lambda logs: changes(logs, 12))
+    jumps = F.transform(let(yearly_growth, lambda rates: changes(rates, 1)), lambda x: F.abs(x))
+    own = F.coalesce(array_median(jumps), F.lit(SHARED_SPREAD))
+    return SHARED_SPREAD + F.least(own, F.lit(1.0))
+
+
 def _next_year(years: Column) -> Column:
     """The log sales expected in the year after the given ones, which come latest first."""
 
