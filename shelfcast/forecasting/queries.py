@@ -1,11 +1,15 @@
 """The forecasts and fitted models over a folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.domain import COMING_MONTH
 from shelfcast.forecasting import (
     baselines,
     demand,
     market_index,
+    next_month,
     outlook,
     regression,
     seasonality,
@@ -94,6 +98,14 @@ def demand_model_tuning(
     return tuning.tune_demand_model(_examples(spark, data_dir), output_folder(spark, output_dir))
 
 
+def next_month_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date = COMING_MONTH
+) -> DataFrame:
+    """Store the tuned models' forecast of the coming month for every active series."""
+    tables = Catalog(spark, data_dir)
+    return next_month.forecast_month(tables, output_folder(spark, output_dir), month)
+
+
 def demand_outlook(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a year's forecast with 95 percent intervals for every active series."""
     forecasts = outlook.demand_outlook(Catalog(spark, data_dir)["retail_sales"])

@@ -19,7 +19,7 @@ from shelfcast.functions.arithmetic import percentage_error
 from shelfcast.models.catalog import Catalog
 from shelfcast.sources.pipelines import load_pipeline
 from shelfcast.sources.stored import StoredTable
-from tests.compare import assert_same_rows, run_sql, to_pandas
+from tests.compare import assert_rows, assert_same_rows, run_sql, to_pandas
 from tests.tables import column, series
 
 KEY = [*SALES_KEY, "category"]
@@ -87,16 +87,23 @@ def test_effects_add_up_to_the_models_predictions(spark, sample_dir):
     assert_same_rows(explained[[*KEY, "predicted"]], predictions)
 
 
-def test_tuning_stores_the_best_validated_model(spark, sample_dir, output_dir):
-    board = to_pandas(queries.demand_model_tuning(spark, sample_dir, output_dir))
+@pytest.fixture(scope="module")
+def tuned(spark, sample_dir, tmp_path_factory):
+    """The leaderboard of the realistic tables, and the folder with its winners."""
+    output_dir = str(tmp_path_factory.mktemp("tuned"))
+    return to_pandas(queries.demand_model_tuning(spark, sample_dir, output_dir)), output_dir
+
+
+def test_tuning_stores_the_best_validated_model(spark, sample_dir, tuned):
+    board, output_dir = tuned
     tables = Catalog(spark, sample_dir)
     held_out = examples_of(tables, tables["retail_sales"]).where(F.col("month") >= HOLDOUT_START)
     for category in CATEGORIES:
         model = load_pipeline(spark, winner_path(output_dir, category))
         ranked = board[board.category == category].sort_values("rank")
         assert list(ranked.is_winner) == [True] + [False] * (len(CANDIDATES) - 1)
-        assert list(ranked.validation_years) == [2, 2, 1, 1, 1]
-        assert ranked.groupby("validation_years").validation_mape.is_monotonic_increasing.all()
+        assert list(ranked.validation_years) == [3] * len(CANDIDATES)
+        assert ranked.validation_mape.is_monotonic_increasing
         forecasts = (predicted_sales(F.col("prediction")), "baseline")
         scored = model.transform(held_out.where(F.col("category") == category))
         mape, naive = scored.agg(*(F.avg(percentage_error("actual", f)) for f in forecasts)).first()
@@ -104,6 +111,37 @@ def test_tuning_stores_the_best_validated_model(spark, sample_dir, output_dir):
         assert mape < min(naive, MAPE_TARGET)
 
 
+def test_the_stored_winners_forecast_the_coming_month(spark, sample_dir, tuned):
+    board, output_dir = tuned
+    found = to_pandas(queries.next_month_forecast(spark, sample_dir, output_dir))
+    assert StoredTable(spark, f"{output_dir}/demand_leaderboard").version() == 1
+    assert (np.isfinite(found.forecast) & (found.forecast >= 0)).all()
+    loaded = found.merge(to_pandas(run_sql("sales_load", sample_dir)))
+    for winner in board[board.is_winner].itertuples():
+        rows = loaded[loaded.category == winner.category]
+        rows = rows.assign(actual=rows[f"category_{winner.category}_sales"]).query("actual > 0")
+        assert set(rows.model) == {f"{winner.family} {winner.settings}"}
+        assert median_error(rows, "forecast") < min(0.15, median_error(rows, "baseline"))
+
+
+def test_short_and_invalid_series_are_forecast_but_ended_ones_are_not(spark, tables):
+    sales = [
+        *series([None] * 10 + [8.0], 2024, clothing=0.0),
+        *series([None] * 10 + [4.0, -1.0, 999.0], 2024, state="NY"),
+        *series([5.0] * 10, 2024, state="TX"),
+    ]
+    assert_rows(
+        queries.next_month_forecast(spark, tables(retail_sales=sales)),
+        "state category model baseline forecast",
+        [
+            ("CA", "445", "recent_level", 8, 8),
+            ("CA", "448", "recent_level", 0, 0),
+            ("NY", "445", "recent_level", -1, 4),
+            ("NY", "448", "recent_level", 1, 1),
+        ],
+    )
+
+
 def test_outlook_is_accurate_and_its_intervals_hold(spark, sample_dir):
     found = to_pandas(queries.demand_outlook(spark, sample_dir))
     assert set(found.category) == {"445", "448"}
@@ -111,6 +149,9 @@ def test_outlook_is_accurate_and_its_intervals_hold(spark, sample_dir):
         assert median_error(rows, "forecast") < 0.1
         assert rows.actual.between(rows["lower"], rows["upper"]).mean() >= 0.9
         assert np.median((rows["upper"] - rows["lower"]) / rows.actual) < 0.8
+        widths = rows.assign(width=(rows["upper"] / rows["lower"]).round(6))
+        assert widths.groupby("month").width.nunique().min() > 1
+        assert widths.groupby(SERIES).width.nunique().max() == 12
 
 
 def test_outlook_has_twelve_ordered_rows_for_each_active_series(spark, awkward_dir):
