@@ -1,10 +1,14 @@
 """The history jobs over a folder of input tables."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.concurrency import run_concurrently
 from shelfcast.domain import AFTER_LOADS, BEFORE_LOADS, SALES_KEY
 from shelfcast.history.point_in_time import confidence_known_at_issue
+from shelfcast.history.retail_mart import changed_kpis, mart_as_of, mart_history
 from shelfcast.history.snapshots import SnapshotHistory
 from shelfcast.history.sources import SourceHistory
 from shelfcast.ingest.load import after_loads
@@ -12,15 +16,34 @@ from shelfcast.ingest.macro import MACRO_FEED
 from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.ingest.weather import WEATHER_FEED
 from shelfcast.models.catalog import Catalog
+from shelfcast.operators.reshape import union_all
 from shelfcast.sources.scratch import output_folder
 
+# A time before the first snapshot, one between the two, and that of the second.
+DEFAULT_READ_TIMES = (datetime(2025, 2, 1), datetime(2025, 3, 15, 12), AFTER_LOADS)
+
 
 def retail_mart_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Snapshot the retail mart before and after the loads, versioning every row each time."""
-    path = f"{output_folder(spark, output_dir)}/retail_mart_history"
-    return _snapshot_around_loads(Catalog(spark, data_dir), SnapshotHistory(spark, path, SALES_KEY))
+    return _recorded_history(spark, data_dir, output_dir).read()
+
+
+def retail_mart_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    moments: Sequence[datetime] = DEFAULT_READ_TIMES,
+) -> DataFrame:
+    """Snapshot the retail mart around the loads, and read it as it stood at each moment."""
+    history = _recorded_history(spark, data_dir, output_dir)
+    return union_all(mart_as_of(history, moment) for moment in moments)
+
+
+def kpi_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Snapshot the retail mart around the loads, and list the figures that changed in between."""
+    return changed_kpis(_recorded_history(spark, data_dir, output_dir), BEFORE_LOADS, AFTER_LOADS)
 
 
 def retail_mart_change_snapshot(
@@ -29,7 +52,7 @@ def retail_mart_change_snapshot(
     """Snapshot the retail mart before and after the loads, versioning only rows that changed."""
     path = f"{output_folder(spark, output_dir)}/retail_mart_changes"
     history = SnapshotHistory(spark, path, SALES_KEY, changes_only=True)
-    return _snapshot_around_loads(Catalog(spark, data_dir), history)
+    return _snapshot_around_loads(Catalog(spark, data_dir), history).read()
 
 
 def sales_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,11 +85,20 @@ def macro_known_at_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return confidence_known_at_issue(tables["forecast_log"], records, tables["macro_indicators"])
 
 
-def _snapshot_around_loads(tables: Catalog, history: SnapshotHistory) -> DataFrame:
+def _recorded_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> SnapshotHistory:
+    history = mart_history(spark, output_folder(spark, output_dir))
+    return _snapshot_around_loads(Catalog(spark, data_dir), history)
+
+
+def _snapshot_around_loads(tables: Catalog, history: SnapshotHistory) -> SnapshotHistory:
+    if history.exists() and not history.opened_at(AFTER_LOADS).isEmpty():
+        return history
     _, loaded_mart = run_concurrently(
         tables.spark,
         lambda: history.record(tables["retail_mart"], BEFORE_LOADS),
         lambda: after_loads(tables)["retail_mart"],
     )
     history.record(loaded_mart, AFTER_LOADS)
-    return history.read()
+    return history

@@ -55,4 +55,13 @@ class SnapshotHistory:
         """The versions that were valid at that moment."""
         at = timestamp(moment)
         not_yet_closed = F.isnull("valid_to") | (F.col("valid_to") > at)
-        return self.read().where((F.col("valid_from") <= at) & not_yet_closed)
+        return self._reaching_back_to(moment).where((F.col("valid_from") <= at) & not_yet_closed)
+
+    def opened_at(self, run_time: datetime) -> DataFrame:
+        """The versions that the run at that time added."""
+        return self._reaching_back_to(run_time).where(F.col("valid_from") == timestamp(run_time))
+
+    def _reaching_back_to(self, moment: datetime) -> DataFrame:
+        """The open versions, and the closed ones too only if a run came after the moment."""
+        later = self.current().where(F.col("valid_from") > timestamp(moment))
+        return self.current() if later.count() == 0 else self.read()
