@@ -1,9 +1,16 @@
--- The climate with its bands: a value's band follows from the number of band edges it has reached.
+-- The climate with its bands. The limits are in degrees Celsius and millimeters a month.
 SELECT *,
-    ['Very Cold', 'Cold', 'Mild', 'Warm', 'Hot'][
-        1 + len([edge FOR edge IN [0, 10, 20, 30] IF mean_temp >= edge])
-    ] AS temp_category,
-    if(mean_precipitation = 0, 'None', ['Light', 'Moderate', 'Heavy'][
-        1 + len([edge FOR edge IN [50, 100] IF mean_precipitation >= edge])
-    ]) AS precipitation_category
+    CASE
+        WHEN mean_temp < 0 THEN 'Very Cold'
+        WHEN mean_temp < 10 THEN 'Cold'
+        WHEN mean_temp < 20 THEN 'Mild'
+        WHEN mean_temp < 30 THEN 'Warm'
+        ELSE 'Hot'
+    END AS temp_category,
+    CASE
+        WHEN mean_precipitation = 0 THEN 'None'
+        WHEN mean_precipitation < 50 THEN 'Light'
+        WHEN mean_precipitation < 100 THEN 'Moderate'
+        ELSE 'Heavy'
+    END AS precipitation_category
 FROM weather_stats
