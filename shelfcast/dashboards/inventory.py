@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import SALES, SALES_KEY, SERIES_KEY
+from shelfcast.domain import SALES, SALES_COLUMNS, SALES_KEY, SERIES_KEY
 from shelfcast.functions.arithmetic import excess, fraction
-from shelfcast.functions.categories import category_names, of_category, per_category
+from shelfcast.functions.categories import category_names, of_category
 from shelfcast.functions.columns import first_match, named
 from shelfcast.models.marts import (
     ADJUSTED_SAFETY_STOCK,
@@ -13,14 +13,13 @@ from shelfcast.models.marts import (
     RECOMMENDATION,
     RECOMMENDATIONS,
     stock_plan,
-    with_adjusted_safety_stock,
     with_recommendations,
 )
-from shelfcast.models.metrics import DEMAND_HISTORY_ROWS, MEAN_DEMAND, SAFETY_STOCK, SERVICE_FACTOR
+from shelfcast.models.metrics import MEAN_DEMAND, SAFETY_STOCK, with_safety_stock
 from shelfcast.models.staging import current_reports
 from shelfcast.operators.lookups import join_sales
-from shelfcast.operators.reshape import by_category
-from shelfcast.operators.series import SALES_SERIES
+from shelfcast.operators.reshape import by_category, union_all
+from shelfcast.operators.series import SALES_SERIES, MonthlySeries
 
 SERVICE_LEVEL_TARGET = 0.95
 MIN_STREAK_MONTHS = 2
@@ -90,51 +89,34 @@ def safety_stock_panel(
     return _with_last_reported_stock(targets, reports)
 
 
-def replenishment_plan(sales: DataFrame, macro_trends: DataFrame, reports: DataFrame) -> DataFrame:
-    """What each series should order for the month after its latest one.
+def recommendation_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stock advice that is overturned by ``changes``, which replace or add rows of ``sales``.
 
-    The mart judges months that have passed. This carries its rule one month ahead: the target is
-    the mean of the last twelve rows plus their safety stock, adjusted for the latest sentiment. The
-    order is what the last reported stock lacks of that; it is null where either is unknown.
+    Only the series that get a change are looked at. They are shuffled once, and both their states
+    go through the same window. Added rows had no advice to overturn. ``sales_revised`` is false
+    where only an earlier month of the series was added or revised.
     """
-    age = F.row_number().over(SALES_SERIES.whole().orderBy(F.desc("month")))
-    demand = per_category(MEAN_DEMAND, F.avg, SALES) | per_category(
-        SAFETY_STOCK, lambda value: SERVICE_FACTOR * F.stddev_samp(value), SALES
-    )
-    last_year = (
-        sales.withColumn("age", age)
-        .where(F.col("age") <= DEMAND_HISTORY_ROWS)
-        .groupBy(*SERIES_KEY)
-        .agg(F.max("month").alias("month"), *named(demand))
-    )
-    targets = by_category(
-        with_adjusted_safety_stock(last_year, macro_trends),
-        SERIES_KEY,
-        month="month",
-        expected_demand=MEAN_DEMAND,
-        adjusted_safety_stock=ADJUSTED_SAFETY_STOCK,
-    )
-    target_stock = F.col("expected_demand") + F.col("adjusted_safety_stock")
-    return _with_last_reported_stock(targets, reports).withColumns(
-        {
-            "month": F.add_months("month", 1),
-            "order_value": excess(target_stock, F.col("current_stock")),
-        }
-    )
-
-
-def recommendation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The stock advice that changes between two states of the inventory metrics.
-
-    ``sales_revised`` is false where only an earlier month of the series was added or revised.
-    """
-
-    def advice(metrics: DataFrame, name: str) -> DataFrame:
-        columns = F.struct(*category_names(SALES, RECOMMENDATION))
-        return with_recommendations(metrics).select(*SALES_KEY, columns.alias(name))
-
+    touched = sales.join(changes.select(*SERIES_KEY), list(SERIES_KEY), "left_semi")
+    old, new = F.col("old"), F.col("new")
+    sides = (
+        rows.select(*SALES_KEY, F.struct(*SALES_COLUMNS).alias(name))
+        for name, rows in {"old": touched, "new": changes}.items()
+    )
+    states = (
+        union_all(sides, fill_missing=True)
+        .repartition(*SERIES_KEY)
+        .groupBy(*SALES_KEY)
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .select(*SALES_KEY, F.posexplode(F.array(old, F.coalesce(new, old))).alias("side", "sold"))
+        .where(F.isnotnull("sold"))
+        .select(*SALES_KEY, "side", "sold.*")
+    )
+    by_side = MonthlySeries((*SERIES_KEY, "side"))
+    advice = F.struct(*category_names(SALES, RECOMMENDATION))
+    before, after = (F.max(F.when(F.col("side") == side, advice)) for side in (0, 1))
+    advised = with_recommendations(with_safety_stock(states, series=by_side))
     pairs = by_category(
-        join_sales(advice(before, "old"), advice(after, "new")),
+        advised.groupBy(*SALES_KEY).agg(before.alias("old"), after.alias("new")),
         SALES_KEY,
         recommendation_before=f"old.{RECOMMENDATION}",
         recommendation_after=f"new.{RECOMMENDATION}",

@@ -1,11 +1,21 @@
 """The dashboard datasets over a folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.dashboards import accuracy, business, economy, inventory, summary, weather
-from shelfcast.domain import SALES_KEY
+from shelfcast.dashboards import (
+    accuracy,
+    business,
+    economy,
+    inventory,
+    replenishment,
+    summary,
+    weather,
+)
+from shelfcast.domain import COMING_MONTH, SALES_KEY
 from shelfcast.functions.categories import category_names
-from shelfcast.ingest.load import after_load
+from shelfcast.ingest.load import pending_changes
 from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.models.catalog import Catalog
 from shelfcast.models.marts import ADJUSTED_SAFETY_STOCK, RECOMMENDATION, stock_plan
@@ -75,21 +85,21 @@ def safety_stock_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each series should order for its coming month."""
-    tables = Catalog(spark, data_dir)
-    return inventory.replenishment_plan(
-        tables["retail_sales"], tables["macro_trends"], tables["business_performance"]
-    )
+def replenishment_plan(spark: SparkSession, data_dir: str, month: date = COMING_MONTH) -> DataFrame:
+    """What each series should order on the first day of the month, or why it orders nothing."""
+    return replenishment.plan_orders(Catalog(spark, data_dir), month)
+
+
+def replenishment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales served and the stock held each year, had the order rule always been followed."""
+    return replenishment.replay_orders(Catalog(spark, data_dir))
 
 
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock recommendations that loading the sales payloads overturns."""
     tables = Catalog(spark, data_dir)
-    loaded = tables.replacing({"retail_sales": after_load(SALES_FEED, tables)})
-    return inventory.recommendation_changes(
-        tables["inventory_metrics"], loaded["inventory_metrics"]
-    )
+    changes = pending_changes(SALES_FEED, tables)
+    return inventory.recommendation_changes(tables["retail_sales"], changes)
 
 
 def safety_stock_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

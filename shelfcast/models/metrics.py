@@ -11,7 +11,7 @@ from shelfcast.functions.categories import category_names, per_category
 from shelfcast.functions.dates import month_index
 from shelfcast.models.staging import valid_sales
 from shelfcast.operators.reshape import by_category
-from shelfcast.operators.series import SALES_SERIES
+from shelfcast.operators.series import SALES_SERIES, MonthlySeries
 from shelfcast.operators.trailing import with_trailing_moments
 
 PREVIOUS_SALES = "prev_month_{}_sales"
@@ -21,6 +21,11 @@ SEASONAL_INDEX = "seasonal_index_{}"
 MEAN_DEMAND = "avg_monthly_{}_sales"
 DEMAND_SPREAD = "std_monthly_{}_sales"
 SAFETY_STOCK = "safety_stock_{}"
+INVENTORY_METRICS = (
+    *SALES_KEY,
+    *category_names(SALES, MEAN_DEMAND, DEMAND_SPREAD),
+    *category_names(SAFETY_STOCK),
+)
 
 MOVING_AVERAGE_ROWS = 3
 DEMAND_HISTORY_ROWS = 12
@@ -55,25 +60,24 @@ def retail_metrics(sales: DataFrame) -> DataFrame:
 
 
 def with_safety_stock(
-    sales: DataFrame, rows: int = DEMAND_HISTORY_ROWS, service_factor: float = SERVICE_FACTOR
+    sales: DataFrame,
+    rows: int = DEMAND_HISTORY_ROWS,
+    service_factor: float = SERVICE_FACTOR,
+    series: MonthlySeries = SALES_SERIES,
 ) -> DataFrame:
     """Add the mean and spread of the series' preceding sales, and the safety stock they imply."""
     outputs = {
         SALES.format(category): (MEAN_DEMAND.format(category), DEMAND_SPREAD.format(category))
         for category in CATEGORIES
     }
-    return with_trailing_moments(sales, SALES_SERIES, outputs, rows).withColumns(
+    return with_trailing_moments(sales, series, outputs, rows).withColumns(
         per_category(SAFETY_STOCK, lambda spread: service_factor * spread, DEMAND_SPREAD)
     )
 
 
 def inventory_metrics(sales: DataFrame) -> DataFrame:
     """Trailing demand, its spread and the safety stock of every sales row, invalid ones too."""
-    return with_safety_stock(sales).select(
-        *SALES_KEY,
-        *category_names(SALES, MEAN_DEMAND, DEMAND_SPREAD),
-        *category_names(SAFETY_STOCK),
-    )
+    return with_safety_stock(sales).select(*INVENTORY_METRICS)
 
 
 def yearly_growth(sales: DataFrame) -> DataFrame:

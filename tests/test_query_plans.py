@@ -5,8 +5,11 @@ import re
 
 import pytest
 
-from shelfcast.ingest.load import FEEDS
+from shelfcast.ingest.load import FEEDS, after_load
+from shelfcast.ingest.payloads import APPLY_ORDER
+from shelfcast.ingest.sales import SALES_FEED
 from shelfcast.models.catalog import Catalog
+from shelfcast.operators.merge import net_changes
 from shelfcast.registry import QUERIES
 
 # The JVM only interprets longer methods, which makes them about ten times as slow.
@@ -25,6 +28,7 @@ ONE_SHUFFLE_BY_SERIES = [
     "sales_gap_fill",
     "sales_outliers",
     "recommendation_streaks",
+    "recommendation_changes",
     "seasonal_profiles",
     "smoothing_forecast",
     "seasonal_smoothing_forecast",
@@ -74,7 +78,17 @@ def test_validity_filter_and_columns_reach_the_scan(spark, sample_dir, plan_of):
 def test_each_body_is_parsed_once(spark, sample_dir, plan_of, feed):
     tables = Catalog(spark, sample_dir)
     records = feed.accepted_records(tables[feed.payloads.name])
-    assert plan_of(feed.apply(tables[feed.target.name], records)).count("from_json(") == 1
+    plan = plan_of(net_changes(records, feed.target.key, APPLY_ORDER, feed.insert_only))
+    assert plan.count("from_json(") == 1
+
+
+def test_a_small_change_shuffles_none_of_the_stored_sales(spark, sample_dir, plan_of):
+    assert shuffle_keys(plan_of(after_load(SALES_FEED, Catalog(spark, sample_dir)))) == []
+
+
+def test_payloads_in_many_partitions_stay_in_them(spark, plan_of):
+    payloads = spark.range(0, 100, 1, 50).selectExpr("id AS payload_id", "'{}' AS body")
+    assert "Exchange" not in plan_of(SALES_FEED.inspect(payloads))
 
 
 @pytest.mark.parametrize("name", ["inventory_mart", "forecast_features"])
