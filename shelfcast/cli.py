@@ -1,4 +1,4 @@
-"""The command line: run a query, a SQL statement, a load, the refresh, a backfill or a stream."""
+"""The command line: run a query, a SQL statement, or one of the jobs that store tables."""
 
 import argparse
 import inspect
@@ -8,14 +8,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from shelfcast.ingest.load import FEEDS, load_feed
-from shelfcast.models.catalog import MODELS, Catalog
+from shelfcast.dashboards.serving import answer
+from shelfcast.ingest.load import FEEDS, load_feed, starting_rows
+from shelfcast.models.catalog import Catalog
 from shelfcast.plans.backfill import backfill_sales
 from shelfcast.plans.refresh import refresh
+from shelfcast.plans.release import checked_release
+from shelfcast.quality.families import FAMILIES
+from shelfcast.quality.rules import FAIL, PASS
 from shelfcast.registry import QUERIES
 from shelfcast.session import build_session
 from shelfcast.sources.readers import read_payload_files
-from shelfcast.sources.schemas import SOURCES
 from shelfcast.streaming.forecasts import ForecastMape
 from shelfcast.streaming.sales import SalesLoad, StockAlerts
 from shelfcast.streaming.weather import MonthlyWeather, StationOutages, WeatherLag
@@ -50,16 +53,16 @@ def _query(arguments: argparse.Namespace) -> int:
 
 
 def _sql(arguments: argparse.Namespace) -> int:
-    spark = build_session(arguments.master)
-    Catalog(spark, arguments.data_dir).create_views([*SOURCES, *MODELS])
-    _deliver(spark.sql(arguments.statement), arguments)
+    spark, stored_dir = build_session(arguments.master), arguments.output_dir or arguments.data_dir
+    _deliver(answer(spark, stored_dir, arguments.statement, arguments.data_dir), arguments)
     return 0
 
 
 def _load(arguments: argparse.Namespace) -> int:
     spark, feed = build_session(arguments.master), _FEEDS[arguments.feed]
     payloads = read_payload_files(spark, arguments.folder, feed.payloads)
-    load_feed(feed, payloads, arguments.output_dir)
+    initial = starting_rows(spark, feed, arguments.data_dir or arguments.output_dir)
+    load_feed(feed, payloads, arguments.output_dir, initial)
     return 0
 
 
@@ -80,6 +83,13 @@ def _refresh(arguments: argparse.Namespace) -> int:
     return 1
 
 
+def _release(arguments: argparse.Namespace) -> int:
+    spark, folders = build_session(arguments.master), (arguments.data_dir, arguments.output_dir)
+    results = checked_release(spark, *folders, arguments.run_time, arguments.block)
+    results.where(results.status != PASS).show(results.count(), truncate=False)
+    return 0 if results.where(results.status == FAIL).isEmpty() else 1
+
+
 def _backfill(arguments: argparse.Namespace) -> int:
     payloads = Catalog(build_session(arguments.master), arguments.data_dir)["sales_payloads"]
     backfill_sales(payloads, arguments.output_dir, arguments.years, arguments.run)
@@ -122,16 +132,25 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output-dir", help="where tables are stored; scratch space by default")
 
-    command("sql", _sql, "run SQL over the sources and models", returns).add_argument("statement")
+    sql = command("sql", _sql, "run SQL over the sources, models and histories", returns)
+    sql.add_argument("statement")
+    sql.add_argument("--output-dir", help="where tables were stored; the data folder by default")
 
     load = command("load", _load, "load a folder of fetched JSON files", runs, stores)
     load.add_argument("feed", choices=_FEEDS)
     load.add_argument("folder")
+    load.add_argument("--data-dir", help="has the table to start from, if not the output folder")
 
     monthly = command("refresh", _refresh, "load, build, test and snapshot", reads, stores)
     monthly.add_argument("--run-time", required=True, type=datetime.fromisoformat)
 
-    backfill = command("backfill", _backfill, "rebuild years of sales", reads, stores)
+    release = command("release", _release, "a refresh with all kinds of tests", reads, stores)
+    release.add_argument("--run-time", required=True, type=datetime.fromisoformat)
+    release.add_argument(
+        "--block", nargs="+", default=(), choices=FAMILIES, help="further tests that block"
+    )
+
+    backfill = command("backfill", _backfill, "load sales year by year", reads, stores)
     backfill.add_argument("--years", type=int, nargs="+", help="by default all from 2019 on")
     backfill.add_argument("--run", default="backfill", help="name under which progress is kept")
 

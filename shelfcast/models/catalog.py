@@ -2,12 +2,18 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models import economy, features, marts, metrics, staging
-from shelfcast.sources.readers import read_source
+from shelfcast.sources.files import CommitLog
+from shelfcast.sources.readers import has_source, read_source
 from shelfcast.sources.schemas import SOURCES
+from shelfcast.sources.stored import StoredTable
+
+# Views belong to the session, so two catalogs must not set them while one resolves a statement.
+_VIEWS_LOCK = RLock()
 
 
 @dataclass(frozen=True)
@@ -36,6 +42,12 @@ MODELS = {
         features.forecast_features, ("staged_sales", "staged_macro", "staged_weather")
     ),
 }
+MARTS = tuple(name for name, model in MODELS.items() if model.is_mart)
+# The models that a stored mart can stand in for, each with that mart and its columns there.
+_STORED_IN = {
+    **{mart: (mart, ["*"]) for mart in MARTS},
+    "inventory_metrics": ("inventory_mart", metrics.INVENTORY_METRICS),
+}
 
 
 def lineage(name: str) -> set[str]:
@@ -44,10 +56,33 @@ def lineage(name: str) -> set[str]:
     return {name}.union(*map(lineage, reads))
 
 
+def mark_marts_current(spark: SparkSession, folder: str) -> None:
+    """Note that the folder's stored marts were built from its stored sources as they are now."""
+    builds = _mart_builds(spark, folder)
+    builds.add(builds.last_number() + 1, _stored_versions(spark, folder))
+
+
+def marts_are_current(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder's marts were marked, and neither they nor their sources changed since."""
+    builds = _mart_builds(spark, folder)
+    last = builds.last_number()
+    return last > 0 and builds.read(last) == _stored_versions(spark, folder)
+
+
+def _mart_builds(spark: SparkSession, folder: str) -> CommitLog:
+    return CommitLog(spark, f"{folder}/_runs/mart-builds")
+
+
+def _stored_versions(spark: SparkSession, folder: str) -> dict[str, int]:
+    sources = set().union(*map(lineage, MARTS)).intersection(SOURCES)
+    return {name: StoredTable(spark, f"{folder}/{name}").version() for name in (*sources, *MARTS)}
+
+
 class Catalog:
     """The sources in ``data_dir`` and the models over them, as lazy DataFrames.
 
     A model and all that it reads form one plan, so Spark computes only the columns that are used.
+    Marts that a refresh stored in ``data_dir`` are read and not rebuilt while they are current.
     """
 
     def __init__(
@@ -63,6 +98,14 @@ class Catalog:
             self._tables[name] = self._build(name)
         return self._tables[name]
 
+    def __contains__(self, name: str) -> bool:
+        """Whether the table is given, or all the sources that it needs exist."""
+        if name in self._tables:
+            return True
+        if name in SOURCES:
+            return has_source(self.spark, self.data_dir, SOURCES[name])
+        return name in MODELS and all(table in self for table in MODELS[name].reads)
+
     def replacing(self, tables: Mapping[str, DataFrame]) -> "Catalog":
         """A catalog in which these tables stand in for the sources or models of their names."""
         catalog = Catalog(self.spark, self.data_dir, {**self._given, **tables})
@@ -73,11 +116,24 @@ class Catalog:
 
     def create_views(self, names: Iterable[str]) -> None:
         """Offer the sources and models to Spark SQL, as temporary views of their names."""
-        for name in names:
-            self[name].createOrReplaceTempView(name)
+        tables = {name: self[name] for name in names}
+        with _VIEWS_LOCK:
+            for name, rows in tables.items():
+                rows.createOrReplaceTempView(name)
+
+    def sql(self, statement: str) -> DataFrame:
+        """The result of a Spark SQL statement over all tables of the catalog, by their names."""
+        names = [name for name in {*SOURCES, *MODELS, *self._given} if name in self]
+        with _VIEWS_LOCK:
+            self.create_views(names)
+            return self.spark.sql(statement)
 
     def _build(self, name: str) -> DataFrame:
         if name in SOURCES:
             return read_source(self.spark, self.data_dir, SOURCES[name])
+        is_stored = name in _STORED_IN and lineage(name).isdisjoint(self._given)
+        if is_stored and marts_are_current(self.spark, self.data_dir):
+            mart, columns = _STORED_IN[name]
+            return StoredTable(self.spark, f"{self.data_dir}/{mart}").read().select(*columns)
         model = MODELS[name]
         return model.build(*(self[table] for table in model.reads))

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
-from shelfcast.domain import SALES_KEY
-from shelfcast.functions.dates import timestamp
-from shelfcast.history.snapshots import SnapshotHistory
-from shelfcast.models.catalog import MODELS, Catalog
+from shelfcast.history.retail_mart import mart_history
+from shelfcast.models.catalog import MARTS, MODELS, Catalog
 from shelfcast.models.marts import publish_mart
 from shelfcast.operators.reshape import union_all
 from shelfcast.operators.versions import open_versions
@@ -54,8 +52,8 @@ def run_models(
     place. Started again with the same ``run_time``, the run skips the steps that it has finished.
     """
     spark = sources.spark
-    steps = StepLog(spark, output_dir, f"models-{run_time:%Y%m%dT%H%M%S}")
-    models = _build_models(sources, output_dir, steps)
+    steps = StepLog.of_run(spark, output_dir, "models", run_time)
+    models = build_models(sources, output_dir, steps)
 
     results_path = f"{output_dir}/test_results"
     steps.run("tests", lambda: publish(run_column_tests(models, tests), results_path))
@@ -64,19 +62,19 @@ def run_models(
         no_versions = open_versions(models["retail_mart"].limit(0), run_time)
         return ModelRun(models, failed_tests, passed=False, snapshot=no_versions)
 
-    history = SnapshotHistory(spark, f"{output_dir}/retail_mart_history", SALES_KEY)
+    history = mart_history(spark, output_dir)
     steps.run("snapshot", lambda: history.record(models["retail_mart"], run_time))
-    versions = history.read().where(F.col("valid_from") == timestamp(run_time))
-    return ModelRun(models, failed_tests, passed=True, snapshot=versions)
+    return ModelRun(models, failed_tests, passed=True, snapshot=history.opened_at(run_time))
 
 
-def _build_models(sources: Catalog, output_dir: str, steps: StepLog) -> Catalog:
+def build_models(sources: Catalog, output_dir: str, steps: StepLog) -> Catalog:
+    """Store the marts, offer all models as views, and return a catalog that reads those marts."""
+
     def store(name: str) -> tuple[str, DataFrame]:
         path = f"{output_dir}/{name}"
         steps.run(name, lambda: publish_mart(sources[name], path))
         return name, StoredTable(sources.spark, path).read()
 
-    marts = [name for name, model in MODELS.items() if model.is_mart]
-    models = sources.replacing(dict(map_concurrently(sources.spark, store, marts)))
+    models = sources.replacing(dict(map_concurrently(sources.spark, store, MARTS)))
     models.create_views(MODELS)
     return models

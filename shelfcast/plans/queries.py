@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
+from shelfcast.dashboards.serving import all_dashboards, served_tables
 from shelfcast.domain import AFTER_LOADS, BEFORE_LOADS
 from shelfcast.models.catalog import Catalog
 from shelfcast.operators.reshape import union_all
@@ -14,9 +15,14 @@ from shelfcast.plans.backfill import backfill_sales
 from shelfcast.plans.incremental import update_inventory_mart
 from shelfcast.plans.model_run import run_models
 from shelfcast.plans.refresh import refresh, refreshed_plan
+from shelfcast.plans.release import Release
 from shelfcast.quality.column_tests import RULE_SETS
+from shelfcast.quality.families import FAMILIES
 from shelfcast.sources.scratch import output_folder
 
+# Each gate with the families of tests that block it beside the column tests.
+GATES = {"default": (), "strict": tuple(FAMILIES)}
+
 
 def monthly_refresh(
     spark: SparkSession,
@@ -28,6 +34,35 @@ def monthly_refresh(
     return refreshed_plan(refresh(spark, data_dir, output_folder(spark, output_dir), run_time))
 
 
+def dashboard_serving(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = AFTER_LOADS,
+) -> DataFrame:
+    """Refresh, then answer the three dashboard statements in SQL from the stored tables."""
+    folder = output_folder(spark, output_dir)
+    refresh(spark, data_dir, folder, run_time)
+    return all_dashboards(served_tables(spark, folder, data_dir))
+
+
+def quality_gate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = AFTER_LOADS,
+) -> DataFrame:
+    """Load, build and run every data test, then decide on the snapshot leniently and strictly."""
+    folder = output_folder(spark, output_dir)
+    release = Release.prepare(spark, data_dir, folder, run_time)
+
+    def decide(gate: str) -> DataFrame:
+        results = release.decide(f"{folder}/{gate}", GATES[gate])
+        return results.select(F.lit(gate).alias("gate"), "*")
+
+    return union_all(map_concurrently(spark, decide, GATES))
+
+
 def model_run(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,7 @@ from shelfcast.domain import SALES_COLUMNS, SALES_KEY
 from shelfcast.functions.categories import category_names
 from shelfcast.ingest.load import FEEDS, load_from_catalog, target_table
 from shelfcast.ingest.payloads import Feed
-from shelfcast.models.catalog import Catalog
+from shelfcast.models.catalog import Catalog, mark_marts_current
 from shelfcast.models.marts import ADJUSTED_SAFETY_STOCK, RECOMMENDATION
 from shelfcast.models.metrics import GROWTH
 from shelfcast.operators.lookups import join_sales
@@ -25,15 +25,23 @@ def refresh(spark: SparkSession, data_dir: str, output_dir: str, run_time: datet
     The three loads run side by side, and no model starts before all are stored. A failed step is
     retried. Started again with the same ``run_time``, the run skips the steps that it has finished.
     """
-    inputs = Catalog(spark, data_dir)
-    steps = StepLog(spark, output_dir, f"loads-{run_time:%Y%m%dT%H%M%S}")
+    loaded = load_feeds(Catalog(spark, data_dir), output_dir, run_time)
+    run = run_models(loaded, output_dir, run_time, CORRECTED_TESTS)
+    steps = StepLog.of_run(spark, output_dir, "models", run_time)
+    steps.run("serve", lambda: mark_marts_current(spark, output_dir))
+    return run
+
+
+def load_feeds(inputs: Catalog, output_dir: str, run_time: datetime) -> Catalog:
+    """Run the unfinished loads side by side, and return a catalog that reads the loaded tables."""
+    spark = inputs.spark
+    steps = StepLog.of_run(spark, output_dir, "loads", run_time)
 
     def load(feed: Feed) -> tuple[str, DataFrame]:
         steps.run(feed.name, lambda: load_from_catalog(feed, inputs, output_dir))
         return feed.target.name, target_table(spark, feed, output_dir).read()
 
-    loaded = inputs.replacing(dict(map_concurrently(spark, load, FEEDS)))
-    return run_models(loaded, output_dir, run_time, CORRECTED_TESTS)
+    return inputs.replacing(dict(map_concurrently(spark, load, FEEDS)))
 
 
 def refreshed_plan(run: ModelRun) -> DataFrame:

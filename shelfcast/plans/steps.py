@@ -3,6 +3,8 @@
 import logging
 import time
 from collections.abc import Callable
+from datetime import datetime
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,11 @@ class StepLog:
         self._marks = Folder(spark, f"{output_dir}/_runs/{run}")
         self._wait_seconds = float(spark.conf.get(RETRY_WAIT_SETTING, "1"))
 
+    @classmethod
+    def of_run(cls, spark: SparkSession, output_dir: str, job: str, run_time: datetime) -> Self:
+        """The log of the job's run at that time."""
+        return cls(spark, output_dir, f"{job}-{run_time:%Y%m%dT%H%M%S}")
+
     def finished(self) -> list[str]:
         """The steps that this run has finished."""
         return self._marks.names()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import CATEGORIES
-from shelfcast.functions.columns import any_of
+from shelfcast.functions.columns import any_of, as_rows, record
 
 # The parts of the carrying cost may miss their total by a cent.
 COST_TOLERANCE = 0.01
@@ -30,3 +30,12 @@ def broken_business_rules(reports: DataFrame) -> DataFrame:
     rules = F.array(*(F.when(broken, name) for name, broken in _violations().items()))
     found = reports.select("report_id", F.explode(rules).alias("rule"), "retailer_id")
     return found.where(F.isnotnull("rule")).distinct()
+
+
+def count_broken_rules(reports: DataFrame) -> DataFrame:
+    """One row per ``rule`` with the number of ``reports`` that break it, which may be 0."""
+    counts = (
+        record(rule=F.lit(name), reports=F.count_if(F.col("rule") == name))
+        for name in _violations()
+    )
+    return broken_business_rules(reports).select(as_rows(counts))

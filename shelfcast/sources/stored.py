@@ -11,8 +11,10 @@ from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.reshape import union_all
 from shelfcast.sources.files import CommitLog, Folder
 from shelfcast.sources.literals import literal_table
 from shelfcast.sources.writers import parquet_writer
@@ -66,6 +68,16 @@ class StoredTable:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
+    def read_labelled(self, name: str, data_type: str) -> DataFrame:
+        """The published rows, with their partition's label as a further column.
+
+        The label is a constant in each partition's scan, so a filter on it drops the other scans.
+        """
+        return union_all(
+            self.read([label]).withColumn(name, F.lit(label).cast(data_type))
+            for label in sorted(self.folders()) or [None]
+        )
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that the rows belong in."""
         if self._partition_by is None:

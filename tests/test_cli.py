@@ -6,11 +6,22 @@ import os
 import pytest
 
 from shelfcast.cli import main
+from shelfcast.dashboards.serving import DASHBOARD_STATEMENTS
+from shelfcast.models.catalog import Catalog
 from shelfcast.registry import QUERIES
 from shelfcast.sources.stored import StoredTable
 from shelfcast.streaming.sales import StockAlerts
 from tests.compare import assert_matches_sql
-from tests.tables import climate, column, sales_body, series, write_table
+from tests.tables import (
+    climate,
+    column,
+    indicators,
+    month,
+    payload,
+    sales_body,
+    series,
+    write_table,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +54,44 @@ def test_refresh_fails_when_a_test_does(tables, output_dir, month_number, exit_c
     assert main(["refresh", *options]) == exit_code
 
 
+def test_a_release_fails_when_a_blocking_test_does(tables, output_dir, capsys):
+    options = ["--data-dir", tables(retail_sales=series([1.0])), "--output-dir", output_dir]
+    assert main(["release", *options, "--run-time", "2025-05-06", "--block", "relationship"]) == 1
+    assert "retail_sales.macro_indicators" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("commands", [["refresh", "backfill", "load"], ["load", "backfill"]])
+def test_no_command_loses_a_row_or_a_reject(spark, tables, tmp_path, commands):
+    # The bodies "{" and "[" are made up to be broken.
+    folder = tables(
+        retail_sales=series([1.0, 2.0], 2019),
+        macro_indicators=[indicators(month(0))],
+        sales_payloads=[payload(1, sales_body({"2019-02": {"CA": 5.0}}))],
+        macro_payloads=[payload(1, "{")],
+    )
+    (tmp_path / "sound.json").write_text('{"2023-02": {}}')
+    (tmp_path / "broken.json").write_text("[")
+    arguments = {
+        "refresh": ["--data-dir", folder, "--run-time", "2025-05-06"],
+        "backfill": ["--data-dir", folder, "--years", "2019", "2020"],
+        "load": ["macro", str(tmp_path)],
+    }
+    for command in commands:
+        assert main([command, *arguments[command], "--output-dir", folder]) == 0
+    assert column(Catalog(spark, folder)["retail_sales"], "category_445_sales") == [1.0, 5.0]
+    assert column(Catalog(spark, folder)["staged_macro"], "month") == [month(0), month(1)]
+    rejects = StoredTable(spark, f"{folder}/rejected_macro_payloads").read()
+    assert column(rejects, "body", "body") == (["[", "{"] if "refresh" in commands else ["["])
+
+
+@pytest.mark.parametrize("name", DASHBOARD_STATEMENTS)
+def test_sql_answers_the_dashboard_statements(spark, awkward_dir, output_dir, name):
+    options = ["--data-dir", awkward_dir, "--save-to", output_dir]
+    assert main(["sql", DASHBOARD_STATEMENTS[name], *options]) == 0
+    constant = ["retailer_id"] if name == "forecast_mape" else []
+    assert_matches_sql(spark.read.parquet(output_dir).drop(*constant), name, awkward_dir)
+
+
 def test_backfill_loads_the_given_years(spark, awkward_dir, output_dir):
     options = ["--data-dir", awkward_dir, "--output-dir", output_dir, "--years", "2024"]
     assert main(["backfill", *options]) == 0

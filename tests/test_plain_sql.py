@@ -16,6 +16,7 @@ WITH_CLOCK_TIMES = ["stream_weather_lag", "stream_station_outages", "macro_known
 # The queries that report on the tables, and so have rows even when those are empty.
 ROWS_WITHOUT_INPUT = {
     "model_run": 22,
+    "quality_gate": 146,
     "declared_tests": 35,
     "corrected_tests": 33,
     "source_freshness": 12,

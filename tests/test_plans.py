@@ -6,12 +6,15 @@ from unittest.mock import Mock
 
 import pytest
 
+from shelfcast.dashboards.serving import DASHBOARD_STATEMENTS, answer
 from shelfcast.domain import AFTER_LOADS
+from shelfcast.ingest.queries import sales_load
 from shelfcast.models.catalog import MODELS, Catalog
 from shelfcast.plans import queries
 from shelfcast.plans.backfill import backfill_sales
 from shelfcast.plans.incremental import update_inventory_mart
 from shelfcast.plans.refresh import refresh
+from shelfcast.plans.release import checked_release
 from shelfcast.plans.steps import StepLog
 from shelfcast.sources.stored import StoredTable
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -102,6 +105,7 @@ def test_next_months_refresh_builds_on_the_stored_tables(spark, tables, output_d
     assert column(plan, "mom_growth_445") == [None, 0.5]
     history = StoredTable(spark, f"{output_dir}/retail_mart_history").read()
     assert column(history, "valid_to", "month", "valid_from") == [june, None, None]
+    assert not any("closed" in path for path in plan.inputFiles())
 
 
 def test_queries_see_what_a_refresh_stored_in_their_folder(spark, tables):
@@ -111,6 +115,44 @@ def test_queries_see_what_a_refresh_stored_in_their_folder(spark, tables):
     assert column(Catalog(spark, warehouse)["retail_metrics"], "mom_growth_445") == [None, 0.5]
 
 
+def test_stored_marts_are_read_until_a_load_outdates_them(spark, tables):
+    warehouse = tables(retail_sales=series([10.0]))
+    refresh(spark, warehouse, warehouse, AFTER_LOADS)
+    for name in ("retail_mart", "inventory_mart", "inventory_metrics"):
+        assert all("_mart/" in path for path in Catalog(spark, warehouse)[name].inputFiles())
+    arrivals = tables(sales_payloads=[payload(1, sales_body({"2023-02": {"CA": 15.0}}))])
+    sales_load(spark, arrivals, warehouse)
+    assert column(Catalog(spark, warehouse)["retail_mart"], "mom_growth_445") == [None, 0.5]
+
+
+def test_serving_reads_what_is_stored_and_changes_nothing(spark, awkward_dir, output_dir, capsys):
+    queries.dashboard_serving(spark, awkward_dir, output_dir)
+    stored = table_versions(spark, output_dir)
+    again = queries.dashboard_serving(spark, awkward_dir, output_dir)
+    assert_matches_sql(again, "dashboard_serving", awkward_dir)
+    assert table_versions(spark, output_dir) == stored
+
+    statement = f"{DASHBOARD_STATEMENTS['inventory_extract']} WHERE year = 2023"
+    one_year = answer(spark, output_dir, statement)
+    assert {Path(path).parent.name for path in one_year.inputFiles()} == {"part=2023"}
+    one_year.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert answer(spark, output_dir, "SELECT * FROM retail_mart_history").count() > 0
+
+
+@pytest.mark.parametrize("blocking, status, rows", [((), "warn", 1), (["range"], "fail", 0)])
+def test_a_range_test_blocks_a_release_only_on_request(
+    spark, tables, output_dir, blocking, status, rows
+):
+    data_dir = tables(retail_sales=series([1.0, -1.0]))
+    results = checked_release(spark, data_dir, output_dir, AFTER_LOADS, blocking)
+    (found,) = results.where("test = 'retail_sales.category_445_sales'").collect()
+    assert (found.failures, found.status, found.snapshot_rows) == (1, status, rows)
+    stored = table_versions(spark, output_dir)
+    assert {"retail_sales", "retail_mart", "release_tests"} <= set(stored)
+    assert ("retail_mart_history" in stored) == bool(rows)
+
+
 @pytest.mark.parametrize("years", [None, [2025, 2018, 2023, 2024, 2020]])
 def test_a_stopped_backfill_loads_only_unfinished_years(
     spark, awkward_dir, output_dir, monkeypatch, years
