@@ -113,7 +113,8 @@ def _seeds(texts: DataFrame, key: str, outside: int, seeding: Seeding) -> DataFr
 
     def seed(mask: str) -> Column:
         places = (seeding.reach + place for place, bit in enumerate(mask) if bit == "1")
-        return F.xxhash64(F.lit(int(mask, 2)), *(F.get("words", F.col("position") + p) for p in places))
+        chosen = (F.get("words", F.col("position") + place) for place in places)
+        return F.xxhash64(F.lit(int(mask, 2)), *chosen)
 
     return (
         texts.select(key, words.alias("words"))

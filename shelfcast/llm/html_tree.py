@@ -95,10 +95,11 @@ def build_tree(html: str) -> tuple[str | None, Element]:
         if tag in PREFORMATTED and html.startswith("\n", position):
             position += 1
         if tag in _RAW_TEXT and is_open:
-            start, position = position, _RAW_END[tag].search(html, position).start()
+            raw = html[position : _RAW_END[tag].search(html, position).start()]
+            position += len(raw)
             if tag == "title" and title is None and builder.innermost(["svg"]) < 0:
-                title = " ".join(_decoded(html[start:position]).split())
-            builder.text(_decoded(html[start:position]) if tag == "textarea" else html[start:position])
+                title = " ".join(_decoded(raw).split())
+            builder.text(_decoded(raw) if tag == "textarea" else raw)
     builder.text(_decoded(html[position:]))
     return title, builder.root
 

@@ -51,7 +51,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -144,4 +146,5 @@ def _count_kind(secrets: Column, kind: str) -> Column:
 
 
 def _listed(secrets: Column) -> Column:
-    return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    spans = F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end))
+    return F.array_join(spans, ",")

@@ -11,16 +11,11 @@ from pyspark.sql import functions as F
 from shelfcast.llm.decoding import Layers
 from shelfcast.llm.workers import text_of, text_udf
 
+_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 # Each kind's pattern, whose last group is the secret, and the secret's least length: a value
 # assigned to a telling name, a cloud access key id, and a long hexadecimal number.
 KINDS = {
-    "assign": (
-        re.compile(
-            r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-            re.ASCII | re.IGNORECASE,
-        ),
-        6,
-    ),
+    "assign": (re.compile(_ASSIGNMENT, re.ASCII | re.IGNORECASE), 6),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
     "hex": (re.compile(r"([0-9a-f]{24,})"), 24),
 }

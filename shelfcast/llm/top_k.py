@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.arrays import spread
 from shelfcast.llm.workers import ship_library
@@ -60,7 +61,7 @@ def top_k(
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _search(asking, offered, k, metric)
 
-    found = queries.cogroup(candidates).applyInArrow(search, "query_id long, vec_id long, score long")
+    found = queries.cogroup(candidates).applyInArrow(search, from_arrow_schema(_MATCH))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import record
 from shelfcast.llm.boosting import Boosting, Tree, feature_array, fit_trees, probability
 from shelfcast.sources.scratch import materialize
 
@@ -70,7 +71,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     null or has no ``://`` has an empty host and path. Each row is judged on its own, without a
     shuffle, so null and repeated ids stay. Other columns than ``url`` are ignored.
     """
-    urls = _with_features(pages.select("page_id", "url", *_parts()), model.suffixes, model.block_rate)
+    urls = pages.select("page_id", "url", *_parts())
+    urls = _with_features(urls, model.suffixes, model.block_rate)
     urls = urls.withColumns({"best": _best_rule(rules), "block_score": probability(model.trees)})
     learned = F.when(F.col("block_score") > 0.5, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("best.verdict", learned).alias("verdict")
@@ -108,7 +110,7 @@ def _best_rule(rules: Sequence[Rule]) -> Column:
     outcomes = [
         F.when(
             dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            record(rule=F.lit(rule.host + rule.path), verdict=F.lit(rule.verdict)),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]

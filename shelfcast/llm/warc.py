@@ -166,4 +166,5 @@ def _new_file(folder_uri: str, name: str) -> Iterator[BinaryIO]:
 def _uuid_of(*names: str) -> Column:
     """A name-based UUID of version 3, so that a repeated task gives a record the same id."""
     digits = F.md5(F.concat_ws(" ", *names))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
