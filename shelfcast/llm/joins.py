@@ -35,8 +35,11 @@ class Sieve:
 
 
 def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """An inner join that shuffles only those of ``rows`` that are likely to find a partner."""
-    return Sieve(rows, few, key).passed().join(few, key)
+    """An inner join that shuffles only those of ``rows`` that are likely to find a partner.
+
+    ``few`` grows with the corpus, so only its sieve is broadcast, at any size.
+    """
+    return Sieve(rows, few, key).passed().join(few.hint("merge"), key)
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -26,6 +26,8 @@ from shelfcast.sources.scratch import materialize
 
 REJECT_FROM = 0.5
 STEM_LETTERS = 4
+# One class must have a term in at least this many times the other's share of texts.
+MIN_RATIO = 3
 _CLASSES = ("toxic", "ordinary")
 _COUNTS = "toxic long, ordinary long"
 # Ratios are calibrated on a grid of this step within this limit, which has 10,001 points.
@@ -82,12 +84,7 @@ def fit_toxicity(
     broadcast. They don't limit what is counted.
     """
     spark = docs.sparkSession
-    labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    labelled = join_few(docs.select("doc_id", "text"), labels, "doc_id")
-    distinct = labelled.groupBy(text_of()).agg(F.max("toxic").alias("label"))
-    half = F.pmod(F.xxhash64("text"), F.lit(2))
-    examples = materialize(distinct.withColumn("half", half), "examples")
-
+    examples = materialize(_examples(docs, labels), "examples")
     vocabulary = _telling_terms(examples, max_terms)
     counts = materialize(_bigram_counts(examples, vocabulary), "bigrams")
 
@@ -111,6 +108,18 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score(docs.sparkSession) < REJECT_FROM)
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each labelled ``text`` once, with its ``label`` and its ``half``. Only those are shuffled."""
+    labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
+    digests = docs.select("doc_id", F.xxhash64(text_of()).alias("digest")).join(labels, "doc_id")
+    chosen = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("label")
+    )
+    texts = join_few(docs.select("doc_id", text_of()), materialize(chosen, "labels"), "doc_id")
+    distinct = texts.where(F.xxhash64("text") == F.col("digest")).distinct()
+    return distinct.select("text", "label", F.pmod("digest", F.lit(2)).alias("half"))
+
+
 def _term_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words and of their stems, signed as Spark needs them."""
     stems = mix(hash_strings(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)))
@@ -126,15 +135,28 @@ def _bigrams(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.nd
     return np.where(starts_text, UNKNOWN, np.roll(terms, 1)), terms, words.owners
 
 
-def _texts_per_term(texts: pa.Array, batch: pa.RecordBatch) -> dict:
-    """In how many toxic and ordinary texts of the batch each word and each stem occurs."""
+def _term_uses(texts: pa.Array, batch: pa.RecordBatch) -> dict:
+    """For each word and stem, by class: the texts that it occurs in, and a bitmap of its contexts.
+
+    A context is the two words before it, hashed to one of 64 bits.
+    """
     words = bare_words(texts)
     wholes, stems = _term_hashes(words.distinct)
     terms, firsts, codes = np.unique([wholes, stems], return_index=True, return_inverse=True)
-    uses = np.sort((codes.reshape(2, -1)[:, words.codes] * len(texts) + words.owners).ravel())
+    codes, labels = codes.reshape(2, -1)[:, words.codes], batch["label"].to_numpy()
+
+    uses = np.sort((codes * len(texts) + words.owners).ravel())
     used, owners = np.divmod(uses[np.diff(uses, prepend=-1) != 0], len(texts))
-    counts = _class_counts(used, batch["label"].to_numpy()[owners], len(terms))
-    return {"term": terms, "stem": np.tile(stems, 2)[firsts]} | counts
+    columns = _class_counts(used, labels[owners], len(terms))
+
+    in_order = wholes[words.codes]
+    bits = 1 << ((np.roll(in_order, 1) + 3 * np.roll(in_order, 2)) & 63)
+    bits[np.arange(len(bits)) - np.searchsorted(words.owners, words.owners) < 2] = 1
+    contexts = np.zeros((2, len(terms)), np.int64)
+    for term in codes:
+        np.bitwise_or.at(contexts.ravel(), labels[words.owners] * len(terms) + term, bits)
+    columns["ordinary_contexts"], columns["toxic_contexts"] = contexts
+    return columns | {"term": terms, "stem": np.tile(stems, 2)[firsts]}
 
 
 def _class_counts(codes: np.ndarray, labels: np.ndarray, size: int) -> dict:
@@ -148,18 +170,36 @@ def _summed(counts: DataFrame, *key: str) -> DataFrame:
     return counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _CLASSES))
 
 
+def _term_evidence(examples: DataFrame) -> DataFrame:
+    """How many independent texts of each class have each term.
+
+    A term that many texts have in only a few contexts comes from a copied passage. As in
+    continuation counts, it then counts once per context.
+    """
+    schema = f"term long, stem long, {_COUNTS}, toxic_contexts long, ordinary_contexts long"
+
+    def evidence(name: str) -> Column:
+        contexts = F.bit_count(F.bit_or(f"{name}_contexts"))
+        estimate = F.round(-64 * F.log(1 - contexts / 64))  # Null once the bitmap is full.
+        return F.least(F.sum(name), estimate).alias(name)
+
+    uses = map_texts(examples, _term_uses, schema)
+    return uses.groupBy("term", "stem").agg(*map(evidence, _CLASSES))
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose share of texts differs between the classes, by a likelihood-ratio test."""
+    """The terms whose share of texts differs much between the classes, and not just by chance."""
     sizes = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)")
     all_toxic, all_ordinary = sizes.first()
     toxic, ordinary = map(F.col, _CLASSES)
+    shares = toxic * all_ordinary, ordinary * all_toxic
     gain = (
         _log_likelihood(toxic, ordinary)
         + _log_likelihood(all_toxic - toxic, all_ordinary - ordinary)
         - _log_likelihood(F.lit(all_toxic), F.lit(all_ordinary))
     )
-    counts = map_texts(examples, _texts_per_term, f"term long, stem long, {_COUNTS}")
-    terms = _summed(counts, "term", "stem").select("term", "stem", gain.alias("gain"))
+    differing = _term_evidence(examples).where(F.greatest(*shares) >= MIN_RATIO * F.least(*shares))
+    terms = differing.select("term", "stem", gain.alias("gain"))
     # More texts bring more words that differ by chance, so the bar rises with their number.
     telling = terms.where(F.col("gain") > math.log1p(all_toxic + all_ordinary))
     best = telling.orderBy(F.desc("gain"), "term").limit(max_terms).collect()

@@ -6,7 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_NOT_IN_WORD = r"[^\p{L}\p{M}\p{N} ]+"
+from shelfcast.llm.arrays import binaries, raw_bytes
+
+_NOT_IN_WORD = r"[^\p{L}\p{M}\p{N}]+"
+_WITHOUT_PUNCTUATION = np.array(
+    [byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
+)
 
 
 class Words(NamedTuple):
@@ -28,5 +33,9 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def bare_words(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters and digits."""
-    return spaced_words(pc.replace_substring_regex(texts, _NOT_IN_WORD, " "))
+    """Lower-cased words without punctuation. Its ASCII characters also separate words."""
+    data, offsets = raw_bytes(texts)
+    words = spaced_words(binaries(_WITHOUT_PUNCTUATION[data], offsets).view(pa.string()))
+    bare = pc.replace_substring_regex(words.distinct, _NOT_IN_WORD, "")
+    filled = pc.binary_length(bare).to_numpy()[words.codes] > 0
+    return Words(bare, words.codes[filled], words.owners[filled])
