@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import offsets_of
-from shelfcast.llm.tokenizing import LONGEST_CACHED, Tokenizer, TokenizerFile, load_tokenizer
+from shelfcast.llm.tokenizing import Tokenizer, TokenizerFile, load_tokenizer
 from shelfcast.llm.workers import map_texts, text_of, text_udf
 from shelfcast.sources.scratch import materialize
 
+LONGEST_COMMON = 64
 _TALLY = "struct<common: long, rare: array<struct<pre_token: string, frequency: long>>>"
 
 
@@ -63,7 +64,7 @@ def _uses(tokenizer: Tokenizer, texts: pa.Array) -> dict:
 
 def _most_used(vocabulary: DataFrame, limit: int) -> dict[bytes, int]:
     """The pieces of the pre-tokens in as many of the top frequency bands as fit the limit."""
-    short = vocabulary.where(F.octet_length("pre_token") <= LONGEST_CACHED)
+    short = vocabulary.where(F.octet_length("pre_token") <= LONGEST_COMMON)
     banded = short.withColumn("band", F.floor(4 * F.log2("uses")))
     bands = banded.groupBy("band").count().toArrow().sort_by([("band", "descending")])
     fitting = bands["band"].to_numpy()[np.cumsum(bands["count"].to_numpy()) <= limit]

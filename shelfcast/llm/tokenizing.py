@@ -5,10 +5,10 @@ before it. Encoding the pre-tokens one by one gives exactly the ids of the whole
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, islice, pairwise, product
+from functools import lru_cache, partial, reduce
+from itertools import chain, pairwise, product
 from pathlib import Path
 from string import ascii_letters
 
@@ -17,13 +17,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfcast.llm.arrays import binaries, raw_bytes
+from shelfcast.llm.arrays import binaries, mix, offsets_of, raw_bytes
+
+Encoder = Callable[[pa.StringArray], pa.BinaryArray]
 
 ID_TYPE = np.dtype("<u4")
-CACHED_PRE_TOKENS = 600_000
-LONGEST_CACHED = 64
-_ENCODED_AT_ONCE = 4096
+# A worker's cache takes at most 64 MB. Pre-tokens of over 23 bytes or 9 ids aren't cached.
+CACHE_SLOTS = 1 << 20
+_KEY_BYTES, _VALUE_BYTES = 24, 40
+_ENCODED_AT_ONCE = 512
 _SPACE_MARK = "▁"
 # Texts on which a tokenizer must agree with its own library before it is trusted with cuts.
 _PROBES = [
@@ -51,19 +55,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class Tokenizer:
-    """Cuts texts into pre-tokens and encodes these.
+    """Cuts texts into pre-tokens and encodes these. Ids are little-endian 32-bit numbers.
 
     ``cuts[a, b]`` says that a pre-token ends between the bytes a and b. ``prefix`` is what the
     tokenizer puts before every text that isn't empty.
     """
 
-    def __init__(
-        self, encode: Callable[[list[str]], list[list[int]]], cuts: np.ndarray, prefix: str = ""
-    ) -> None:
+    def __init__(self, encode: Encoder, cuts: np.ndarray, prefix: str = "") -> None:
         self._encode = encode
         self._cuts = cuts.ravel()
         self._prefix = prefix
-        self._known: dict[bytes, bytes] = {}
+        self._cache = np.zeros((CACHE_SLOTS, _KEY_BYTES + _VALUE_BYTES), np.uint8)
 
     def pre_tokens(self, texts: pa.Array) -> pa.ListArray:
         """Each text's pre-tokens in UTF-8, dictionary-encoded."""
@@ -80,35 +82,37 @@ class Tokenizer:
 
     def count(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of tokens in each pre-token."""
-        return np.fromiter(map(len, self._encode_each(pre_tokens)), np.int64, len(pre_tokens))
+        return np.diff(raw_bytes(self._encode_in_parts(pre_tokens))[1]) // ID_TYPE.itemsize
 
     def ids(self, texts: pa.Array) -> pa.BinaryArray:
-        """Each text's ids as little-endian 32-bit numbers."""
+        """Each text's ids."""
         lists = self.pre_tokens(texts)
         ids = self._cached_ids(lists.values.dictionary).take(lists.values.indices)
         data, offsets = raw_bytes(ids)
         return binaries(data, offsets[lists.offsets.to_numpy()])
 
     def _cached_ids(self, pre_tokens: pa.Array) -> pa.BinaryArray:
-        if len(self._known) > CACHED_PRE_TOKENS:  # What came first tends to be frequent.
-            self._known = dict(islice(self._known.items(), CACHED_PRE_TOKENS * 2 // 3))
-        keys = pre_tokens.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, keys))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        encoded = self._encode_each(pre_tokens.take(pa.array(missing, pa.int64())))
-        for place, ids in zip(missing, encoded, strict=True):
-            found[place] = np.array(ids, ID_TYPE).tobytes()
-            if len(keys[place]) <= LONGEST_CACHED:
-                self._known[keys[place]] = found[place]
-        return pa.array(found, pa.binary())
-
-    def _encode_each(self, pre_tokens: pa.Array) -> Iterator[list[int]]:
+        """Look each pre-token up in the one slot that it hashes to. New ones take their slot."""
+        keys = _as_rows(pre_tokens, _KEY_BYTES)
+        slots = reduce(lambda hashed, part: mix(hashed + part), keys.view(np.uint64).T, 0)
+        slots = (slots % CACHE_SLOTS).astype(np.int64)
+        entries = self._cache[slots]
+        is_new = (entries[:, :_KEY_BYTES] != keys).any(axis=1)
+
+        encoded = self._encode_in_parts(pre_tokens.filter(is_new))
+        added = np.hstack([keys[is_new], _as_rows(encoded, _VALUE_BYTES)])
+        fits = (added[:, 0] < _KEY_BYTES) & (added[:, _KEY_BYTES] < _VALUE_BYTES)
+        self._cache[slots[is_new][fits]] = added[fits]
+
+        known = _from_rows(entries[~is_new, _KEY_BYTES:])
+        places = np.where(is_new, len(known) + is_new.cumsum(), (~is_new).cumsum()) - 1
+        return pa.concat_arrays([known, encoded]).take(places)
+
+    def _encode_in_parts(self, pre_tokens: pa.Array) -> pa.BinaryArray:
         strings = pre_tokens.cast(pa.string())
         starts = range(0, len(strings), _ENCODED_AT_ONCE)
-        parts = (strings.slice(start, _ENCODED_AT_ONCE) for start in starts)
-        return chain.from_iterable(
-            self._encode(part.to_numpy(zero_copy_only=False).tolist()) for part in parts
-        )
+        parts = [self._encode(strings.slice(start, _ENCODED_AT_ONCE)) for start in starts]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
 
 @lru_cache(maxsize=1)
@@ -119,42 +123,54 @@ def load_tokenizer(file: TokenizerFile) -> Tokenizer:
     reaches across the cuts, each whole text is treated as one pre-token.
     """
     encode, tokenizer = (_from_json if file.is_json else _from_sentencepiece)(file.content)
-    expected = [np.array(ids, ID_TYPE).tobytes() for ids in encode(_PROBES)]
-    if tokenizer.ids(pa.array(_PROBES)).to_pylist() == expected:
+    probes = pa.array(_PROBES)
+    if tokenizer.ids(probes).equals(encode(probes)):
         return tokenizer
     return Tokenizer(encode, np.zeros((256, 256), bool))
 
 
-def _from_json(content: bytes) -> tuple[Callable, Tokenizer]:
+def _from_json(content: bytes) -> tuple[Encoder, Tokenizer]:
     """Splitting patterns end a word where white space, a full stop or a comma starts."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
     library = tokenizers.Tokenizer.from_buffer(content)
     library.no_truncation()
     library.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in library.encode_batch_fast(texts, add_special_tokens=False)]
-
     ends_of_spaces = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
     cuts = np.zeros((256, 256), bool)
     cuts[:, list(b" \n")] = True
     cuts[ends_of_spaces] = False
     cuts[np.ix_(list(ascii_letters.encode()), list(b".,"))] = True
-    return encode, Tokenizer(encode, cuts)
 
+    def encode(texts: pa.Array) -> pa.BinaryArray:
+        found = library.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return _as_binaries([each.ids for each in found])
 
-def _from_sentencepiece(content: bytes) -> tuple[Callable, Tokenizer]:
-    """Cut beside spaces and punctuation, unless some piece holds the two bytes side by side."""
-    library = sentencepiece.SentencePieceProcessor(model_proto=content)
+    def encode_joined(pre_tokens: pa.Array) -> pa.BinaryArray:
+        """Each call of the library has a price, so neighbors with a cut between them share one."""
+        data, edges = raw_bytes(pre_tokens)
+        firsts = np.flatnonzero(np.r_[True, ~cuts[data[edges[1:-1] - 1], data[edges[1:-1]]], True])
+        characters = offsets_of(pc.utf8_length(pre_tokens).to_numpy())
+        ids, offsets = [], []
+        for first, stop in pairwise(firsts):
+            run = data[edges[first] : edges[stop]].tobytes().decode()
+            found = library.encode(run, add_special_tokens=False)
+            starts = characters[first:stop] - characters[first]
+            offsets.append(len(ids) + np.searchsorted([at for at, _ in found.offsets], starts))
+            ids += found.ids
+        return _cut_ids(np.array(ids, ID_TYPE), np.concatenate([*offsets, [len(ids)]]))
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return library.encode(texts, num_threads=1)
+    return encode, Tokenizer(encode_joined, cuts)
 
-    # The library puts a space before every text. A line break, which joins nothing, takes it up.
-    skipped = len(library.encode("\n"))
 
-    def encode_without_prefix(texts: list[str]) -> list[list[int]]:
-        return [ids[skipped:] for ids in encode(["\n" + text for text in texts])]
+def _from_sentencepiece(content: bytes) -> tuple[Encoder, Tokenizer]:
+    """Cut beside spaces and punctuation, unless some piece holds the two bytes side by side."""
+    library = sentencepiece.SentencePieceProcessor(model_proto=content)
+
+    def encode(texts: pa.Array, lead: str = "") -> pa.BinaryArray:
+        led = [lead + text for text in texts.to_numpy(zero_copy_only=False)]
+        skipped = len(library.encode(lead))
+        return _as_binaries([ids[skipped:] for ids in library.encode(led, num_threads=1)])
 
     separators = [code for code in range(128) if not chr(code).isalnum()]
     cuts = np.zeros((256, 256), bool)
@@ -163,9 +179,34 @@ def _from_sentencepiece(content: bytes) -> tuple[Callable, Tokenizer]:
         for left, right in pairwise(piece):
             for before, after in product(_spellings(left), _spellings(right)):
                 cuts[before[-1], after[0]] = False
-    return encode, Tokenizer(encode_without_prefix, cuts, prefix=" ")
+    # The library puts a space before every text. A line break, which joins nothing, takes it up.
+    return encode, Tokenizer(partial(encode, lead="\n"), cuts, prefix=" ")
 
 
 def _spellings(character: str) -> list[bytes]:
     """How a character of a piece can appear in a text."""
     return [character.encode(), b" "] if character == _SPACE_MARK else [character.encode()]
+
+
+def _as_binaries(lists: list[list[int]]) -> pa.BinaryArray:
+    ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+    return _cut_ids(ids, offsets_of(list(map(len, lists))))
+
+
+def _cut_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    return binaries(ids.view(np.uint8), offsets * ID_TYPE.itemsize)
+
+
+def _as_rows(values: pa.BinaryArray, width: int) -> np.ndarray:
+    """Each value as its length, its bytes and then zeros. A length of ``width`` means too long."""
+    data, offsets = raw_bytes(values)
+    lengths = np.diff(offsets)
+    rows = sliding_window_view(np.pad(data, (1, width)), width)[offsets[:-1]]
+    rows *= np.arange(width) <= lengths[:, None]
+    rows[:, 0] = np.minimum(lengths, width)
+    return rows
+
+
+def _from_rows(rows: np.ndarray) -> pa.BinaryArray:
+    lengths, content = rows[:, 0], rows[:, 1:]
+    return binaries(content[np.arange(content.shape[1]) < lengths[:, None]], offsets_of(lengths))
