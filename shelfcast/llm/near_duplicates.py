@@ -84,13 +84,13 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
 
 
 def without_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One unchanged row of each class, one with its smallest id. Rows without an id go."""
+    """One unchanged row of each class, one with its smallest id. Rows without an id stay."""
     classes = near_duplicate_classes(docs, matching)
     shared = materialize(classes.where("class_size > 1"), "classes")
-    sieve = Sieve(docs, shared, "doc_id")
+    sieve = Sieve(docs.where(F.isnotnull("doc_id")), shared, "doc_id")
     kept = sieve.passed().join(shared.where("doc_id != class_id"), "doc_id", "left_anti")
     unique = sieve.rejected().unionByName(kept.dropDuplicates(["doc_id"]))
-    return unique.where(F.col("doc_id").isNotNull())
+    return unique.unionByName(docs.where(F.isnull("doc_id")))
 
 
 def _sketch(matching: Matching, texts: pa.Array) -> pa.StructArray:

@@ -1,7 +1,7 @@
 """Find credentials in texts, also under nested URL, Unicode, base64 and compressed layers."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -45,9 +45,21 @@ def with_secrets(docs: DataFrame, max_expansion: int = MAX_EXPANSION) -> DataFra
 
 
 def redact_secrets(docs: DataFrame, max_expansion: int = MAX_EXPANSION) -> DataFrame:
-    """Every row, with ``PLACEHOLDER`` in place of each secret in its ``text``. Nulls stay null."""
+    """Every row, with ``PLACEHOLDER`` in place of each secret in its ``text``.
+
+    If there is a column ``n_chars``, it gets the new length of a text that changed. Rows without
+    secrets, those with a null text among them, stay as they are.
+    """
     redacted = text_udf(docs.sparkSession, partial(_each, redact, max_expansion), "string")
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted(text_of())))
+    text = redacted(text_of())
+    updates = {"text": text, "n_chars": F.length(text)}
+    return docs.withColumns(
+        {
+            name: F.when(text != F.col("text"), value).otherwise(F.col(name))
+            for name, value in updates.items()
+            if name in docs.columns
+        }
+    )
 
 
 def scan(text: str, max_expansion: int = MAX_EXPANSION) -> tuple[list[tuple], bool]:
@@ -77,5 +89,5 @@ def _plain_secrets(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
                 yield kind, found.span(pattern.groups)
 
 
-def _each(function, max_expansion: int, texts: pa.Array) -> list:
+def _each(function: Callable[[str, int], object], max_expansion: int, texts: pa.Array) -> list:
     return [function(text, max_expansion) for text in texts.to_pylist()]

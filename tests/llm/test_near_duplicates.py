@@ -85,7 +85,7 @@ def test_one_of_each_class_stays_among_odd_rows(table):
     texts += [(7, text(9)), (7, text(9)), (8, replaced(long, {5})), (9, replaced(long, {199_990}))]
     rows = [(*row, "x") for row in texts]
     kept = without_near_duplicates(table(rows, "doc_id int, text string, class_id string"))
-    assert sorted(kept.collect()) == [rows[place] for place in (0, 3, 5, 7, 9)]
+    assert kept.orderBy("doc_id").collect() == [rows[place] for place in (6, 0, 3, 5, 7, 9)]
 
 
 def test_empty_table(table):
