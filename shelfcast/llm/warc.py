@@ -90,10 +90,12 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     responses. A revisit whose response is missing stays, with nulls.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    responses = records.where(~is_revisit).drop("refers_to")
+    records = records.drop("refers_to")
+    responses, revisits = records.where(~is_revisit), records.where(is_revisit)
     source = F.min(F.struct(F.col("page_id").isNull(), "page_id", *inherited))
-    sources = responses.groupBy("digest").agg(source.alias("refers_to"))
-    revisits = join_totals(records.where(is_revisit).drop("refers_to"), sources, "digest", "left")
+    revisited = Sieve(responses, revisits, "digest").passed()
+    sources = revisited.groupBy("digest").agg(source.alias("refers_to"))
+    revisits = join_totals(revisits, sources, "digest", "left")
     found = {name: F.col("refers_to")[name] for name in inherited}
     revisits = revisits.withColumns(found | {"refers_to": F.col("refers_to.page_id")})
     return responses.unionByName(revisits, allowMissingColumns=True)
