@@ -4,6 +4,7 @@ import io
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from uuid import uuid4
 from zipfile import ZipFile
 
 import numpy as np
@@ -77,9 +78,8 @@ def _ship(application: str) -> None:
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    spark, name = SparkSession.active(), f"shelfcast-{application}.zip"
-    path = scratch_folder(spark, "library")
-    folder = Folder(spark, path)
+    spark, name = SparkSession.active(), f"shelfcast-{application}-{uuid4().hex}.zip"
+    folder = Folder(spark, scratch_folder(spark, "library"))
     folder.create_file(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.uri().rstrip('/')}/{name}")
 
