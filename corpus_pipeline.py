@@ -1,27 +1,27 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes a session, the documents that the stage before it kept, and the folder with the
-``labels`` and ``benchmark`` tables. All but the last return the columns that they were given,
-whatever their names. Texts are always read whole, and no documents give no rows.
+A stage takes a session, the documents that the stage before it kept, and the folder of input
+tables. All but the last return the columns that they were given, whatever their names. Texts are
+always read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import without_contaminated
 from shelfcast.llm.near_duplicates import without_near_duplicates
 from shelfcast.llm.queries import fit_with_holdout, pack_documents, read_table
 from shelfcast.llm.secret_scan import redact_secrets
 from shelfcast.llm.toxicity import without_toxic
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the labelled ``docs`` rejects.
+    """Drop what a model trained on the folder's labelled documents rejects.
 
     Each row is judged by its text alone, whatever its id. Null and empty texts stay.
     """
-    return without_toxic(docs, fit_with_holdout(docs, read_table(spark, sf_dir, "labels")))
+    known = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return without_toxic(docs, fit_with_holdout(*known))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and count ``n_chars`` anew. All rows and nulls stay."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets by a placeholder and correct ``n_chars``. All rows and nulls stay."""
+    return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +56,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return where each piece of what is left is packed.
+
+    Each stage's result is written as Parquet to a new folder of its name, in ``output_dir`` or
+    else in scratch space, and is read again from there.
+    """
+    folder, docs = output_folder(spark, output_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
