@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.arrays import spread
-from shelfcast.llm.workers import ship_library
+from shelfcast.llm.workers import prepare_workers
 from shelfcast.sources.scratch import materialize
 
 METRICS = ("inner_product", "euclidean")
@@ -51,7 +51,7 @@ def top_k(
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"the metric must be one of {METRICS}, and k at least 1")
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     queries, query_blocks = _in_blocks(queries, "query_block", block_components)
     candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_components)
     tile = "query_block", "candidate_block"

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.joins import Sieve, join_totals
 from shelfcast.llm.warc_format import FIELDS, encode_record, parse_records
-from shelfcast.llm.workers import SLICE_BYTES, SLICE_ROWS, ship_library, text_of
+from shelfcast.llm.workers import SLICE_BYTES, SLICE_ROWS, prepare_workers, text_of
 from shelfcast.sources.files import Folder
 from shelfcast.sources.scratch import materialize
 
@@ -125,7 +125,7 @@ def write_archives(records: DataFrame, path: str) -> int:
                 written += len(batch)
         yield pa.record_batch({"records": [written]})
 
-    ship_library(records.sparkSession)
+    prepare_workers(records.sparkSession)
     counts = records.select(*RECORD.names).mapInArrow(write, "records long")
     return counts.agg(F.sum("records")).first()[0] or 0
 
@@ -135,7 +135,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Files are streamed, so their size doesn't matter. ``page_id`` is null where a record has none.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     records = files.select("_metadata.file_path").mapInArrow(_read_files, from_arrow_schema(RECORD))
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))

@@ -22,6 +22,7 @@ from shelfcast.sources.scratch import scratch_folder
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(name: str = "text") -> Column:
@@ -36,7 +37,7 @@ def text_udf(
     max_rows: int = SLICE_ROWS,
 ) -> Callable[[Column], Column]:
     """Turn a function with one result per text into a function on columns like ``text_of()``."""
-    ship_library(spark)
+    prepare_workers(spark)
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -52,7 +53,7 @@ def map_texts(
     rows: DataFrame, function: Callable[[pa.Array, pa.RecordBatch], dict], returns: str
 ) -> DataFrame:
     """Turn each slice of rows, given with its column ``text``, into any number of new rows."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(returns))
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,8 +65,14 @@ def map_texts(
     return rows.mapInArrow(over_slices, returns)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so they needn't install it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so they needn't install it.
+
+    Unless the session has chosen otherwise, Arrow batches are also kept to a few slices. Each is
+    held several times over on its way to Python, outside of the memory that Spark manages.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
     _ship(spark.sparkContext.applicationId)
 
 
