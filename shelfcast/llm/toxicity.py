@@ -1,50 +1,46 @@
 """Score toxicity by comparing a toxic and an ordinary Kneser-Ney language model.
 
-Both models read a text as a chain of terms. A term is a word or a stem, whichever tells more,
-that the classes use at clearly different rates. All other words are one "unknown" term. Without
-this, chance differences among millions of rare words would drown the few that matter. The score is
-the difference of the two log-likelihoods per word, put through a logistic curve. To fit that curve,
-each half of the training texts is scored by models that counted only the other half.
+The score is the difference of the two log-likelihoods per word, put through a logistic curve. To
+fit that curve, each half of the training texts is scored by models that counted the other half.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
-from shelfcast.llm.arrays import find_sorted, hash_strings, mix
+from shelfcast.llm.calibration import Curve, fit_curve
 from shelfcast.llm.joins import join_few
-from shelfcast.llm.kneser_ney import UNKNOWN, BigramModel, fit_bigram_models
-from shelfcast.llm.words import bare_words
+from shelfcast.llm.kneser_ney import BigramModel, fit_bigram_models
+from shelfcast.llm.vocabulary import (
+    CLASS_COUNTS,
+    CLASSES,
+    Vocabulary,
+    choose_vocabulary,
+    class_counts,
+)
 from shelfcast.llm.workers import map_texts, text_of, text_udf
 from shelfcast.sources.scratch import materialize
 
 REJECT_FROM = 0.5
-STEM_LETTERS = 4
-# One class must have a term in at least this many times the other's share of texts.
-MIN_RATIO = 3
-_CLASSES = ("toxic", "ordinary")
-_COUNTS = "toxic long, ordinary long"
 # Ratios are calibrated on a grid of this step within this limit, which has 10,001 points.
 _RATIO_STEP, _RATIO_LIMIT = 0.001, 5
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """The two language models, and the sorted hashes of their terms, which count from 1."""
+    """The two language models and the terms that they share."""
 
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     toxic: BigramModel
     ordinary: BigramModel
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Toxic minus ordinary log-likelihood per word; NaN for a text without words."""
-        previous, terms, owners = _bigrams(self.vocabulary, texts)
+        previous, terms, owners = self.vocabulary.bigrams(texts)
         toxic, ordinary = (m.probabilities(previous, terms) for m in (self.toxic, self.ordinary))
         totals = np.bincount(owners, np.log(toxic / ordinary), len(texts))
         lengths = np.bincount(owners, minlength=len(texts))
@@ -56,20 +52,17 @@ class ToxicityModel:
     """The language models with the curve that turns their ratio into a probability."""
 
     models: ClassModels
-    slope: float
-    intercept: float
+    curve: Curve
 
     def score(self, spark: SparkSession, text: str = "text") -> Column:
         """The probability that the whole text is toxic; 0 if it is null or has no words."""
         shared = spark.sparkContext.broadcast(self)
-        return text_udf(spark, lambda texts: shared.value.probabilities(texts), "double")(
-            text_of(text)
-        )
+        scored = text_udf(spark, lambda texts: shared.value.probabilities(texts), "double")
+        return scored(text_of(text))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The scores of one batch."""
-        margins = self.slope * self.models.log_ratios(texts) + self.intercept
-        return np.nan_to_num(_logistic(margins), nan=0.0)
+        return np.nan_to_num(self.curve.probabilities(self.models.log_ratios(texts)), nan=0.0)
 
 
 def fit_toxicity(
@@ -85,16 +78,16 @@ def fit_toxicity(
     """
     spark = docs.sparkSession
     examples = materialize(_examples(docs, labels), "examples")
-    vocabulary = _telling_terms(examples, max_terms)
+    vocabulary = choose_vocabulary(examples, max_terms)
     counts = materialize(_bigram_counts(examples, vocabulary), "bigrams")
 
     def fit(rows: DataFrame) -> ClassModels:
-        size = len(vocabulary) + 1
-        return ClassModels(vocabulary, *fit_bigram_models(rows, _CLASSES, size, max_bigrams))
+        models = fit_bigram_models(rows, CLASSES, vocabulary.size, max_bigrams)
+        return ClassModels(vocabulary, *models)
 
     parts = [counts, counts.where("half != 0"), counts.where("half != 1")]
     whole, *without_half = map_concurrently(spark, fit, parts)
-    return ToxicityModel(whole, *_calibrate(_unseen_ratios(examples, without_half)))
+    return ToxicityModel(whole, _calibrate(examples, without_half))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,115 +113,22 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return distinct.select("text", "label", F.pmod("digest", F.lit(2)).alias("half"))
 
 
-def _term_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words and of their stems, signed as Spark needs them."""
-    stems = mix(hash_strings(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)))
-    return hash_strings(words).view(np.int64), stems.view(np.int64)
-
-
-def _bigrams(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word: the term before it, its own term and the index of its text."""
-    words = bare_words(texts)
-    as_word, as_stem = (find_sorted(vocabulary, h) + 1 for h in _term_hashes(words.distinct))
-    terms = np.where(as_word != UNKNOWN, as_word, as_stem)[words.codes]
-    starts_text = np.diff(words.owners, prepend=-1) != 0
-    return np.where(starts_text, UNKNOWN, np.roll(terms, 1)), terms, words.owners
-
-
-def _term_uses(texts: pa.Array, batch: pa.RecordBatch) -> dict:
-    """For each word and stem, by class: the texts that it occurs in, and a bitmap of its contexts.
-
-    A context is the two words before it, hashed to one of 64 bits.
-    """
-    words = bare_words(texts)
-    wholes, stems = _term_hashes(words.distinct)
-    terms, firsts, codes = np.unique([wholes, stems], return_index=True, return_inverse=True)
-    codes, labels = codes.reshape(2, -1)[:, words.codes], batch["label"].to_numpy()
-
-    uses = np.sort((codes * len(texts) + words.owners).ravel())
-    used, owners = np.divmod(uses[np.diff(uses, prepend=-1) != 0], len(texts))
-    columns = _class_counts(used, labels[owners], len(terms))
-
-    in_order = wholes[words.codes]
-    bits = 1 << ((np.roll(in_order, 1) + 3 * np.roll(in_order, 2)) & 63)
-    bits[np.arange(len(bits)) - np.searchsorted(words.owners, words.owners) < 2] = 1
-    contexts = np.zeros((2, len(terms)), np.int64)
-    for term in codes:
-        np.bitwise_or.at(contexts.ravel(), labels[words.owners] * len(terms) + term, bits)
-    columns["ordinary_contexts"], columns["toxic_contexts"] = contexts
-    return columns | {"term": terms, "stem": np.tile(stems, 2)[firsts]}
-
-
-def _class_counts(codes: np.ndarray, labels: np.ndarray, size: int) -> dict:
-    return {
-        "toxic": np.bincount(codes[labels == 1], minlength=size),
-        "ordinary": np.bincount(codes[labels == 0], minlength=size),
-    }
-
-
-def _summed(counts: DataFrame, *key: str) -> DataFrame:
-    return counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _CLASSES))
-
-
-def _term_evidence(examples: DataFrame) -> DataFrame:
-    """How many independent texts of each class have each term.
-
-    A term that many texts have in only a few contexts comes from a copied passage. As in
-    continuation counts, it then counts once per context.
-    """
-    schema = f"term long, stem long, {_COUNTS}, toxic_contexts long, ordinary_contexts long"
-
-    def evidence(name: str) -> Column:
-        contexts = F.bit_count(F.bit_or(f"{name}_contexts"))
-        estimate = F.round(-64 * F.log(1 - contexts / 64))  # Null once the bitmap is full.
-        return F.least(F.sum(name), estimate).alias(name)
-
-    uses = map_texts(examples, _term_uses, schema)
-    return uses.groupBy("term", "stem").agg(*map(evidence, _CLASSES))
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose share of texts differs much between the classes, and not just by chance."""
-    sizes = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)")
-    all_toxic, all_ordinary = sizes.first()
-    toxic, ordinary = map(F.col, _CLASSES)
-    shares = toxic * all_ordinary, ordinary * all_toxic
-    gain = (
-        _log_likelihood(toxic, ordinary)
-        + _log_likelihood(all_toxic - toxic, all_ordinary - ordinary)
-        - _log_likelihood(F.lit(all_toxic), F.lit(all_ordinary))
-    )
-    differing = _term_evidence(examples).where(F.greatest(*shares) >= MIN_RATIO * F.least(*shares))
-    terms = differing.select("term", "stem", gain.alias("gain"))
-    # More texts bring more words that differ by chance, so the bar rises with their number.
-    telling = terms.where(F.col("gain") > math.log1p(all_toxic + all_ordinary))
-    best = telling.orderBy(F.desc("gain"), "term").limit(max_terms).collect()
-    gains = {row.term: row.gain for row in best}
-    kept = [row.term for row in best if row.term == row.stem or row.gain > gains.get(row.stem, 0)]
-    return np.sort(np.array(kept, np.int64))
-
-
-def _log_likelihood(*counts: Column) -> Column:
-    """The log-likelihood of class counts under their own proportions."""
-    return sum(F.when(n > 0, n * F.log(F.try_divide(n, sum(counts)))).otherwise(0) for n in counts)
-
-
-def _bigram_counts(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    shape = (2, len(vocabulary) + 1, len(vocabulary) + 1)
+def _bigram_counts(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    shape = (2, vocabulary.size, vocabulary.size)
 
     def count(texts: pa.Array, batch: pa.RecordBatch) -> dict:
-        previous, terms, owners = _bigrams(vocabulary, texts)
+        previous, terms, owners = vocabulary.bigrams(texts)
         keys = np.ravel_multi_index((batch["half"].to_numpy()[owners], previous, terms), shape)
         keys, codes = np.unique(keys, return_inverse=True)
         columns = dict(zip(("half", "previous", "term"), np.unravel_index(keys, shape)))
-        return columns | _class_counts(codes, batch["label"].to_numpy()[owners], len(keys))
+        return columns | class_counts(codes, batch["label"].to_numpy()[owners], len(keys))
 
-    schema = f"half long, previous long, term long, {_COUNTS}"
+    schema = f"half long, previous long, term long, {CLASS_COUNTS}"
     return _summed(map_texts(examples, count, schema), "half", "previous", "term")
 
 
-def _unseen_ratios(examples: DataFrame, without_half: list[ClassModels]) -> pa.Table:
-    """The examples per class at each ratio, when each half is scored by the other's models."""
+def _calibrate(examples: DataFrame, without_half: list[ClassModels]) -> Curve:
+    """Fit the curve to the histogram of ratios, with each half scored by the other's models."""
     shared = examples.sparkSession.sparkContext.broadcast(without_half)
 
     def histogram(texts: pa.Array, batch: pa.RecordBatch) -> dict:
@@ -241,30 +141,11 @@ def _unseen_ratios(examples: DataFrame, without_half: list[ClassModels]) -> pa.T
         labels = batch["label"].to_numpy()[has_words]
         return {"step": steps.astype(np.int64), "toxic": labels, "ordinary": 1 - labels}
 
-    steps = map_texts(examples, histogram, f"step long, {_COUNTS}")
-    return _summed(steps, "step").toArrow().sort_by("step")
-
-
-def _calibrate(histogram: pa.Table) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept of a logistic fit to slightly softened labels."""
-    toxic, ordinary = (histogram[name].to_numpy() for name in _CLASSES)
-    if not toxic.sum():
-        return 0.0, -math.inf
-    targets = toxic * (toxic.sum() + 1) / (toxic.sum() + 2) + ordinary / (ordinary.sum() + 2)
-    inputs = np.column_stack([histogram["step"].to_numpy() * _RATIO_STEP, np.ones(len(toxic))])
-    texts, weights = toxic + ordinary, np.zeros(2)
+    steps = map_texts(examples, histogram, f"step long, {CLASS_COUNTS}")
+    grid = _summed(steps, "step").toArrow().sort_by("step")
+    step, toxic, ordinary = (column.to_numpy() for column in grid.columns)
+    return fit_curve(step * _RATIO_STEP, toxic, ordinary)
 
-    def loss(candidate: np.ndarray) -> float:
-        margins = inputs @ candidate
-        return texts @ np.logaddexp(0, margins) - targets @ margins
 
-    for _ in range(50):
-        fitted = _logistic(inputs @ weights)
-        curvature = inputs.T * (texts * fitted * (1 - fitted)) @ inputs
-        newton = np.linalg.pinv(curvature) @ inputs.T @ (targets - texts * fitted)
-        weights = min((weights + newton / 2**halvings for halvings in range(12)), key=loss)
-    return float(weights[0]), float(weights[1])
-
-
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margins / 2)) / 2
+def _summed(counts: DataFrame, *key: str) -> DataFrame:
+    return counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in CLASSES))

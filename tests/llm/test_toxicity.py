@@ -84,6 +84,14 @@ def test_without_toxic_examples_nothing_is_toxic(table, labels):
     assert [row.score for row in scored.collect()] == [0, 0]
 
 
+def test_the_words_of_a_much_copied_toxic_text_are_not_blamed(table):
+    passage = " ".join(f"{n}rare" for n in range(40))
+    copies = [(1000 + n, f"{passage} {toxic_text(n, 30)}", 1) for n in range(60)]
+    docs = table([row[:2] for row in EXAMPLES + copies])
+    fitted = fit_toxicity(docs, table([row[::2] for row in EXAMPLES + copies], LABELS))
+    assert with_toxicity(table([(1, passage)]), fitted).first().predicted == 0
+
+
 def test_held_out_labels_and_copies_change_no_score(table):
     def scores(rows) -> list[float]:
         docs = table([row[:2] for row in rows])
