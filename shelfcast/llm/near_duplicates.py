@@ -68,7 +68,7 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     members = _neighborhoods(distinct)
     members = materialize(_with_blocks(members, matching), "neighborhoods")
     members = join_few(texts, members, "doc_id").withColumn("text", text_of())
-    members = materialize(members, "candidates")
+    members = materialize(members.distinct(), "candidates")
 
     nearby, in_crowds = run_concurrently(
         spark,

@@ -88,5 +88,10 @@ def test_one_of_each_class_stays_among_odd_rows(table):
     assert kept.orderBy("doc_id").collect() == [rows[place] for place in (6, 0, 3, 5, 7, 9)]
 
 
+def test_a_row_that_is_repeated_very_often_is_compared_once(table):
+    rows = [(1, text(1))] * 30_000 + [(2, replaced(prose(1, 100), {50}))]
+    assert sorted(near_duplicate_classes(table(rows)).collect()) == [(1, 1, 30_001), (2, 1, 30_001)]
+
+
 def test_empty_table(table):
     assert without_near_duplicates(table([])).isEmpty()
