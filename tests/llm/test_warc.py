@@ -8,6 +8,8 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.warc import (
@@ -110,6 +112,14 @@ def test_damage_is_reported(damaged):
         list(parse_records(io.BytesIO(damaged)))
 
 
+def test_a_task_that_fails_halfway_leaves_no_archive(spark, table, output_dir):
+    records = deduplicate(page_responses(table([(1, "u", "a"), (2, "u", "b")], PAGES), DAY))
+    damaged = records.withColumn("http_head", F.when(F.col("page_id") == 1, F.col("http_head")))
+    with pytest.raises(PythonException):
+        write_archives(damaged.coalesce(1), output_dir)
+    assert read_archives(spark, output_dir).isEmpty()
+
+
 def test_no_pages_give_no_files_and_a_used_folder_is_refused(spark, table, output_dir):
     assert archive(table([], PAGES), output_dir) == 0
     assert read_archives(spark, output_dir).isEmpty()
