@@ -39,22 +39,19 @@ def served_tables(spark: SparkSession, stored_dir: str, data_dir: str | None = N
     """The sources, models and histories by name, and ``technical_metrics``.
 
     Whatever is stored in ``stored_dir`` is read as it stands and never rebuilt. Other sources come
-    from ``data_dir``, by default the same folder. The marts get a further column ``year``; a filter
-    on it opens only those years of a stored mart.
+    from ``data_dir``, by default the same folder. A filter on a stored mart's month opens only the
+    years that it concerns.
     """
     given = {}
     for name in (*SOURCES, *MARTS, *HISTORIES):
         table = StoredTable(spark, f"{stored_dir}/{name}")
         if table.exists():
-            given[name] = table.read_labelled("year", "int") if name in MARTS else table.read()
+            given[name] = table.read_years() if name in MARTS else table.read()
     tables = Catalog(spark, data_dir or stored_dir, given)
-
-    unstored = [name for name in MARTS if name in tables and name not in given]
-    derived = {name: tables[name].withColumn("year", F.year("month")) for name in unstored}
-    if "forecast_log" in tables and "retail_sales" in tables:
-        forecasts = tables["forecast_log"]
-        derived["technical_metrics"] = technical_metrics(forecasts, tables["retail_sales"])
-    return tables.replacing(derived)
+    if "forecast_log" not in tables or "retail_sales" not in tables:
+        return tables
+    accuracy = technical_metrics(tables["forecast_log"], tables["retail_sales"])
+    return tables.replacing({"technical_metrics": accuracy})
 
 
 def answer(

@@ -92,7 +92,6 @@ def after_loads(tables: Catalog) -> Catalog:
 def _quarantine(rejects: DataFrame, table: StoredTable) -> None:
     """Add the rejected payloads that the table doesn't hold yet."""
     if table.exists():
-        rejects = rejects.join(table.read(), ["payload_id", "fetched_at"], "left_anti").select(
-            *rejects.columns
-        )
+        unknown = rejects.join(table.read(), ["payload_id", "fetched_at"], "left_anti")
+        rejects = unknown.select(*rejects.columns)
     table.append(rejects)

@@ -134,6 +134,6 @@ class Catalog:
         is_stored = name in _STORED_IN and lineage(name).isdisjoint(self._given)
         if is_stored and marts_are_current(self.spark, self.data_dir):
             mart, columns = _STORED_IN[name]
-            return StoredTable(self.spark, f"{self.data_dir}/{mart}").read().select(*columns)
+            return StoredTable(self.spark, f"{self.data_dir}/{mart}").read_years().select(*columns)
         model = MODELS[name]
         return model.build(*(self[table] for table in model.reads))

@@ -68,15 +68,20 @@ class StoredTable:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
-    def read_labelled(self, name: str, data_type: str) -> DataFrame:
-        """The published rows, with their partition's label as a further column.
+    def read_years(self) -> DataFrame:
+        """Like ``read``, for a table that is partitioned by the year of its column ``month``.
 
-        The label is a constant in each partition's scan, so a filter on it drops the other scans.
+        Each year's scan gives its month as one of twelve constants. Spark can then see that a
+        filter on the month holds for none of them, and leaves that year's files unopened.
         """
-        return union_all(
-            self.read([label]).withColumn(name, F.lit(label).cast(data_type))
-            for label in sorted(self.folders()) or [None]
-        )
+
+        def scan(year: str) -> DataFrame:
+            firsts = (f"DATE '{int(year):04d}-{number:02d}-01'" for number in range(1, 13))
+            cases = " ".join(f"WHEN {first} THEN {first}" for first in firsts)
+            return self.read([year]).withColumn("month", F.expr(f"CASE month {cases} END"))
+
+        years = sorted(self.folders())
+        return union_all(map(scan, years)) if years else self.read()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that the rows belong in."""

@@ -132,9 +132,12 @@ def test_serving_reads_what_is_stored_and_changes_nothing(spark, awkward_dir, ou
     assert_matches_sql(again, "dashboard_serving", awkward_dir)
     assert table_versions(spark, output_dir) == stored
 
-    statement = f"{DASHBOARD_STATEMENTS['inventory_extract']} WHERE year = 2023"
+    statement = f"{DASHBOARD_STATEMENTS['inventory_extract']} WHERE year(month) = 2023"
     one_year = answer(spark, output_dir, statement)
     assert {Path(path).parent.name for path in one_year.inputFiles()} == {"part=2023"}
+    winter = "SELECT * FROM retail_mart WHERE month BETWEEN '2022-12-01' AND '2023-02-01'"
+    years = {Path(path).parent.name for path in answer(spark, output_dir, winter).inputFiles()}
+    assert years == {"part=2022", "part=2023"}
     one_year.explain()
     assert "Window" not in capsys.readouterr().out
     assert answer(spark, output_dir, "SELECT * FROM retail_mart_history").count() > 0
