@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_concurrently
+from shelfcast.concurrency import map_concurrently, run_concurrently
 from shelfcast.ingest.macro import MACRO_FEED
 from shelfcast.ingest.payloads import Feed, rejected
 from shelfcast.ingest.sales import SALES_FEED
@@ -43,9 +43,13 @@ def load_feed(
     table as it was. Loading payloads again changes nothing.
     """
     spark = payloads.sparkSession
+    quarantine = StoredTable(spark, quarantine_path(feed, output_dir))
     with cached(verdicts(feed, payloads)) as inspected:
-        changes = feed.changes(feed.flatten(inspected))
-        _quarantine(rejected(inspected), StoredTable(spark, quarantine_path(feed, output_dir)))
+        changes, _ = run_concurrently(
+            spark,
+            lambda: feed.changes(feed.flatten(inspected)),
+            lambda: _add_rejects(rejected(inspected), quarantine),
+        )
 
     table = target_table(spark, feed, output_dir)
     if not table.exists():
@@ -89,7 +93,7 @@ def after_loads(tables: Catalog) -> Catalog:
     return tables.replacing(dict(map_concurrently(tables.spark, loaded, FEEDS)))
 
 
-def _quarantine(rejects: DataFrame, table: StoredTable) -> None:
+def _add_rejects(rejects: DataFrame, table: StoredTable) -> None:
     """Add the rejected payloads that the table doesn't hold yet."""
     if table.exists():
         unknown = rejects.join(table.read(), ["payload_id", "fetched_at"], "left_anti")
