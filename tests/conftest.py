@@ -1,6 +1,7 @@
 """One Spark session and the folders of input tables for all tests."""
 
 import os
+import sys
 from contextlib import contextmanager
 
 import pytest
@@ -11,6 +12,14 @@ from shelfcast.session import build_session
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
+JAVA_OPTIONS = (
+    # The jobs are too short to repay the optimizing compiler.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Hadoop starts a process for every local file that it writes, and this way is the quickest.
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +27,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "8g",
-        # The jobs are too short to repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
+        "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
