@@ -29,14 +29,17 @@ def demand_outlook(sales: DataFrame, start: date = HOLDOUT_START) -> DataFrame:
     A series is active in a category if it sold in the month before and in 24 months overall. Its
     path is last year's level plus its usual season, both from medians. The same method is run from
     each earlier year. Its errors, in units of each series' own ``spread``, are pooled by category
-    and months ahead, and give the drift and the interval. Sales from ``start`` on are only shown
-    beside the forecast.
+    and months ahead. Their quantiles in a median year give the drift and the interval, so one slump
+    doesn't widen all later years. Sales from ``start`` on are only shown beside the forecast.
     """
     paths = materialize(_paths_and_errors(sales.where(F.col("month") < start), start), "outlook")
-    errors = paths.select("category", "spread", F.posexplode("errors")).select(
-        "category", (F.col("pos") % 12).alias("ahead"), F.expr("col / spread AS error")
+    errors = paths.select("category", "spread", F.posexplode("errors")).selectExpr(
+        "category", "pos DIV 12 AS years_back", "pos % 12 AS ahead", "col / spread AS error"
+    )
+    by_year = exact_quantiles(errors, ["category", "years_back", "ahead"], "error", LINES)
+    twelve_rows_per_category = by_year.groupBy("category", "ahead").agg(
+        *(F.median(line).alias(line) for line in LINES)
     )
-    twelve_rows_per_category = exact_quantiles(errors, ["category", "ahead"], "error", LINES)
     log_errors = {
         line: F.coalesce(F.col(line) * F.col("spread"), F.lit(default))
         for line, default in DEFAULT_ERRORS.items()
