@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from math import ceil
+from threading import RLock
 from typing import Self
 from uuid import uuid4
 
@@ -26,6 +27,8 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Keeps one job from taking back a setting while another one is starting with it.
+_SETTINGS_LOCK = RLock()
 
 
 class StreamJob(ABC):
@@ -116,11 +119,12 @@ class StreamJob(ABC):
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for the block. A query keeps a copy."""
-    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in open_settings:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in open_settings:
+                spark.conf.unset(name)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.concurrency import map_concurrently
 from shelfcast.sources import scratch, stored
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.writers import parquet_writer
@@ -79,8 +80,8 @@ def test_other_numbers_of_batches_give_the_same_rows(spark, awkward_dir, output_
     def replay(kind):
         return kind.over(spark, awkward_dir, output_dir).replay(awkward_dir, batches)
 
-    for kind in JOBS:
-        assert_matches_sql(replay(kind), kind.name, awkward_dir)
+    for kind, result in zip(JOBS, map_concurrently(spark, replay, JOBS), strict=True):
+        assert_matches_sql(result, kind.name, awkward_dir)
 
 
 @pytest.mark.parametrize(
