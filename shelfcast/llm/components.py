@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.intermediates import Intermediates
 from shelfcast.llm.joins import join_totals
-from shelfcast.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tables: Intermediates) -> DataFrame:
     """Turn links ``(node, root)`` into one row per node that names its component's smallest.
 
     That smallest node gets no row itself. The number of rounds grows with the logarithm of a
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     links = links.where(F.col("node") != F.col("root")).select(*ends)
     while True:
-        links = materialize(links.distinct(), "links")
+        links = tables.store(links.distinct(), "links")
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))

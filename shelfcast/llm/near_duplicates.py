@@ -21,6 +21,7 @@ from xxhash import xxh3_128_digest
 from shelfcast.concurrency import run_concurrently
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.dart_minhash import band_keys, signatures
+from shelfcast.llm.intermediates import Intermediates
 from shelfcast.llm.joins import Sieve, join_few, join_totals
 from shelfcast.llm.shingles import shingle_bags, similarities
 from shelfcast.llm.workers import map_texts, text_of, text_udf
@@ -61,26 +62,28 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     sketch = text_udf(spark, partial(_sketch, matching), _SKETCH, _SKETCHED_AT_ONCE)
     sketches = texts.select("doc_id", sketch(text_of()).alias("sketch"))
     sketches = materialize(sketches.select("doc_id", "sketch.*"), "sketches")
+    tables = Intermediates(sketches)
 
     firsts = sketches.groupBy("content").agg(F.min("doc_id").alias("root"))
     copies = join_totals(sketches, firsts, "content")
     distinct = sketches.groupBy("content", "weight", "buckets").agg(F.min("doc_id").alias("doc_id"))
-    members = _neighborhoods(distinct)
-    members = materialize(_with_blocks(members, matching), "neighborhoods")
+    members = _neighborhoods(distinct, tables)
+    members = tables.store(_with_blocks(members, matching), "neighborhoods")
     members = join_few(texts, members, "doc_id").withColumn("text", text_of())
-    members = materialize(members.distinct(), "candidates")
+    members = tables.store(members.distinct(), "candidates")
 
     nearby, in_crowds = run_concurrently(
         spark,
-        lambda: materialize(_links(members.where("blocks = 1"), matching), "links"),
-        lambda: _links_in_crowds(members.where("blocks > 1").drop("blocks"), matching),
+        lambda: tables.store(_links(members.where("blocks = 1"), matching), "links"),
+        lambda: _links_in_crowds(members.where("blocks > 1").drop("blocks"), matching, tables),
     )
     equal = copies.select(F.col("doc_id").alias("node"), "root")
-    roots = connected_components(equal.union(nearby).union(in_crowds))
+    roots = connected_components(equal.union(nearby).union(in_crowds), tables)
 
     classes = _with_class(sketches.groupBy("doc_id").count(), roots)
     sizes = classes.groupBy("class_id").agg(F.sum("count").alias("class_size"))
-    return join_totals(classes, sizes, "class_id").select("doc_id", "class_id", "class_size")
+    sized = join_totals(classes, sizes, "class_id").coalesce(tables.tasks)
+    return sized.select("doc_id", "class_id", "class_size")
 
 
 def without_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -105,7 +108,7 @@ def _sketch(matching: Matching, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, ["content", "weight", "buckets"])
 
 
-def _neighborhoods(sketches: DataFrame) -> DataFrame:
+def _neighborhoods(sketches: DataFrame, tables: Intermediates) -> DataFrame:
     """``hub``, ``doc_id`` and ``weight``, such that all texts of a bucket meet at some hub.
 
     A bucket's hub is the smallest id that shares any bucket with one of its texts. Looking no
@@ -113,8 +116,8 @@ def _neighborhoods(sketches: DataFrame) -> DataFrame:
     """
     entries = sketches.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.count("*").alias("n"))
-    shared = materialize(buckets.where("n > 1").drop("n"), "buckets")
-    entries = materialize(join_few(entries, shared, "bucket"), "collisions")
+    shared = tables.store(buckets.where("n > 1").drop("n"), "buckets")
+    entries = tables.store(join_few(entries, shared, "bucket"), "collisions")
     lowest = entries.groupBy("doc_id").agg(F.min("low").alias("lowest"))
     hubs = entries.join(lowest, "doc_id").groupBy("bucket").agg(F.min("lowest").alias("hub"))
     return join_totals(entries, hubs, "bucket").select("hub", "doc_id", "weight").distinct()
@@ -144,17 +147,19 @@ def _lowest_reachable(linked: np.ndarray) -> np.ndarray:
         labels = lowest[lowest]
 
 
-def _links_in_crowds(members: DataFrame, matching: Matching) -> DataFrame:
+def _links_in_crowds(members: DataFrame, matching: Matching, tables: Intermediates) -> DataFrame:
     """Links that connect the same texts as comparing all pairs of each crowd would.
 
     A crowd is mostly texts that share a passage, which a bound rules out, or near copies of one
     text, which two independent deals into blocks connect. Both take linear work. Only the texts
     that are then outside their crowd's largest class still have to meet every block.
     """
-    members = materialize(_with_blocks(_possible_partners(members, matching), matching), "crowds")
+    members = tables.store(_possible_partners(members, matching), "partners")
+    members = tables.store(_with_blocks(members, matching), "crowds")
     deals = members.withColumn("deal", F.explode(F.array(F.lit(0), F.lit(1))))
     deals = deals.withColumn("block", F.pmod(F.xxhash64("doc_id", "deal"), "blocks"))
-    roots = connected_components(_links(deals.where("deal < blocks"), matching, "deal", "block"))
+    within_blocks = _links(deals.where("deal < blocks"), matching, "deal", "block")
+    roots = connected_components(within_blocks, tables)
     unsettled = _with_class(members.where("blocks > 1"), roots)
     return roots.union(_links(_block_pairs(unsettled, matching), matching, "low", "high"))
 
@@ -181,8 +186,7 @@ def _possible_partners(members: DataFrame, matching: Matching) -> DataFrame:
     shared = F.col("weight") - own
     at_best = shared / (own + F.greatest(shared, "lightest"))
     weighed = join_totals(members.join(private, ["hub", "doc_id"], "left"), lightest, "hub")
-    possible = weighed.where(at_best >= matching.threshold)
-    return materialize(possible.select(*members.columns), "crowds")
+    return weighed.where(at_best >= matching.threshold).select(*members.columns)
 
 
 def _block_pairs(members: DataFrame, matching: Matching) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.llm.calibration import Curve, fit_curve
+from shelfcast.llm.intermediates import Intermediates
 from shelfcast.llm.joins import join_few
 from shelfcast.llm.kneser_ney import BigramModel, fit_bigram_models
 from shelfcast.llm.vocabulary import (
@@ -23,7 +24,6 @@ from shelfcast.llm.vocabulary import (
     class_counts,
 )
 from shelfcast.llm.workers import map_texts, text_of, text_udf
-from shelfcast.sources.scratch import materialize
 
 REJECT_FROM = 0.5
 # Ratios are calibrated on a grid of this step within this limit, which has 10,001 points.
@@ -76,10 +76,10 @@ def fit_toxicity(
     ``max_terms`` and ``max_bigrams`` bound the model, which is all that is collected and
     broadcast. They don't limit what is counted.
     """
-    spark = docs.sparkSession
-    examples = materialize(_examples(docs, labels), "examples")
+    spark, tables = docs.sparkSession, Intermediates(labels)
+    examples = tables.store(_examples(docs, labels, tables), "examples")
     vocabulary = choose_vocabulary(examples, max_terms)
-    counts = materialize(_bigram_counts(examples, vocabulary), "bigrams")
+    counts = tables.store(_bigram_counts(examples, vocabulary), "bigrams")
 
     def fit(rows: DataFrame) -> ClassModels:
         models = fit_bigram_models(rows, CLASSES, vocabulary.size, max_bigrams)
@@ -101,14 +101,14 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score(docs.sparkSession) < REJECT_FROM)
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, tables: Intermediates) -> DataFrame:
     """Each labelled ``text`` once, with its ``label`` and its ``half``. Only those are shuffled."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     digests = docs.select("doc_id", F.xxhash64(text_of()).alias("digest")).join(labels, "doc_id")
     chosen = digests.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.max("toxic").alias("label")
     )
-    texts = join_few(docs.select("doc_id", text_of()), materialize(chosen, "labels"), "doc_id")
+    texts = join_few(docs.select("doc_id", text_of()), tables.store(chosen, "labels"), "doc_id")
     distinct = texts.where(F.xxhash64("text") == F.col("digest")).distinct()
     return distinct.select("text", "label", F.pmod("digest", F.lit(2)).alias("half"))
 

@@ -6,6 +6,7 @@ import pytest
 
 from shelfcast.llm.arrays import raw_bytes
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.intermediates import Intermediates
 from shelfcast.llm.joins import Sieve, join_totals
 from shelfcast.llm.workers import SLICE_BYTES, text_of, text_udf
 
@@ -37,7 +38,8 @@ def test_a_hot_key_is_split_when_it_joins_its_total(spark, plan_of):
 def test_components_of_a_chain_a_star_and_a_loop(table, shuffled):
     chain = random.Random(1).sample(range(40), 40) if shuffled else list(range(40))
     links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 150)), (7, 7), (300, 300)]
-    roots = connected_components(table(links * 2, "node long, root long")).collect()
+    links = table(links * 2, "node long, root long")
+    roots = connected_components(links, Intermediates(links)).collect()
     star = [*range(101, 150), 200]
     assert sorted(roots) == [(node, 0) for node in range(1, 40)] + [(node, 100) for node in star]
 
