@@ -11,6 +11,7 @@ from binascii import a2b_base64
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from html import unescape
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from typing import NamedTuple
 Span = tuple[int, int]
 Decoded = tuple[str, Callable[[int, int], Span]]
 
+EXPANSION = 8
 _BASE64 = re.compile(r"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*", re.ASCII)
 _URL_SAFE_LETTERS = str.maketrans("-_", "+/")
 _LINE_BREAK = re.compile(r"\r?\n")
@@ -51,47 +53,75 @@ class Layer(NamedTuple):
         return start, end, encodings[::-1]
 
 
+@dataclass
+class _Stretch:
+    """An encoded part of the original text, and the characters decoded from it so far."""
+
+    start: int
+    end: int
+    decoded: int = 0
+    is_cut_short: bool = False
+
+    @property
+    def allowance(self) -> int:
+        """What it may still decode without drawing on the shared budget."""
+        return max(EXPANSION * (self.end - self.start) - self.decoded, 0)
+
+
 class Layers:
     """A text and everything that can be decoded from it, to any depth, outermost first.
 
-    A layer that repeats an earlier one from the same place is a cycle and isn't followed. Decoding
-    also ends after ``budget`` characters, which defuses compression bombs; ``exhausted`` says so.
+    A layer that repeats an earlier one from the same place is a cycle and isn't followed.
+
+    Each encoded stretch of the text may decode to ``EXPANSION`` times its length, and beyond that
+    draws on ``budget`` characters that all stretches share. So the work is linear in the text, and
+    a compression bomb can't hide what stands beside it. After the iteration, ``unfinished`` holds
+    the spans of the stretches that needed more.
     """
 
     def __init__(self, text: str, budget: int) -> None:
+        self.unfinished: list[Span] = []
         self._text = text
         self._budget = budget
 
     @property
     def exhausted(self) -> bool:
-        """Whether the budget ran out before the last layer."""
-        return self._budget < 0
+        """Whether any stretch was given up before its last layer."""
+        return bool(self.unfinished)
 
     def __iter__(self) -> Iterator[Layer]:
-        waiting, seen = deque([Layer(self._text)]), {(self._text, 0, len(self._text))}
+        whole = 0, len(self._text)
+        waiting, seen = deque([(Layer(self._text), _Stretch(*whole))]), {(self._text, *whole)}
         while waiting:
-            layer = waiting.popleft()
+            layer, stretch = waiting.popleft()
             yield layer
-            for child in self._children(layer):
+            for child in self._children(layer, stretch):
                 start, end, encodings = child.trace(0, len(child.text))
-                self._budget -= len(child.text) + len(encodings) ** 2
+                self._charge(stretch, len(child.text) + len(encodings) ** 2)
                 if (child.text, start, end) not in seen:
                     seen.add((child.text, start, end))
-                    waiting.append(child)
+                    waiting.append((child, stretch if layer.parent else _Stretch(start, end)))
 
-    def _children(self, layer: Layer) -> Iterator[Layer]:
+    def _children(self, layer: Layer, stretch: _Stretch) -> Iterator[Layer]:
         decoders = {
             "url": _unescaped_lines(layer.text, _PERCENT_ESCAPE, _character),
             "unicode": _unescaped_lines(layer.text, _UNICODE_ESCAPE, _character),
             "html": _unescaped_lines(layer.text, _REFERENCE, unescape),
             "utf-16": _narrowed(layer.text),
             "base64": _base64_runs(layer.text),
-            "compressed": _inflated(layer.text, self._budget + 1),
+            "compressed": _inflated(layer.text, stretch.allowance + self._budget + 1),
         }
         for encoding, decoded in decoders.items():
-            while not self.exhausted and (found := next(decoded, None)):
+            while not stretch.is_cut_short and (found := next(decoded, None)):
                 yield Layer(found[0], encoding, layer, found[1])
 
+    def _charge(self, stretch: _Stretch, characters: int) -> None:
+        self._budget -= max(characters - stretch.allowance, 0)
+        stretch.decoded += characters
+        if self._budget < 0:
+            self._budget, stretch.is_cut_short = 0, True
+            self.unfinished.append((stretch.start, stretch.end))
+
 
 def _character(escape: str) -> str:
     digits = escape[1:].strip("xuU{}")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.decoding import Layers
+from shelfcast.llm.decoding import EXPANSION, Layers, Span
 from shelfcast.llm.workers import text_of, text_udf
 
 _ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -33,8 +33,9 @@ def with_secrets(docs: DataFrame, max_expansion: int = MAX_EXPANSION) -> DataFra
     ``encodings`` that hid it, outermost first; none if it stands in plain sight. Each kind is
     matched on its own, so spans of different kinds can overlap.
 
-    ``fully_decoded`` is false for a text whose layers exceed eight times its length by more than
-    ``max_expansion`` characters, as a compression bomb does. Its plain secrets are still complete.
+    ``fully_decoded`` is false if a stretch of the text was given up, because its layers outgrew the
+    text many times over and by more than ``max_expansion`` characters, as those of a compression
+    bomb do. Plain secrets are still complete, and the other stretches are still unwrapped.
 
     Null and empty texts have no secrets. Each row is scanned on its own, without a shuffle, so
     repeats stay. The two new columns replace equal names, and all others are kept.
@@ -47,8 +48,9 @@ def with_secrets(docs: DataFrame, max_expansion: int = MAX_EXPANSION) -> DataFra
 def redact_secrets(docs: DataFrame, max_expansion: int = MAX_EXPANSION) -> DataFrame:
     """Every row, with ``PLACEHOLDER`` in place of each secret in its ``text``.
 
-    If there is a column ``n_chars``, it gets the new length of a text that changed. Rows without
-    secrets, those with a null text among them, stay as they are.
+    A stretch that couldn't be decoded to its end might hide a secret, so it is replaced too. If
+    there is a column ``n_chars``, it gets the new length of a text that changed. All other rows,
+    those with a null text among them, stay as they are.
     """
     redacted = text_udf(docs.sparkSession, partial(_each, redact, max_expansion), "string")
     text = redacted(text_of())
@@ -64,25 +66,32 @@ def redact_secrets(docs: DataFrame, max_expansion: int = MAX_EXPANSION) -> DataF
 
 def scan(text: str, max_expansion: int = MAX_EXPANSION) -> tuple[list[tuple], bool]:
     """One text's secrets as (kind, start, end, encodings), and whether it was fully decoded."""
-    layers, found = Layers(text, 8 * len(text) + max_expansion), {}
-    for layer in layers:
-        for kind, span in _plain_secrets(layer.text):
-            start, end, encodings = layer.trace(*span)
-            found.setdefault((start, list(KINDS).index(kind), end), (kind, start, end, encodings))
-    return [found[place] for place in sorted(found)], not layers.exhausted
+    secrets, unfinished = _search(text, max_expansion)
+    return secrets, not unfinished
 
 
 def redact(text: str, max_expansion: int = MAX_EXPANSION) -> str:
-    """One text without its secrets. Overlapping secrets share a placeholder."""
+    """One text without its secrets and undecoded stretches. Overlaps share a placeholder."""
+    secrets, unfinished = _search(text, max_expansion)
     kept, position = [], 0
-    for _, start, end, _ in scan(text, max_expansion)[0]:
+    for start, end in sorted(unfinished + [(start, end) for _, start, end, _ in secrets]):
         if start >= position:
             kept.append(text[position:start])
         position = max(position, end)
     return PLACEHOLDER.join([*kept, text[position:]])
 
 
-def _plain_secrets(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+def _search(text: str, max_expansion: int) -> tuple[list[tuple], list[Span]]:
+    """The secrets in all layers of a text, and the spans that weren't decoded to their end."""
+    layers, found = Layers(text, EXPANSION * len(text) + max_expansion), {}
+    for layer in layers:
+        for kind, span in _plain_secrets(layer.text):
+            start, end, encodings = layer.trace(*span)
+            found.setdefault((start, list(KINDS).index(kind), end), (kind, start, end, encodings))
+    return [found[place] for place in sorted(found)], layers.unfinished
+
+
+def _plain_secrets(text: str) -> Iterator[tuple[str, Span]]:
     for kind, (pattern, shortest) in KINDS.items():
         for found in pattern.finditer(text):
             if len(found[pattern.groups]) >= shortest:

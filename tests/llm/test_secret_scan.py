@@ -97,6 +97,27 @@ def test_a_compression_bomb_is_flagged_and_plain_secrets_stay():
     assert not is_complete and [kind for kind, *_ in found] == ["access"]
 
 
+@pytest.mark.parametrize("encoding", ENCODERS)
+def test_a_compression_bomb_hides_no_encoded_secret_beside_it(encoding):
+    bomb = ENCODERS["gzip"](b" " * 2_000_000).decode()
+    blob = base64.b64encode(ENCODERS[encoding](ASSIGNMENT)).decode()
+    found, is_complete = scan(f"{bomb} {blob}", max_expansion=100_000)
+    assert not is_complete and {kind for kind, *_ in found} == {"assign"}
+
+
+def test_redaction_removes_a_stretch_that_is_too_large_to_scan():
+    padded = ENCODERS["gzip"](b" " * 2_000_000 + ASSIGNMENT).decode().rstrip("=")
+    harmless = ENCODERS["gzip"](text(1).encode()).decode()
+    assert redact(f"a {padded} b {harmless}", max_expansion=100_000) == f"a [REDACTED] b {harmless}"
+
+
+def test_many_compression_bombs_take_linear_work():
+    whole = " ".join([ENCODERS["gzip"](gzip.compress(b" " * 2_000_000)).decode()] * 500)
+    layers = decoding.Layers(whole, budget=100_000)
+    assert sum(len(layer.text) for layer in layers) < 100_000 + 20 * len(whole)
+    assert len(layers.unfinished) == 500
+
+
 def test_a_damaged_stream_is_read_as_far_as_it_goes():
     cut_off = gzip.compress(ASSIGNMENT + b" " + text(1, 500).encode())[:-200]
     assert len(scan(base64.b64encode(cut_off).decode())[0]) == 1
