@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of exact and near copies.
 
-    Repeated rows are copies, and so are all null and empty texts. Rows without an id go.
+    Repeated rows are copies, and so are all null and empty texts. Rows without an id stay.
     """
     return without_near_duplicates(docs)
 
