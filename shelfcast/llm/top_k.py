@@ -7,11 +7,13 @@ scored exactly. Since 2 * <q, x> = |q|^2 + |x|^2 - distance^2, the bound serves
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,10 +21,19 @@ from shelfcast.llm.arrays import spread
 from shelfcast.llm.workers import prepare_workers
 from shelfcast.sources.scratch import materialize
 
-METRICS = ("inner_product", "euclidean")
+Pairs = tuple[np.ndarray, np.ndarray]
+
+# What a score counts the inner product, and each vector's squared length, as.
+METRICS = {"inner_product": (1, 0), "euclidean": (2, -1)}
+_LIMITS = {"byte": 1 << 7, "short": 1 << 15, "int": 1 << 31, "long": 1 << 63}
 _MATCH = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 # Bounds are widened by this share of the squared lengths, far more than rounding can take away.
 _ROUNDING = 1e-9
+# A pair on its own costs about this many times as much as a pair within a matrix product.
+_SINGLE_PAIR_COST = 30
+# Beyond this many pairs of blocks, a task takes several in turn.
+_MAX_TASKS = 50_000
+_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE, _COMPONENTS_AT_ONCE = 2048, 128, 1 << 15
 
 
 def quantize(vectors: Column, scale: int) -> Column:
@@ -37,7 +48,7 @@ def top_k(
     candidates: DataFrame,
     k: int,
     metric: str = "inner_product",
-    block_components: int = 1 << 20,
+    block_components: int = 1 << 23,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -50,28 +61,43 @@ def top_k(
     meets in one task, which returns ``k`` rows per query, so nothing is broadcast or collected.
     """
     if metric not in METRICS or k < 1:
-        raise ValueError(f"the metric must be one of {METRICS}, and k at least 1")
+        raise ValueError(f"the metric must be one of {list(METRICS)}, and k at least 1")
     prepare_workers(queries.sparkSession)
-    queries, query_blocks = _in_blocks(queries, "query_block", block_components)
-    candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_components)
-    tile = "query_block", "candidate_block"
-    queries = queries.withColumn("candidate_block", _each_below(candidate_blocks)).groupBy(*tile)
-    candidates = candidates.withColumn("query_block", _each_below(query_blocks)).groupBy(*tile)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    queries, across = _in_blocks(queries, "query_block", block_components)
+    candidates, down = _in_blocks(candidates, "candidate_block", block_components, cores)
+
+    def in_tiles(rows: DataFrame, other_block: str, blocks: int) -> GroupedData:
+        """A tile is much work for its bytes, so Spark mustn't merge partitions by their size."""
+        tile = F.col("query_block").cast("long") * down + F.col("candidate_block")
+        rows = rows.withColumn(other_block, _each_below(blocks))
+        rows = rows.select(tile.alias("tile"), "vec_id", "vector")
+        return rows.repartition(min(across * down, _MAX_TASKS), "tile").groupBy("tile")
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search(asking, offered, k, metric)
+        return search_block(asking, offered, k, metric)
 
-    found = queries.cogroup(candidates).applyInArrow(search, from_arrow_schema(_MATCH))
+    found = (
+        in_tiles(queries, "candidate_block", down)
+        .cogroup(in_tiles(candidates, "query_block", across))
+        .applyInArrow(search, from_arrow_schema(_MATCH))
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 class SegmentIndex:
-    """A block of vectors, a power of two wide, with its statistics at every resolution."""
+    """A few vectors, a power of two wide, with their statistics at every resolution.
 
-    def __init__(self, vectors: np.ndarray) -> None:
-        self.vectors = vectors
-        self.squares = np.square(vectors, dtype=float).sum(axis=1)
+    A score is ``weight`` times the inner product, plus the ``offsets`` of both vectors.
+    ``margins`` are these offsets with room for rounding.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, metric: str) -> None:
+        self.ids, self.vectors = ids, vectors
+        self.weight, per_square = METRICS[metric]
+        self.offsets = per_square * np.square(vectors).sum(axis=1)
+        self.margins = (per_square + _ROUNDING) * np.square(vectors, dtype=float).sum(axis=1)
         lengths = [2**power for power in range(1, vectors.shape[1].bit_length(), 2)]
         self.levels = [self._statistics(length) for length in reversed(lengths)]
 
@@ -81,62 +107,92 @@ class SegmentIndex:
         return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length)
 
 
-def survivors(
-    queries: SegmentIndex, query: int, block: SegmentIndex, alive: np.ndarray, k: int, metric: str
-) -> np.ndarray:
-    """Those of the rows ``alive`` whose bounds allow them to be among the query's best ``k``."""
-    for asked, offered in zip(queries.levels, block.levels, strict=True):
-        if len(alive) <= k:
-            break
-        squares = block.squares[alive] + queries.squares[query]
-        closest = squares * (1 - _ROUNDING) - 2 * _products(offered, alive, asked[query])
-        at_best = -closest if metric == "euclidean" else (squares - closest) / 2
-        promising = alive[np.argpartition(-at_best, min(4 * k, len(alive)) - 1)[: 4 * k]]
-        reached = np.sort(_scores(block.vectors[promising], queries.vectors[query], metric))[-k]
-        alive = alive[at_best >= reached]
-    return alive
-
-
-def _products(matrix: np.ndarray, rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """Copying most rows out of a matrix costs more than multiplying them all."""
-    return matrix[rows] @ vector if 3 * len(rows) < len(matrix) else (matrix @ vector)[rows]
+def survivors(queries: SegmentIndex, candidates: SegmentIndex, needed: np.ndarray) -> Pairs:
+    """The pairs of different ids whose bounds all reach the score that the query ``needed``."""
+    least = ((needed - queries.margins)[:, None] - candidates.margins) / queries.weight
+    alive = queries.ids[:, None] != candidates.ids
+    for asked, offered in zip(queries.levels, candidates.levels, strict=True):
+        if np.count_nonzero(alive) * _SINGLE_PAIR_COST > alive.size:
+            alive &= asked @ offered.T >= least
+        else:
+            pairs = alive.nonzero()
+            alive[pairs] = _products(asked, offered, pairs) >= least[pairs]
+    return alive.nonzero()
 
 
-def _scores(vectors: np.ndarray, query: np.ndarray, metric: str) -> np.ndarray:
-    return -np.square(vectors - query).sum(axis=1) if metric == "euclidean" else vectors @ query
-
-
-def _search(asking: pa.Table, offered: pa.Table, k: int, metric: str) -> pa.Table:
+def search_block(asking: pa.Table, offered: pa.Table, k: int, metric: str) -> pa.Table:
     """The best ``k`` of one block of candidates for each query of one block."""
     if not len(asking) or not len(offered):
         return _MATCH.empty_table()
-    lists = [table["vector"].combine_chunks() for table in (asking, offered)]
-    longest = max(2, *(each.value_lengths().to_numpy().max() for each in lists))
-    padded = partial(_matrix, width=2 ** math.ceil(math.log2(longest)))
-    queries, block = (SegmentIndex(padded(each)) for each in lists)
-    ids, matches = offered["vec_id"].to_numpy(), []
-    for query, query_id in enumerate(asking["vec_id"].to_numpy()):
-        rows = survivors(queries, query, block, np.flatnonzero(ids != query_id), k, metric)
-        scores = _scores(block.vectors[rows], queries.vectors[query], metric)
-        best = np.lexsort((ids[rows], -scores))[:k]
-        matches.append([np.full(len(best), query_id), ids[rows[best]], scores[best]])
-    return pa.table(list(np.hstack(matches)), _MATCH)
-
-
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[spread(vectors.value_lengths().to_numpy())] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def _in_blocks(rows: DataFrame, block: str, block_components: int) -> tuple[DataFrame, int]:
-    """The usable vectors, each with the number of its block, and the number of blocks."""
+    lengths = (pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asking, offered))
+    slabs = partial(_slabs, width=2 ** math.ceil(math.log2(max(2, *lengths))), metric=metric)
+    offered = offered.sort_by("vec_id")
+    return pa.concat_tables(
+        _best(queries, slabs(offered, first=k, most=_CANDIDATES_AT_ONCE), k)
+        for queries in slabs(asking, first=_QUERIES_AT_ONCE, most=_QUERIES_AT_ONCE)
+    )
+
+
+def _best(queries: SegmentIndex, slabs: Iterable[SegmentIndex], k: int) -> pa.Table:
+    """Go through candidates in the order of their ids, so that each must beat the k-th so far."""
+    leaders, needed = np.empty((3, 0), np.int64), np.full(len(queries.ids), -np.inf)
+    for candidates in slabs:
+        rows, columns = pairs = survivors(queries, candidates, needed)
+        scores = queries.weight * _products(queries.vectors, candidates.vectors, pairs)
+        scores += queries.offsets[rows] + candidates.offsets[columns]
+        better = np.stack([rows, candidates.ids[columns], scores])[:, scores >= needed[rows]]
+
+        rows, ids, scores = leaders = np.hstack([leaders, better])
+        order, (_, ranks) = np.lexsort((ids, -scores, rows)), spread(np.bincount(rows))
+        last = order[ranks == k - 1]
+        needed[rows[last]] = scores[last] + 1
+        leaders = leaders[:, order[ranks < k]]
+    rows, ids, scores = leaders
+    return pa.table([queries.ids[rows], ids, scores], _MATCH)
+
+
+def _products(left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
+    """The inner product of each pair of rows, of which only a few are copied at a time."""
+    (rows, columns), step = pairs, math.ceil(_COMPONENTS_AT_ONCE / left.shape[1])
+    products = np.empty(len(rows), left.dtype)
+    for start in range(0, len(rows), step):
+        part = slice(start, start + step)
+        factors = left.take(rows[part], axis=0), right.take(columns[part], axis=0)
+        products[part] = np.einsum("ij,ij->i", *factors)
+    return products
+
+
+def _slabs(
+    rows: pa.Table, first: int, most: int, width: int, metric: str
+) -> Iterator[SegmentIndex]:
+    """Index the rows in parts that double in size, so that scores to beat are known early."""
+    start = 0
+    while start < len(rows):
+        part = rows.slice(start, min(max(start, first), most))
+        vectors, matrix = part["vector"].combine_chunks(), np.zeros((len(part), width), np.int64)
+        matrix[spread(vectors.value_lengths().to_numpy())] = vectors.flatten().to_numpy()
+        yield SegmentIndex(part["vec_id"].to_numpy(), matrix, metric)
+        start += len(part)
+
+
+def _in_blocks(
+    rows: DataFrame, block: str, block_components: int, least_blocks: int = 1
+) -> tuple[DataFrame, int]:
+    """The usable vectors in the narrowest type, each with its block, and the number of blocks."""
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     usable = rows.where(F.col("vec_id").isNotNull() & ~F.exists("vector", F.isnull))
     usable = materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
-    components = usable.agg(F.count("*") * F.max(F.size("vector"))).first()[0] or 1
-    blocks = math.ceil(components / block_components)
-    return usable.withColumn(block, F.pmod(F.hash("vec_id"), F.lit(blocks))), blocks
+    extent = usable.selectExpr(
+        "count(*) * max(size(vector))", "min(array_min(vector))", "max(array_max(vector))"
+    )
+    components, lowest, highest = (value or 0 for value in extent.first())
+    blocks = max(math.ceil(components / block_components), least_blocks)
+    narrowest = next(name for name, limit in _LIMITS.items() if -limit <= lowest <= highest < limit)
+    columns = {
+        "vector": F.col("vector").cast(f"array<{narrowest}>"),
+        block: F.pmod(F.hash("vec_id"), F.lit(blocks)),
+    }
+    return usable.withColumns(columns), blocks
 
 
 def _each_below(stop: int) -> Column:

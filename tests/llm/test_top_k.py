@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.top_k import METRICS, SegmentIndex, survivors, top_k
+from shelfcast.llm.top_k import METRICS, search_block, survivors, top_k
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import write_corpus
 
@@ -18,6 +18,24 @@ def score(a: np.ndarray, b: np.ndarray, metric: str) -> int:
     return int(a @ b if metric == "inner_product" else -(a - b) @ (a - b))
 
 
+def block_of(vectors: np.ndarray) -> pa.Table:
+    return pa.table({"vec_id": range(len(vectors)), "vector": vectors.tolist()})
+
+
+@pytest.fixture
+def scored_ids(monkeypatch):
+    """The ids of the candidates that pass all bounds, and so get an exact score."""
+    ids = []
+
+    def recording(asking, candidates, needed):
+        rows, columns = survivors(asking, candidates, needed)
+        ids.extend(candidates.ids[columns])
+        return rows, columns
+
+    monkeypatch.setattr("shelfcast.llm.top_k.survivors", recording)
+    return ids
+
+
 @pytest.mark.parametrize("metric", METRICS)
 def test_many_blocks_and_many_ties(table, metric):
     vectors = np.random.default_rng(1).integers(-2, 3, (300, 11))
@@ -34,13 +52,26 @@ def test_many_blocks_and_many_ties(table, metric):
 
 @pytest.mark.parametrize("metric", METRICS)
 @pytest.mark.parametrize("scale", [30, 10**7])
-def test_bounds_prune_most_candidates_but_none_of_the_best(metric, scale):
+def test_bounds_prune_most_candidates_but_none_of_the_best(metric, scale, scored_ids):
     vectors = (scale * np.random.default_rng(2).normal(size=(5000, 64))).astype(np.int64)
     vectors[:50] = vectors[0] + vectors[50:100] // 20
-    index = SegmentIndex(vectors)
-    alive = survivors(index, 0, index, np.arange(1, 5000), 5, metric)
+    found = search_block(block_of(vectors[:1]), block_of(vectors), 5, metric)
     best = sorted(range(1, 5000), key=lambda n: -score(vectors[0], vectors[n], metric))[:5]
-    assert set(best) <= set(alive) and len(alive) < 50
+    assert found["vec_id"].to_pylist() == best and len(scored_ids) < 50
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_later_copies_of_a_vector_are_never_scored(metric, scored_ids):
+    vectors = np.tile(np.arange(16), (1000, 1))
+    found = search_block(block_of(vectors[:1]), block_of(vectors), 5, metric)
+    assert found["vec_id"].to_pylist() == [1, 2, 3, 4, 5] and len(scored_ids) < 10
+
+
+@pytest.mark.parametrize("edge", [-(2**7) - 1, 2**7, 2**15, 2**31])
+def test_components_just_beyond_a_narrow_type(table, edge):
+    vectors = table([(1, [3, 1]), (2, [edge, 0]), (3, [0, 1])], VECTORS)
+    found = top_k(vectors.where("vec_id = 1"), vectors, 5).select("vec_id", "score")
+    assert sorted(found.collect()) == [(2, 3 * edge), (3, 1)]
 
 
 def test_odd_rows_and_clashing_columns(table):
