@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
+from string import ascii_lowercase
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
@@ -18,6 +19,8 @@ _BREAKS = dict.fromkeys(BLOCKS | {"caption", "option", "textarea"}, _LINE)
 _BREAKS |= dict.fromkeys(_SPACED, _PARAGRAPH)
 _BLOCK_DISPLAYS = {"block", "flex", "grid", "list-item", "table", "table-row"}
 _INDENTS = {"blockquote": "  ", "dd": "  "}
+# The Roman numerals and their subtractive pairs, by falling value.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 _OTHER_SPACES = re.compile(r"[\t\n\f]")
 _SPACE_RUNS = re.compile(r"  +")
 
@@ -38,7 +41,7 @@ class _Page:
         self._parts: list[str] = []
         self._owes_space = self._owes_blank_line = False
         self._indent = self._lead = ""
-        self._numbers: list[int | None] = []
+        self._lists: list[_Numbering | None] = []
 
     def add(self, nodes: list[Element | str], preformatted: bool = False) -> None:
         for node in nodes:
@@ -59,7 +62,7 @@ class _Page:
         tag, breaks = element.tag, _BREAKS.get(element.tag)
         if element.display.startswith("inline"):
             breaks = None
-        elif tag in LISTS and self._numbers or not breaks and element.display in _BLOCK_DISPLAYS:
+        elif tag in LISTS and self._lists or not breaks and element.display in _BLOCK_DISPLAYS:
             breaks = _LINE
         if breaks:
             self.end_line(breaks)
@@ -68,9 +71,9 @@ class _Page:
         elif tag == "table":
             self._table(element)
         elif tag in LISTS:
-            self._numbers.append(_number(element, "start", 1) if tag == "ol" else None)
+            self._lists.append(_Numbering(element) if tag == "ol" else None)
             self.add(element.children, element.preformatted)
-            self._numbers.pop()
+            self._lists.pop()
         elif breaks and (tag == "li" or tag in _INDENTS):
             self._indented(element, _INDENTS.get(tag) or self._marker(element))
         else:
@@ -79,11 +82,8 @@ class _Page:
             self.end_line(breaks)
 
     def _marker(self, item: Element) -> str:
-        if not self._numbers or self._numbers[-1] is None:
-            return "- "
-        number = _number(item, "value", self._numbers[-1])
-        self._numbers[-1] = number + 1
-        return f"{number}. "
+        is_numbered = self._lists and self._lists[-1]
+        return f"{self._lists[-1].label(item)}. " if is_numbered else "- "
 
     def _indented(self, element: Element, marker: str) -> None:
         """Put the marker before the element's first line, and as many spaces before the others."""
@@ -127,6 +127,42 @@ class _Page:
         self._owes_space = self._owes_blank_line = False
 
 
+class _Numbering:
+    """Counts the items of an ordered list, up or down, in digits, letters or Roman numerals."""
+
+    def __init__(self, items: Element) -> None:
+        self._type, self._step, first = items.attributes.get("type", "1"), 1, 1
+        if "reversed" in items.attributes:
+            self._step = -1
+            first = sum(isinstance(node, Element) and node.tag == "li" for node in items.children)
+        self._next = _number(items, "start", first)
+
+    def label(self, item: Element) -> str:
+        """The label of the next item. A number that the list's type can't spell is in digits."""
+        number = _number(item, "value", self._next)
+        self._next = number + self._step
+        if self._type in ("a", "A") and number > 0:
+            label = _in_letters(number)
+        elif self._type in ("i", "I") and 0 < number < 4000:
+            label = _in_roman(number)
+        else:
+            label = str(number)
+        return label.upper() if self._type.isupper() else label
+
+
+def _in_letters(number: int) -> str:
+    before, last = divmod(number - 1, len(ascii_lowercase))
+    return (_in_letters(before) if before else "") + ascii_lowercase[last]
+
+
+def _in_roman(number: int) -> str:
+    label = ""
+    for numeral, value in _ROMAN.items():
+        times, number = divmod(number, value)
+        label += numeral * times
+    return label
+
+
 class _Cell(NamedTuple):
     column: int
     span: int

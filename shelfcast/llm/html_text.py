@@ -13,8 +13,9 @@ def with_visible_text(pages: DataFrame) -> DataFrame:
     """Every row with the ``title`` and the visible ``text`` of its ``html``, without a shuffle.
 
     Paragraphs are set off by a blank line, list items get their bullet or number and an indent,
-    and table cells are aligned. Visibility follows tags, attributes and inline styles; style
-    sheets and scripts aren't run. Menus and footers are visible, so they stay.
+    and table cells are aligned. Visibility follows tags, attributes, inline styles and the simple
+    rules of earlier ``style`` elements. Nothing is fetched and no script is run. Menus, footers
+    and folded ``details`` stay.
 
     Broken markup is read much as a browser reads it. A null or empty page has an empty text and a
     null title. Each row is rendered on its own, so repeats stay. The two new columns replace equal

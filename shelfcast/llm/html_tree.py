@@ -5,6 +5,8 @@ from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
 
+from shelfcast.llm.html_style import StyleSheet, inline_style
+
 # Classes of elements, from the parsing and rendering sections of the HTML standard.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LISTS = {"dir", "menu", "ol", "ul"}
@@ -51,7 +53,6 @@ _MARKUP = re.compile(
 )
 _RAW_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 
 
@@ -60,9 +61,10 @@ class Element:
 
     __slots__ = ("tag", "attributes", "children", "display", "removed", "invisible", "preformatted")
 
-    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None") -> None:
+    def __init__(
+        self, tag: str, attributes: dict[str, str], style: dict[str, str], parent: "Element | None"
+    ) -> None:
         self.tag, self.attributes, self.children = tag, attributes, []
-        style = dict(_STYLE.findall(attributes["style"].lower())) if "style" in attributes else {}
         self.display = style.get("display", "none" if "hidden" in attributes else "")
         closed = tag == "dialog" and "open" not in attributes
         self.removed = self.display == "none" or tag in _UNSEEN or closed
@@ -112,7 +114,8 @@ class _Builder:
     """The stack of open elements. It is indexed by tag, so deep nesting slows nothing down."""
 
     def __init__(self) -> None:
-        self.root = Element("body", {}, None)
+        self.root = Element("body", {}, {}, None)
+        self._sheet = StyleSheet()
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
@@ -122,7 +125,9 @@ class _Builder:
 
     def text(self, text: str) -> None:
         parent = self._open[-1]
-        if not parent.removed:
+        if parent.tag == "style" and self.innermost(["template"]) < 0:
+            self._sheet.add(text, parent.attributes.get("media", ""))
+        elif not parent.removed:
             parent.children.append(" " if parent.invisible else text)
 
     def start(self, tag: str, attributes: str = "") -> bool:
@@ -138,8 +143,9 @@ class _Builder:
             self._end_within(["p"], ["#scope"])
 
         found = reversed(_ATTRIBUTE.findall(attributes))
-        parent = self._open[-1]
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in found}, parent)
+        parent, named = self._open[-1], {name.lower(): "".join(value) for name, *value in found}
+        style = self._sheet.style_of(tag, named) | inline_style(named)
+        element = Element(tag, named, style, parent)
         if len(self._open) > MAX_DEPTH:  # Deeper content moves up, so that layout may recurse.
             element.children = parent.children
             self._mark_edge(element)
@@ -202,4 +208,4 @@ class _Builder:
     def _mark_edge(element: Element) -> None:
         """Keep the line break at the edge of an element that is too deep for the tree."""
         if not element.removed and (element.tag in _KEYS or element.tag == "br"):
-            element.children.append(Element("div", {}, None))
+            element.children.append(Element("div", {}, {}, None))

@@ -29,6 +29,9 @@ CASES = {
         "<ol start=9><li>a<li hidden>x<li>b<li value=20>c<li>d",
         "9. a\n10. b\n20. c\n21. d",
     ),
+    "counting down": ("<ol reversed><li>a<li hidden>x<li>b<li>c", "3. a\n2. b\n1. c"),
+    "letters": ("<ol type=a start=26><li>x<li>y<li value=0>z", "z. x\naa. y\n0. z"),
+    "roman numerals": ("<ol type=I start=4><li>a<li value=1994>b", "IV. a\nMCMXCIV. b"),
     "empty items": ("<ul><li><li><ul><li>a</ul></ul>b", "- - a\n\nb"),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>q<br>r", "a\n  b\nc\n\n  q\n  r"),
     "preformatted": ("a<pre>\n b  <i>c  d</i>\n\ne</pre>f  g", "a\n\n b  c  d\n\ne\n\nf g"),
@@ -53,6 +56,24 @@ CASES = {
     "strays": ("<table>s<caption>c</caption><tr hidden><td>x<tr><td>a</table>", "s\nc\na"),
     "overlong cell": (f"<table><td>{'w' * 70}<td>a<tr><td>b<td>c", f"{'w' * 70}  a\nb{' ' * 61}c"),
 }
+STYLED = "<p id=top class='note wide:show'>a <b>b</b></p><div class=note>c</div><i>d</i>"
+SHEETS = {
+    "class": ("<style>.note { color: red; DISPLAY: none }</style>", "d"),
+    "tag and id": ("<style>@import 'x'; I, #top{display:none}</style>", "c"),
+    "tag with class": ("<style>div.note{display:none} .Note{display:none}</style>", "abd"),
+    "later rule": ("<style>i{display:none}</style><style>i{display:inline}</style>", "abcd"),
+    "specificity": ("<style>#top{display:block} .note{display:none}</style>", "abd"),
+    "important": ("<style>p{display:none !important} #top{display:block}</style>", "cd"),
+    "inherited": ("<style>p{visibility:hidden} b{visibility:visible}</style>", "bcd"),
+    "comment": ("<style>/* p{display:none} */ i{display:/**/none} /* b{</style>", "abc"),
+    "other media": ("<style media=print>p{display:none}</style>", "abcd"),
+    "conditions": ("<style>@media print{p{display:none}} i{display:none}</style>", "abc"),
+    "complex selectors": ("<style>div b, :is(a, p, :not(i)), []{display:none}</style>", "abcd"),
+    "might be shown": ("<style>.note{display:none} main > p:hover{display:block}</style>", "abd"),
+    "escapes": (r"<style>.note{display:none} @media x{.wide\:show{display:flex}}</style>", "abd"),
+    "inert": ("<template><style>p{display:none}</style></template>", "abcd"),
+    "broken": ("<style>}} {display:none} p{display:</style>", "abcd"),
+}
 TAGS = "p div b a li ul ol dd table tr td th tbody caption h1 pre br button option".split()
 
 
@@ -74,6 +95,24 @@ def test_rendering(html, expected):
     assert render(html)[1] == expected
 
 
+@pytest.mark.parametrize("sheet, visible", SHEETS.values(), ids=SHEETS)
+def test_style_sheets_hide_only_what_is_certain(sheet, visible):
+    assert "".join(render(sheet + STYLED)[1].split()) == visible
+
+
+def test_inline_styles_and_the_hidden_attribute_come_before_style_sheets():
+    sheet = "<style>b{display:none} p{display:block}</style>"
+    assert render(f"{sheet}<b style='display:inline'>a</b><p hidden>x")[1] == "a"
+
+
+def test_many_rules_and_elements_take_linear_time():
+    rules = "".join(f"p.c{n}{{display:none}} .a.c{n}{{display:none}}" for n in range(1, 20_000))
+    elements = "".join(f"<p class='a c{n}'>{n}" for n in range(20_000))
+    started = time.process_time()
+    assert render(f"<style>{rules}</style>{elements}")[1] == "0"
+    assert time.process_time() - started < 20
+
+
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(TAGS)), max_size=40))
 def test_no_text_is_lost_or_repeated_in_any_tag_soup(tags):
