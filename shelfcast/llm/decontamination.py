@@ -3,6 +3,10 @@
 A spaced seed is the hash of the words under the ones of a mask; the words under its zeros may
 differ. Seeds are taken at every position of the documents and of the benchmark and are joined.
 Each hit is then verified on the words around it. Everything is a DataFrame expression.
+
+Benchmarks repeat stock phrases, such as "which of the following is true". A seed that many items
+share is therefore joined together with an anchor, a rare word near it, so that a document with the
+phrase doesn't meet every one of these items.
 """
 
 from dataclasses import dataclass
@@ -12,12 +16,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.joins import Sieve
+from shelfcast.llm.intermediates import Intermediates
+from shelfcast.llm.joins import Sieve, join_totals
 from shelfcast.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # What stands beyond the ends of a document and of an item. The two never match.
 _OUTSIDE_DOCUMENT, _OUTSIDE_ITEM = 0, 1
+# The place, outside of every context, that stands for a seed on its own.
+_NO_ANCHOR = -1
 
 
 @dataclass(frozen=True)
@@ -27,10 +34,13 @@ class Seeding:
     The tolerance is whatever the masks are certain to find. With the defaults, an overlap is 13
     equal words among 16. An item shorter than the window has to appear whole, with a tolerance of
     its own. One shorter than every mask is too short to be evidence and never matches.
+
+    Seeds that the benchmark has more than ``crowd`` times get anchors. That changes no result.
     """
 
     masks: tuple[str, ...] = ("1110111", "111010000011")
     window: int = 16
+    crowd: int = 16
 
     def __post_init__(self) -> None:
         if not max(map(len, self.masks)) <= self.window <= 31:
@@ -62,15 +72,7 @@ def benchmark_overlaps(
     case, spacing and punctuation don't matter. Null and empty texts overlap nothing. Rows that
     share an id, null included, are reported together. Other columns are ignored.
     """
-    tests = _with_context(_seeds(benchmark, "item_id", _OUTSIDE_ITEM, seeding), seeding)
-    tests = tests.select(
-        "item_id", "seed", F.col("context").alias("expected"), _required(seeding).alias("required")
-    )
-    tests = materialize(tests.distinct(), "seeds")
-    seeds = Sieve(_seeds(docs, "doc_id", _OUTSIDE_DOCUMENT, seeding), tests, "seed").passed()
-    hits = _with_context(seeds, seeding).select("doc_id", "position", "seed", "context")
-
-    verified = _verify(hits.join(tests, "seed"), seeding)
+    verified = _verify(seed_hits(docs, benchmark, seeding), seeding)
     start, matched = F.col("position") - seeding.reach, F.col("matched")
     return verified.groupBy("doc_id", "item_id").agg(
         F.min(start + _highest_bit(matched.bitwiseAND(-matched))).alias("first_word"),
@@ -100,6 +102,60 @@ def without_contaminated(
     return sieve.rejected().unionByName(kept)
 
 
+def seed_hits(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
+    """The places to verify: a document's ``context`` beside the words ``expected`` by an item."""
+    tables = Intermediates(benchmark)
+    tests = _with_context(_seeds(benchmark, "item_id", _OUTSIDE_ITEM, seeding), seeding)
+    tests = tests.select("item_id", "seed", "context", _required(seeding).alias("required"))
+    tests = tables.store(tests.distinct(), "seeds")
+    keyed = _anchored(tests, seeding).withColumnRenamed("context", "expected")
+    keyed = tables.store(keyed, "anchors")
+
+    seeds = Sieve(_seeds(docs, "doc_id", _OUTSIDE_DOCUMENT, seeding), tests, "seed").passed()
+    hits = _with_context(seeds, seeding).select("doc_id", "position", "seed", "context")
+    hits = _with_keys(hits, F.lit([_NO_ANCHOR, *range(seeding.reach + seeding.window)]))
+    return Sieve(hits, keyed, "key").passed().join(keyed, "key")
+
+
+def _anchored(tests: DataFrame, seeding: Seeding) -> DataFrame:
+    """The benchmark's seeds under the keys of which every overlap is certain to have one.
+
+    If at most n words of a window may differ, then one of its n + 1 rarest words is equal.
+    """
+    counted = join_totals(tests, tests.groupBy("seed").count(), "seed")
+    is_crowded = F.col("count") > seeding.crowd
+    alone = _with_keys(counted.where(~is_crowded).drop("count"), F.lit([_NO_ANCHOR]))
+
+    def rarest_in_window(start: Column) -> Column:
+        inside = F.filter("places", lambda place: place.between(start, start + seeding.window - 1))
+        return F.slice(inside, 1, seeding.window - F.col("required") + 1)
+
+    anchors = F.flatten(F.transform(F.lit(list(range(seeding.reach + 1))), rarest_in_window))
+    anchors = F.filter(F.array_distinct(anchors), lambda p: F.get("context", p) != _OUTSIDE_ITEM)
+    crowded = _with_places_by_rarity(counted.where(is_crowded).drop("count"))
+    return alone.unionByName(_with_keys(crowded, anchors).drop("places"))
+
+
+def _with_places_by_rarity(tests: DataFrame) -> DataFrame:
+    """Add a context's ``places``, by how many contexts of its seed have the same word there.
+
+    Places outside of the item come first, since they are sure to differ.
+    """
+    words = tests.select("*", F.posexplode("context").alias("place", "word"))
+    words = words.withColumn("key", F.xxhash64("seed", "place", "word"))
+    uses = F.when(F.col("word") == _OUTSIDE_ITEM, 0).otherwise(F.col("count"))
+    ranked = F.sort_array(F.collect_list(F.struct(uses, "place")))
+    counted = join_totals(words, words.groupBy("key").count(), "key")
+    return counted.groupBy(*tests.columns).agg(ranked["place"].alias("places"))
+
+
+def _with_keys(seeds: DataFrame, places: Column) -> DataFrame:
+    """Replace the seed by one ``key`` for each of these places and the context's word there."""
+    placed = seeds.withColumn("place", F.explode(places))
+    key = F.xxhash64("seed", "place", F.get("context", F.col("place")))
+    return placed.withColumn("key", key).drop("seed", "place")
+
+
 def _seeds(texts: DataFrame, key: str, outside: int, seeding: Seeding) -> DataFrame:
     """A ``seed`` for each mask and ``position``, beside the text's padded ``words``.
 

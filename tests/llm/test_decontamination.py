@@ -5,12 +5,14 @@ import re
 from itertools import combinations
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfcast.llm import queries
 from shelfcast.llm.decontamination import (
     Seeding,
     benchmark_overlaps,
     contamination,
+    seed_hits,
     without_contaminated,
 )
 from tests.llm.corpus import prose, read_texts, replaced, text
@@ -42,7 +44,8 @@ def test_the_default_masks_find_any_three_replacements_among_sixteen_words(table
     assert (REQUIRED[16], REQUIRED[7], REQUIRED[6]) == (13, 7, 7)
 
 
-def test_overlaps_equal_those_of_all_alignments(table):
+@pytest.mark.parametrize("seeding", [Seeding(), Seeding(crowd=0)], ids=["plain", "anchored"])
+def test_overlaps_equal_those_of_all_alignments(table, seeding):
     draw = random.Random(2)
     items = [prose(n, length) for n, length in enumerate([5, 7, 9, 12, 14, 15, 16, 20, 40, 60])]
     docs = []
@@ -58,10 +61,25 @@ def test_overlaps_equal_those_of_all_alignments(table):
         if (overlap := overlap_by_all_alignments(words_of(doc), item))
     ]
     benchmark = table(enumerate(map(" ".join, items)), ITEMS)
-    assert sorted(benchmark_overlaps(table(enumerate(docs)), benchmark).collect()) == expected
+    found = benchmark_overlaps(table(enumerate(docs)), benchmark, seeding)
+    assert sorted(found.collect()) == expected
     assert 50 < len(expected) < 150
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(table):
+    phrase = text(0, 10)
+    benchmark = table([(n, f"{phrase} {text(1000 + n, 20)}") for n in range(200)], ITEMS)
+    docs = table((n, f"{text(2000 + n, 20)} {phrase} {text(3000 + n, 20)}") for n in range(200))
+    assert seed_hits(docs, benchmark).select("doc_id", "item_id").distinct().count() < 200 * 10
+
+
+def test_any_three_replacements_are_found_around_a_stock_phrase(table):
+    items = [prose(0, 12) + [f"own{n}x{place}" for place in range(4)] for n in range(40)]
+    docs = table(enumerate(replaced(items[7], places) for places in combinations(range(16), 3)))
+    found = benchmark_overlaps(docs, table(enumerate(map(" ".join, items)), ITEMS))
+    assert sorted(row[:2] for row in found.collect()) == [(n, 7) for n in range(560)]
+
+
 def test_odd_rows_and_clashing_columns(table):
     item, schema = text(1, 20), "doc_id long, text string, seed string"
     benchmark = table([(1, item), (1, item), (None, text(2, 20)), (3, None), (4, "")], ITEMS)
