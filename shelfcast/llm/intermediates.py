@@ -1,4 +1,4 @@
-"""Write a job's intermediate tables in no more files than their size warrants."""
+"""Write a job's intermediate tables and reports in no more files than their size warrants."""
 
 from math import ceil
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from shelfcast.sources.scratch import materialize
 
 DOCUMENTS_PER_TASK = 50_000
+REPORT_ROWS_PER_FILE = 5_000_000
 
 
 class Intermediates:
@@ -17,9 +18,21 @@ class Intermediates:
     """
 
     def __init__(self, documents: DataFrame) -> None:
-        cores = documents.sparkSession.sparkContext.defaultParallelism
-        self.tasks = max(cores, ceil(documents.count() / DOCUMENTS_PER_TASK))
+        self.tasks = _partitions(documents, DOCUMENTS_PER_TASK)
 
     def store(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Write the rows to shared scratch space and read them back."""
         return materialize(rows.coalesce(self.tasks), purpose)
+
+
+def compact_report(report: DataFrame, documents: DataFrame) -> DataFrame:
+    """Deal a report of a few bytes per document into partitions that make sizeable files.
+
+    This is a shuffle of its own, so the work that leads to the report keeps all of its tasks.
+    """
+    return report.repartition(_partitions(documents, REPORT_ROWS_PER_FILE))
+
+
+def _partitions(documents: DataFrame, per_partition: int) -> int:
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil(documents.count() / per_partition))

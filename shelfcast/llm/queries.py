@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import contamination
 from shelfcast.llm.html_text import with_visible_text
+from shelfcast.llm.intermediates import compact_report
 from shelfcast.llm.near_duplicates import near_duplicate_classes
 from shelfcast.llm.packing import cut_into_pieces, pack
 from shelfcast.llm.secret_scan import KINDS, with_secrets
@@ -96,7 +97,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and of how many items."""
     docs = read_table(spark, data_dir, "documents")
-    return contamination(docs, read_table(spark, data_dir, "benchmark"))
+    return compact_report(contamination(docs, read_table(spark, data_dir, "benchmark")), docs)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.llm.arrays import raw_bytes
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.intermediates import Intermediates
+from shelfcast.llm.intermediates import Intermediates, compact_report
 from shelfcast.llm.joins import Sieve, join_totals
 from shelfcast.llm.workers import SLICE_BYTES, text_of, text_udf
 
@@ -55,3 +55,11 @@ def test_texts_reach_python_whole_and_in_bounded_slices(spark, table):
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     docs = spark.sql("SELECT string(X'61FF62') AS text")
     assert docs.select(text_of()).first().text == "a\ufffdb"
+
+
+def test_a_small_report_keeps_its_rows_in_one_partition_per_core(spark):
+    report = spark.range(0, 1000, 1, 100)
+    compact = compact_report(report, report)
+    assert sorted(compact.collect()) == report.collect()
+    partitions = compact.selectExpr("spark_partition_id()").distinct().count()
+    assert partitions <= spark.sparkContext.defaultParallelism
