@@ -11,7 +11,8 @@ from unicodedata import combining, east_asian_width
 from shelfcast.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element
 
 MAX_COLUMN_WIDTH = 60
-_MAX_COLSPAN = 64
+# These keep the work and the padding in proportion to the markup. They cost no text.
+MAX_PADDING, _MAX_COLSPAN, _SPANNED_COLUMNS = 256, 64, 256
 _COLUMN_GAP = 2
 _LINE, _PARAGRAPH = 1, 2
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
@@ -183,16 +184,21 @@ def _rows(parent: Element, strays: list[Element | str]) -> Iterator[list[Element
 
 
 def _grid(rows: list[list[Element]]) -> Iterator[list[_Cell]]:
-    """Place each row's cells in the columns that no cell above reaches down into."""
+    """Place each row's cells in the columns that no cell above reaches down into.
+
+    Beyond the first ``_SPANNED_COLUMNS`` columns, a cell takes one column of one row.
+    """
     free_from: dict[int, int] = {}
     for number, row in enumerate(rows):
         cells, column = [], 0
         for cell in row:
             while free_from.get(column, 0) > number:
                 column += 1
-            span = min(max(_number(cell, "colspan", 1), 1), _MAX_COLSPAN)
-            below = number + (_number(cell, "rowspan", 1) or len(rows))
-            free_from.update(dict.fromkeys(range(column, column + span), below))
+            span = 1
+            if column < _SPANNED_COLUMNS:
+                span = min(max(_number(cell, "colspan", 1), 1), _MAX_COLSPAN)
+                below = number + (_number(cell, "rowspan", 1) or len(rows))
+                free_from.update(dict.fromkeys(range(column, column + span), below))
             lines = lay_out([cell])
             cells.append(_Cell(column, span, [line for line in lines if line]))
             column += span
@@ -200,7 +206,10 @@ def _grid(rows: list[list[Element]]) -> Iterator[list[_Cell]]:
 
 
 def _aligned(rows: list[list[Element]]) -> Iterator[str]:
-    """The lines of a table. A cell beyond ``MAX_COLUMN_WIDTH`` pushes only its own row aside."""
+    """The lines of a table. A cell beyond ``MAX_COLUMN_WIDTH`` pushes only its own row aside.
+
+    A stretch of empty cells takes at most ``MAX_PADDING`` spaces.
+    """
     grid = list(_grid(rows))
     widths: dict[int, int] = defaultdict(int)
     for cell in sorted((cell for row in grid for cell in row), key=lambda cell: cell.span):
@@ -212,7 +221,8 @@ def _aligned(rows: list[list[Element]]) -> Iterator[str]:
         lines, ends = defaultdict(list), defaultdict(int)
         for cell in row:
             for number, text in enumerate(cell.lines):
-                gap = max(starts[cell.column] - ends[number], _COLUMN_GAP if lines[number] else 0)
+                padding = min(starts[cell.column] - ends[number], MAX_PADDING)
+                gap = max(padding, _COLUMN_GAP if lines[number] else 0)
                 lines[number].append(" " * gap + text)
                 ends[number] += gap + _width(text)
         yield from map("".join, lines.values())

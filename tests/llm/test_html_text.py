@@ -127,6 +127,21 @@ def test_deep_nesting_keeps_all_text_in_linear_time(tags):
     assert time.process_time() - started < 20
 
 
+@pytest.mark.parametrize(
+    "cell, below", [("<td rowspan=0 colspan=64>x", "<tr><td>y"), ("<td>x", "y<br>")]
+)
+def test_a_huge_sparse_table_keeps_all_text_in_linear_time_and_space(cell, below):
+    html, started = f"<table><tr>{cell * 5000}{below * 5000}", time.process_time()
+    found = render(html)[1]
+    assert found.count("x") == found.count("y") == 5000
+    assert len(found) < 30 * len(html) and time.process_time() - started < 20
+
+
+def test_a_full_table_is_aligned_however_wide_it_is():
+    first, second = render(f"<table><tr>{'<td>xab' * 1000}<tr>{'<td>x' * 1000}")[1].split("\n")
+    assert first.replace("ab", "  ").rstrip() == second
+
+
 def test_odd_rows_and_clashing_columns(table, plan_of):
     page, long = "<title> A\n&amp; B </title>a", "<p>word " * 50_000
     rows = [(1, None, 0, 0), (2, "", 0, 0), (None, page, 0, 0), (None, page, 0, 0), (3, long, 0, 0)]
