@@ -6,6 +6,7 @@ Decoded bytes are held as Latin-1 text, so that one set of patterns serves texts
 import bz2
 import lzma
 import re
+import struct
 import zlib
 from binascii import a2b_base64
 from bisect import bisect_right
@@ -15,6 +16,8 @@ from dataclasses import dataclass
 from functools import partial
 from html import unescape
 from typing import NamedTuple
+from unicodedata import category, normalize
+from urllib.parse import unquote_plus
 
 Span = tuple[int, int]
 Decoded = tuple[str, Callable[[int, int], Span]]
@@ -23,14 +26,20 @@ EXPANSION = 8
 _BASE64 = re.compile(r"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*", re.ASCII)
 _URL_SAFE_LETTERS = str.maketrans("-_", "+/")
 _LINE_BREAK = re.compile(r"\r?\n")
-_PERCENT_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
+# Forms write a space as a plus. Unless it is beside an escaped ":" or "=", it may be base64.
+_PERCENT_ESCAPE = re.compile(r"%3[ADad]\+*|%[0-9A-Fa-f]{2}|\+(?=\+{0,40}%3[ADad])")
 _UNICODE_ESCAPE = re.compile(
     r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\}|[\\/\"'])"
 )
+# Full-width forms of ASCII, the no-break space, and characters that take no room.
+_LOOKALIKE = re.compile(r"[\uff01-\uff5e\u3000\xa0\xad\u200b-\u200d\u2060\ufeff]")
 _REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});")
 _UTF16 = re.compile(r"[ -~](?:\0[\t\n\r -~]){11,}+")
-# The first bytes of gzip, zlib, bzip2 and xz streams.
-_COMPRESSED = re.compile("\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\0")
+# The first bytes of gzip, zlib, bzip2 and xz streams, and the header of a deflated zip member.
+_COMPRESSED = re.compile(
+    "\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\0"
+    "|PK\x03\x04[\0-\xff]{4}\x08\0[\0-\xff]{20}"
+)
 _MEANINGFUL = re.compile(f"[\0 -~]{{12}}|{_COMPRESSED.pattern}")
 _CHUNK = 4096
 
@@ -104,13 +113,15 @@ class Layers:
 
     def _children(self, layer: Layer, stretch: _Stretch) -> Iterator[Layer]:
         decoders = {
-            "url": _unescaped_lines(layer.text, _PERCENT_ESCAPE, _character),
+            "url": _unescaped_lines(layer.text, _PERCENT_ESCAPE, _unquoted),
             "unicode": _unescaped_lines(layer.text, _UNICODE_ESCAPE, _character),
             "html": _unescaped_lines(layer.text, _REFERENCE, unescape),
             "utf-16": _narrowed(layer.text),
             "base64": _base64_runs(layer.text),
             "compressed": _inflated(layer.text, stretch.allowance + self._budget + 1),
         }
+        if layer.encoding in ("", "html"):  # Other layers can hold bytes in place of characters.
+            decoders["lookalike"] = _unescaped_lines(layer.text, _LOOKALIKE, _plain_form)
         for encoding, decoded in decoders.items():
             while not stretch.is_cut_short and (found := next(decoded, None)):
                 yield Layer(found[0], encoding, layer, found[1])
@@ -123,6 +134,14 @@ class Layers:
             self.unfinished.append((stretch.start, stretch.end))
 
 
+def _unquoted(escape: str) -> str:
+    return unquote_plus(escape, "latin-1")
+
+
+def _plain_form(character: str) -> str:
+    return "" if category(character) == "Cf" else normalize("NFKC", character)
+
+
 def _character(escape: str) -> str:
     digits = escape[1:].strip("xuU{}")
     return chr(int(digits, 16)) if digits.isalnum() else digits
@@ -183,24 +202,40 @@ def _base64_span(to_text: Callable[[int, int], Span], skipped: int, start: int,
 
 
 def _inflated(text: str, limit: int) -> Iterator[Decoded]:
-    """Each compressed stream, as far as it is sound. Its spans map to the whole stream."""
+    """Each compressed stream, as far as it is sound. Its spans map to the whole stream.
+
+    An error costs all that its chunk held, so a damaged stream is read again byte by byte. The two
+    bytes that start a zlib stream occur by chance too often for that.
+    """
     for header in _COMPRESSED.finditer(text):
-        inflater = _inflater(header[0])
-        content, end = bytearray(), header.start()
-        try:
-            while end < len(text) and len(content) < limit and not inflater.eof:
-                chunk = text[end : end + _CHUNK].encode("latin-1", "replace")
-                content += inflater.decompress(chunk, limit - len(content))
-                end += len(chunk) - len(inflater.unused_data)
-        except (zlib.error, lzma.LZMAError, OSError):
-            pass
+        content, end, is_sound = _inflate(header, limit, _CHUNK)
+        if not is_sound and len(header[0]) > 2:
+            content, end, _ = _inflate(header, limit, 1)
         if content:
             yield content.decode("latin-1"), lambda a, b, span=(header.start(), end): span
 
 
-def _inflater(header: str):
-    if header.startswith("BZh"):
-        return bz2.BZ2Decompressor()
-    if "7zXZ" in header:
-        return lzma.LZMADecompressor(memlimit=128 << 20)
-    return zlib.decompressobj(wbits=32 + zlib.MAX_WBITS)
+def _inflate(header: re.Match, limit: int, step: int) -> tuple[bytearray, int, bool]:
+    """Up to ``limit`` bytes of a stream, where reading ended, and whether it met no error."""
+    text, content = header.string, bytearray()
+    inflater, end = _inflater(header)
+    try:
+        while end < len(text) and len(content) < limit and not inflater.eof:
+            chunk = text[end : end + step].encode("latin-1", "replace")
+            content += inflater.decompress(chunk, limit - len(content))
+            end += len(chunk) - len(inflater.unused_data)
+    except (zlib.error, lzma.LZMAError, OSError):
+        return content, end, False
+    return content, end, True
+
+
+def _inflater(header: re.Match):
+    """The decompressor that a header calls for, and where its input starts."""
+    if header[0].startswith("PK"):
+        name_length, extra_length = struct.unpack("<HH", header[0][-4:].encode("latin-1"))
+        return zlib.decompressobj(wbits=-zlib.MAX_WBITS), header.end() + name_length + extra_length
+    if header[0].startswith("BZh"):
+        return bz2.BZ2Decompressor(), header.start()
+    if "7zXZ" in header[0]:
+        return lzma.LZMADecompressor(memlimit=128 << 20), header.start()
+    return zlib.decompressobj(wbits=32 + zlib.MAX_WBITS), header.start()

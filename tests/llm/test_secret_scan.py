@@ -3,11 +3,13 @@
 import base64
 import bz2
 import gzip
+import io
 import lzma
 import re
 import zlib
 from hashlib import sha256
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
+from zipfile import ZIP_DEFLATED, ZipFile, ZipInfo
 
 import pytest
 from hypothesis import given, settings
@@ -31,11 +33,20 @@ ENCODERS = {
     "zlib": lambda data: quote(zlib.compress(data)).encode(),
     "bzip2": lambda data: base64.b64encode(bz2.compress(data)),
     "xz": lambda data: base64.b64encode(lzma.compress(data, preset=0)),
+    "zip": lambda data: base64.b64encode(zipped(b"nothing here", data)),
 }
 NAMES = ["Token", "toKen", "ſecret", "api_key"]
 FRAGMENTS = [*NAMES, "AKIA", "A1B2C3D4", "abcdef012345", *" :=\"'é\n%😀"]
 
 
+def zipped(*members: bytes) -> bytes:
+    content = io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for number, member in enumerate(members):
+            archive.writestr(ZipInfo(f"{number}.env"), member, ZIP_DEFLATED)
+    return content.getvalue()
+
+
 def plain_spans(whole: str) -> list[tuple[str, int, int]]:
     name = "password|passwd|secret|token|api_?key"
     assigned = re.finditer(f"(?ai)({name})[\"']? *[:=] *[\"']?([a-z0-9+/_.=-]+)", whole)
@@ -74,6 +85,20 @@ def test_spans_map_to_the_encoded_secret_alone():
     assert (start, end, encodings[-1]) == (13 + 4, 13 + 32, "base64")
 
 
+def test_the_spaces_of_a_form_are_read_but_a_plus_in_the_secret_stays():
+    assert redact(quote_plus("password  =  made-up.value")) == "password++%3D++[REDACTED]"
+    assert redact(quote_plus(quote_plus("token: made-up"))) == "token%253A%2B[REDACTED]"
+    assert redact("token%3Dmade+up+value") == "token%3D[REDACTED]"
+
+
+def test_wide_and_invisible_characters_hide_nothing():
+    wide = "".join(chr(ord(letter) + 0xFEE0) for letter in ACCESS)
+    assert scan(f"é {wide} é") == ([("access", 2, 22, ["lookalike"])], True)
+    assert redact("to\u200bken\xa0= made\xad-up é") == "to\u200bken\xa0= [REDACTED] é"
+    assert redact("password:&nbsp;made-up") == "password:&nbsp;[REDACTED]"
+    assert scan("漢字，\u3000ｗｉｄｅ：\xa0soft\xadly") == ([], True)
+
+
 def test_depth_is_not_limited():
     blob = ASSIGNMENT
     for _ in range(20):
@@ -124,6 +149,11 @@ def test_a_damaged_stream_is_read_as_far_as_it_goes():
     assert scan("x^2 \x1f\x8b\x08 BZh91AY&SYxx &nosuch; \\U00110000 %zz") == ([], True)
 
 
+def test_a_wrong_checksum_hides_nothing():
+    damaged = gzip.compress(ASSIGNMENT, mtime=0)[:-8] + bytes(8)
+    assert [kind for kind, *_ in scan(base64.b64encode(damaged).decode())[0]] == ["assign"]
+
+
 def test_redaction_leaves_nothing_to_find():
     whole = f'token="{HEX}" é {ACCESS} {ENCODERS["gzip"](ASSIGNMENT).decode()}'
     assert redact(whole).rstrip("=") == 'token="[REDACTED]" é [REDACTED] [REDACTED]'
