@@ -94,12 +94,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seed
 def without_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()
 ) -> DataFrame:
-    """The rows whose id has no overlap, unchanged. Rows without an id share their verdict too."""
-    overlaps = benchmark_overlaps(docs, benchmark, seeding)
-    leaks = materialize(overlaps.select("doc_id").distinct(), "leaks")
+    """The rows whose text has no overlap, unchanged. Null and empty texts stay.
+
+    Each row is judged by its own text, also if its id is null or is shared with a leaking row.
+    """
+    digest = F.xxhash64(docs["text"])
+    texts = docs.select(F.struct("doc_id", digest.alias("digest")).alias("doc_id"), "text")
+    overlaps = benchmark_overlaps(texts, benchmark, seeding)
+    leaks = materialize(overlaps.select("doc_id.*").distinct(), "leaks")
+    is_leak = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (digest == leaks["digest"])
     sieve = Sieve(docs, leaks, "doc_id")
-    kept = sieve.passed().join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
-    return sieve.rejected().unionByName(kept)
+    return sieve.rejected().unionByName(sieve.passed().join(leaks, is_leak, "left_anti"))
 
 
 def seed_hits(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:

@@ -93,6 +93,14 @@ def test_odd_rows_and_clashing_columns(table):
     assert without_contaminated(table([], schema), benchmark).isEmpty()
 
 
+def test_a_clean_row_stays_beside_a_leaking_one_of_the_same_id(table):
+    clean = [(1, text(2), "x"), (1, None, "x"), (None, text(3), "x")]
+    leaking = [(1, text(1, 20), "x"), (None, text(1, 20), "x")]
+    docs = table(clean + leaking, "doc_id long, text string, digest string")
+    kept = without_contaminated(docs, table([(1, text(1, 20))], ITEMS)).collect()
+    assert len(kept) == 3 and set(kept) == set(clean)
+
+
 def test_realistic_tables_without_python(spark, sample_dir, plan_of):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
     items = [" ".join(words_of(item)) for item in items]
