@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row of an id that holds a benchmark passage. Null and empty texts hold none."""
+    """Drop each row with a benchmark passage, whatever its id. Null and empty texts hold none."""
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
