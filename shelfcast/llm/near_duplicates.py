@@ -87,15 +87,25 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
 
 
 def without_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One unchanged row of each class, one with its smallest id. Rows without an id stay."""
+    """One unchanged row of each class, one with its smallest id. Rows without an id stay.
+
+    Of several rows with that id, the one with the longest text stays. A hash of the row breaks
+    ties, so the choice depends neither on the order of the rows nor on repeated tasks.
+    """
     classes = near_duplicate_classes(docs, matching)
     shared = materialize(classes.where("class_size > 1"), "classes")
     sieve = Sieve(docs.where(F.isnotnull("doc_id")), shared, "doc_id")
     kept = sieve.passed().join(shared.where("doc_id != class_id"), "doc_id", "left_anti")
-    unique = sieve.rejected().unionByName(kept.dropDuplicates(["doc_id"]))
+    unique = sieve.rejected().unionByName(_longest_per_id(kept))
     return unique.unionByName(docs.where(F.isnull("doc_id")))
 
 
+def _longest_per_id(docs: DataFrame) -> DataFrame:
+    row = F.struct("*")
+    longest = F.max_by(row, F.struct(F.length("text"), F.xxhash64(F.to_json(row))))
+    return docs.groupBy("doc_id").agg(longest.alias("row")).select("row.*")
+
+
 def _sketch(matching: Matching, texts: pa.Array) -> pa.StructArray:
     bags = shingle_bags(texts, matching.shingle_words)
     contents = [

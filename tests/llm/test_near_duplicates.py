@@ -88,6 +88,15 @@ def test_one_of_each_class_stays_among_odd_rows(table):
     assert kept.orderBy("doc_id").collect() == [rows[place] for place in (6, 0, 3, 5, 7, 9)]
 
 
+def test_the_row_that_stays_for_a_repeated_id_does_not_depend_on_row_order(table):
+    rows = [(1, "a", {}), (1, "b c", {"k": 1}), (1, "b c", {"k": 2}), (1, None, None)]
+    schema = "doc_id long, text string, row map<string, int>"
+    first, second = (
+        without_near_duplicates(table(each, schema)).collect() for each in (rows, rows[::-1])
+    )
+    assert first == second and [row.text for row in first] == ["b c"]
+
+
 def test_a_row_that_is_repeated_very_often_is_compared_once(table):
     rows = [(1, text(1))] * 30_000 + [(2, replaced(prose(1, 100), {50}))]
     assert sorted(near_duplicate_classes(table(rows)).collect()) == [(1, 1, 30_001), (2, 1, 30_001)]
