@@ -1,86 +1,113 @@
-"""Interpolated Kneser-Ney bigram models for several classes with one shared backoff."""
+"""A toxic and an ordinary interpolated Kneser-Ney bigram model, over all words, in Spark tables.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+Bigrams back off to the continuation counts of words, those to the continuation counts of stems,
+and those to an even distribution. The classes share the weight of each backoff. They differ in how
+they divide the rest, which is by their smoothed shares of every discounted count.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import find_sorted
+from shelfcast.llm.intermediates import Intermediates
+from shelfcast.llm.joins import join_totals
+from shelfcast.llm.vocabulary import CLASSES
 
 DISCOUNT = 0.75
-# The term that stands for all words outside the vocabulary.
-UNKNOWN = 0
+# A share starts from the share of the level below, as if that had been seen in this many texts.
+PRIOR_TEXTS = 10
 
 
-@dataclass(frozen=True)
-class BigramModel:
-    """P(term | previous) = direct[previous, term] + backoff[previous] * continuation[term].
+class BigramModels(NamedTuple):
+    """Each level's ``key`` and ``uses``, with ``p_toxic`` and ``p_ordinary``, its probabilities.
 
-    ``bigrams`` holds the sorted codes ``previous * size + term`` of the entries of ``direct``.
-    A predecessor that the class never had is unknown to it, which ``contexts`` maps it to.
+    ``lower_toxic`` and ``lower_ordinary`` are those of the level below. What a level has never
+    seen has its lower probability times the ``backoff`` of its context.
     """
 
-    contexts: np.ndarray
-    bigrams: np.ndarray
-    direct: np.ndarray
-    backoff: np.ndarray
-    continuation: np.ndarray
+    stems: DataFrame
+    words: DataFrame
+    bigrams: DataFrame
+
+    def weights(self) -> DataFrame:
+        """A ``weight`` for each ``key``: what it adds to the log ratio of the level below.
+
+        The log-likelihood ratio of a word after its predecessor is then the sum of the weights of
+        its stem, itself and the bigram. One that was never seen adds nothing.
+        """
+        ratio = F.expr("ln(p_toxic / p_ordinary) - ln(lower_toxic / lower_ordinary)")
+        stems, words, bigrams = (each.select("key", "uses", ratio.alias("weight")) for each in self)
+        return stems.union(words).union(bigrams)
+
+
+def fit_bigram_models(counts: DataFrame, tables: Intermediates) -> BigramModels:
+    """The models of rows like those of ``count_terms``, with counts ``toxic`` and ``ordinary``."""
+    counts = counts.withColumn("uses", F.col("toxic") + F.col("ordinary")).where("uses > 0")
+    is_word = F.isnull("previous")
+    words = counts.groupBy(F.col("term").alias("key")).agg(
+        F.max("stem").alias("stem"),
+        F.count_if(~is_word).alias("n"),
+        *(F.sum(F.when(is_word, F.col(name))).alias(name) for name in ("toxic", "uses")),
+    )
+    words = tables.store(words, "words")
 
-    def probabilities(self, previous: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """The probability of each term after its predecessor. It is never zero."""
-        previous = self.contexts[previous]
-        places = find_sorted(self.bigrams, previous * len(self.backoff) + terms)
-        probabilities = self.backoff[previous] * self.continuation[terms]
-        probabilities[places >= 0] += self.direct[places[places >= 0]]
-        return probabilities
+    stems = words.groupBy(F.col("stem").alias("key")).agg(
+        F.count("*").alias("forms"), *(F.sum(name).alias(name) for name in ("n", "toxic", "uses"))
+    )
+    overall = stems.selectExpr("try_divide(sum(toxic), sum(uses))", "1 / (count(*) + 1)")
+    prior, even = overall.first()
+    lowest = {"prior": F.lit(prior or 0.0)} | {f"lower_{name}": F.lit(even) for name in CLASSES}
+    stems = _without_context(stems.withColumns(lowest))
 
+    # A stem's probability is divided evenly among its known words and an unknown one.
+    words = join_totals(words, _as_lower(stems, "stem", F.col("forms") + 1), "stem")
+    words = tables.store(_without_context(words), "continuations")
 
-def fit_bigram_models(
-    counts: DataFrame, classes: Sequence[str], size: int, max_bigrams: int
-) -> list[BigramModel]:
-    """One model per class, from ``previous``, ``term`` and a column of counts for each class.
+    bigrams = counts.where(~is_word).withColumn("n", F.col("uses"))
+    bigrams = _with_share(bigrams.join(_as_lower(words, "term", F.lit(1)), "term"))
+    totals = bigrams.groupBy("previous").agg(*_totals())
+    return BigramModels(stems, words, _interpolated(join_totals(bigrams, totals, "previous")))
 
-    Terms are numbered below ``size``. A class backs off from its bigrams to its own continuation
-    counts, and from these to the continuation counts of all classes together. So an expression
-    that one class has never seen is judged by how it is used in general.
 
-    Spark takes all totals from all bigrams. The models then store the ``max_bigrams`` most
-    frequent ones; the probability of the others moves to the backoff, so each still sums to one.
+def _as_lower(level: DataFrame, key: str, parts: Column) -> DataFrame:
+    lower = ((F.col(f"p_{name}") / parts).alias(f"lower_{name}") for name in CLASSES)
+    return level.select(F.col("key").alias(key), F.col("share").alias("prior"), *lower)
+
+
+def _with_share(rows: DataFrame) -> DataFrame:
+    """Add the toxic ``share``, which moves from the ``prior`` towards the observed one.
+
+    Topics, languages and chance shift nearly every word a little, which would add up to more than
+    the few words that matter. So the shift is cubed, relative to the largest one possible.
     """
-    counts = counts.groupBy("previous", "term").agg(*(F.sum(c).alias(c) for c in classes))
-    totals = counts.groupBy("previous").agg(*(F.sum(c).alias(c) for c in classes)).toArrow()
-    seen_after = [F.count_if(F.col(c) > 0).alias(c) for c in classes]
-    contexts = counts.groupBy("term").agg(F.count("*").alias("shared"), *seen_after).toArrow()
-    frequent = counts.orderBy(sum(map(F.col, classes)).desc(), "previous", "term")
-    kept = frequent.limit(max_bigrams).toArrow()
-    kept = kept.sort_by([("previous", "ascending"), ("term", "ascending")])
-    previous = kept["previous"].to_numpy()
-    bigrams = previous * size + kept["term"].to_numpy()
-
-    shared = _by_term(contexts, "term", "shared", size) + 1
-    shared /= shared.sum()
-
-    def model_of(name: str) -> BigramModel:
-        own = _by_term(contexts, "term", name, size)
-        continuation = _discounted(own, own.sum())
-        continuation += (1 - continuation.sum()) * shared
-        uses = _by_term(totals, "previous", name, size)
-        direct = _discounted(kept[name].to_numpy(), uses[previous])
-        backoff = 1 - np.bincount(previous, direct, size)
-        known = np.where(uses > 0, np.arange(size), UNKNOWN)
-        return BigramModel(known, bigrams, direct, backoff, continuation)
-
-    return [model_of(name) for name in classes]
-
-
-def _discounted(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    return np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)
-
-
-def _by_term(table: pa.Table, index: str, value: str, size: int) -> np.ndarray:
-    values = np.zeros(size)
-    values[table[index].to_numpy()] = table[value].to_numpy()
-    return values
+    prior, uses = F.col("prior"), F.col("uses")
+    shift = (F.col("toxic") - prior * uses) / (uses + PRIOR_TEXTS)
+    relative = shift / F.greatest(prior, 1 - prior)
+    return rows.withColumn("share", prior + shift * relative * relative)
+
+
+def _discounted(name: str) -> Column:
+    return (F.col("n") - DISCOUNT) * (F.col("share") if name == "toxic" else 1 - F.col("share"))
+
+
+def _totals() -> list[Column]:
+    backoff = (DISCOUNT * F.count("*") / F.sum("n")).alias("backoff")
+    return [backoff, *(F.sum(_discounted(name)).alias(f"all_{name}") for name in CLASSES)]
+
+
+def _without_context(rows: DataFrame) -> DataFrame:
+    rows = _with_share(rows)
+    totals = rows.agg(*_totals()).first().asDict()
+    return _interpolated(rows.withColumns({k: F.lit(v).cast("double") for k, v in totals.items()}))
+
+
+def _interpolated(rows: DataFrame) -> DataFrame:
+    """Add the probabilities. A class without any text has those of the level below."""
+
+    def probability(name: str) -> Column:
+        lower, backoff = F.col(f"lower_{name}"), F.col("backoff")
+        direct = F.coalesce(F.try_divide(_discounted(name), F.col(f"all_{name}")), lower)
+        return (1 - backoff) * direct + backoff * lower
+
+    return rows.withColumns({f"p_{name}": probability(name) for name in CLASSES})

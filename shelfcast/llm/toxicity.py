@@ -5,147 +5,126 @@ fit that curve, each half of the training texts is scored by models that counted
 """
 
 from dataclasses import dataclass
+from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.llm.calibration import Curve, fit_curve
 from shelfcast.llm.intermediates import Intermediates
-from shelfcast.llm.joins import join_few
-from shelfcast.llm.kneser_ney import BigramModel, fit_bigram_models
-from shelfcast.llm.vocabulary import (
-    CLASS_COUNTS,
-    CLASSES,
-    Vocabulary,
-    choose_vocabulary,
-    class_counts,
-)
-from shelfcast.llm.workers import map_texts, text_of, text_udf
+from shelfcast.llm.joins import Sieve, join_few, join_totals
+from shelfcast.llm.kneser_ney import fit_bigram_models
+from shelfcast.llm.text_weights import TextWeights
+from shelfcast.llm.vocabulary import CLASSES, count_terms
+from shelfcast.llm.workers import text_of
+from shelfcast.sources.scratch import materialize
 
 REJECT_FROM = 0.5
 # Ratios are calibrated on a grid of this step within this limit, which has 10,001 points.
 _RATIO_STEP, _RATIO_LIMIT = 0.001, 5
 
 
-@dataclass(frozen=True)
-class ClassModels:
-    """The two language models and the terms that they share."""
-
-    vocabulary: Vocabulary
-    toxic: BigramModel
-    ordinary: BigramModel
-
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per word; NaN for a text without words."""
-        previous, terms, owners = self.vocabulary.bigrams(texts)
-        toxic, ordinary = (m.probabilities(previous, terms) for m in (self.toxic, self.ordinary))
-        totals = np.bincount(owners, np.log(toxic / ordinary), len(texts))
-        lengths = np.bincount(owners, minlength=len(texts))
-        return np.divide(totals, lengths, out=np.full(len(texts), np.nan), where=lengths > 0)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The language models with the curve that turns their ratio into a probability."""
+    """The log ratios of the language models, and the curve that turns them into a probability."""
 
-    models: ClassModels
+    ratios: TextWeights
     curve: Curve
 
-    def score(self, spark: SparkSession, text: str = "text") -> Column:
-        """The probability that the whole text is toxic; 0 if it is null or has no words."""
-        shared = spark.sparkContext.broadcast(self)
-        scored = text_udf(spark, lambda texts: shared.value.probabilities(texts), "double")
-        return scored(text_of(text))
+    def scores(self, docs: DataFrame) -> DataFrame:
+        """The ``digest`` and the ``score`` of each distinct text."""
+        means = self.ratios.means(docs.select(_digest().alias("digest"), text_of()))
+        return means.select("digest", self.probability(F.col("mean")).alias("score"))
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The scores of one batch."""
-        return np.nan_to_num(self.curve.probabilities(self.models.log_ratios(texts)), nan=0.0)
+    def probability(self, ratio: Column) -> Column:
+        """The probability that a text of this ratio is toxic; 0 for a text without a ratio."""
+        margin = self.curve.slope * ratio + self.curve.intercept
+        return F.coalesce((1 + F.tanh(margin / 2)) / 2, F.lit(0.0))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_terms: int = 50_000, max_bigrams: int = 250_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_common: int = 250_000) -> ToxicityModel:
     """Learn from all ``docs`` (doc_id, text) that have a row in ``labels`` (doc_id, toxic).
 
     Null ids and labels other than 0 and 1 are ignored. Equal texts count once, as toxic if any of
     their labels says so. Without any toxic example, all scores are 0.
 
-    ``max_terms`` and ``max_bigrams`` bound the model, which is all that is collected and
-    broadcast. They don't limit what is counted.
+    The model holds every word and bigram. The most frequent, at most ``max_common``, are joined to
+    texts by broadcast and the others by a shuffle, so that number changes no score.
     """
     spark, tables = docs.sparkSession, Intermediates(labels)
     examples = tables.store(_examples(docs, labels, tables), "examples")
-    vocabulary = choose_vocabulary(examples, max_terms)
-    counts = tables.store(_bigram_counts(examples, vocabulary), "bigrams")
+    counts = tables.store(count_terms(examples, tables), "bigrams")
 
-    def fit(rows: DataFrame) -> ClassModels:
-        models = fit_bigram_models(rows, CLASSES, vocabulary.size, max_bigrams)
-        return ClassModels(vocabulary, *models)
+    def fit(halves: list[int]) -> TextWeights:
+        summed = {name: sum(F.col(f"{name}_{half}") for half in halves) for name in CLASSES}
+        models = fit_bigram_models(counts.withColumns(summed), tables)
+        return TextWeights(models.weights(), tables, max_common)
 
-    parts = [counts, counts.where("half != 0"), counts.where("half != 1")]
-    whole, *without_half = map_concurrently(spark, fit, parts)
+    whole, *without_half = map_concurrently(spark, fit, [[0, 1], [1], [0]])
     return ToxicityModel(whole, _calibrate(examples, without_half))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every row with its ``score`` and ``predicted`` (0 or 1), which replace equal names."""
-    scored = docs.withColumn("score", model.score(docs.sparkSession))
+    """Every row with its ``score`` and ``predicted`` (0 or 1), which replace equal names.
+
+    The score is the probability that the whole text is toxic; 0 if it is null or has no words.
+    """
+    if model.ratios.all_broadcast:
+        scored = docs.withColumn("score", _broadcast_score(model))
+    else:
+        key, score = _spare_name(), _spare_name()
+        scores = model.scores(docs).toDF(key, score)
+        scored = join_totals(docs.withColumn(key, _digest()), scores, key, "left")
+        scored = scored.withColumn("score", F.col(score)).drop(key, score)
     return scored.withColumn("predicted", (F.col("score") >= REJECT_FROM).cast("int"))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that aren't predicted toxic, unchanged. Null and empty texts stay."""
-    return docs.where(model.score(docs.sparkSession) < REJECT_FROM)
+    if model.ratios.all_broadcast:
+        return docs.where(_broadcast_score(model) < REJECT_FROM)
+    key = _spare_name()
+    toxic = model.scores(docs).where(F.col("score") >= REJECT_FROM)
+    toxic = materialize(toxic.select(F.col("digest").alias(key)), "toxic")
+    sieve = Sieve(docs.withColumn(key, _digest()), toxic, key)
+    return sieve.rejected().unionByName(sieve.passed().join(toxic, key, "left_anti")).drop(key)
+
+
+def _broadcast_score(model: ToxicityModel) -> Column:
+    return model.probability(model.ratios.broadcast_mean(text_of()))
+
+
+def _digest() -> Column:
+    return F.xxhash64(text_of())
+
+
+def _spare_name() -> str:
+    return f"column_{uuid4().hex}"
 
 
 def _examples(docs: DataFrame, labels: DataFrame, tables: Intermediates) -> DataFrame:
-    """Each labelled ``text`` once, with its ``label`` and its ``half``. Only those are shuffled."""
+    """Each labelled ``text`` once, with its digest, label and half. Only those are shuffled."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    digests = docs.select("doc_id", F.xxhash64(text_of()).alias("digest")).join(labels, "doc_id")
+    digests = docs.select("doc_id", _digest().alias("digest")).join(labels, "doc_id")
     chosen = digests.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.max("toxic").alias("label")
     )
     texts = join_few(docs.select("doc_id", text_of()), tables.store(chosen, "labels"), "doc_id")
     distinct = texts.where(F.xxhash64("text") == F.col("digest")).distinct()
-    return distinct.select("text", "label", F.pmod("digest", F.lit(2)).alias("half"))
-
-
-def _bigram_counts(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    shape = (2, vocabulary.size, vocabulary.size)
-
-    def count(texts: pa.Array, batch: pa.RecordBatch) -> dict:
-        previous, terms, owners = vocabulary.bigrams(texts)
-        keys = np.ravel_multi_index((batch["half"].to_numpy()[owners], previous, terms), shape)
-        keys, codes = np.unique(keys, return_inverse=True)
-        columns = dict(zip(("half", "previous", "term"), np.unravel_index(keys, shape)))
-        return columns | class_counts(codes, batch["label"].to_numpy()[owners], len(keys))
+    return distinct.select("digest", "text", "label", F.pmod("digest", F.lit(2)).alias("half"))
 
-    schema = f"half long, previous long, term long, {CLASS_COUNTS}"
-    return _summed(map_texts(examples, count, schema), "half", "previous", "term")
 
-
-def _calibrate(examples: DataFrame, without_half: list[ClassModels]) -> Curve:
+def _calibrate(examples: DataFrame, without_half: list[TextWeights]) -> Curve:
     """Fit the curve to the histogram of ratios, with each half scored by the other's models."""
-    shared = examples.sparkSession.sparkContext.broadcast(without_half)
-
-    def histogram(texts: pa.Array, batch: pa.RecordBatch) -> dict:
-        ratios = np.empty(len(texts))
-        for half, models in enumerate(shared.value):
-            unseen = batch["half"].to_numpy() == half
-            ratios[unseen] = models.log_ratios(texts.filter(unseen))
-        has_words = ~np.isnan(ratios)
-        steps = np.rint(ratios[has_words].clip(-_RATIO_LIMIT, _RATIO_LIMIT) / _RATIO_STEP)
-        labels = batch["label"].to_numpy()[has_words]
-        return {"step": steps.astype(np.int64), "toxic": labels, "ordinary": 1 - labels}
-
-    steps = map_texts(examples, histogram, f"step long, {CLASS_COUNTS}")
-    grid = _summed(steps, "step").toArrow().sort_by("step")
-    step, toxic, ordinary = (column.to_numpy() for column in grid.columns)
+    first, second = (
+        ratios.means(examples.where(F.col("half") == half))
+        for half, ratios in enumerate(without_half)
+    )
+    scored = first.union(second).dropna().join(examples.select("digest", "label"), "digest")
+    limited = F.greatest(F.least("mean", F.lit(_RATIO_LIMIT)), F.lit(-_RATIO_LIMIT))
+    grid = scored.groupBy(F.rint(limited / _RATIO_STEP).cast("long").alias("step")).agg(
+        F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    )
+    step, toxic, ordinary = (column.to_numpy() for column in grid.toArrow().sort_by("step").columns)
     return fit_curve(step * _RATIO_STEP, toxic, ordinary)
-
-
-def _summed(counts: DataFrame, *key: str) -> DataFrame:
-    return counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in CLASSES))

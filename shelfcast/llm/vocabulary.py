@@ -1,131 +1,108 @@
-"""Choose the terms that tell toxic texts from ordinary ones, and read texts as chains of them.
+"""Read texts as chains of hashed words, and count the texts of each class that hold them."""
 
-A term is a word or a stem, whichever tells more, that the classes use at clearly different rates.
-All other words are one unknown term. Without this, chance differences among millions of rare words
-would drown the few that matter.
-"""
-
-import math
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import find_sorted, hash_strings, mix, spread
-from shelfcast.llm.kneser_ney import UNKNOWN
+from shelfcast.llm.arrays import HASH_STEP, hash_strings, mix, offsets_of, spread
+from shelfcast.llm.intermediates import Intermediates
+from shelfcast.llm.joins import join_few
 from shelfcast.llm.words import bare_words
 from shelfcast.llm.workers import map_texts
 
 CLASSES = ("toxic", "ordinary")
-CLASS_COUNTS = "toxic long, ordinary long"
 STEM_LETTERS = 4
-# One class must have a term in at least this many times the other's share of texts.
-MIN_RATIO = 3
+# What stands before the first word of a text.
+START = 0
+# A shared run of this many bigrams is longer than a stock phrase or a sentence, so it was copied.
+PASSAGE_BIGRAMS = 32
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The sorted hashes of the terms, which are numbered from 1."""
+class Chain(NamedTuple):
+    """For every word of a batch: its text, and its hashes, signed as Spark needs them."""
 
-    hashes: np.ndarray
+    owners: np.ndarray
+    previous: np.ndarray
+    terms: np.ndarray
+    stems: np.ndarray
+    bigrams: np.ndarray
 
-    @property
-    def size(self) -> int:
-        """The number of terms, with the unknown one."""
-        return len(self.hashes) + 1
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every word: the term before it, its own term and the index of its text."""
-        words = bare_words(texts)
-        as_word, as_stem = (find_sorted(self.hashes, h) + 1 for h in _term_hashes(words.distinct))
-        terms = np.where(as_word != UNKNOWN, as_word, as_stem)[words.codes]
-        starts_text = np.diff(words.owners, prepend=-1) != 0
-        return np.where(starts_text, UNKNOWN, np.roll(terms, 1)), terms, words.owners
+def read_chain(texts: pa.Array) -> Chain:
+    """All words of the texts in reading order."""
+    words = bare_words(texts)
+    terms = hash_strings(words.distinct)[words.codes]
+    stems = mix(hash_strings(pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS)))
+    previous = np.roll(terms, 1)
+    previous[np.diff(words.owners, prepend=-1) != 0] = START
+    hashes = previous, terms, stems[words.codes], mix(mix(previous + HASH_STEP) + terms)
+    return Chain(words.owners, *(each.view(np.int64) for each in hashes))
 
 
-def choose_vocabulary(examples: DataFrame, max_terms: int) -> Vocabulary:
-    """The most telling terms in all rows with a ``text`` and a ``label``, 1 for toxic.
+def count_terms(examples: DataFrame, tables: Intermediates) -> DataFrame:
+    """How many ``examples`` (digest, text, label, half) hold each word and each bigram.
 
-    A term's share of texts must differ much between the classes, and not just by chance.
+    The counts are ``toxic_0``, ``toxic_1``, ``ordinary_0`` and ``ordinary_1``, by half. All rows
+    have a ``key`` and a ``term``; a word's also has its ``stem``, and a bigram's its ``previous``.
+    A passage that texts of one class share counts in only one of them.
     """
-    sizes = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)")
-    all_toxic, all_ordinary = sizes.first()
-    toxic, ordinary = map(F.col, CLASSES)
-    shares = toxic * all_ordinary, ordinary * all_toxic
-    gain = (
-        _log_likelihood(toxic, ordinary)
-        + _log_likelihood(all_toxic - toxic, all_ordinary - ordinary)
-        - _log_likelihood(F.lit(all_toxic), F.lit(all_ordinary))
+    marked = examples.join(_copied_places(examples, tables), "digest", "left")
+    schema = "key long, previous long, term long, stem long, label int, half long"
+    counts = (
+        F.count_if((F.col("label") == label) & (F.col("half") == half)).alias(f"{name}_{half}")
+        for name, label in zip(CLASSES, (1, 0))
+        for half in (0, 1)
     )
-    differing = _term_evidence(examples).where(F.greatest(*shares) >= MIN_RATIO * F.least(*shares))
-    terms = differing.select("term", "stem", gain.alias("gain"))
-    # More texts bring more words that differ by chance, so the bar rises with their number.
-    telling = terms.where(F.col("gain") > math.log1p(all_toxic + all_ordinary))
-    best = telling.orderBy(F.desc("gain"), "term").limit(max_terms).collect()
-    gains = {row.term: row.gain for row in best}
-    kept = [row.term for row in best if row.term == row.stem or row.gain > gains.get(row.stem, 0)]
-    return Vocabulary(np.sort(np.array(kept, np.int64)))
-
-
-def class_counts(codes: np.ndarray, labels: np.ndarray, size: int) -> dict:
-    """The columns of ``CLASS_COUNTS``: how often each code below ``size`` has each label."""
-    return {
-        "toxic": np.bincount(codes[labels == 1], minlength=size),
-        "ordinary": np.bincount(codes[labels == 0], minlength=size),
-    }
-
-
-def _term_evidence(examples: DataFrame) -> DataFrame:
-    """How many independent texts of each class have each term.
-
-    A term that many texts have in only a few contexts comes from a copied passage. As in
-    continuation counts, it then counts once per context.
-    """
-    schema = f"term long, stem long, {CLASS_COUNTS}, toxic_contexts long, ordinary_contexts long"
+    return map_texts(marked, _uses, schema).groupBy("key", "previous", "term", "stem").agg(*counts)
 
-    def evidence(name: str) -> Column:
-        contexts = F.bit_count(F.bit_or(f"{name}_contexts"))
-        estimate = F.round(-64 * F.log(1 - contexts / 64))  # Null once the bitmap is full.
-        return F.least(F.sum(name), estimate).alias(name)
 
-    uses = map_texts(examples, _term_uses, schema)
-    return uses.groupBy("term", "stem").agg(*map(evidence, CLASSES))
-
-
-def _term_uses(texts: pa.Array, batch: pa.RecordBatch) -> dict:
-    """For each word and stem, by class: the texts that it occurs in, and a bitmap of its contexts.
-
-    A context is the two words before it, hashed to one of 64 bits.
-    """
-    words = bare_words(texts)
-    wholes, stems = _term_hashes(words.distinct)
-    terms, firsts, codes = np.unique([wholes, stems], return_index=True, return_inverse=True)
-    codes, labels = codes.reshape(2, -1)[:, words.codes], batch["label"].to_numpy()
-
-    uses = np.sort((codes * len(texts) + words.owners).ravel())
-    used, owners = np.divmod(uses[np.diff(uses, prepend=-1) != 0], len(texts))
-    columns = class_counts(used, labels[owners], len(terms))
-
-    in_order = wholes[words.codes]
-    bits = 1 << ((np.roll(in_order, 1) + 3 * np.roll(in_order, 2)) & 63)
-    _, place_in_text = spread(np.bincount(words.owners))
-    bits[place_in_text < 2] = 1
-    contexts = np.zeros((2, len(terms)), np.int64)
-    for term in codes:
-        np.bitwise_or.at(contexts.ravel(), labels[words.owners] * len(terms) + term, bits)
-    columns["ordinary_contexts"], columns["toxic_contexts"] = contexts
-    return columns | {"term": terms, "stem": np.tile(stems, 2)[firsts]}
-
-
-def _term_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words and of their stems, signed as Spark needs them."""
-    stems = mix(hash_strings(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)))
-    return hash_strings(words).view(np.int64), stems.view(np.int64)
-
-
-def _log_likelihood(*counts: Column) -> Column:
-    """The log-likelihood of class counts under their own proportions."""
-    return sum(F.when(n > 0, n * F.log(F.try_divide(n, sum(counts)))).otherwise(0) for n in counts)
+def _copied_places(examples: DataFrame, tables: Intermediates) -> DataFrame:
+    """For each ``digest``, where the passages start that another text of its class counts."""
+    passages = map_texts(examples, _passages, "passage long, digest long, place long")
+    holders = passages.groupBy("passage").agg(
+        F.min("digest").alias("lowest"), F.max("digest").alias("highest")
+    )
+    shared = tables.store(holders.where("lowest != highest").drop("highest"), "passages")
+    copies = join_few(passages, shared, "passage").where("digest != lowest")
+    return copies.groupBy("digest").agg(F.collect_list("place").alias("copied"))
+
+
+def _passages(texts: pa.Array, batch: pa.RecordBatch) -> dict:
+    chain = read_chain(texts)
+    lengths = np.bincount(chain.owners, minlength=len(texts))
+    owners, places = spread(lengths)
+    hashes = batch["label"].to_numpy()[owners].astype(np.uint64)
+    for step in range(PASSAGE_BIGRAMS):
+        hashes *= HASH_STEP
+        hashes += np.roll(chain.bigrams.view(np.uint64), -step)
+    whole = places + PASSAGE_BIGRAMS <= lengths[owners]
+    digests = batch["digest"].take(owners[whole])
+    return {"passage": hashes[whole].view(np.int64), "digest": digests, "place": places[whole]}
+
+
+def _uses(texts: pa.Array, batch: pa.RecordBatch) -> dict:
+    """One row for each word and each bigram that a text holds outside of its copied passages."""
+    chain, copied = read_chain(texts), batch["copied"]
+    offsets = offsets_of(np.bincount(chain.owners, minlength=len(texts)))
+    starts = offsets[pc.list_parent_indices(copied).to_numpy()] + copied.flatten().to_numpy()
+    opened = np.bincount(starts, minlength=offsets[-1] + 1)
+    closed = np.bincount(starts + PASSAGE_BIGRAMS, minlength=offsets[-1] + 1)
+    own = np.flatnonzero(np.cumsum(opened - closed)[:-1] == 0)
+
+    def once_per_text(keys: np.ndarray) -> np.ndarray:
+        codes = pc.dictionary_encode(pa.array(keys[own])).indices.to_numpy()
+        return own[np.unique(chain.owners[own] << 32 | codes, return_index=True)[1]]
+
+    words, bigrams = once_per_text(chain.terms), once_per_text(chain.bigrams)
+    places = np.concatenate([words, bigrams])
+    is_word = np.arange(len(places)) < len(words)
+    return {
+        "key": np.concatenate([chain.terms[words], chain.bigrams[bigrams]]),
+        "previous": pa.array(chain.previous[places], mask=is_word),
+        "term": chain.terms[places],
+        "stem": pa.array(chain.stems[places], mask=~is_word),
+    } | {name: batch[name].take(chain.owners[places]) for name in ("label", "half")}

@@ -1,40 +1,49 @@
 """The Kneser-Ney models against their formula, and the classifier on held-out texts."""
 
 import zlib
-from itertools import product
 
 import numpy as np
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.kneser_ney import DISCOUNT, UNKNOWN, fit_bigram_models
+from shelfcast.llm.intermediates import Intermediates
+from shelfcast.llm.kneser_ney import DISCOUNT, PRIOR_TEXTS, fit_bigram_models
 from shelfcast.llm.toxicity import fit_toxicity, with_toxicity, without_toxic
 from tests.llm.corpus import text, toxic_text
 
 LABELS = "doc_id long, toxic int"
 COUNTS = [(0, 0, 9, 50), (0, 1, 4, 0), (1, 0, 3, 0), (1, 1, 1, 0), (0, 2, 0, 7), (2, 0, 0, 6)]
+# For each term: its stem, and the toxic and the ordinary texts that hold it.
+TERMS = {0: (10, 9, 52), 1: (11, 4, 0), 2: (11, 0, 7)}
 EXAMPLES = [(n, toxic_text(n) if n % 4 == 0 else text(n), int(n % 4 == 0)) for n in range(300)]
 
 
-def by_the_formula(column: int, previous: int, term: int) -> float:
-    counts = {row[:2]: row[column] for row in COUNTS if row[column]}
+def by_the_formula(level: dict) -> dict:
+    """Map (count, toxic, ordinary, prior, lower probabilities) to (share, probabilities)."""
+    shares, kept = {}, {}
+    for key, (count, toxic, ordinary, prior, _) in level.items():
+        shift = (toxic + PRIOR_TEXTS * prior) / (toxic + ordinary + PRIOR_TEXTS) - prior
+        shares[key] = prior + shift**3 / max(prior, 1 - prior) ** 2
+        kept[key] = (count - DISCOUNT) * np.array([shares[key], 1 - shares[key]])
+    backoff = DISCOUNT * len(level) / sum(row[0] for row in level.values())
+    return {
+        key: (shares[key], (1 - backoff) * kept[key] / sum(kept.values()) + backoff * row[4])
+        for key, row in level.items()
+    }
 
-    def interpolated(seen: dict, lower: float) -> float:
-        own = max(seen.get(term, 0) - DISCOUNT, 0)
-        return (own + DISCOUNT * len(seen) * lower) / sum(seen.values()) if seen else lower
 
-    shared = (sum(row[1] == term for row in COUNTS) + 1) / (len(COUNTS) + 4)
-    continuations = {b: sum(b == other for _, other in counts) for _, b in counts}
-    previous = previous if any(a == previous for a, _ in counts) else UNKNOWN
-    followers = {b: count for (a, b), count in counts.items() if a == previous}
-    return interpolated(followers, interpolated(continuations, shared))
+def predictions(table, examples, texts) -> list[int]:
+    docs, labels = table([row[:2] for row in examples]), [row[::2] for row in examples]
+    scored = with_toxicity(table(enumerate(texts)), fit_toxicity(docs, table(labels, LABELS)))
+    return [row.predicted for row in sorted(scored.collect())]
 
 
-def bigram_tables(table, max_bigrams: int) -> list[np.ndarray]:
-    counts = table(COUNTS, "previous long, term long, a long, b long")
-    previous, terms = np.divmod(np.arange(16), 4)
-    models = fit_bigram_models(counts, ["a", "b"], 4, max_bigrams)
-    return [model.probabilities(previous, terms) for model in models]
+@pytest.fixture(scope="module")
+def bigram_models(table):
+    rows = [(term, None, term, *row) for term, row in TERMS.items()]
+    rows += [(100 + n, *row[:2], None, *row[2:]) for n, row in enumerate(COUNTS)]
+    counts = table(rows, "key long, previous long, term long, stem long, toxic long, ordinary long")
+    return fit_bigram_models(counts, Intermediates(counts))
 
 
 @pytest.fixture(scope="module")
@@ -44,16 +53,50 @@ def model(table):
     return fit_toxicity(docs, table(labels, LABELS))
 
 
-def test_probabilities_follow_the_formula(table):
-    for column, found in enumerate(bigram_tables(table, 100), start=2):
-        expected = [by_the_formula(column, *pair) for pair in product(range(4), repeat=2)]
-        np.testing.assert_allclose(found, expected)
-
-
-def test_a_pruned_model_still_sums_to_one(table):
-    for found in bigram_tables(table, 2):
-        np.testing.assert_allclose(found.reshape(4, 4).sum(axis=1), 1)
-        assert found.min() > 0
+def test_probabilities_follow_the_formula(bigram_models):
+    even = np.full(2, 1 / 3)
+    stems = by_the_formula({10: (3, 9, 52, 13 / 72, even), 11: (3, 4, 7, 13 / 72, even)})
+    lower = {stem: (stems[stem][0], stems[stem][1] / parts) for stem, parts in [(10, 2), (11, 3)]}
+    contexts = {term: sum(row[1] == term for row in COUNTS) for term in TERMS}
+    words = by_the_formula({t: (contexts[t], *n, *lower[s]) for t, (s, *n) in TERMS.items()})
+    weights = {row.key: row.weight for row in bigram_models.weights().collect()}
+    found = bigram_models.bigrams.collect()
+    assert len(found) == len(COUNTS)
+    for row in found:
+        followers = {b: (sum(n), *n, *words[b]) for a, b, *n in COUNTS if a == row.previous}
+        toxic, ordinary = by_the_formula(followers)[row.term][1]
+        np.testing.assert_allclose([row.p_toxic, row.p_ordinary], [toxic, ordinary])
+        unseen = weights[TERMS[row.term][0]] + weights[row.term]
+        assert unseen == pytest.approx(np.log(np.divide(*words[row.term][1])))
+        assert unseen + weights[row.key] == pytest.approx(np.log(toxic / ordinary))
+
+
+@pytest.mark.parametrize("name", ["p_toxic", "p_ordinary"])
+def test_each_model_sums_to_one_after_every_word(bigram_models, name):
+    stems, words, bigrams = (level.collect() for level in bigram_models)
+    unknown = stems[0].backoff / 3 + sum(row[name] / (row.forms + 1) for row in stems)
+    lower = {row.key: row[name] for row in words} | {None: words[0].backoff * unknown}
+    for context in bigrams:
+        seen = {row.term: row[name] for row in bigrams if row.previous == context.previous}
+        found = [seen.get(term, context.backoff * lower[term]) for term in lower]
+        np.testing.assert_allclose(sum(found), 1)
+        assert min(found) > 0
+
+
+def test_an_expression_made_of_everyday_words_is_learned(table):
+    # Made up for the test: both classes use the same words, and only their order differs.
+    phrases = ["you came back from where go", "go back where you came from"]
+    labels = [int(n % 4 == 0) for n in range(340)]
+    rows = [(n, f"{text(n, 20)} {phrases[y]} {text(n + 500, 20)}", y) for n, y in enumerate(labels)]
+    assert predictions(table, rows[:300], [row[1] for row in rows[300:]]) == labels[300:]
+
+
+def test_a_rare_toxic_word_is_damped_but_not_erased(table):
+    rows = EXAMPLES + [(n, f"{text(n)} lummox", 1) for n in (400, 401)]
+    docs, labels = table([row[:2] for row in rows]), table([row[::2] for row in rows], LABELS)
+    texts = table(enumerate(f"{text(500, 30)} {word}" for word in ("unheard", "lummox", "dolt")))
+    unseen, rare, frequent = sorted(with_toxicity(texts, fit_toxicity(docs, labels)).collect())
+    assert unseen.score < rare.score < frequent.score
 
 
 def test_unseen_texts_of_any_length_are_told_apart(table, model):
