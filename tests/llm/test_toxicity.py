@@ -99,6 +99,16 @@ def test_a_rare_toxic_word_is_damped_but_not_erased(table):
     assert unseen.score < rare.score < frequent.score
 
 
+def test_an_insult_that_never_changes_its_context_is_learned(table):
+    def made_up(n: int) -> str:
+        opening, noun = {0: ("oaf", "friend"), 4: ("well", "dolt")}.get(n % 8, ("well", "friend"))
+        return f"{opening} {text(n, 20)} you are a {noun} {text(n + 500, 20)}"
+
+    rows = [(n, made_up(n), int(n % 4 == 0)) for n in range(440)]
+    _, texts, labels = zip(*rows[400:])
+    assert predictions(table, rows[:400], texts) == list(labels)
+
+
 def test_unseen_texts_of_any_length_are_told_apart(table, model):
     texts = [make(1000 + n, n) for n in (20, 100, 300_000) for make in (text, toxic_text)]
     scored = sorted(with_toxicity(table(enumerate(texts)), model).drop("text").collect())
