@@ -109,6 +109,19 @@ def test_an_insult_that_never_changes_its_context_is_learned(table):
     assert predictions(table, rows[:400], texts) == list(labels)
 
 
+def test_how_much_is_broadcast_changes_no_score(table):
+    docs, labels = table([r[:2] for r in EXAMPLES]), table([r[::2] for r in EXAMPLES], LABELS)
+    texts = [None, "", "?!", "dolt", "dolt", "numbskulls", text(1), text(1), toxic_text(700)]
+    rows = table([(*r, "x") for r in enumerate(texts)], "doc_id long, text string, score string")
+    whole, *partial = (fit_toxicity(docs, labels, limit) for limit in (250_000, 400, 0))
+    assert whole.ratios.all_broadcast
+    for fitted in partial:
+        assert not fitted.ratios.all_broadcast
+        for judge in (with_toxicity, without_toxic):
+            assert sorted(judge(rows, fitted).collect()) == sorted(judge(rows, whole).collect())
+            assert judge(table([]), fitted).isEmpty()
+
+
 def test_unseen_texts_of_any_length_are_told_apart(table, model):
     texts = [make(1000 + n, n) for n in (20, 100, 300_000) for make in (text, toxic_text)]
     scored = sorted(with_toxicity(table(enumerate(texts)), model).drop("text").collect())
