@@ -33,7 +33,7 @@ class Seeding:
 
     The tolerance is whatever the masks are certain to find. With the defaults, an overlap is 13
     equal words among 16. An item shorter than the window has to appear whole, with a tolerance of
-    its own. One shorter than every mask is too short to be evidence and never matches.
+    its own. One shorter than every mask is a single seed of all its words, so none may differ.
 
     Seeds that the benchmark has more than ``crowd`` times get anchors. That changes no result.
     """
@@ -53,6 +53,8 @@ class Seeding:
 
     def tolerance(self, length: int) -> int:
         """The most replacements among ``length`` words that always leave one seed intact, or -1."""
+        if 0 < length < min(map(len, self.masks)):
+            return 0
         seeds = [int(m, 2) << shift for m in self.masks for shift in range(length - len(m) + 1)]
         words = [1 << place for place in range(length)]
         for replaced in range(length + 1):
@@ -110,13 +112,19 @@ def without_contaminated(
 def seed_hits(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     """The places to verify: a document's ``context`` beside the words ``expected`` by an item."""
     tables = Intermediates(benchmark)
-    tests = _with_context(_seeds(benchmark, "item_id", _OUTSIDE_ITEM, seeding), seeding)
+    tests = _seeds(benchmark, "item_id", _OUTSIDE_ITEM, seeding, seeding.masks)
+    solid = _solid_masks(benchmark, seeding)
+    for mask in solid:
+        whole = _seeds(benchmark, "item_id", _OUTSIDE_ITEM, seeding, (mask,))
+        tests = tests.union(whole.where(F.col("length") == len(mask)))
+    tests = _with_context(tests, seeding)
     tests = tests.select("item_id", "seed", "context", _required(seeding).alias("required"))
     tests = tables.store(tests.distinct(), "seeds")
     keyed = _anchored(tests, seeding).withColumnRenamed("context", "expected")
     keyed = tables.store(keyed, "anchors")
 
-    seeds = Sieve(_seeds(docs, "doc_id", _OUTSIDE_DOCUMENT, seeding), tests, "seed").passed()
+    seeds = _seeds(docs, "doc_id", _OUTSIDE_DOCUMENT, seeding, (*seeding.masks, *solid))
+    seeds = Sieve(seeds, tests, "seed").passed()
     hits = _with_context(seeds, seeding).select("doc_id", "position", "seed", "context")
     hits = _with_keys(hits, F.lit([_NO_ANCHOR, *range(seeding.reach + seeding.window)]))
     return Sieve(hits, keyed, "key").passed().join(keyed, "key")
@@ -161,16 +169,28 @@ def _with_keys(seeds: DataFrame, places: Column) -> DataFrame:
     return placed.withColumn("key", key).drop("seed", "place")
 
 
-def _seeds(texts: DataFrame, key: str, outside: int, seeding: Seeding) -> DataFrame:
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+
+
+def _solid_masks(benchmark: DataFrame, seeding: Seeding) -> tuple[str, ...]:
+    """A mask without gaps for each length of the items that are shorter than every other mask."""
+    lengths = benchmark.select(F.size(_words()).alias("length"))
+    short = lengths.where(F.col("length").between(1, min(map(len, seeding.masks)) - 1))
+    return tuple("1" * row.length for row in sorted(short.distinct().collect()))
+
+
+def _seeds(
+    texts: DataFrame, key: str, outside: int, seeding: Seeding, masks: tuple[str, ...]
+) -> DataFrame:
     """A ``seed`` for each mask and ``position``, beside the text's padded ``words``.
 
     Generated code hands the words from row to row by reference, so they aren't copied.
     """
-    found = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     before, after = (F.array_repeat(F.lit(outside), n) for n in (seeding.reach, seeding.window))
-    words = F.concat(before, F.transform(found, lambda word: F.xxhash64(word)), after)
+    words = F.concat(before, F.transform(_words(), lambda word: F.xxhash64(word)), after)
     length = F.size("words") - seeding.reach - seeding.window
-    starts = F.array_repeat(F.lit(True), length - min(map(len, seeding.masks)) + 1)
+    starts = F.array_repeat(F.lit(True), length - min(map(len, masks)) + 1)
 
     def seed(mask: str) -> Column:
         places = (seeding.reach + place for place, bit in enumerate(mask) if bit == "1")
@@ -180,7 +200,7 @@ def _seeds(texts: DataFrame, key: str, outside: int, seeding: Seeding) -> DataFr
     return (
         texts.select(key, words.alias("words"))
         .select("*", length.alias("length"), F.posexplode(starts).alias("position", "unused"))
-        .withColumn("seed", F.explode(F.array(*map(seed, seeding.masks))))
+        .withColumn("seed", F.explode(F.array(*map(seed, masks))))
     )
 
 

@@ -41,7 +41,7 @@ def test_the_default_masks_find_any_three_replacements_among_sixteen_words(table
     docs = table(enumerate(f"{text(2, 9)} {replaced(item, places)}" for places in changes))
     found = sorted(contamination(docs, table([(1, " ".join(item))], ITEMS)).collect())
     assert [row.contaminated for row in found] == [True] * 560 + [False] * 2
-    assert (REQUIRED[16], REQUIRED[7], REQUIRED[6]) == (13, 7, 7)
+    assert (REQUIRED[16], REQUIRED[7], REQUIRED[6]) == (13, 7, 6)
 
 
 @pytest.mark.parametrize("seeding", [Seeding(), Seeding(crowd=0)], ids=["plain", "anchored"])
@@ -66,6 +66,19 @@ def test_overlaps_equal_those_of_all_alignments(table, seeding):
     assert 50 < len(expected) < 150
 
 
+@pytest.mark.parametrize("seeding", [Seeding(), Seeding(crowd=0)], ids=["plain", "anchored"])
+def test_items_shorter_than_every_mask_match_whole_and_only_whole(table, seeding):
+    items = {n: [f"item{n}x{place}" for place in range(n)] for n in range(1, 7)}
+    docs, expected = [], []
+    for n, words in items.items():
+        expected += [(len(docs), n, 0, n - 1, n), (len(docs) + 1, n, 30, 29 + n, n)]
+        docs += [" ".join(words), f"{text(n, 30)} {', '.join(words).upper()}"]
+        docs += [replaced(words, {n // 2}), " ".join(words[:-1])]
+    benchmark = table([(n, " ".join(words)) for n, words in items.items()], ITEMS)
+    found = benchmark_overlaps(table(enumerate(docs)), benchmark, seeding)
+    assert sorted(found.collect()) == expected
+
+
 def test_a_stock_phrase_does_not_pair_every_document_with_every_item(table):
     phrase = text(0, 10)
     benchmark = table([(n, f"{phrase} {text(1000 + n, 20)}") for n in range(200)], ITEMS)
