@@ -44,10 +44,20 @@ class _Page:
         self._indent = self._lead = ""
         self._lists: list[_Numbering | None] = []
 
-    def add(self, nodes: list[Element | str], preformatted: bool = False) -> None:
+    def add(self, nodes: list[Element | str]) -> None:
+        """Write the nodes. Open elements wait on a stack, so any depth takes no recursion."""
+        waiting = [self._content(nodes)]
+        while waiting:
+            if child := next(waiting[-1], None):
+                waiting.append(self._element(child))
+            else:
+                waiting.pop()
+
+    def _content(self, nodes: list[Element | str], preformatted: bool = False) -> Iterator[Element]:
+        """Write the texts, and yield each element at the point where it is to be written."""
         for node in nodes:
             if not isinstance(node, str):
-                self._element(node)
+                yield node
             elif preformatted:
                 self._verbatim(node)
             else:
@@ -59,7 +69,7 @@ class _Page:
             self._parts = []
         self._owes_blank_line |= breaks == _PARAGRAPH
 
-    def _element(self, element: Element) -> None:
+    def _element(self, element: Element) -> Iterator[Element]:
         tag, breaks = element.tag, _BREAKS.get(element.tag)
         if element.display.startswith("inline"):
             breaks = None
@@ -70,15 +80,15 @@ class _Page:
         if tag == "br":
             self.end_line(_LINE if self._parts else _PARAGRAPH)
         elif tag == "table":
-            self._table(element)
+            yield from self._table(element)
         elif tag in LISTS:
             self._lists.append(_Numbering(element) if tag == "ol" else None)
-            self.add(element.children, element.preformatted)
+            yield from self._content(element.children, element.preformatted)
             self._lists.pop()
         elif breaks and (tag == "li" or tag in _INDENTS):
-            self._indented(element, _INDENTS.get(tag) or self._marker(element))
+            yield from self._indented(element, _INDENTS.get(tag) or self._marker(element))
         else:
-            self.add(element.children, element.preformatted)
+            yield from self._content(element.children, element.preformatted)
         if breaks:
             self.end_line(breaks)
 
@@ -86,18 +96,18 @@ class _Page:
         is_numbered = self._lists and self._lists[-1]
         return f"{self._lists[-1].label(item)}. " if is_numbered else "- "
 
-    def _indented(self, element: Element, marker: str) -> None:
+    def _indented(self, element: Element, marker: str) -> Iterator[Element]:
         """Put the marker before the element's first line, and as many spaces before the others."""
         self._lead += marker
         self._indent += " " * len(marker)
-        self.add(element.children, element.preformatted)
+        yield from self._content(element.children, element.preformatted)
         self._lead, self._indent = self._lead[: -len(marker)], self._indent[: -len(marker)]
 
-    def _table(self, table: Element) -> None:
+    def _table(self, table: Element) -> Iterator[Element]:
         """Captions, and content that strayed between the cells, come before the rows."""
         strays: list[Element | str] = []
         rows = list(_rows(table, strays))
-        self.add(strays)
+        yield from self._content(strays)
         for line in _aligned(rows):
             self.end_line()
             self._write(line)

@@ -36,9 +36,13 @@ _ENDED_BY = {
     **dict.fromkeys(["rp", "rt"], {"rp", "rt"}),
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
+# Each of these indents or realigns all lines inside it, so nesting them takes quadratic space and
+# time. Only they count towards MAX_DEPTH.
+_NESTING = LISTS | _TABLE_PARTS | {"blockquote", "dd", "li", "table"}
 # Open elements are also looked up by these groups, which no tag can be named like.
 _GROUPS = {
     "#scope": _SCOPES,
+    "#nesting": _NESTING,
     "#block": BLOCKS | _SCOPES | _TABLE_PARTS,
     "#container": (BLOCKS | _SCOPES) - {"address", "div", "p"},
 }
@@ -146,7 +150,7 @@ class _Builder:
         parent, named = self._open[-1], {name.lower(): "".join(value) for name, *value in found}
         style = self._sheet.style_of(tag, named) | inline_style(named)
         element = Element(tag, named, style, parent)
-        if len(self._open) > MAX_DEPTH:  # Deeper content moves up, so that layout may recurse.
+        if self._is_too_deep(element):  # Its content moves up.
             element.children = parent.children
             self._mark_edge(element)
         elif not element.removed:
@@ -201,11 +205,14 @@ class _Builder:
             element = self._open.pop()
             for key in _KEYS.get(element.tag) or [element.tag]:
                 self._depths[key].pop()
-            if len(self._open) > MAX_DEPTH:
+            if self._is_too_deep(element):
                 self._mark_edge(element)
 
+    def _is_too_deep(self, element: Element) -> bool:
+        return element.tag in _NESTING and len(self._depths["#nesting"]) >= MAX_DEPTH
+
     @staticmethod
     def _mark_edge(element: Element) -> None:
         """Keep the line break at the edge of an element that is too deep for the tree."""
-        if not element.removed and (element.tag in _KEYS or element.tag == "br"):
+        if not element.removed:
             element.children.append(Element("div", {}, {}, None))

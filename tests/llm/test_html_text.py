@@ -127,6 +127,16 @@ def test_deep_nesting_keeps_all_text_in_linear_time(tags):
     assert time.process_time() - started < 20
 
 
+@pytest.mark.parametrize("unclosed", ["<font size=2>", "<b>", "<div>", "<div><span>"])
+def test_unclosed_wrappers_change_no_layout(unclosed):
+    html = "<ol><li>a<ul><li>b</ul></ol><table><tr><td>c<td>d</table><pre>e   f\n  g</pre>"
+    assert render(unclosed * 5000 + html)[1] == "1. a\n   - b\n\nc  d\n\ne   f\n  g"
+
+
+def test_preformatted_text_keeps_its_spacing_in_any_depth_of_lists():
+    assert render("<ul><li>" * 500 + "<pre>a   b</pre>")[1].endswith("a   b")
+
+
 @pytest.mark.parametrize(
     "cell, below", [("<td rowspan=0 colspan=64>x", "<tr><td>y"), ("<td>x", "y<br>")]
 )
