@@ -85,7 +85,8 @@ def test_each_model_sums_to_one_after_every_word(bigram_models, name):
 
 def test_an_expression_made_of_everyday_words_is_learned(table):
     # Made up for the test: both classes use the same words, and only their order differs.
-    phrases = ["you came back from where go", "go back where you came from"]
+    orders = ["you came back from where go", "go back where you came from"]
+    phrases = [f"so now {order} at once" for order in orders]
     labels = [int(n % 4 == 0) for n in range(340)]
     rows = [(n, f"{text(n, 20)} {phrases[y]} {text(n + 500, 20)}", y) for n, y in enumerate(labels)]
     assert predictions(table, rows[:300], [row[1] for row in rows[300:]]) == labels[300:]
