@@ -26,12 +26,15 @@ _SCAN = """struct<
     fully_decoded: boolean>"""
 
 
-def with_secrets(docs: DataFrame, max_expansion: int = MAX_EXPANSION) -> DataFrame:
+def with_secrets(
+    docs: DataFrame, max_expansion: int = MAX_EXPANSION, whole_matches: bool = False
+) -> DataFrame:
     """Every row with the ``secrets`` in its whole ``text``, ordered by start, kind and end.
 
     Each has its ``kind``, its ``start`` and exclusive ``end`` in code points of the text, and the
     ``encodings`` that hid it, outermost first; none if it stands in plain sight. Each kind is
-    matched on its own, so spans of different kinds can overlap.
+    matched on its own, so spans of different kinds can overlap. The span of an assignment is its
+    value; with ``whole_matches`` it starts at the name that the value is assigned to.
 
     ``fully_decoded`` is false if a stretch of the text was given up, because its layers outgrew the
     text many times over and by more than ``max_expansion`` characters, as those of a compression
@@ -40,7 +43,8 @@ def with_secrets(docs: DataFrame, max_expansion: int = MAX_EXPANSION) -> DataFra
     Null and empty texts have no secrets. Each row is scanned on its own, without a shuffle, so
     repeats stay. The two new columns replace equal names, and all others are kept.
     """
-    scanned = text_udf(docs.sparkSession, partial(_each, scan, max_expansion), _SCAN)
+    scan_one = partial(scan, whole_matches=whole_matches)
+    scanned = text_udf(docs.sparkSession, partial(_each, scan_one, max_expansion), _SCAN)
     docs = docs.withColumn("secrets", scanned(text_of()))
     return docs.withColumns({name: F.col("secrets")[name] for name in ("fully_decoded", "secrets")})
 
@@ -64,15 +68,17 @@ def redact_secrets(docs: DataFrame, max_expansion: int = MAX_EXPANSION) -> DataF
     )
 
 
-def scan(text: str, max_expansion: int = MAX_EXPANSION) -> tuple[list[tuple], bool]:
+def scan(
+    text: str, max_expansion: int = MAX_EXPANSION, whole_matches: bool = False
+) -> tuple[list[tuple], bool]:
     """One text's secrets as (kind, start, end, encodings), and whether it was fully decoded."""
-    secrets, unfinished = _search(text, max_expansion)
+    secrets, unfinished = _search(text, max_expansion, whole_matches)
     return secrets, not unfinished
 
 
 def redact(text: str, max_expansion: int = MAX_EXPANSION) -> str:
     """One text without its secrets and undecoded stretches. Overlaps share a placeholder."""
-    secrets, unfinished = _search(text, max_expansion)
+    secrets, unfinished = _search(text, max_expansion, whole_matches=False)
     kept, position = [], 0
     for start, end in sorted(unfinished + [(start, end) for _, start, end, _ in secrets]):
         if start >= position:
@@ -81,21 +87,21 @@ def redact(text: str, max_expansion: int = MAX_EXPANSION) -> str:
     return PLACEHOLDER.join([*kept, text[position:]])
 
 
-def _search(text: str, max_expansion: int) -> tuple[list[tuple], list[Span]]:
+def _search(text: str, max_expansion: int, whole_matches: bool) -> tuple[list[tuple], list[Span]]:
     """The secrets in all layers of a text, and the spans that weren't decoded to their end."""
     layers, found = Layers(text, EXPANSION * len(text) + max_expansion), {}
     for layer in layers:
-        for kind, span in _plain_secrets(layer.text):
+        for kind, span in _plain_secrets(layer.text, whole_matches):
             start, end, encodings = layer.trace(*span)
             found.setdefault((start, list(KINDS).index(kind), end), (kind, start, end, encodings))
     return [found[place] for place in sorted(found)], layers.unfinished
 
 
-def _plain_secrets(text: str) -> Iterator[tuple[str, Span]]:
+def _plain_secrets(text: str, whole_matches: bool) -> Iterator[tuple[str, Span]]:
     for kind, (pattern, shortest) in KINDS.items():
         for found in pattern.finditer(text):
             if len(found[pattern.groups]) >= shortest:
-                yield kind, found.span(pattern.groups)
+                yield kind, found.span(0 if whole_matches else pattern.groups)
 
 
 def _each(function: Callable[[str, int], object], max_expansion: int, texts: pa.Array) -> list:

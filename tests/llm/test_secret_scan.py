@@ -47,17 +47,17 @@ def zipped(*members: bytes) -> bytes:
     return content.getvalue()
 
 
-def plain_spans(whole: str) -> list[tuple[str, int, int]]:
+def plain_spans(whole: str, group: int = 2) -> list[tuple[str, int, int]]:
     name = "password|passwd|secret|token|api_?key"
     assigned = re.finditer(f"(?ai)({name})[\"']? *[:=] *[\"']?([a-z0-9+/_.=-]+)", whole)
-    spans = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 6]
+    spans = [("assign", *m.span(group)) for m in assigned if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", whole) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", whole) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
 
 
 def expected_row(doc_id: int, whole: str | None) -> tuple:
-    spans = plain_spans(whole or "")
+    spans = plain_spans(whole or "", group=0)
     counts = (sum(kind == span[0] for span in spans) for kind in ("assign", "access", "hex"))
     listed = ",".join(":".join(map(str, span)) for span in spans)
     return doc_id, *counts, sha256(listed.encode()).hexdigest(), listed
@@ -176,10 +176,19 @@ def test_the_report_counts_plain_secrets_and_lists_all(spark, tmp_path):
     data_dir = write_corpus(tmp_path, documents={"doc_id": [0, 1, 2], "text": texts})
     found = sorted(queries.secret_findings(spark, data_dir).collect())
     assert [row[:5] for row in found] == [expected_row(*row)[:5] for row in enumerate(texts)]
-    spans = ["", "assign:10:42,hex:10:42", "access:0:20,assign:29:35"]
+    spans = ["", "assign:2:42,hex:10:42", "access:0:20,assign:21:35"]
     assert [row.spans for row in found] == spans
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    whole = f"é 'API_Key' = '{ACCESS}' passwd=short"
+    data_dir = write_corpus(tmp_path, documents={"doc_id": [0], "text": [whole]})
+    listed = "assign:3:35,access:15:35"
+    (found,) = queries.secret_findings(spark, data_dir).collect()
+    assert found[:6] == (0, 1, 1, 0, sha256(listed.encode()).hexdigest(), listed)
+    assert redact(whole) == "é 'API_Key' = '[REDACTED]' passwd=short"
+
+
 def test_realistic_tables(spark, sample_dir):
     found = [row[:6] for row in queries.secret_findings(spark, sample_dir).collect()]
     assert sorted(found) == sorted(expected_row(*row) for row in read_texts(sample_dir).items())
