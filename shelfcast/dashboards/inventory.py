@@ -1,5 +1,7 @@
 """Inventory: stock recommendations, safety stock, turnover and the risk of running out."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from shelfcast.models.marts import (
 from shelfcast.models.metrics import MEAN_DEMAND, SAFETY_STOCK, with_safety_stock
 from shelfcast.models.staging import current_reports
 from shelfcast.operators.lookups import join_sales
+from shelfcast.operators.ordered import rows_per_task
 from shelfcast.operators.reshape import by_category, union_all
 from shelfcast.operators.series import SALES_SERIES, MonthlySeries
 
@@ -102,9 +105,9 @@ def recommendation_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
         rows.select(*SALES_KEY, F.struct(*SALES_COLUMNS).alias(name))
         for name, rows in {"old": touched, "new": changes}.items()
     )
+    most_states = 2 * sales.count() + changes.count()
     states = (
-        union_all(sides, fill_missing=True)
-        .repartition(*SERIES_KEY)
+        _by_series(union_all(sides, fill_missing=True), most_states)
         .groupBy(*SALES_KEY)
         .agg(F.max(old).alias("old"), F.max(new).alias("new"))
         .select(*SALES_KEY, F.posexplode(F.array(old, F.coalesce(new, old))).alias("side", "sold"))
@@ -127,6 +130,14 @@ def recommendation_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
     return changed.withColumn("sales_revised", F.col("sales_before") != F.col("sales_after"))
 
 
+def _by_series(rows: DataFrame, rows_to_sort: int) -> DataFrame:
+    """Shuffle by series, into more partitions than the session's if those would be too large."""
+    needed = ceil(rows_to_sort / rows_per_task(rows))
+    if needed <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(*SERIES_KEY)
+    return rows.repartition(needed, *SERIES_KEY)
+
+
 def _with_last_reported_stock(targets: DataFrame, reports: DataFrame) -> DataFrame:
     """Add to each series and category the last stock reported by its ``month``."""
     stock = (

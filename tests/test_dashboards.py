@@ -183,6 +183,17 @@ def test_an_added_and_a_revised_month_overturn_advice(spark, tables):
     )
 
 
+def test_more_revised_series_take_more_tasks_not_larger_ones(spark, tables, tiny_tasks):
+    states = [first + second for first in "ABCDEF" for second in "ABCDE"]
+    sales = [row for state in states for row in series([None, 10.0, 11.0, 50.0], state=state)]
+    body = sales_body({"2023-04": dict.fromkeys(states, 1.0)})
+    data_dir = tables(retail_sales=sales, sales_payloads=[payload(1, body)])
+    changes = queries.recommendation_changes(spark, data_dir).where(FOOD)
+    found = changes.selectExpr("state", "spark_partition_id() AS task").toPandas()
+    assert sorted(found.state) == states
+    assert found.task.value_counts().max() <= 3
+
+
 def test_sales_beside_the_economy(spark, tables):
     sales = [*series([0.0, 50.0, 75.0, -1.0, 25.0], clothing=0.0)]
     data_dir = tables(retail_sales=sales, macro_indicators=confidence(90.0, None, None, 95.0))
