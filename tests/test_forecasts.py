@@ -14,7 +14,7 @@ from shelfcast.forecasting.outlook import demand_outlook
 from shelfcast.forecasting.seasonality import seasonal_clusters
 from shelfcast.forecasting.series import HOLDOUT_START
 from shelfcast.forecasting.stockouts import predict_stockouts
-from shelfcast.forecasting.tuning import CANDIDATES, winner_path
+from shelfcast.forecasting.tuning import CANDIDATES, Candidate, tune_demand_model, winner_path
 from shelfcast.functions.arithmetic import percentage_error
 from shelfcast.models.catalog import Catalog
 from shelfcast.sources.pipelines import load_pipeline
@@ -111,6 +111,28 @@ def test_tuning_stores_the_best_validated_model(spark, sample_dir, tuned):
         assert mape < min(naive, MAPE_TARGET)
 
 
+def test_large_fits_take_turns_and_rank_the_same(spark, sample_dir, tmp_path, monkeypatch):
+    tables, fit = Catalog(spark, sample_dir), Candidate.fit
+    running, at_once = [], []
+
+    def leaderboard(name: str):
+        examples = examples_of(tables, tables["retail_sales"])
+        return tune_demand_model(examples, str(tmp_path / name), CANDIDATES[1:3])
+
+    def watched(candidate, vectors):
+        running.append(candidate)
+        at_once.append(len(running))
+        model = fit(candidate, vectors)
+        running.pop()
+        return model
+
+    side_by_side = leaderboard("roomy")
+    monkeypatch.setattr(Candidate, "fit", watched)
+    monkeypatch.setattr("shelfcast.forecasting.tuning.FITTED_TASKS_PER_CORE", 1e-6, raising=False)
+    assert_same_rows(leaderboard("tight"), side_by_side, tolerance=0)
+    assert at_once == [1] * len(CATEGORIES) * (2 * 3 + 1)
+
+
 def test_the_stored_winners_forecast_the_coming_month(spark, sample_dir, tuned):
     board, output_dir = tuned
     found = to_pandas(queries.next_month_forecast(spark, sample_dir, output_dir))
