@@ -1,13 +1,22 @@
 """Write a job's intermediate tables and reports in no more files than their size warrants."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from copy import copy
 from math import ceil
+from typing import NamedTuple, Self
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.files import Folder
+from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.writers import parquet_writer
 
 DOCUMENTS_PER_TASK = 50_000
 REPORT_ROWS_PER_FILE = 5_000_000
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Intermediates:
@@ -25,6 +34,62 @@ class Intermediates:
         return materialize(rows.coalesce(self.tasks), purpose)
 
 
+class Part(NamedTuple):
+    """One of several equal shares of all hashes."""
+
+    number: int
+    parts: int
+
+    def holds(self, hashes: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether each hash, of either sign, belongs to this part."""
+        return (hashes % self.parts + self.parts) % self.parts == self.number
+
+
+WHOLE = Part(0, 1)
+
+
+class Workspace(Intermediates):
+    """Intermediates that can be built part by part, and kept only as long as they are needed."""
+
+    def __init__(self, documents: DataFrame) -> None:
+        super().__init__(documents)
+        self._spark = documents.sparkSession
+        self._folder = scratch_folder(self._spark, "workspace")
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Write the rows to this workspace and read them back."""
+        return self.store_parts([rows], purpose)
+
+    def store_parts(self, parts: Iterable[DataFrame], purpose: str) -> DataFrame:
+        """Write one part after the other, and read them back as one table.
+
+        Within ``short_lived_shuffles``, the disks hold the shuffles of only one part at a time.
+        """
+        parts = {f"{self._folder}/{purpose}-{uuid4().hex}": rows for rows in parts}
+        for path, rows in parts.items():
+            parquet_writer(rows.coalesce(self.tasks)).save(path)
+        return self._spark.read.schema(rows.schema).parquet(*parts)
+
+    @contextmanager
+    def temporary(self) -> Iterator[Self]:
+        """A workspace whose tables are removed after the block."""
+        inner = copy(self)
+        with Folder(self._spark, self._folder).temporary_child() as folder:
+            inner._folder = folder
+            yield inner
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In the block, Spark removes a query's shuffle files when it ends, not at some later time."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def compact_report(report: DataFrame, documents: DataFrame) -> DataFrame:
     """Deal a report of a few bytes per document into partitions that make sizeable files.
 

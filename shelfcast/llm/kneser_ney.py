@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.intermediates import Intermediates
+from shelfcast.llm.intermediates import WHOLE, Intermediates, Part
 from shelfcast.llm.joins import join_totals
 from shelfcast.llm.vocabulary import CLASSES
 
@@ -30,14 +30,19 @@ class BigramModels(NamedTuple):
     words: DataFrame
     bigrams: DataFrame
 
-    def weights(self) -> DataFrame:
+    def weights(self, part: Part = WHOLE) -> DataFrame:
         """A ``weight`` for each ``key``: what it adds to the log ratio of the level below.
 
         The log-likelihood ratio of a word after its predecessor is then the sum of the weights of
         its stem, itself and the bigram. One that was never seen adds nothing.
+
+        A ``part`` holds all bigrams of its contexts, so it is computed without the others.
         """
         ratio = F.expr("ln(p_toxic / p_ordinary) - ln(lower_toxic / lower_ordinary)")
-        stems, words, bigrams = (each.select("key", "uses", ratio.alias("weight")) for each in self)
+        stems, words, bigrams = (
+            level.where(part.holds(F.col(by))).select("key", "uses", ratio.alias("weight"))
+            for level, by in zip(self, ("key", "key", "previous"))
+        )
         return stems.union(words).union(bigrams)
 
 

@@ -1,12 +1,14 @@
 """Average a table of weights, of any size, over the stems, words and bigrams of texts."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.intermediates import Intermediates
+from shelfcast.llm.intermediates import Workspace
 from shelfcast.llm.vocabulary import read_chain
 from shelfcast.llm.workers import map_texts, text_udf
 
@@ -15,16 +17,17 @@ _SCALE = 1 << 24
 
 
 class TextWeights:
-    """Stores ``weights`` (key, uses, weight) and broadcasts the ``max_common`` most used ones.
+    """Stores the ``parts`` (key, uses, weight) and broadcasts the ``max_common`` most used rows.
 
     That takes the hot keys out of the shuffle that joins all others. It changes no result.
     """
 
-    def __init__(self, weights: DataFrame, tables: Intermediates, max_common: int) -> None:
-        scaled = weights.withColumn("weight", F.rint(F.col("weight") * _SCALE).cast("long"))
-        self._table = tables.store(scaled, "weights")
+    def __init__(self, parts: Iterable[DataFrame], tables: Workspace, max_common: int) -> None:
+        scaled = F.rint(F.col("weight") * _SCALE).cast("long")
+        weights = (part.withColumn("weight", scaled) for part in parts)
+        self._table = tables.store_parts(weights, "weights")
         common = _most_used(self._table, max_common)
-        self._common = weights.sparkSession.sparkContext.broadcast(common)
+        self._common = self._table.sparkSession.sparkContext.broadcast(common)
         self.all_broadcast = len(common) == self._table.count()
 
     def means(self, texts: DataFrame) -> DataFrame:

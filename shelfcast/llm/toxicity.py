@@ -4,15 +4,18 @@ The score is the difference of the two log-likelihoods per word, put through a l
 fit that curve, each half of the training texts is scored by models that counted the other half.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_concurrently
+from shelfcast.concurrency import run_concurrently
 from shelfcast.llm.calibration import Curve, fit_curve
-from shelfcast.llm.intermediates import Intermediates
+from shelfcast.llm.intermediates import Intermediates, Part, Workspace, short_lived_shuffles
 from shelfcast.llm.joins import Sieve, join_few, join_totals
 from shelfcast.llm.kneser_ney import fit_bigram_models
 from shelfcast.llm.text_weights import TextWeights
@@ -21,6 +24,9 @@ from shelfcast.llm.workers import text_of
 from shelfcast.sources.scratch import materialize
 
 REJECT_FROM = 0.5
+# Words take many times the room of their texts in a shuffle. So large shuffles are done in parts,
+# one for so many bytes of training text. Each part reads its input again, so there are only a few.
+BYTES_PER_PART, MAX_PARTS = 12 << 20, 4
 # Ratios are calibrated on a grid of this step within this limit, which has 10,001 points.
 _RATIO_STEP, _RATIO_LIMIT = 0.001, 5
 
@@ -31,10 +37,15 @@ class ToxicityModel:
 
     ratios: TextWeights
     curve: Curve
+    tables: Workspace
+    parts: Sequence[Part]
 
     def scores(self, docs: DataFrame) -> DataFrame:
         """The ``digest`` and the ``score`` of each distinct text."""
-        means = self.ratios.means(docs.select(_digest().alias("digest"), text_of()))
+        texts = docs.select(_digest().alias("digest"), text_of())
+        parts = (texts.where(part.holds(F.col("digest"))) for part in self.parts)
+        with short_lived_shuffles(docs.sparkSession):
+            means = self.tables.store_parts(map(self.ratios.means, parts), "ratios")
         return means.select("digest", self.probability(F.col("mean")).alias("score"))
 
     def probability(self, ratio: Column) -> Column:
@@ -52,17 +63,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_common: int = 250_000)
     The model holds every word and bigram. The most frequent, at most ``max_common``, are joined to
     texts by broadcast and the others by a shuffle, so that number changes no score.
     """
-    spark, tables = docs.sparkSession, Intermediates(labels)
-    examples = tables.store(_examples(docs, labels, tables), "examples")
-    counts = tables.store(count_terms(examples, tables), "bigrams")
+    spark, lasting = docs.sparkSession, Workspace(labels)
 
-    def fit(halves: list[int]) -> TextWeights:
+    def fit(halves: list[int], home: Workspace) -> TextWeights:
         summed = {name: sum(F.col(f"{name}_{half}") for half in halves) for name in CLASSES}
-        models = fit_bigram_models(counts.withColumns(summed), tables)
-        return TextWeights(models.weights(), tables, max_common)
+        with tables.temporary() as levels:
+            models = fit_bigram_models(counts.withColumns(summed), levels)
+            return TextWeights(map(models.weights, parts), home, max_common)
 
-    whole, *without_half = map_concurrently(spark, fit, [[0, 1], [1], [0]])
-    return ToxicityModel(whole, _calibrate(examples, without_half))
+    def scored_by_other(half: int) -> DataFrame:
+        with tables.temporary() as home:
+            means = fit([1 - half], home).means(examples.where(F.col("half") == half))
+            return tables.store(means, "ratios")
+
+    with short_lived_shuffles(spark), lasting.temporary() as tables:
+        examples = tables.store(_examples(docs, labels, tables), "examples")
+        parts = _parts(examples)
+        counts = count_terms(examples, tables, parts)
+        jobs = [*(partial(scored_by_other, half) for half in (0, 1)), partial(fit, [0, 1], lasting)]
+        done = run_concurrently(spark, *jobs) if len(parts) == 1 else [job() for job in jobs]
+        first, second, whole = done
+        return ToxicityModel(whole, _calibrate(examples, first.union(second)), lasting, parts)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -115,13 +136,15 @@ def _examples(docs: DataFrame, labels: DataFrame, tables: Intermediates) -> Data
     return distinct.select("digest", "text", "label", F.pmod("digest", F.lit(2)).alias("half"))
 
 
-def _calibrate(examples: DataFrame, without_half: list[TextWeights]) -> Curve:
+def _parts(examples: DataFrame) -> list[Part]:
+    text_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0]
+    count = min(ceil((text_bytes or 1) / BYTES_PER_PART), MAX_PARTS)
+    return [Part(number, count) for number in range(count)]
+
+
+def _calibrate(examples: DataFrame, means: DataFrame) -> Curve:
     """Fit the curve to the histogram of ratios, with each half scored by the other's models."""
-    first, second = (
-        ratios.means(examples.where(F.col("half") == half))
-        for half, ratios in enumerate(without_half)
-    )
-    scored = first.union(second).dropna().join(examples.select("digest", "label"), "digest")
+    scored = means.dropna().join(examples.select("digest", "label"), "digest")
     limited = F.greatest(F.least("mean", F.lit(_RATIO_LIMIT)), F.lit(-_RATIO_LIMIT))
     grid = scored.groupBy(F.rint(limited / _RATIO_STEP).cast("long").alias("step")).agg(
         F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)

@@ -1,5 +1,7 @@
 """Read texts as chains of hashed words, and count the texts of each class that hold them."""
 
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import HASH_STEP, hash_strings, mix, offsets_of, spread
-from shelfcast.llm.intermediates import Intermediates
+from shelfcast.llm.intermediates import Intermediates, Part, Workspace
 from shelfcast.llm.joins import join_few
 from shelfcast.llm.words import bare_words
 from shelfcast.llm.workers import map_texts
@@ -43,21 +45,25 @@ def read_chain(texts: pa.Array) -> Chain:
     return Chain(words.owners, *(each.view(np.int64) for each in hashes))
 
 
-def count_terms(examples: DataFrame, tables: Intermediates) -> DataFrame:
+def count_terms(examples: DataFrame, tables: Workspace, parts: Sequence[Part]) -> DataFrame:
     """How many ``examples`` (digest, text, label, half) hold each word and each bigram.
 
     The counts are ``toxic_0``, ``toxic_1``, ``ordinary_0`` and ``ordinary_1``, by half. All rows
     have a ``key`` and a ``term``; a word's also has its ``stem``, and a bigram's its ``previous``.
     A passage that texts of one class share counts in only one of them.
     """
-    marked = examples.join(_copied_places(examples, tables), "digest", "left")
     schema = "key long, previous long, term long, stem long, label int, half long"
-    counts = (
+    counts = [
         F.count_if((F.col("label") == label) & (F.col("half") == half)).alias(f"{name}_{half}")
         for name, label in zip(CLASSES, (1, 0))
         for half in (0, 1)
-    )
-    return map_texts(marked, _uses, schema).groupBy("key", "previous", "term", "stem").agg(*counts)
+    ]
+    with tables.temporary() as passages:
+        copied = passages.store(_copied_places(examples, passages), "copied")
+        marked = examples.join(copied.hint("merge"), "digest", "left")
+        uses = (map_texts(marked, partial(_uses, part), schema) for part in parts)
+        counted = (each.groupBy("key", "previous", "term", "stem").agg(*counts) for each in uses)
+        return tables.store_parts(counted, "bigrams")
 
 
 def _copied_places(examples: DataFrame, tables: Intermediates) -> DataFrame:
@@ -84,8 +90,8 @@ def _passages(texts: pa.Array, batch: pa.RecordBatch) -> dict:
     return {"passage": hashes[whole].view(np.int64), "digest": digests, "place": places[whole]}
 
 
-def _uses(texts: pa.Array, batch: pa.RecordBatch) -> dict:
-    """One row for each word and each bigram that a text holds outside of its copied passages."""
+def _uses(part: Part, texts: pa.Array, batch: pa.RecordBatch) -> dict:
+    """One row for each word and bigram of the part that a text holds outside copied passages."""
     chain, copied = read_chain(texts), batch["copied"]
     offsets = offsets_of(np.bincount(chain.owners, minlength=len(texts)))
     starts = offsets[pc.list_parent_indices(copied).to_numpy()] + copied.flatten().to_numpy()
@@ -93,11 +99,13 @@ def _uses(texts: pa.Array, batch: pa.RecordBatch) -> dict:
     closed = np.bincount(starts + PASSAGE_BIGRAMS, minlength=offsets[-1] + 1)
     own = np.flatnonzero(np.cumsum(opened - closed)[:-1] == 0)
 
-    def once_per_text(keys: np.ndarray) -> np.ndarray:
-        codes = pc.dictionary_encode(pa.array(keys[own])).indices.to_numpy()
-        return own[np.unique(chain.owners[own] << 32 | codes, return_index=True)[1]]
+    def once_per_text(keys: np.ndarray, parted_by: np.ndarray) -> np.ndarray:
+        held = own[part.holds(parted_by[own])]
+        codes = pc.dictionary_encode(pa.array(keys[held])).indices.to_numpy()
+        return held[np.unique(chain.owners[held] << 32 | codes, return_index=True)[1]]
 
-    words, bigrams = once_per_text(chain.terms), once_per_text(chain.bigrams)
+    words = once_per_text(chain.terms, chain.terms)
+    bigrams = once_per_text(chain.bigrams, chain.previous)
     places = np.concatenate([words, bigrams])
     is_word = np.arange(len(places)) < len(words)
     return {

@@ -2,6 +2,8 @@
 
 import json
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -28,6 +30,18 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a new folder inside this one, and remove it after the block. Yields its path."""
+        name = f"temporary-{uuid4().hex}"
+        child = self._child(name)
+        if self.has(name) or not self._files.mkdirs(child):
+            raise OSError(f"{child} could not be created")
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
         return self._files.exists(self._child(name))

@@ -1,14 +1,16 @@
 """The Kneser-Ney models against their formula, and the classifier on held-out texts."""
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.intermediates import Intermediates
+from shelfcast.llm.intermediates import SHUFFLE_CLEANUP_SETTING, Intermediates
 from shelfcast.llm.kneser_ney import DISCOUNT, PRIOR_TEXTS, fit_bigram_models
 from shelfcast.llm.toxicity import fit_toxicity, with_toxicity, without_toxic
+from shelfcast.sources.scratch import shared_root
 from tests.llm.corpus import text, toxic_text
 
 LABELS = "doc_id long, toxic int"
@@ -123,6 +125,24 @@ def test_how_much_is_broadcast_changes_no_score(table):
             assert judge(table([]), fitted).isEmpty()
 
 
+def test_shuffling_in_parts_changes_no_score(table, monkeypatch):
+    docs, labels = table([r[:2] for r in EXAMPLES]), table([r[::2] for r in EXAMPLES], LABELS)
+    at_once = sorted(with_toxicity(docs, fit_toxicity(docs, labels)).collect())
+    monkeypatch.setattr("shelfcast.llm.toxicity.BYTES_PER_PART", 100)
+    fitted = fit_toxicity(docs, labels, max_common=400)
+    assert len(fitted.parts) == 4 and not fitted.ratios.all_broadcast
+    assert sorted(with_toxicity(docs, fitted).collect()) == at_once
+
+
+def test_a_fit_leaves_only_its_weights_behind(spark, table):
+    scratch, cleanup = Path(shared_root(spark)), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    before = set(scratch.rglob("_SUCCESS"))
+    fit_toxicity(table([(1, "dolt"), (2, text(1))]), table([(1, 1), (2, 0)], LABELS))
+    (left,) = set(scratch.rglob("_SUCCESS")) ^ before
+    assert left.parent.name.startswith("weights")
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == cleanup
+
+
 def test_unseen_texts_of_any_length_are_told_apart(table, model):
     texts = [make(1000 + n, n) for n in (20, 100, 300_000) for make in (text, toxic_text)]
     scored = sorted(with_toxicity(table(enumerate(texts)), model).drop("text").collect())
