@@ -45,7 +45,10 @@ class Part(NamedTuple):
         return (hashes % self.parts + self.parts) % self.parts == self.number
 
 
-WHOLE = Part(0, 1)
+def equal_parts(at_least: float) -> list[Part]:
+    """All hashes in so many parts, rounded up, and in one at the least."""
+    count = max(ceil(at_least), 1)
+    return [Part(number, count) for number in range(count)]
 
 
 class Workspace(Intermediates):
@@ -60,14 +63,14 @@ class Workspace(Intermediates):
         """Write the rows to this workspace and read them back."""
         return self.store_parts([rows], purpose)
 
-    def store_parts(self, parts: Iterable[DataFrame], purpose: str) -> DataFrame:
-        """Write one part after the other, and read them back as one table.
+    def store_parts(self, parts: Iterable[DataFrame], purpose: str, **options: str) -> DataFrame:
+        """Write one part after the other, with these Parquet options, and read them as one table.
 
         Within ``short_lived_shuffles``, the disks hold the shuffles of only one part at a time.
         """
         parts = {f"{self._folder}/{purpose}-{uuid4().hex}": rows for rows in parts}
         for path, rows in parts.items():
-            parquet_writer(rows.coalesce(self.tasks)).save(path)
+            parquet_writer(rows.coalesce(self.tasks)).save(path, compression="zstd", **options)
         return self._spark.read.schema(rows.schema).parquet(*parts)
 
     @contextmanager

@@ -5,18 +5,20 @@ and those to an even distribution. The classes share the weight of each backoff.
 they divide the rest, which is by their smoothed shares of every discounted count.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.intermediates import WHOLE, Intermediates, Part
+from shelfcast.llm.intermediates import Intermediates, Part
 from shelfcast.llm.joins import join_totals
-from shelfcast.llm.vocabulary import CLASSES
+from shelfcast.llm.vocabulary import CLASSES, bigram_key
+from shelfcast.operators.reshape import union_all
 
 DISCOUNT = 0.75
 # A share starts from the share of the level below, as if that had been seen in this many texts.
 PRIOR_TEXTS = 10
+_PROBABILITIES = tuple(f"{level}_{name}" for level in ("p", "lower") for name in CLASSES)
 
 
 class BigramModels(NamedTuple):
@@ -30,27 +32,28 @@ class BigramModels(NamedTuple):
     words: DataFrame
     bigrams: DataFrame
 
-    def weights(self, part: Part = WHOLE) -> DataFrame:
+    def narrowed(self, part: Part, counts: DataFrame, wanted: Column) -> Self:
+        """One part of the models, given its ``counts``, with those bigrams that are ``wanted``.
+
+        A part holds all bigrams of its contexts, so it is computed without the others.
+        """
+        stems, words = (level.where(part.holds(F.col("key"))) for level in (self.stems, self.words))
+        return BigramModels(stems, words, _bigram_level(counts, self.words).where(wanted))
+
+    def weights(self) -> DataFrame:
         """A ``weight`` for each ``key``: what it adds to the log ratio of the level below.
 
         The log-likelihood ratio of a word after its predecessor is then the sum of the weights of
         its stem, itself and the bigram. One that was never seen adds nothing.
-
-        A ``part`` holds all bigrams of its contexts, so it is computed without the others.
         """
         ratio = F.expr("ln(p_toxic / p_ordinary) - ln(lower_toxic / lower_ordinary)")
-        stems, words, bigrams = (
-            level.where(part.holds(F.col(by))).select("key", "uses", ratio.alias("weight"))
-            for level, by in zip(self, ("key", "key", "previous"))
-        )
-        return stems.union(words).union(bigrams)
+        return union_all(level.select("key", "uses", ratio.alias("weight")) for level in self)
 
 
 def fit_bigram_models(counts: DataFrame, tables: Intermediates) -> BigramModels:
     """The models of rows like those of ``count_terms``, with counts ``toxic`` and ``ordinary``."""
-    counts = counts.withColumn("uses", F.col("toxic") + F.col("ordinary")).where("uses > 0")
     is_word = F.isnull("previous")
-    words = counts.groupBy(F.col("term").alias("key")).agg(
+    words = _used(counts).groupBy(F.col("term").alias("key")).agg(
         F.max("stem").alias("stem"),
         F.count_if(~is_word).alias("n"),
         *(F.sum(F.when(is_word, F.col(name))).alias(name) for name in ("toxic", "uses")),
@@ -60,6 +63,7 @@ def fit_bigram_models(counts: DataFrame, tables: Intermediates) -> BigramModels:
     stems = words.groupBy(F.col("stem").alias("key")).agg(
         F.count("*").alias("forms"), *(F.sum(name).alias(name) for name in ("n", "toxic", "uses"))
     )
+    stems = tables.store(stems, "stems")
     overall = stems.selectExpr("try_divide(sum(toxic), sum(uses))", "1 / (count(*) + 1)")
     prior, even = overall.first()
     lowest = {"prior": F.lit(prior or 0.0)} | {f"lower_{name}": F.lit(even) for name in CLASSES}
@@ -67,12 +71,26 @@ def fit_bigram_models(counts: DataFrame, tables: Intermediates) -> BigramModels:
 
     # A stem's probability is divided evenly among its known words and an unknown one.
     words = join_totals(words, _as_lower(stems, "stem", F.col("forms") + 1), "stem")
-    words = tables.store(_without_context(words), "continuations")
+    kept = "key", "uses", "share", "backoff", *_PROBABILITIES
+    words = tables.store(_without_context(words).select(*kept), "continuations")
+    return BigramModels(stems, words, _bigram_level(counts, words))
+
 
-    bigrams = counts.where(~is_word).withColumn("n", F.col("uses"))
-    bigrams = _with_share(bigrams.join(_as_lower(words, "term", F.lit(1)), "term"))
-    totals = bigrams.groupBy("previous").agg(*_totals())
-    return BigramModels(stems, words, _interpolated(join_totals(bigrams, totals, "previous")))
+def _used(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("uses", F.col("toxic") + F.col("ordinary")).where("uses > 0")
+
+
+def _bigram_level(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """Each task hashes its share of the words, so the far more numerous bigrams aren't sorted.
+
+    The totals and their bigrams can share a shuffle as long as they read the same rows and columns.
+    For that, the key is added last, and ``previous`` is given a type without nulls.
+    """
+    bigrams = _used(counts).where(F.isnotnull("previous")).fillna(0, "previous")
+    bigrams = bigrams.join(_as_lower(words, "term", F.lit(1)).hint("shuffle_hash"), "term")
+    bigrams = _with_share(bigrams).withColumn("n", F.col("uses"))
+    totals = bigrams.groupBy("previous").agg(*_totals()).hint("shuffle_hash")
+    return _interpolated(join_totals(bigrams, totals, "previous")).withColumn("key", bigram_key())
 
 
 def _as_lower(level: DataFrame, key: str, parts: Column) -> DataFrame:

@@ -1,19 +1,34 @@
 """Average a table of weights, of any size, over the stems, words and bigrams of texts."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import offsets_of
+from shelfcast.llm.buckets import bucket_count, deal, deal_batches, entries_of, sum_by
 from shelfcast.llm.intermediates import Workspace
 from shelfcast.llm.vocabulary import read_chain
 from shelfcast.llm.workers import map_texts, text_udf
 
 # Weights are stored as whole multiples of 1 / _SCALE, so no sum depends on the order of its rows.
 _SCALE = 1 << 24
+# This version of Parquet stores the differences between numbers, which are short for sorted keys.
+_AS_DIFFERENCES = {"parquet.writer.version": "v2"}
+# What a row of a bucket holds, in the order in which they are read: weights, the uses of keys that
+# aren't broadcast, or what is known of texts without them.
+_WEIGHTS, _USES, _TOTALS = range(3)
+_WEIGHT_ROWS = "bucket long, key array<long>, weight array<int>"
+_TEXT_ROWS = """bucket long, kind int, digest array<long>, key array<long>, uses array<int>,
+    total array<long>, words array<long>"""
+_SUM_ROWS = "bucket long, digest array<long>, total array<long>, words array<long>"
+_SUMS = ("digest", "total", "words")
 
 
 class TextWeights:
@@ -23,36 +38,31 @@ class TextWeights:
     """
 
     def __init__(self, parts: Iterable[DataFrame], tables: Workspace, max_common: int) -> None:
-        scaled = F.rint(F.col("weight") * _SCALE).cast("long")
+        scaled = F.rint(F.col("weight") * _SCALE).cast("int")
         weights = (part.withColumn("weight", scaled) for part in parts)
-        self._table = tables.store_parts(weights, "weights")
-        common = _most_used(self._table, max_common)
+        ordered = (part.coalesce(tables.tasks).sortWithinPartitions("key") for part in weights)
+        self._table = tables.store_parts(ordered, "weights", **_AS_DIFFERENCES)
+        self._tasks = tables.tasks
+        common, self._size = _most_used(self._table, max_common)
         self._common = self._table.sparkSession.sparkContext.broadcast(common)
-        self.all_broadcast = len(common) == self._table.count()
+        self.all_broadcast = len(common) == self._size
 
     def means(self, texts: DataFrame) -> DataFrame:
         """The ``mean`` per word for each ``digest`` of a ``text``; null if it has no words."""
-        common = self._common
+        common, buckets = self._common, bucket_count(texts.sparkSession, self._size)
+
+        def deal_texts(batch_texts: pa.Array, batch: pa.RecordBatch) -> dict:
+            return _deal_texts(common.value, buckets, batch_texts, batch["digest"].to_numpy())
 
-        def entries(batch_texts: pa.Array, batch: pa.RecordBatch) -> dict:
-            totals, lengths, rare = _tally(common.value, batch_texts)
-            owners, keys, uses = (rare[name].to_numpy() for name in ("owner", "key", "count_all"))
-            digests, zeros = batch["digest"].to_numpy(), np.zeros_like(keys)
-            # A text's own totals pass through the join under its digest, which spreads them.
-            return {
-                "digest": np.concatenate([digests, digests[owners]]),
-                "key": np.concatenate([digests, keys]),
-                "uses": np.concatenate([np.zeros_like(digests), uses]),
-                "common": np.concatenate([totals, zeros]),
-                "words": np.concatenate([lengths, zeros]),
-            }
-
-        schema = "digest long, key long, uses long, common long, words long"
-        found = map_texts(texts.select("digest", "text"), entries, schema)
-        weights = self._table.where("weight != 0").select("key", "weight")
-        total = F.sum(F.col("common") + F.col("uses") * F.coalesce("weight", F.lit(0)))
-        mean = F.try_divide(total, F.sum("words")) / _SCALE
-        return found.join(weights, "key", "left").groupBy("digest").agg(mean.alias("mean"))
+        uses = map_texts(texts.select("digest", "text"), deal_texts, _TEXT_ROWS)
+        weights = self._table.where("weight != 0").select("key", "weight").coalesce(self._tasks)
+        weights = weights.mapInArrow(partial(deal_batches, "key", buckets), _WEIGHT_ROWS)
+        weights = weights.withColumn("kind", F.lit(_WEIGHTS))
+        both = uses.unionByName(weights, allowMissingColumns=True)
+        ordered = both.repartition("bucket").sortWithinPartitions("bucket", "kind")
+        shares = ordered.mapInArrow(partial(_deal_sums, buckets), _SUM_ROWS)
+        sums = shares.groupBy("bucket").applyInArrow(_add_up, "digest long, total long, words long")
+        return sums.select("digest", (F.try_divide("total", "words") / _SCALE).alias("mean"))
 
     def broadcast_mean(self, text: Column) -> Column:
         """The same mean without a shuffle, which is possible if ``all_broadcast``."""
@@ -67,22 +77,85 @@ class TextWeights:
         return text_udf(self._table.sparkSession, mean, "double")(text)
 
 
-def _most_used(weights: DataFrame, limit: int) -> pa.Table:
-    """The weights in as many of the top frequency bands as fit the limit."""
+def _most_used(weights: DataFrame, limit: int) -> tuple[pd.Series, int]:
+    """The weights in as many of the top frequency bands as fit the limit, and the number of all."""
     banded = weights.withColumn("band", F.floor(4 * F.log2("uses")))
     bands = banded.groupBy("band").count().toArrow().sort_by([("band", "descending")])
     fitting = bands["band"].to_numpy()[np.cumsum(bands["count"].to_numpy()) <= limit]
-    return banded.where(F.col("band").isin(fitting.tolist())).select("key", "weight").toArrow()
-
-
-def _tally(common: pa.Table, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    common = banded.where(F.col("band").isin(fitting.tolist())).select("key", "weight").toArrow()
+    return common.to_pandas().groupby("key")["weight"].sum(), sum(bands["count"].to_pylist())
+
+
+def _deal_texts(common: pd.Series, buckets: int, texts: pa.Array, digests: np.ndarray) -> dict:
+    """A text's own totals pass through the shuffle under its digest, which spreads them."""
+    totals, lengths, rare = _tally(common, texts)
+    owners, keys, uses = (rare[name].to_numpy() for name in ("owner", "key", "count_all"))
+    dealt = {
+        _USES: deal(keys, buckets, {"digest": digests[owners], "key": keys, "uses": uses}),
+        _TOTALS: deal(digests, buckets, {"digest": digests, "total": totals, "words": lengths}),
+    }
+    kinds = np.repeat(list(dealt), [len(rows["bucket"]) for rows in dealt.values()])
+    both = pa.concat_tables(map(pa.table, dealt.values()), promote_options="default")
+    return {"kind": kinds} | {name: both[name].combine_chunks() for name in both.column_names}
+
+
+def _deal_sums(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return deal_batches("digest", buckets, _weigh(batches))
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of a bucket's texts, holding one row per text from batch to batch."""
+    held = []
+    for batch in batches:
+        held = [sum_by(pa.concat_tables([*held, entries_of(batch, *_SUMS)]), "digest")]
+    for sums in held:
+        yield from sums.to_batches()
+
+
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each bucket adds to each text. Its weights are held, and its uses stream past them."""
+    for _, runs in groupby(_runs(batches), lambda run: run["bucket"][0].as_py()):
+        weights = []
+        for run in runs:
+            kind = run["kind"][0].as_py()
+            if kind == _WEIGHTS:
+                weights.append(entries_of(run, "key", "weight"))
+            elif kind == _TOTALS:
+                yield from sum_by(entries_of(run, *_SUMS), "digest").to_batches()
+            elif weights:
+                yield _sums(entries_of(run, "digest", "key", "uses"), pa.concat_tables(weights))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the bucket or the kind changes."""
+    for batch in batches:
+        start = 0
+        for _, rows in groupby(zip(batch["bucket"].to_pylist(), batch["kind"].to_pylist())):
+            run = batch.slice(start, len(list(rows)))
+            start += len(run)
+            yield run
+
+
+def _sums(uses: pa.Table, weights: pa.Table) -> pa.RecordBatch:
+    found = weights["weight"].take(pc.index_in(uses["key"], value_set=weights["key"]))
+    amounts = pc.multiply(found.cast(pa.int64()), uses["uses"])
+    sums = sum_by(pa.table({"digest": uses["digest"], "total": amounts}).drop_null(), "digest")
+    digests, totals = (sums[name].to_numpy() for name in ("digest", "total"))
+    return pa.record_batch({"digest": digests, "total": totals, "words": np.zeros_like(totals)})
+
+
+def _tally(common: pd.Series, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Table]:
     """Each text's sum of common weights, its length, and the counts of its other keys."""
     chain = read_chain(texts)
-    keys = np.concatenate([chain.stems, chain.terms, chain.bigrams])
-    owners = np.tile(chain.owners, 3)
-    places = pc.index_in(keys, value_set=common["key"].combine_chunks()).fill_null(-1).to_numpy()
-    is_rare, totals = places < 0, np.zeros(len(texts), np.int64)
-    np.add.at(totals, owners[~is_rare], common["weight"].to_numpy()[places[~is_rare]])
-    rare = pa.table({"owner": owners[is_rare], "key": keys[is_rare]})
-    rare = rare.group_by(["owner", "key"], use_threads=False).aggregate([([], "count_all")])
-    return totals, np.bincount(chain.owners, minlength=len(texts)), rare
+    weights = np.append(common.to_numpy(np.int64), 0)
+    sums, rare = np.zeros(len(chain.owners), np.int64), []
+    levels = (chain.distinct_stems, chain.codes), (chain.distinct_terms, chain.codes)
+    for keys, codes in (*levels, (chain.bigrams, np.arange(len(sums)))):
+        places = common.index.get_indexer(keys)
+        sums += weights[places][codes]
+        missed = np.flatnonzero((places < 0)[codes])
+        rare.append(pa.table({"owner": chain.owners[missed], "key": keys[codes[missed]]}))
+    groups = pa.concat_tables(rare).group_by(["owner", "key"], use_threads=False)
+    lengths = np.bincount(chain.owners, minlength=len(texts))
+    totals = np.diff(offsets_of(sums)[offsets_of(lengths)])
+    return totals, lengths, groups.aggregate([([], "count_all")])

@@ -7,7 +7,6 @@ fit that curve, each half of the training texts is scored by models that counted
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +14,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_concurrently
 from shelfcast.llm.calibration import Curve, fit_curve
-from shelfcast.llm.intermediates import Intermediates, Part, Workspace, short_lived_shuffles
+from shelfcast.llm.intermediates import (
+    Intermediates,
+    Part,
+    Workspace,
+    equal_parts,
+    short_lived_shuffles,
+)
 from shelfcast.llm.joins import Sieve, join_few, join_totals
 from shelfcast.llm.kneser_ney import fit_bigram_models
 from shelfcast.llm.text_weights import TextWeights
-from shelfcast.llm.vocabulary import CLASSES, count_terms
+from shelfcast.llm.vocabulary import CLASSES, USES, count_terms
 from shelfcast.llm.workers import text_of
+from shelfcast.operators.reshape import union_all
 from shelfcast.sources.scratch import materialize
 
 REJECT_FROM = 0.5
@@ -65,25 +71,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_common: int = 250_000)
     """
     spark, lasting = docs.sparkSession, Workspace(labels)
 
-    def fit(halves: list[int], home: Workspace) -> TextWeights:
+    def fit(halves: list[int], wanted: Column, home: Workspace) -> TextWeights:
         summed = {name: sum(F.col(f"{name}_{half}") for half in halves) for name in CLASSES}
+        by_part = [each.withColumns(summed) for each in counts]
         with tables.temporary() as levels:
-            models = fit_bigram_models(counts.withColumns(summed), levels)
-            return TextWeights(map(models.weights, parts), home, max_common)
+            models = fit_bigram_models(union_all(by_part), levels)
+            weights = (models.narrowed(*each, wanted).weights() for each in zip(parts, by_part))
+            return TextWeights(weights, home, max_common)
 
     def scored_by_other(half: int) -> DataFrame:
+        occurs = sum(F.col(f"{name}_{half}") for name in USES) > 0
         with tables.temporary() as home:
-            means = fit([1 - half], home).means(examples.where(F.col("half") == half))
+            means = fit([1 - half], occurs, home).means(examples.where(F.col("half") == half))
             return tables.store(means, "ratios")
 
     with short_lived_shuffles(spark), lasting.temporary() as tables:
-        examples = tables.store(_examples(docs, labels, tables), "examples")
-        parts = _parts(examples)
-        counts = count_terms(examples, tables, parts)
-        jobs = [*(partial(scored_by_other, half) for half in (0, 1)), partial(fit, [0, 1], lasting)]
-        done = run_concurrently(spark, *jobs) if len(parts) == 1 else [job() for job in jobs]
-        first, second, whole = done
-        return ToxicityModel(whole, _calibrate(examples, first.union(second)), lasting, parts)
+        with tables.temporary() as texts:
+            examples = texts.store(_examples(docs, labels, texts), "examples")
+            text_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+            parts = equal_parts(min(text_bytes / BYTES_PER_PART, MAX_PARTS))
+            counts = count_terms(examples, text_bytes, tables, parts)
+            jobs = [partial(scored_by_other, half) for half in (0, 1)]
+            means = run_concurrently(spark, *jobs) if len(parts) == 1 else [job() for job in jobs]
+            curve = _calibrate(examples, union_all(means))
+        return ToxicityModel(fit([0, 1], F.lit(True), lasting), curve, lasting, parts)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -136,12 +147,6 @@ def _examples(docs: DataFrame, labels: DataFrame, tables: Intermediates) -> Data
     return distinct.select("digest", "text", "label", F.pmod("digest", F.lit(2)).alias("half"))
 
 
-def _parts(examples: DataFrame) -> list[Part]:
-    text_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0]
-    count = min(ceil((text_bytes or 1) / BYTES_PER_PART), MAX_PARTS)
-    return [Part(number, count) for number in range(count)]
-
-
 def _calibrate(examples: DataFrame, means: DataFrame) -> Curve:
     """Fit the curve to the histogram of ratios, with each half scored by the other's models."""
     scored = means.dropna().join(examples.select("digest", "label"), "digest")

@@ -1,116 +1,181 @@
 """Read texts as chains of hashed words, and count the texts of each class that hold them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import HASH_STEP, hash_strings, mix, offsets_of, spread
-from shelfcast.llm.intermediates import Intermediates, Part, Workspace
-from shelfcast.llm.joins import join_few
+from shelfcast.llm.buckets import bucket_count, deal, entries_of, sum_by
+from shelfcast.llm.intermediates import Part, Workspace, equal_parts
 from shelfcast.llm.words import bare_words
 from shelfcast.llm.workers import map_texts
 
 CLASSES = ("toxic", "ordinary")
+# A use inside a passage that another text counts belongs to neither class.
+USES = (*CLASSES, "copied")
+COUNTS = tuple(f"{name}_{half}" for name in USES for half in (0, 1))
 STEM_LETTERS = 4
 # What stands before the first word of a text.
 START = 0
 # A shared run of this many bigrams is longer than a stock phrase or a sentence, so it was copied.
 PASSAGE_BIGRAMS = 32
+# A low estimate of a word with its space. It only sizes the buckets of shuffles.
+BYTES_PER_WORD = 4
+# A bigram's key has its first word's hash rotated by this many bits, so the order of words counts.
+_ROTATION = 31
 
 
 class Chain(NamedTuple):
-    """For every word of a batch: its text, and its hashes, signed as Spark needs them."""
+    """For every word of a batch: its text, and its hashes, signed as Spark needs them.
+
+    Its code is its index in ``distinct_terms`` and ``distinct_stems``.
+    """
 
     owners: np.ndarray
+    codes: np.ndarray
     previous: np.ndarray
     terms: np.ndarray
-    stems: np.ndarray
     bigrams: np.ndarray
+    distinct_terms: np.ndarray
+    distinct_stems: np.ndarray
 
 
 def read_chain(texts: pa.Array) -> Chain:
     """All words of the texts in reading order."""
     words = bare_words(texts)
-    terms = hash_strings(words.distinct)[words.codes]
-    stems = mix(hash_strings(pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS)))
+    distinct = hash_strings(words.distinct)
+    prefixes = pc.dictionary_encode(pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS))
+    stems = mix(hash_strings(prefixes.dictionary))[prefixes.indices.to_numpy()]
+    terms = distinct[words.codes]
     previous = np.roll(terms, 1)
     previous[np.diff(words.owners, prepend=-1) != 0] = START
-    hashes = previous, terms, stems[words.codes], mix(mix(previous + HASH_STEP) + terms)
-    return Chain(words.owners, *(each.view(np.int64) for each in hashes))
+    rotated = previous << np.uint64(_ROTATION) | previous >> np.uint64(64 - _ROTATION)
+    hashes = previous, terms, ~(rotated ^ terms), distinct, stems
+    return Chain(words.owners, words.codes, *(each.view(np.int64) for each in hashes))
+
 
+def bigram_key() -> Column:
+    """The hash that ``read_chain`` gives the bigram of the columns ``previous`` and ``term``."""
+    high, low = F.shiftleft("previous", _ROTATION), F.shiftrightunsigned("previous", 64 - _ROTATION)
+    return F.bitwise_not(high.bitwiseOR(low).bitwiseXOR(F.col("term")))
 
-def count_terms(examples: DataFrame, tables: Workspace, parts: Sequence[Part]) -> DataFrame:
-    """How many ``examples`` (digest, text, label, half) hold each word and each bigram.
 
-    The counts are ``toxic_0``, ``toxic_1``, ``ordinary_0`` and ``ordinary_1``, by half. All rows
-    have a ``key`` and a ``term``; a word's also has its ``stem``, and a bigram's its ``previous``.
-    A passage that texts of one class share counts in only one of them.
+def count_terms(
+    examples: DataFrame, text_bytes: int, tables: Workspace, parts: Sequence[Part]
+) -> list[DataFrame]:
+    """For each part, how many ``examples`` (digest, text, label, half) hold a word or bigram.
+
+    The counts are the columns ``COUNTS``, by kind of use and half. All rows have a ``term``; a
+    word's also has its ``stem``, and a bigram's its ``previous``, which decides its part. A passage
+    that texts of one class share counts for that class in only one of them.
     """
-    schema = "key long, previous long, term long, stem long, label int, half long"
-    counts = [
-        F.count_if((F.col("label") == label) & (F.col("half") == half)).alias(f"{name}_{half}")
-        for name, label in zip(CLASSES, (1, 0))
-        for half in (0, 1)
-    ]
+    words = text_bytes / BYTES_PER_WORD
+    buckets = bucket_count(examples.sparkSession, words / len(parts))
+    dealt = "bucket int, term array<long>, partner array<long>, is_word array<boolean>"
+    dealt += "".join(f", {name} array<short>" for name in COUNTS)
+    summed = "term long, partner long, is_word boolean"
+    summed += "".join(f", {name} long" for name in COUNTS)
+    is_word, partner = F.col("is_word"), F.col("partner")
+    partners = F.when(~is_word, partner).alias("previous"), F.when(is_word, partner).alias("stem")
+
+    def count(part: Part) -> DataFrame:
+        uses = map_texts(marked, partial(_uses, part, buckets), dealt)
+        counts = tables.store(uses.groupBy("bucket").applyInArrow(_sum_uses, summed), "bigrams")
+        return counts.select("term", *partners, *COUNTS)
+
     with tables.temporary() as passages:
-        copied = passages.store(_copied_places(examples, passages), "copied")
-        marked = examples.join(copied.hint("merge"), "digest", "left")
-        uses = (map_texts(marked, partial(_uses, part), schema) for part in parts)
-        counted = (each.groupBy("key", "previous", "term", "stem").agg(*counts) for each in uses)
-        return tables.store_parts(counted, "bigrams")
+        # Passages take about half the room of bigrams.
+        copied = _copied_places(examples, words, passages, equal_parts(len(parts) / 2))
+        marked = passages.store(examples.join(copied.hint("merge"), "digest", "left"), "marked")
+        return [count(part) for part in parts]
 
 
-def _copied_places(examples: DataFrame, tables: Intermediates) -> DataFrame:
+def _copied_places(
+    examples: DataFrame, words: float, tables: Workspace, parts: Sequence[Part]
+) -> DataFrame:
     """For each ``digest``, where the passages start that another text of its class counts."""
-    passages = map_texts(examples, _passages, "passage long, digest long, place long")
-    holders = passages.groupBy("passage").agg(
-        F.min("digest").alias("lowest"), F.max("digest").alias("highest")
-    )
-    shared = tables.store(holders.where("lowest != highest").drop("highest"), "passages")
-    copies = join_few(passages, shared, "passage").where("digest != lowest")
-    return copies.groupBy("digest").agg(F.collect_list("place").alias("copied"))
+    buckets = bucket_count(examples.sparkSession, words / len(parts))
+    schema = "bucket int, passage array<long>, digest array<long>, place array<int>"
+
+    def copies(part: Part) -> DataFrame:
+        passages = map_texts(examples, partial(_passages, part, buckets), schema)
+        return passages.groupBy("bucket").applyInArrow(_copies, "digest long, place int")
 
+    places = tables.store_parts(map(copies, parts), "copies")
+    return places.groupBy("digest").agg(F.collect_list("place").alias("copied"))
 
-def _passages(texts: pa.Array, batch: pa.RecordBatch) -> dict:
+
+def _passages(part: Part, buckets: int, texts: pa.Array, batch: pa.RecordBatch) -> dict:
     chain = read_chain(texts)
     lengths = np.bincount(chain.owners, minlength=len(texts))
     owners, places = spread(lengths)
-    hashes = batch["label"].to_numpy()[owners].astype(np.uint64)
-    for step in range(PASSAGE_BIGRAMS):
-        hashes *= HASH_STEP
-        hashes += np.roll(chain.bigrams.view(np.uint64), -step)
-    whole = places + PASSAGE_BIGRAMS <= lengths[owners]
-    digests = batch["digest"].take(owners[whole])
-    return {"passage": hashes[whole].view(np.int64), "digest": digests, "place": places[whole]}
+    hashes = chain.bigrams.view(np.uint64) + batch["label"].to_numpy()[owners].astype(np.uint64)
+    covered = 1
+    while covered < PASSAGE_BIGRAMS:
+        step = min(covered, PASSAGE_BIGRAMS - covered)
+        hashes = mix(hashes + HASH_STEP) + np.roll(hashes, -step)
+        covered += step
+    hashes = hashes.view(np.int64)
+    held = np.flatnonzero((places + PASSAGE_BIGRAMS <= lengths[owners]) & part.holds(hashes))
+    hashes, digests = hashes[held], batch["digest"].to_numpy()[owners[held]]
+    return deal(hashes, buckets, {"passage": hashes, "digest": digests, "place": places[held]})
+
+
+def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of a bucket's passages in all texts but the one with the lowest digest.
+
+    Only that text's places are held from batch to batch, however many others share a passage.
+    """
+    held = []
+    for batch in batches:
+        found = pa.concat_tables([*held, entries_of(batch, "passage", "digest", "place")])
+        codes = pc.dictionary_encode(found["passage"].combine_chunks()).indices.to_numpy()
+        digests, lowest = found["digest"].to_numpy(), np.full(len(found), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, codes, digests)
+        is_copy = digests != lowest[codes]
+        yield from found.select(["digest", "place"]).filter(is_copy).to_batches()
+        held = [found.filter(~is_copy)]
+
 
+def _uses(part: Part, buckets: int, texts: pa.Array, batch: pa.RecordBatch) -> dict:
+    """How many of the texts hold each word and bigram of the part, by kind of use and half.
 
-def _uses(part: Part, texts: pa.Array, batch: pa.RecordBatch) -> dict:
-    """One row for each word and bigram of the part that a text holds outside copied passages."""
+    The ``partner`` of a word is its stem, and that of a bigram's term is the word before it.
+    """
     chain, copied = read_chain(texts), batch["copied"]
     offsets = offsets_of(np.bincount(chain.owners, minlength=len(texts)))
     starts = offsets[pc.list_parent_indices(copied).to_numpy()] + copied.flatten().to_numpy()
     opened = np.bincount(starts, minlength=offsets[-1] + 1)
     closed = np.bincount(starts + PASSAGE_BIGRAMS, minlength=offsets[-1] + 1)
-    own = np.flatnonzero(np.cumsum(opened - closed)[:-1] == 0)
-
-    def once_per_text(keys: np.ndarray, parted_by: np.ndarray) -> np.ndarray:
-        held = own[part.holds(parted_by[own])]
-        codes = pc.dictionary_encode(pa.array(keys[held])).indices.to_numpy()
-        return held[np.unique(chain.owners[held] << 32 | codes, return_index=True)[1]]
+    # The copied passages of a text are counted like another text, which follows all real ones.
+    labels, halves = batch["label"].to_numpy(), batch["half"].to_numpy()
+    counted_in = np.concatenate([2 * (1 - labels) + halves, 2 * USES.index("copied") + halves])
+    holders = chain.owners + len(texts) * (np.cumsum(opened - closed)[:-1] > 0)
 
-    words = once_per_text(chain.terms, chain.terms)
-    bigrams = once_per_text(chain.bigrams, chain.previous)
+    words, bigrams = (np.flatnonzero(part.holds(by)) for by in (chain.terms, chain.previous))
     places = np.concatenate([words, bigrams])
-    is_word = np.arange(len(places)) < len(words)
-    return {
-        "key": np.concatenate([chain.terms[words], chain.bigrams[bigrams]]),
-        "previous": pa.array(chain.previous[places], mask=is_word),
-        "term": chain.terms[places],
-        "stem": pa.array(chain.stems[places], mask=~is_word),
-    } | {name: batch[name].take(chain.owners[places]) for name in ("label", "half")}
+    keys = pc.dictionary_encode(np.concatenate([chain.terms[words], chain.bigrams[bigrams]]))
+    codes, distinct = keys.indices.to_numpy(), len(keys.dictionary)
+    pairs = np.sort(holders[places] << 32 | codes)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    cells = counted_in[pairs >> 32] * distinct + (pairs & 0xFFFFFFFF)
+    counts = np.bincount(cells, minlength=len(COUNTS) * distinct).reshape(len(COUNTS), distinct)
+
+    some_use = np.empty(distinct, np.int64)
+    some_use[codes] = np.arange(len(codes))
+    places, is_word = places[some_use], some_use < len(words)
+    partners = np.where(is_word, chain.distinct_stems[chain.codes[places]], chain.previous[places])
+    columns = {"term": chain.terms[places], "partner": partners, "is_word": is_word}
+    return deal(keys.dictionary.to_numpy(), buckets, columns | dict(zip(COUNTS, counts)))
+
+
+def _sum_uses(bucket: pa.Table) -> pa.Table:
+    """Add up the counts of a bucket. In the order of their terms, they take less room."""
+    key = "term", "partner", "is_word"
+    return sum_by(entries_of(bucket, *key, *COUNTS), *key).sort_by("term")

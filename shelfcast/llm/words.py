@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from shelfcast.llm.arrays import binaries, raw_bytes
 
 _NOT_IN_WORD = r"[^\p{L}\p{M}\p{N}]+"
-_WITHOUT_PUNCTUATION = np.array(
-    [byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
+_WITHOUT_PUNCTUATION = bytes(
+    byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 )
 
 
@@ -35,7 +35,10 @@ def spaced_words(texts: pa.Array) -> Words:
 def bare_words(texts: pa.Array) -> Words:
     """Lower-cased words without punctuation. Its ASCII characters also separate words."""
     data, offsets = raw_bytes(texts)
-    words = spaced_words(binaries(_WITHOUT_PUNCTUATION[data], offsets).view(pa.string()))
-    bare = pc.replace_substring_regex(words.distinct, _NOT_IN_WORD, "")
+    data = np.frombuffer(data.tobytes().translate(_WITHOUT_PUNCTUATION), np.uint8)
+    words = spaced_words(binaries(data, offsets).view(pa.string()))
+    beyond_ascii = pc.invert(pc.string_is_ascii(words.distinct))
+    stripped = pc.replace_substring_regex(words.distinct.filter(beyond_ascii), _NOT_IN_WORD, "")
+    bare = pc.replace_with_mask(words.distinct, beyond_ascii, stripped)
     filled = pc.binary_length(bare).to_numpy()[words.codes] > 0
     return Words(bare, words.codes[filled], words.owners[filled])

@@ -32,6 +32,7 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
+        "spark.ui.liveUpdate.period": "0",
         RETRY_WAIT_SETTING: "0",
     }
     session = build_session("local[*]", settings)

@@ -1,5 +1,8 @@
 """Small tables and physical plans for the tests of the corpus operators."""
 
+from contextlib import contextmanager
+from types import SimpleNamespace
+
 import pytest
 
 from shelfcast.sources.literals import literal_table
@@ -11,6 +14,25 @@ def table(spark):
     return lambda rows, schema="doc_id long, text string": literal_table(spark, rows, schema)
 
 
+@pytest.fixture
+def work_of(spark):
+    """Count the ``tasks`` and the ``shuffled_bytes`` of a block."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> tuple[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        executor = context.statusStore().executorSummary("driver")
+        return executor.totalTasks(), executor.totalShuffleWrite()
+
+    @contextmanager
+    def counted():
+        work, before = SimpleNamespace(), so_far()
+        yield work
+        work.tasks, work.shuffled_bytes = (now - then for now, then in zip(so_far(), before))
+
+    return counted
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows) -> str:

@@ -4,12 +4,15 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.intermediates import SHUFFLE_CLEANUP_SETTING, Intermediates
+from shelfcast.llm.intermediates import SHUFFLE_CLEANUP_SETTING, Intermediates, Workspace
 from shelfcast.llm.kneser_ney import DISCOUNT, PRIOR_TEXTS, fit_bigram_models
+from shelfcast.llm.text_weights import TextWeights
 from shelfcast.llm.toxicity import fit_toxicity, with_toxicity, without_toxic
+from shelfcast.llm.vocabulary import bigram_key, read_chain
 from shelfcast.sources.scratch import shared_root
 from tests.llm.corpus import text, toxic_text
 
@@ -134,6 +137,27 @@ def test_shuffling_in_parts_changes_no_score(table, monkeypatch):
     assert sorted(with_toxicity(docs, fitted).collect()) == at_once
 
 
+def test_spark_and_its_workers_give_a_bigram_the_same_key(table):
+    chain = read_chain(pa.array(["to be or not to be be to", "été"]))
+    rows = zip(chain.previous.tolist(), chain.terms.tolist())
+    found = table(rows, "previous long, term long").select(bigram_key()).collect()
+    assert [key for (key,) in found] == chain.bigrams.tolist()
+    assert len({*chain.bigrams, *chain.terms}) == 8 + 5
+
+
+def test_a_rare_key_takes_little_more_than_its_eight_bytes_in_shuffles(table, setting, work_of):
+    # Made up for the test: no word occurs twice, and each weighs 1.
+    texts = [" ".join(f"w{n}x{place}" for place in range(2000)) for n in range(40)]
+    terms = read_chain(pa.array(texts[:1])).terms.tolist()
+    weights = table([(term, 1, 1.0) for term in terms], "key long, uses long, weight double")
+    docs = table(enumerate(texts), "digest long, text string")
+    stored = TextWeights([weights], Workspace(docs), max_common=0)
+    with setting("spark.sql.autoBroadcastJoinThreshold", -1), work_of() as work:
+        means = dict(stored.means(docs).collect())
+    assert means == {n: float(n == 0) for n in range(40)}
+    assert work.shuffled_bytes < 9.5 * 2 * 40 * 2000
+
+
 def test_a_fit_leaves_only_its_weights_behind(spark, table):
     scratch, cleanup = Path(shared_root(spark)), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     before = set(scratch.rglob("_SUCCESS"))
