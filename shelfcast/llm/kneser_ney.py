@@ -5,11 +5,13 @@ and those to an even distribution. The classes share the weight of each backoff.
 they divide the rest, which is by their smoothed shares of every discounted count.
 """
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import named
 from shelfcast.llm.intermediates import Intermediates, Part
 from shelfcast.llm.joins import join_totals
 from shelfcast.llm.vocabulary import CLASSES, bigram_key
@@ -50,15 +52,37 @@ class BigramModels(NamedTuple):
         return union_all(level.select("key", "uses", ratio.alias("weight")) for level in self)
 
 
-def fit_bigram_models(counts: DataFrame, tables: Intermediates) -> BigramModels:
-    """The models of rows like those of ``count_terms``, with counts ``toxic`` and ``ordinary``."""
+def count_words(
+    counts: DataFrame, selections: Sequence[Mapping[str, Column]], tables: Intermediates
+) -> list[DataFrame]:
+    """In one pass, the words of several models, each given by its ``toxic`` and ``ordinary``.
+
+    A word has its ``key`` and ``stem``, its ``toxic`` and all ``uses``, and ``n`` predecessors.
+    """
     is_word = F.isnull("previous")
-    words = _used(counts).groupBy(F.col("term").alias("key")).agg(
-        F.max("stem").alias("stem"),
-        F.count_if(~is_word).alias("n"),
-        *(F.sum(F.when(is_word, F.col(name))).alias(name) for name in ("toxic", "uses")),
-    )
-    words = tables.store(words, "words")
+
+    def totals(toxic: Column, ordinary: Column) -> Column:
+        return F.struct(
+            F.count_if(~is_word & (toxic + ordinary > 0)).alias("n"),
+            F.sum(F.when(is_word, toxic)).alias("toxic"),
+            F.sum(F.when(is_word, toxic + ordinary)).alias("uses"),
+        )
+
+    models = {f"model_{number}": totals(**each) for number, each in enumerate(selections)}
+    words = counts.groupBy(F.col("term").alias("key"))
+    words = tables.store(words.agg(F.max("stem").alias("stem"), *named(models)), "words")
+    return [words.select("key", "stem", f"{name}.*").where("uses > 0") for name in models]
+
+
+def fit_bigram_models(
+    counts: DataFrame, tables: Intermediates, words: DataFrame | None = None
+) -> BigramModels:
+    """The models of rows like those of ``count_terms``, with counts ``toxic`` and ``ordinary``.
+
+    Their ``words`` are counted here, unless ``count_words`` has given them already.
+    """
+    if words is None:
+        (words,) = count_words(counts, [{name: F.col(name) for name in CLASSES}], tables)
 
     stems = words.groupBy(F.col("stem").alias("key")).agg(
         F.count("*").alias("forms"), *(F.sum(name).alias(name) for name in ("n", "toxic", "uses"))

@@ -22,7 +22,7 @@ from shelfcast.llm.intermediates import (
     short_lived_shuffles,
 )
 from shelfcast.llm.joins import Sieve, join_few, join_totals
-from shelfcast.llm.kneser_ney import fit_bigram_models
+from shelfcast.llm.kneser_ney import count_words, fit_bigram_models
 from shelfcast.llm.text_weights import TextWeights
 from shelfcast.llm.vocabulary import CLASSES, USES, count_terms
 from shelfcast.llm.workers import text_of
@@ -70,31 +70,40 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_common: int = 250_000)
     texts by broadcast and the others by a shuffle, so that number changes no score.
     """
     spark, lasting = docs.sparkSession, Workspace(labels)
+    selections = {
+        halves: {name: sum(F.col(f"{name}_{half}") for half in halves) for name in CLASSES}
+        for halves in ((0,), (1,), (0, 1))
+    }
+
+    def fit(halves: tuple, steps: Sequence[Part], wanted: Column, home: Workspace) -> TextWeights:
+        stored = [each.withColumns(selections[halves]) for each in counts]
+
+        def weights(part: Part) -> DataFrame:
+            own = stored[part.number % len(stored)].where(part.holds(F.col("previous")))
+            return models.narrowed(part, own, wanted).weights()
 
-    def fit(halves: list[int], wanted: Column, home: Workspace) -> TextWeights:
-        summed = {name: sum(F.col(f"{name}_{half}") for half in halves) for name in CLASSES}
-        by_part = [each.withColumns(summed) for each in counts]
         with tables.temporary() as levels:
-            models = fit_bigram_models(union_all(by_part), levels)
-            weights = (models.narrowed(*each, wanted).weights() for each in zip(parts, by_part))
-            return TextWeights(weights, home, max_common)
+            models = fit_bigram_models(union_all(stored), levels, words[halves])
+            return TextWeights(map(weights, steps), home, max_common)
 
     def scored_by_other(half: int) -> DataFrame:
         occurs = sum(F.col(f"{name}_{half}") for name in USES) > 0
         with tables.temporary() as home:
-            means = fit([1 - half], occurs, home).means(examples.where(F.col("half") == half))
-            return tables.store(means, "ratios")
+            other = fit((1 - half,), double_parts, occurs, home)
+            return tables.store(other.means(examples.where(F.col("half") == half)), "ratios")
 
     with short_lived_shuffles(spark), lasting.temporary() as tables:
         with tables.temporary() as texts:
             examples = texts.store(_examples(docs, labels, texts), "examples")
             text_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-            parts = equal_parts(min(text_bytes / BYTES_PER_PART, MAX_PARTS))
-            counts = count_terms(examples, text_bytes, tables, parts)
+            parts, double_parts = _parts(text_bytes)
+            counts = count_terms(examples, text_bytes, tables, double_parts)
+            words = count_words(union_all(counts), list(selections.values()), tables)
+            words = dict(zip(selections, words))
             jobs = [partial(scored_by_other, half) for half in (0, 1)]
             means = run_concurrently(spark, *jobs) if len(parts) == 1 else [job() for job in jobs]
             curve = _calibrate(examples, union_all(means))
-        return ToxicityModel(fit([0, 1], F.lit(True), lasting), curve, lasting, parts)
+        return ToxicityModel(fit((0, 1), parts, F.lit(True), lasting), curve, lasting, parts)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,6 +156,15 @@ def _examples(docs: DataFrame, labels: DataFrame, tables: Intermediates) -> Data
     return distinct.select("digest", "text", "label", F.pmod("digest", F.lit(2)).alias("half"))
 
 
+def _parts(text_bytes: int) -> tuple[list[Part], list[Part]]:
+    """The parts for the whole model, and parts that hold two of them, for the smaller shuffles.
+
+    Every part is a job of several stages, whose plans and tasks take memory to keep track of.
+    """
+    double_parts = equal_parts(min(text_bytes / BYTES_PER_PART, MAX_PARTS) / 2)
+    return equal_parts(2 * len(double_parts) if text_bytes > BYTES_PER_PART else 1), double_parts
+
+
 def _calibrate(examples: DataFrame, means: DataFrame) -> Curve:
     """Fit the curve to the histogram of ratios, with each half scored by the other's models."""
     scored = means.dropna().join(examples.select("digest", "label"), "digest")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import HASH_STEP, hash_strings, mix, offsets_of, spread
 from shelfcast.llm.buckets import bucket_count, deal, entries_of, sum_by
-from shelfcast.llm.intermediates import Part, Workspace, equal_parts
+from shelfcast.llm.intermediates import Part, Workspace
 from shelfcast.llm.words import bare_words
 from shelfcast.llm.workers import map_texts
 
@@ -75,8 +75,7 @@ def count_terms(
     word's also has its ``stem``, and a bigram's its ``previous``, which decides its part. A passage
     that texts of one class share counts for that class in only one of them.
     """
-    words = text_bytes / BYTES_PER_WORD
-    buckets = bucket_count(examples.sparkSession, words / len(parts))
+    buckets = bucket_count(examples.sparkSession, text_bytes / BYTES_PER_WORD / len(parts))
     dealt = "bucket int, term array<long>, partner array<long>, is_word array<boolean>"
     dealt += "".join(f", {name} array<short>" for name in COUNTS)
     summed = "term long, partner long, is_word boolean"
@@ -90,17 +89,15 @@ def count_terms(
         return counts.select("term", *partners, *COUNTS)
 
     with tables.temporary() as passages:
-        # Passages take about half the room of bigrams.
-        copied = _copied_places(examples, words, passages, equal_parts(len(parts) / 2))
+        copied = _copied_places(examples, buckets, passages, parts)
         marked = passages.store(examples.join(copied.hint("merge"), "digest", "left"), "marked")
         return [count(part) for part in parts]
 
 
 def _copied_places(
-    examples: DataFrame, words: float, tables: Workspace, parts: Sequence[Part]
+    examples: DataFrame, buckets: int, tables: Workspace, parts: Sequence[Part]
 ) -> DataFrame:
     """For each ``digest``, where the passages start that another text of its class counts."""
-    buckets = bucket_count(examples.sparkSession, words / len(parts))
     schema = "bucket int, passage array<long>, digest array<long>, place array<int>"
 
     def copies(part: Part) -> DataFrame:

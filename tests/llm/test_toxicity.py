@@ -158,6 +158,20 @@ def test_a_rare_key_takes_little_more_than_its_eight_bytes_in_shuffles(table, se
     assert work.shuffled_bytes < 9.5 * 2 * 40 * 2000
 
 
+def test_a_fit_in_parts_starts_few_tasks_per_partition(table, setting, work_of, monkeypatch):
+    docs, labels = table([r[:2] for r in EXAMPLES]), table([r[::2] for r in EXAMPLES], LABELS)
+    text_bytes = sum(len(row[1].encode()) for row in EXAMPLES)
+    monkeypatch.setattr("shelfcast.llm.toxicity.BYTES_PER_PART", text_bytes - 1)
+    with (
+        setting("spark.sql.shuffle.partitions", 30),
+        setting("spark.sql.adaptive.coalescePartitions.enabled", False),
+        setting("spark.sql.autoBroadcastJoinThreshold", -1),
+        work_of() as work,
+    ):
+        assert len(fit_toxicity(docs, labels, max_common=400).parts) == 2
+    assert work.tasks < 55 * 30
+
+
 def test_a_fit_leaves_only_its_weights_behind(spark, table):
     scratch, cleanup = Path(shared_root(spark)), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     before = set(scratch.rglob("_SUCCESS"))
