@@ -1,7 +1,8 @@
-"""Shuffle very many small entries as arrays, with one row per batch and bucket of keys.
+"""Shuffle very many small entries as packed arrays, with one row per batch and bucket of keys.
 
 As a row of its own, an entry such as a word takes several times its size in a shuffle, and far
-more time than the work that is done on it.
+more time than the work that is done on it. Spark also converts an array element by element on its
+way to and from Python, whereas it copies a binary value in one piece.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from shelfcast.llm.arrays import offsets_of
+from shelfcast.llm.arrays import binaries, offsets_of, raw_bytes
 
 ENTRIES_PER_BUCKET = 400_000
 
@@ -24,32 +25,46 @@ def bucket_count(spark: SparkSession, entries: float) -> int:
     return max(partitions, ceil(entries / ENTRIES_PER_BUCKET))
 
 
-def deal(hashes: np.ndarray, buckets: int, columns: Mapping[str, np.ndarray]) -> dict:
-    """A row for each ``bucket`` that some hash falls in, with its share of each column."""
-    numbers = (hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    numbers = numbers.astype(np.min_scalar_type(buckets))
-    order, sizes = np.argsort(numbers, kind="stable"), np.bincount(numbers)
-    filled = np.flatnonzero(sizes)
-    offsets = pa.array(offsets_of(sizes[filled]), pa.int32())
-    shares = (pa.ListArray.from_arrays(offsets, values[order]) for values in columns.values())
-    return {"bucket": filled} | dict(zip(columns, shares))
-
-
-def deal_batches(
-    by: str, buckets: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Deal entries by a column of hashes, many batches at once, so that the arrays get long."""
-    entries_read = 0
-
-    def lot(batch: pa.RecordBatch) -> int:
-        nonlocal entries_read
-        entries_read += len(batch)
-        return entries_read // ENTRIES_PER_BUCKET
-
-    for _, together in groupby(batches, lot):
-        entries = pa.Table.from_batches(together)
-        columns = {name: entries[name].to_numpy() for name in entries.column_names}
-        yield pa.record_batch(deal(columns[by], buckets, columns))
+class Entries:
+    """A kind of entry, given by the numpy type of each column, and the ``schema`` of its rows."""
+
+    def __init__(self, **types: type) -> None:
+        self.types = {name: np.dtype(each) for name, each in types.items()}
+        self.schema = "bucket long" + "".join(f", {name} binary" for name in types)
+
+    def deal(self, hashes: np.ndarray, buckets: int, columns: Mapping[str, np.ndarray]) -> dict:
+        """A row for each ``bucket`` that some hash falls in, with its share of each column."""
+        numbers = (hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        numbers = numbers.astype(np.min_scalar_type(buckets))
+        order, sizes = np.argsort(numbers, kind="stable"), np.bincount(numbers)
+        rows = {"bucket": np.flatnonzero(sizes)}
+        offsets = offsets_of(sizes[rows["bucket"]])
+        for name, dtype in self.types.items():
+            values = columns[name].astype(dtype, copy=False)[order]
+            rows[name] = binaries(values.view(np.uint8), offsets * dtype.itemsize)
+        return rows
+
+    def deal_batches(
+        self, by: str, buckets: int, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Deal entries by a column of hashes, many batches at once, so that the arrays get long."""
+        entries_read = 0
+
+        def lot(batch: pa.RecordBatch) -> int:
+            nonlocal entries_read
+            entries_read += len(batch)
+            return entries_read // ENTRIES_PER_BUCKET
+
+        for _, together in groupby(batches, lot):
+            entries = pa.Table.from_batches(together)
+            columns = {name: entries[name].to_numpy() for name in self.types}
+            yield pa.record_batch(self.deal(columns[by], buckets, columns))
+
+    def unpack(self, rows: pa.Table | pa.RecordBatch) -> pa.Table:
+        """The reverse of ``deal``: the columns with one row per entry."""
+        rows = pa.table(rows)
+        packed = {name: rows[name].cast(pa.binary()).combine_chunks() for name in self.types}
+        return pa.table({n: raw_bytes(cells)[0].view(self.types[n]) for n, cells in packed.items()})
 
 
 def sum_by(entries: pa.Table, *keys: str) -> pa.Table:
@@ -57,8 +72,3 @@ def sum_by(entries: pa.Table, *keys: str) -> pa.Table:
     summed = [name for name in entries.column_names if name not in keys]
     sums = entries.group_by(list(keys), use_threads=False).aggregate([(n, "sum") for n in summed])
     return sums.rename_columns({f"{name}_sum": name for name in summed})
-
-
-def entries_of(rows: pa.Table | pa.RecordBatch, *names: str) -> pa.Table:
-    """The reverse of ``deal``: the named columns with one row per entry."""
-    return pa.table({name: pc.list_flatten(rows[name]) for name in names})

@@ -67,11 +67,13 @@ class Workspace(Intermediates):
         """Write one part after the other, with these Parquet options, and read them as one table.
 
         Within ``short_lived_shuffles``, the disks hold the shuffles of only one part at a time.
+        A part is written before the next is asked for, so a generator may then remove its input.
         """
-        parts = {f"{self._folder}/{purpose}-{uuid4().hex}": rows for rows in parts}
-        for path, rows in parts.items():
-            parquet_writer(rows.coalesce(self.tasks)).save(path, compression="zstd", **options)
-        return self._spark.read.schema(rows.schema).parquet(*parts)
+        paths = []
+        for rows in parts:
+            paths.append(f"{self._folder}/{purpose}-{uuid4().hex}")
+            parquet_writer(rows.coalesce(self.tasks)).save(paths[-1], compression="zstd", **options)
+        return self._spark.read.schema(rows.schema).parquet(*paths)
 
     @contextmanager
     def temporary(self) -> Iterator[Self]:

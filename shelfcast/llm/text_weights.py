@@ -12,55 +12,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import offsets_of
-from shelfcast.llm.buckets import bucket_count, deal, deal_batches, entries_of, sum_by
+from shelfcast.llm.buckets import Entries, bucket_count, sum_by
 from shelfcast.llm.intermediates import Workspace
 from shelfcast.llm.vocabulary import read_chain
-from shelfcast.llm.workers import map_texts, text_udf
+from shelfcast.llm.workers import map_texts, prepare_workers, text_udf
 
 # Weights are stored as whole multiples of 1 / _SCALE, so no sum depends on the order of its rows.
 _SCALE = 1 << 24
 # This version of Parquet stores the differences between numbers, which are short for sorted keys.
 _AS_DIFFERENCES = {"parquet.writer.version": "v2"}
+# Spark reads thousands of rows at once, so only their row group limits a batch of long arrays.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
 # What a row of a bucket holds, in the order in which they are read: weights, the uses of keys that
 # aren't broadcast, or what is known of texts without them.
 _WEIGHTS, _USES, _TOTALS = range(3)
-_WEIGHT_ROWS = "bucket long, key array<long>, weight array<int>"
-_TEXT_ROWS = """bucket long, kind int, digest array<long>, key array<long>, uses array<int>,
-    total array<long>, words array<long>"""
-_SUM_ROWS = "bucket long, digest array<long>, total array<long>, words array<long>"
-_SUMS = ("digest", "total", "words")
+_KEY_WEIGHTS = Entries(key=np.int64, weight=np.int32)
+_KEY_USES = Entries(digest=np.int64, key=np.int64, uses=np.int32)
+_SUMS = Entries(digest=np.int64, total=np.int64, words=np.int64)
+_TEXT_ROWS = f"{_KEY_USES.schema}, total binary, words binary, kind int"
 
 
 class TextWeights:
     """Stores the ``parts`` (key, uses, weight) and broadcasts the ``max_common`` most used rows.
 
     That takes the hot keys out of the shuffle that joins all others. It changes no result.
+    The weights are dealt into that shuffle's buckets once, however many sets of texts are weighed.
     """
 
     def __init__(self, parts: Iterable[DataFrame], tables: Workspace, max_common: int) -> None:
         scaled = F.rint(F.col("weight") * _SCALE).cast("int")
         weights = (part.withColumn("weight", scaled) for part in parts)
         ordered = (part.coalesce(tables.tasks).sortWithinPartitions("key") for part in weights)
-        self._table = tables.store_parts(ordered, "weights", **_AS_DIFFERENCES)
-        self._tasks = tables.tasks
-        common, self._size = _most_used(self._table, max_common)
+        with tables.temporary() as undealt:
+            rows = undealt.store_parts(ordered, "weights", **_AS_DIFFERENCES)
+            common, size = _most_used(rows, max_common)
+            self._buckets = bucket_count(rows.sparkSession, size)
+            self._table = _store_dealt(rows, self._buckets, tables)
         self._common = self._table.sparkSession.sparkContext.broadcast(common)
-        self.all_broadcast = len(common) == self._size
+        self.all_broadcast = len(common) == size
 
     def means(self, texts: DataFrame) -> DataFrame:
         """The ``mean`` per word for each ``digest`` of a ``text``; null if it has no words."""
-        common, buckets = self._common, bucket_count(texts.sparkSession, self._size)
+        common, buckets = self._common, self._buckets
 
         def deal_texts(batch_texts: pa.Array, batch: pa.RecordBatch) -> dict:
             return _deal_texts(common.value, buckets, batch_texts, batch["digest"].to_numpy())
 
         uses = map_texts(texts.select("digest", "text"), deal_texts, _TEXT_ROWS)
-        weights = self._table.where("weight != 0").select("key", "weight").coalesce(self._tasks)
-        weights = weights.mapInArrow(partial(deal_batches, "key", buckets), _WEIGHT_ROWS)
-        weights = weights.withColumn("kind", F.lit(_WEIGHTS))
+        weights = self._table.withColumn("kind", F.lit(_WEIGHTS))
         both = uses.unionByName(weights, allowMissingColumns=True)
         ordered = both.repartition("bucket").sortWithinPartitions("bucket", "kind")
-        shares = ordered.mapInArrow(partial(_deal_sums, buckets), _SUM_ROWS)
+        shares = ordered.mapInArrow(partial(_deal_sums, buckets), _SUMS.schema)
         sums = shares.groupBy("bucket").applyInArrow(_add_up, "digest long, total long, words long")
         return sums.select("digest", (F.try_divide("total", "words") / _SCALE).alias("mean"))
 
@@ -86,13 +88,40 @@ def _most_used(weights: DataFrame, limit: int) -> tuple[pd.Series, int]:
     return common.to_pandas().groupby("key")["weight"].sum(), sum(bands["count"].to_pylist())
 
 
+def _store_dealt(weights: DataFrame, buckets: int, tables: Workspace) -> DataFrame:
+    """Store the keys and weights as packed arrays, in a few rows for each bucket."""
+    prepare_workers(weights.sparkSession)
+    rows = weights.where("weight != 0").select("key", "weight").coalesce(tables.tasks)
+    dealt = rows.mapInArrow(partial(_deal_weights, buckets), _KEY_WEIGHTS.schema)
+    return tables.store_parts([dealt], "weights", **_SMALL_ROW_GROUPS).coalesce(tables.tasks)
+
+
+def _deal_weights(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_transposed, _KEY_WEIGHTS.deal_batches("key", buckets, batches))
+
+
+def _transposed(rows: pa.RecordBatch, back: bool = False) -> pa.RecordBatch:
+    """Dealt weights with the first bytes of all numbers first, then their second bytes, and so on.
+
+    Sorted keys and small weights repeat their high bytes, which compress only when side by side.
+    """
+    columns = {"bucket": rows["bucket"]}
+    for name, dtype in _KEY_WEIGHTS.types.items():
+        shape = (dtype.itemsize, -1) if back else (-1, dtype.itemsize)
+        cells = (np.frombuffer(cell.as_buffer(), np.uint8).reshape(shape) for cell in rows[name])
+        columns[name] = pa.array([cell.T.tobytes() for cell in cells], pa.binary())
+    return pa.record_batch(columns)
+
+
 def _deal_texts(common: pd.Series, buckets: int, texts: pa.Array, digests: np.ndarray) -> dict:
     """A text's own totals pass through the shuffle under its digest, which spreads them."""
     totals, lengths, rare = _tally(common, texts)
     owners, keys, uses = (rare[name].to_numpy() for name in ("owner", "key", "count_all"))
+    used = {"digest": digests[owners], "key": keys, "uses": uses}
+    known = {"digest": digests, "total": totals, "words": lengths}
     dealt = {
-        _USES: deal(keys, buckets, {"digest": digests[owners], "key": keys, "uses": uses}),
-        _TOTALS: deal(digests, buckets, {"digest": digests, "total": totals, "words": lengths}),
+        _USES: _KEY_USES.deal(keys, buckets, used),
+        _TOTALS: _SUMS.deal(digests, buckets, known),
     }
     kinds = np.repeat(list(dealt), [len(rows["bucket"]) for rows in dealt.values()])
     both = pa.concat_tables(map(pa.table, dealt.values()), promote_options="default")
@@ -100,14 +129,14 @@ def _deal_texts(common: pd.Series, buckets: int, texts: pa.Array, digests: np.nd
 
 
 def _deal_sums(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return deal_batches("digest", buckets, _weigh(batches))
+    return _SUMS.deal_batches("digest", buckets, _weigh(batches))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sums of a bucket's texts, holding one row per text from batch to batch."""
     held = []
     for batch in batches:
-        held = [sum_by(pa.concat_tables([*held, entries_of(batch, *_SUMS)]), "digest")]
+        held = [sum_by(pa.concat_tables([*held, _SUMS.unpack(batch)]), "digest")]
     for sums in held:
         yield from sums.to_batches()
 
@@ -119,11 +148,11 @@ def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs:
             kind = run["kind"][0].as_py()
             if kind == _WEIGHTS:
-                weights.append(entries_of(run, "key", "weight"))
+                weights.append(_KEY_WEIGHTS.unpack(_transposed(run, back=True)))
             elif kind == _TOTALS:
-                yield from sum_by(entries_of(run, *_SUMS), "digest").to_batches()
+                yield from sum_by(_SUMS.unpack(run), "digest").to_batches()
             elif weights:
-                yield _sums(entries_of(run, "digest", "key", "uses"), pa.concat_tables(weights))
+                yield _sums(_KEY_USES.unpack(run), pa.concat_tables(weights))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,8 @@ The score is the difference of the two log-likelihoods per word, put through a l
 fit that curve, each half of the training texts is scored by models that counted the other half.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -24,7 +25,7 @@ from shelfcast.llm.intermediates import (
 from shelfcast.llm.joins import Sieve, join_few, join_totals
 from shelfcast.llm.kneser_ney import count_words, fit_bigram_models
 from shelfcast.llm.text_weights import TextWeights
-from shelfcast.llm.vocabulary import CLASSES, USES, count_terms
+from shelfcast.llm.vocabulary import CLASSES, USES, count_terms, mark_copies
 from shelfcast.llm.workers import text_of
 from shelfcast.operators.reshape import union_all
 from shelfcast.sources.scratch import materialize
@@ -78,13 +79,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_common: int = 250_000)
     def fit(halves: tuple, steps: Sequence[Part], wanted: Column, home: Workspace) -> TextWeights:
         stored = [each.withColumns(selections[halves]) for each in counts]
 
-        def weights(part: Part) -> DataFrame:
-            own = stored[part.number % len(stored)].where(part.holds(F.col("previous")))
-            return models.narrowed(part, own, wanted).weights()
+        def weights() -> Iterator[DataFrame]:
+            for number, rows in enumerate(stored):
+                for part in steps[number :: len(stored)]:
+                    own = rows.where(part.holds(F.col("previous")))
+                    yield models.narrowed(part, own, wanted).weights()
+                # The lasting model is fitted last, so its weights can take the room of the counts.
+                if home is lasting:
+                    leases[number].close()
 
         with tables.temporary() as levels:
             models = fit_bigram_models(union_all(stored), levels, words[halves])
-            return TextWeights(map(weights, steps), home, max_common)
+            return TextWeights(weights(), home, max_common)
+
+    def count(part: Part) -> DataFrame:
+        home = leases[part.number].enter_context(tables.temporary())
+        return home.store(count_terms(examples, text_bytes, part), "bigrams")
 
     def scored_by_other(half: int) -> DataFrame:
         occurs = sum(F.col(f"{name}_{half}") for name in USES) > 0
@@ -92,12 +102,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_common: int = 250_000)
             other = fit((1 - half,), double_parts, occurs, home)
             return tables.store(other.means(examples.where(F.col("half") == half)), "ratios")
 
-    with short_lived_shuffles(spark), lasting.temporary() as tables:
+    with short_lived_shuffles(spark), lasting.temporary() as tables, ExitStack() as leased:
         with tables.temporary() as texts:
-            examples = texts.store(_examples(docs, labels, texts), "examples")
-            text_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+            with texts.temporary() as unmarked:
+                examples = unmarked.store(_examples(docs, labels, unmarked), "examples")
+                text_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+                examples = texts.store(mark_copies(examples, text_bytes, unmarked), "marked")
             parts, double_parts = _parts(text_bytes)
-            counts = count_terms(examples, text_bytes, tables, double_parts)
+            leases = [leased.enter_context(ExitStack()) for _ in double_parts]
+            counts = [count(part) for part in double_parts]
             words = count_words(union_all(counts), list(selections.values()), tables)
             words = dict(zip(selections, words))
             jobs = [partial(scored_by_other, half) for half in (0, 1)]
@@ -137,7 +150,8 @@ def _broadcast_score(model: ToxicityModel) -> Column:
 
 
 def _digest() -> Column:
-    return F.xxhash64(text_of())
+    """What joins a score to its text. Repairing the text's bytes would cost more than the hash."""
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def _spare_name() -> str:
@@ -147,7 +161,7 @@ def _spare_name() -> str:
 def _examples(docs: DataFrame, labels: DataFrame, tables: Intermediates) -> DataFrame:
     """Each labelled ``text`` once, with its digest, label and half. Only those are shuffled."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    digests = docs.select("doc_id", _digest().alias("digest")).join(labels, "doc_id")
+    digests = docs.select("doc_id", F.xxhash64(text_of()).alias("digest")).join(labels, "doc_id")
     chosen = digests.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.max("toxic").alias("label")
     )

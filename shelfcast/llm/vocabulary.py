@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import HASH_STEP, hash_strings, mix, offsets_of, spread
-from shelfcast.llm.buckets import bucket_count, deal, entries_of, sum_by
+from shelfcast.llm.buckets import Entries, bucket_count, sum_by
 from shelfcast.llm.intermediates import Part, Workspace
 from shelfcast.llm.words import bare_words
 from shelfcast.llm.workers import map_texts
@@ -29,6 +29,9 @@ PASSAGE_BIGRAMS = 32
 BYTES_PER_WORD = 4
 # A bigram's key has its first word's hash rotated by this many bits, so the order of words counts.
 _ROTATION = 31
+_PASSAGES = Entries(passage=np.int64, digest=np.int64, place=np.int32)
+# A count is at most the number of texts in one slice.
+_TALLIES = Entries(term=np.int64, partner=np.int64, is_word=bool, **dict.fromkeys(COUNTS, np.int16))
 
 
 class Chain(NamedTuple):
@@ -66,49 +69,33 @@ def bigram_key() -> Column:
     return F.bitwise_not(high.bitwiseOR(low).bitwiseXOR(F.col("term")))
 
 
-def count_terms(
-    examples: DataFrame, text_bytes: int, tables: Workspace, parts: Sequence[Part]
-) -> list[DataFrame]:
-    """For each part, how many ``examples`` (digest, text, label, half) hold a word or bigram.
+def mark_copies(examples: DataFrame, text_bytes: int, tables: Workspace) -> DataFrame:
+    """Add ``copied``: where the passages start that another text of the same class counts.
+
+    No counts take up the disks yet, so this shuffle has room without being done in parts.
+    """
+    buckets = bucket_count(examples.sparkSession, text_bytes / BYTES_PER_WORD)
+    passages = map_texts(examples, partial(_passages, buckets), _PASSAGES.schema).groupBy("bucket")
+    places = tables.store(passages.applyInArrow(_copies, "digest long, place int"), "copies")
+    copied = places.groupBy("digest").agg(F.collect_list("place").alias("copied"))
+    return examples.join(copied.hint("merge"), "digest", "left")
+
+
+def count_terms(examples: DataFrame, text_bytes: int, part: Part) -> DataFrame:
+    """How many ``examples`` (text, label, half, copied) hold each word and bigram of the part.
 
     The counts are the columns ``COUNTS``, by kind of use and half. All rows have a ``term``; a
     word's also has its ``stem``, and a bigram's its ``previous``, which decides its part. A passage
     that texts of one class share counts for that class in only one of them.
     """
-    buckets = bucket_count(examples.sparkSession, text_bytes / BYTES_PER_WORD / len(parts))
-    dealt = "bucket int, term array<long>, partner array<long>, is_word array<boolean>"
-    dealt += "".join(f", {name} array<short>" for name in COUNTS)
-    summed = "term long, partner long, is_word boolean"
+    buckets = bucket_count(examples.sparkSession, text_bytes / BYTES_PER_WORD / part.parts)
+    summed = "term long, previous long, stem long"
     summed += "".join(f", {name} long" for name in COUNTS)
-    is_word, partner = F.col("is_word"), F.col("partner")
-    partners = F.when(~is_word, partner).alias("previous"), F.when(is_word, partner).alias("stem")
-
-    def count(part: Part) -> DataFrame:
-        uses = map_texts(marked, partial(_uses, part, buckets), dealt)
-        counts = tables.store(uses.groupBy("bucket").applyInArrow(_sum_uses, summed), "bigrams")
-        return counts.select("term", *partners, *COUNTS)
-
-    with tables.temporary() as passages:
-        copied = _copied_places(examples, buckets, passages, parts)
-        marked = passages.store(examples.join(copied.hint("merge"), "digest", "left"), "marked")
-        return [count(part) for part in parts]
-
-
-def _copied_places(
-    examples: DataFrame, buckets: int, tables: Workspace, parts: Sequence[Part]
-) -> DataFrame:
-    """For each ``digest``, where the passages start that another text of its class counts."""
-    schema = "bucket int, passage array<long>, digest array<long>, place array<int>"
-
-    def copies(part: Part) -> DataFrame:
-        passages = map_texts(examples, partial(_passages, part, buckets), schema)
-        return passages.groupBy("bucket").applyInArrow(_copies, "digest long, place int")
-
-    places = tables.store_parts(map(copies, parts), "copies")
-    return places.groupBy("digest").agg(F.collect_list("place").alias("copied"))
+    uses = map_texts(examples, partial(_uses, part, buckets), _TALLIES.schema)
+    return uses.groupBy("bucket").applyInArrow(_sum_uses, summed)
 
 
-def _passages(part: Part, buckets: int, texts: pa.Array, batch: pa.RecordBatch) -> dict:
+def _passages(buckets: int, texts: pa.Array, batch: pa.RecordBatch) -> dict:
     chain = read_chain(texts)
     lengths = np.bincount(chain.owners, minlength=len(texts))
     owners, places = spread(lengths)
@@ -119,9 +106,10 @@ def _passages(part: Part, buckets: int, texts: pa.Array, batch: pa.RecordBatch)
         hashes = mix(hashes + HASH_STEP) + np.roll(hashes, -step)
         covered += step
     hashes = hashes.view(np.int64)
-    held = np.flatnonzero((places + PASSAGE_BIGRAMS <= lengths[owners]) & part.holds(hashes))
+    held = np.flatnonzero(places + PASSAGE_BIGRAMS <= lengths[owners])
     hashes, digests = hashes[held], batch["digest"].to_numpy()[owners[held]]
-    return deal(hashes, buckets, {"passage": hashes, "digest": digests, "place": places[held]})
+    columns = {"passage": hashes, "digest": digests, "place": places[held]}
+    return _PASSAGES.deal(hashes, buckets, columns)
 
 
 def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +119,7 @@ def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     held = []
     for batch in batches:
-        found = pa.concat_tables([*held, entries_of(batch, "passage", "digest", "place")])
+        found = pa.concat_tables([*held, _PASSAGES.unpack(batch)])
         codes = pc.dictionary_encode(found["passage"].combine_chunks()).indices.to_numpy()
         digests, lowest = found["digest"].to_numpy(), np.full(len(found), np.iinfo(np.int64).max)
         np.minimum.at(lowest, codes, digests)
@@ -169,10 +157,15 @@ def _uses(part: Part, buckets: int, texts: pa.Array, batch: pa.RecordBatch) -> d
     places, is_word = places[some_use], some_use < len(words)
     partners = np.where(is_word, chain.distinct_stems[chain.codes[places]], chain.previous[places])
     columns = {"term": chain.terms[places], "partner": partners, "is_word": is_word}
-    return deal(keys.dictionary.to_numpy(), buckets, columns | dict(zip(COUNTS, counts)))
+    return _TALLIES.deal(keys.dictionary.to_numpy(), buckets, columns | dict(zip(COUNTS, counts)))
 
 
 def _sum_uses(bucket: pa.Table) -> pa.Table:
     """Add up the counts of a bucket. In the order of their terms, they take less room."""
     key = "term", "partner", "is_word"
-    return sum_by(entries_of(bucket, *key, *COUNTS), *key).sort_by("term")
+    sums = sum_by(_TALLIES.unpack(bucket), *key).sort_by("term")
+    term, partner, is_word = (sums[name] for name in key)
+    # As expressions over ``partner``, these would keep two readers from sharing a shuffle.
+    previous, stem = pc.if_else(is_word, None, partner), pc.if_else(is_word, partner, None)
+    columns = {"term": term, "previous": previous, "stem": stem}
+    return pa.table(columns | {name: sums[name] for name in COUNTS})

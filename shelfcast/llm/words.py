@@ -6,12 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.arrays import binaries, raw_bytes
+from shelfcast.llm.arrays import binaries, offsets_of, raw_bytes
 
 _NOT_IN_WORD = r"[^\p{L}\p{M}\p{N}]+"
 _WITHOUT_PUNCTUATION = bytes(
     byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 )
+# White space beyond ASCII, of which the ideographic space is the last.
+_WIDE_SPACES = [chr(code).encode() for code in range(128, ord("\u3000") + 1) if chr(code).isspace()]
 
 
 class Words(NamedTuple):
@@ -35,10 +37,35 @@ def spaced_words(texts: pa.Array) -> Words:
 def bare_words(texts: pa.Array) -> Words:
     """Lower-cased words without punctuation. Its ASCII characters also separate words."""
     data, offsets = raw_bytes(texts)
-    data = np.frombuffer(data.tobytes().translate(_WITHOUT_PUNCTUATION), np.uint8)
-    words = spaced_words(binaries(data, offsets).view(pa.string()))
-    beyond_ascii = pc.invert(pc.string_is_ascii(words.distinct))
-    stripped = pc.replace_substring_regex(words.distinct.filter(beyond_ascii), _NOT_IN_WORD, "")
-    bare = pc.replace_with_mask(words.distinct, beyond_ascii, stripped)
-    filled = pc.binary_length(bare).to_numpy()[words.codes] > 0
-    return Words(bare, words.codes[filled], words.owners[filled])
+    data = np.frombuffer(bytearray(data).translate(_WITHOUT_PUNCTUATION), np.uint8)
+    _blank_wide_spaces(data)
+    words, owners = _split_at_blanks(data, offsets)
+    encoded = pc.dictionary_encode(words)
+    distinct, codes = pc.utf8_lower(encoded.dictionary), encoded.indices.to_numpy()
+    beyond_ascii = pc.invert(pc.string_is_ascii(distinct))
+    stripped = pc.replace_substring_regex(distinct.filter(beyond_ascii), _NOT_IN_WORD, "")
+    bare = pc.replace_with_mask(distinct, beyond_ascii, stripped)
+    filled = (pc.binary_length(bare).to_numpy() > 0)[codes]
+    return Words(bare, codes[filled], owners[filled])
+
+
+def _blank_wide_spaces(data: np.ndarray) -> None:
+    """Overwrite the white space of several bytes, so that splitting needn't decode characters."""
+    leads = np.flatnonzero(data >= 0xC0)
+    leads = leads[np.isin(data[leads], list({space[0] for space in _WIDE_SPACES}), kind="sort")]
+    for space in _WIDE_SPACES:
+        starts = leads
+        for place, byte in enumerate(space):
+            starts = starts[data[starts + place] == byte]
+        data[starts[:, None] + np.arange(len(space))] = ord(" ")
+
+
+def _split_at_blanks(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The stretches between blanks and the ends of texts, and the text that each belongs to."""
+    filled = np.concatenate([[False], data != ord(" "), [False]])
+    opens, closes = filled[1:] > filled[:-1], filled[1:] < filled[:-1]
+    opens[offsets], closes[offsets] = filled[offsets + 1], filled[offsets]
+    starts = np.flatnonzero(opens)
+    letters = np.frombuffer(data.tobytes().translate(None, b" "), np.uint8)
+    words = binaries(letters, offsets_of(np.flatnonzero(closes) - starts)).view(pa.string())
+    return words, np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))

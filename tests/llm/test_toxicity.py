@@ -1,6 +1,7 @@
 """The Kneser-Ney models against their formula, and the classifier on held-out texts."""
 
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,9 @@ from shelfcast.llm.kneser_ney import DISCOUNT, PRIOR_TEXTS, fit_bigram_models
 from shelfcast.llm.text_weights import TextWeights
 from shelfcast.llm.toxicity import fit_toxicity, with_toxicity, without_toxic
 from shelfcast.llm.vocabulary import bigram_key, read_chain
+from shelfcast.llm.words import bare_words
 from shelfcast.sources.scratch import shared_root
+from shelfcast.sources.writers import parquet_writer
 from tests.llm.corpus import text, toxic_text
 
 LABELS = "doc_id long, toxic int"
@@ -145,6 +148,15 @@ def test_spark_and_its_workers_give_a_bigram_the_same_key(table):
     assert len({*chain.bigrams, *chain.terms}) == 8 + 5
 
 
+def test_words_end_at_any_white_space_and_with_their_text():
+    spaces = [chr(code) for code in range(0x110000) if chr(code).isspace()]
+    texts = ["skipped", "ab", "", "Cd", " … ", *(f"É{space}x’Y{space}" for space in spaces)]
+    words = bare_words(pa.array(texts)[1:])
+    found = list(zip(words.owners.tolist(), words.distinct.take(words.codes).to_pylist()))
+    spaced = [(4 + n, word) for n in range(len(spaces)) for word in ("é", "xy")]
+    assert found == [(0, "ab"), (2, "cd"), *spaced]
+
+
 def test_a_rare_key_takes_little_more_than_its_eight_bytes_in_shuffles(table, setting, work_of):
     # Made up for the test: no word occurs twice, and each weighs 1.
     texts = [" ".join(f"w{n}x{place}" for place in range(2000)) for n in range(40)]
@@ -181,6 +193,37 @@ def test_a_fit_leaves_only_its_weights_behind(spark, table):
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == cleanup
 
 
+def test_a_fit_removes_each_large_table_after_its_last_use(spark, table, monkeypatch):
+    docs, labels = table([r[:2] for r in EXAMPLES]), table([r[::2] for r in EXAMPLES], LABELS)
+    scratch, on_disk = Path(shared_root(spark)), []
+    before = set(scratch.rglob("_SUCCESS"))
+
+    def watched(rows):
+        written = set(scratch.rglob("_SUCCESS")) - before
+        on_disk.append(Counter(path.parent.name.split("-")[0] for path in written))
+        return parquet_writer(rows)
+
+    monkeypatch.setattr("shelfcast.llm.toxicity.BYTES_PER_PART", 100)
+    monkeypatch.setattr("shelfcast.llm.intermediates.parquet_writer", watched)
+    fit_toxicity(docs, labels)
+    assert max(held["examples"] + held["marked"] for held in on_disk) == 1
+    last_writes = [(held["weights"], held["bigrams"]) for held in on_disk[-5:]]
+    assert last_writes == [(0, 2), (1, 2), (2, 1), (3, 1), (4, 0)]
+
+
+def test_weights_are_stored_in_a_few_rows_per_bucket(spark, table):
+    # Made up for the test: no word occurs twice, and all words of a text weigh the same.
+    texts = [" ".join(f"w{n}x{place}" for place in range(2000)) for n in range(10)]
+    chain = read_chain(pa.array(texts))
+    rows = [(int(term), 1, float(n - 4.5)) for term, n in zip(chain.terms, chain.owners)]
+    docs, scratch = table(enumerate(texts), "digest long, text string"), Path(shared_root(spark))
+    before = set(scratch.rglob("_SUCCESS"))
+    stored = TextWeights([table(rows, "key long, uses long, weight double")], Workspace(docs), 0)
+    (written,) = set(scratch.rglob("_SUCCESS")) - before
+    assert spark.read.parquet(str(written.parent)).count() < len(rows) / 20
+    assert dict(stored.means(docs).collect()) == {n: n - 4.5 for n in range(10)}
+
+
 def test_unseen_texts_of_any_length_are_told_apart(table, model):
     texts = [make(1000 + n, n) for n in (20, 100, 300_000) for make in (text, toxic_text)]
     scored = sorted(with_toxicity(table(enumerate(texts)), model).drop("text").collect())
