@@ -40,7 +40,7 @@ class Entries:
         rows = {"bucket": np.flatnonzero(sizes)}
         offsets = offsets_of(sizes[rows["bucket"]])
         for name, dtype in self.types.items():
-            values = columns[name].astype(dtype, copy=False)[order]
+            values = columns[name].astype(dtype, copy=False).take(order)
             rows[name] = binaries(values.view(np.uint8), offsets * dtype.itemsize)
         return rows
 

@@ -7,7 +7,6 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from shelfcast.llm.arrays import offsets_of
 from shelfcast.llm.buckets import Entries, bucket_count, sum_by
 from shelfcast.llm.intermediates import Workspace
 from shelfcast.llm.vocabulary import read_chain
-from shelfcast.llm.workers import map_texts, prepare_workers, text_udf
+from shelfcast.llm.workers import map_texts, narrow_batches, text_udf
 
 # Weights are stored as whole multiples of 1 / _SCALE, so no sum depends on the order of its rows.
 _SCALE = 1 << 24
@@ -73,7 +72,7 @@ class TextWeights:
         common = self._common
 
         def mean(texts: pa.Array) -> pa.Array:
-            totals, lengths, _ = _tally(common.value, texts)
+            totals, lengths, *_ = _tally(common.value, texts)
             return pa.array(totals / np.maximum(lengths, 1) / _SCALE, mask=lengths == 0)
 
         return text_udf(self._table.sparkSession, mean, "double")(text)
@@ -90,10 +89,10 @@ def _most_used(weights: DataFrame, limit: int) -> tuple[pd.Series, int]:
 
 def _store_dealt(weights: DataFrame, buckets: int, tables: Workspace) -> DataFrame:
     """Store the keys and weights as packed arrays, in a few rows for each bucket."""
-    prepare_workers(weights.sparkSession)
     rows = weights.where("weight != 0").select("key", "weight").coalesce(tables.tasks)
-    dealt = rows.mapInArrow(partial(_deal_weights, buckets), _KEY_WEIGHTS.schema)
-    return tables.store_parts([dealt], "weights", **_SMALL_ROW_GROUPS).coalesce(tables.tasks)
+    with narrow_batches(weights.sparkSession):
+        dealt = rows.mapInArrow(partial(_deal_weights, buckets), _KEY_WEIGHTS.schema)
+        return tables.store_parts([dealt], "weights", **_SMALL_ROW_GROUPS).coalesce(tables.tasks)
 
 
 def _deal_weights(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +114,8 @@ def _transposed(rows: pa.RecordBatch, back: bool = False) -> pa.RecordBatch:
 
 def _deal_texts(common: pd.Series, buckets: int, texts: pa.Array, digests: np.ndarray) -> dict:
     """A text's own totals pass through the shuffle under its digest, which spreads them."""
-    totals, lengths, rare = _tally(common, texts)
-    owners, keys, uses = (rare[name].to_numpy() for name in ("owner", "key", "count_all"))
+    totals, lengths, *rare = _tally(common, texts)
+    owners, keys, uses = _counted(*rare)
     used = {"digest": digests[owners], "key": keys, "uses": uses}
     known = {"digest": digests, "total": totals, "words": lengths}
     dealt = {
@@ -144,15 +143,15 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What each bucket adds to each text. Its weights are held, and its uses stream past them."""
     for _, runs in groupby(_runs(batches), lambda run: run["bucket"][0].as_py()):
-        weights = []
-        for run in runs:
-            kind = run["kind"][0].as_py()
+        weights = None
+        for kind, alike in groupby(runs, lambda run: run["kind"][0].as_py()):
             if kind == _WEIGHTS:
-                weights.append(_KEY_WEIGHTS.unpack(_transposed(run, back=True)))
+                weights = _by_key([_transposed(run, back=True) for run in alike])
             elif kind == _TOTALS:
-                yield from sum_by(_SUMS.unpack(run), "digest").to_batches()
-            elif weights:
-                yield _sums(_KEY_USES.unpack(run), pa.concat_tables(weights))
+                for run in alike:
+                    yield from sum_by(_SUMS.unpack(run), "digest").to_batches()
+            elif weights is not None:
+                yield from (_sums(_KEY_USES.unpack(run), weights) for run in alike)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,26 +164,61 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield run
 
 
-def _sums(uses: pa.Table, weights: pa.Table) -> pa.RecordBatch:
-    found = weights["weight"].take(pc.index_in(uses["key"], value_set=weights["key"]))
-    amounts = pc.multiply(found.cast(pa.int64()), uses["uses"])
-    sums = sum_by(pa.table({"digest": uses["digest"], "total": amounts}).drop_null(), "digest")
+def _by_key(rows: list[pa.RecordBatch]) -> pd.Series:
+    """A bucket's weights, whose keys are hashed once for all batches of its uses."""
+    entries = _KEY_WEIGHTS.unpack(pa.Table.from_batches(rows))
+    weights = pd.Series(entries["weight"].to_numpy(), entries["key"].to_numpy())
+    return weights if weights.index.is_unique else weights.groupby(level=0).sum()
+
+
+def _sums(uses: pa.Table, weights: pd.Series) -> pa.RecordBatch:
+    digests, keys, counts = (uses[name].to_numpy() for name in _KEY_USES.types)
+    places = weights.index.get_indexer(keys)
+    amounts = np.multiply(weights.to_numpy()[places], counts * (places >= 0), dtype=np.int64)
+    starts = _run_starts(digests)
+    totals = np.add.reduceat(amounts, starts)
+    runs = pa.table({"digest": digests[starts], "total": totals}).filter(totals != 0)
+    sums = sum_by(runs, "digest")
     digests, totals = (sums[name].to_numpy() for name in ("digest", "total"))
     return pa.record_batch({"digest": digests, "total": totals, "words": np.zeros_like(totals)})
 
 
-def _tally(common: pd.Series, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Table]:
-    """Each text's sum of common weights, its length, and the counts of its other keys."""
+def _tally(common: pd.Series, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Each text's sum of common weights and length, and the text and key of every other use."""
     chain = read_chain(texts)
     weights = np.append(common.to_numpy(np.int64), 0)
-    sums, rare = np.zeros(len(chain.owners), np.int64), []
-    levels = (chain.distinct_stems, chain.codes), (chain.distinct_terms, chain.codes)
-    for keys, codes in (*levels, (chain.bigrams, np.arange(len(sums)))):
-        places = common.index.get_indexer(keys)
-        sums += weights[places][codes]
-        missed = np.flatnonzero((places < 0)[codes])
-        rare.append(pa.table({"owner": chain.owners[missed], "key": keys[codes[missed]]}))
-    groups = pa.concat_tables(rare).group_by(["owner", "key"], use_threads=False)
-    lengths = np.bincount(chain.owners, minlength=len(texts))
+    levels = chain.distinct_stems, chain.distinct_terms, chain.bigrams
+    stems, terms, bigrams = map(common.index.get_indexer, levels)
+    sums = (weights[stems] + weights[terms]).take(chain.codes) + weights[bigrams]
+    lengths = np.diff(np.searchsorted(chain.owners, np.arange(len(texts) + 1)))
     totals = np.diff(offsets_of(sums)[offsets_of(lengths)])
-    return totals, lengths, groups.aggregate([([], "count_all")])
+
+    is_rare = (stems < 0).take(chain.codes), (terms < 0).take(chain.codes), bigrams < 0
+    stems, terms, bigrams = map(np.flatnonzero, is_rare)
+    keys = chain.distinct_stems[chain.codes[stems]], chain.terms[terms], chain.bigrams[bigrams]
+    owners = chain.owners[np.concatenate([stems, terms, bigrams])]
+    return totals, lengths, owners, np.concatenate(keys)
+
+
+def _counted(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts in order, their keys, and the numbers of uses.
+
+    Sorting numbers is far quicker than hashing pairs, so a use is sorted as its text, the high bits
+    of its key and its place. Keys that tie in those bits may be listed in several shares.
+    """
+    place_bits, owner_bits = len(keys).bit_length(), int(owners.max(initial=1)).bit_length()
+    packed = keys.view(np.uint64) >> np.uint64(owner_bits + place_bits) << np.uint64(place_bits)
+    packed |= owners.astype(np.uint64) << np.uint64(64 - owner_bits)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64) & ((1 << place_bits) - 1)
+    owners, keys = owners[order], keys[order]
+    starts = _run_starts(owners, keys)
+    return owners[starts], keys[starts], np.diff(starts, append=len(keys))
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first row, and every row that differs from the one before it."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(differs)

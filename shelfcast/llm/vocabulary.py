@@ -55,7 +55,7 @@ def read_chain(texts: pa.Array) -> Chain:
     distinct = hash_strings(words.distinct)
     prefixes = pc.dictionary_encode(pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS))
     stems = mix(hash_strings(prefixes.dictionary))[prefixes.indices.to_numpy()]
-    terms = distinct[words.codes]
+    terms = distinct.take(words.codes)
     previous = np.roll(terms, 1)
     previous[np.diff(words.owners, prepend=-1) != 0] = START
     rotated = previous << np.uint64(_ROTATION) | previous >> np.uint64(64 - _ROTATION)

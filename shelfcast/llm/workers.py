@@ -2,8 +2,10 @@
 
 import io
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 from zipfile import ZipFile
 
@@ -23,6 +25,8 @@ from shelfcast.sources.scratch import scratch_folder
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ANY_BYTES = 2**31 - 1
+_LIFTING_LIMIT = Lock()
 
 
 def text_of(name: str = "text") -> Column:
@@ -76,6 +80,22 @@ def prepare_workers(spark: SparkSession) -> None:
     _ship(spark.sparkContext.applicationId)
 
 
+@contextmanager
+def narrow_batches(spark: SparkSession) -> Iterator[None]:
+    """In the block, Arrow batches are limited by rows alone, which suits rows of a few numbers.
+
+    Under a limit in bytes, Spark measures the batch after every row, at more cost than copying it.
+    """
+    with _LIFTING_LIMIT:
+        prepare_workers(spark)
+        before = spark.conf.get(BATCH_BYTES_SETTING)
+        spark.conf.set(BATCH_BYTES_SETTING, _ANY_BYTES)
+        try:
+            yield
+        finally:
+            spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
 @lru_cache(maxsize=1)
 def _ship(application: str) -> None:
     package = Path(shelfcast.__file__).parent

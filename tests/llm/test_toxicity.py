@@ -15,6 +15,7 @@ from shelfcast.llm.text_weights import TextWeights
 from shelfcast.llm.toxicity import fit_toxicity, with_toxicity, without_toxic
 from shelfcast.llm.vocabulary import bigram_key, read_chain
 from shelfcast.llm.words import bare_words
+from shelfcast.llm.workers import BATCH_BYTES_SETTING, prepare_workers
 from shelfcast.sources.scratch import shared_root
 from shelfcast.sources.writers import parquet_writer
 from tests.llm.corpus import text, toxic_text
@@ -224,6 +225,34 @@ def test_weights_are_stored_in_a_few_rows_per_bucket(spark, table):
     assert dict(stored.means(docs).collect()) == {n: n - 4.5 for n in range(10)}
 
 
+def test_weights_reach_python_without_a_limit_in_bytes_but_texts_keep_it(spark, table, monkeypatch):
+    prepare_workers(spark)
+    for_texts, limits = spark.conf.get(BATCH_BYTES_SETTING), []
+
+    def watched(rows):
+        limits.append(spark.conf.get(BATCH_BYTES_SETTING))
+        return parquet_writer(rows)
+
+    monkeypatch.setattr("shelfcast.llm.intermediates.parquet_writer", watched)
+    weights = table([(1, 1, 1.0)], "key long, uses long, weight double")
+    TextWeights([weights], Workspace(weights), 0)
+    assert limits == [for_texts, str(2**31 - 1)]
+    assert spark.conf.get(BATCH_BYTES_SETTING) == for_texts
+
+
+@pytest.mark.parametrize("max_common", [0, 100])
+def test_repeated_keys_and_uses_add_up_across_batches(table, setting, max_common):
+    texts = ["a b a b a c", "c", "b b b b", "unheard of", ""] * 3
+    chain = read_chain(pa.array(["a b"]))
+    (a, b), a_b = chain.terms.tolist(), int(chain.bigrams[1])
+    rows = [(a, 1, 1.0), (a, 1, 2.0), (b, 1, 90.0), (a_b, 1, -4.5)]
+    docs = table(enumerate(texts), "digest long, text string")
+    weights = table(rows, "key long, uses long, weight double")
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+        means = TextWeights([weights], Workspace(docs), max_common).means(docs).collect()
+    assert dict(means) == dict(enumerate([30, 0, 90, 0, None] * 3))
+
+
 def test_unseen_texts_of_any_length_are_told_apart(table, model):
     texts = [make(1000 + n, n) for n in (20, 100, 300_000) for make in (text, toxic_text)]
     scored = sorted(with_toxicity(table(enumerate(texts)), model).drop("text").collect())
