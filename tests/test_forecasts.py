@@ -1,6 +1,7 @@
 """Models without one right answer: held-out accuracy, no leakage and repeatability."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,12 @@ from pyspark.sql import functions as F
 from shelfcast.domain import CATEGORIES, MAPE_TARGET, SALES_COLUMNS, SALES_KEY
 from shelfcast.forecasting import queries
 from shelfcast.forecasting.demand import run_demand_model
-from shelfcast.forecasting.examples import FEATURE_GROUPS, demand_examples, predicted_sales
+from shelfcast.forecasting.examples import (
+    FEATURE_GROUPS,
+    coming_examples,
+    demand_examples,
+    predicted_sales,
+)
 from shelfcast.forecasting.outlook import demand_outlook
 from shelfcast.forecasting.seasonality import seasonal_clusters
 from shelfcast.forecasting.series import HOLDOUT_START
@@ -17,7 +23,9 @@ from shelfcast.forecasting.stockouts import predict_stockouts
 from shelfcast.forecasting.tuning import CANDIDATES, Candidate, tune_demand_model, winner_path
 from shelfcast.functions.arithmetic import percentage_error
 from shelfcast.models.catalog import Catalog
+from shelfcast.operators.trailing import with_trailing_trimmed_mean
 from shelfcast.sources.pipelines import load_pipeline
+from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.stored import StoredTable
 from tests.compare import assert_rows, assert_same_rows, run_sql, to_pandas
 from tests.tables import column, series
@@ -164,6 +172,27 @@ def test_short_and_invalid_series_are_forecast_but_ended_ones_are_not(spark, tab
     )
 
 
+def test_tuning_and_forecast_share_one_pass_over_the_sales(spark, tables, monkeypatch):
+    levels, folders = Mock(wraps=with_trailing_trimmed_mean), Mock(wraps=scratch_folder)
+    monkeypatch.setattr("shelfcast.forecasting.examples.with_trailing_trimmed_mean", levels)
+    monkeypatch.setattr("shelfcast.sources.scratch.scratch_folder", folders)
+    found = queries.next_month_forecast(spark, tables(retail_sales=series([8.0] * 24, 2023)))
+    assert column(found, "forecast", "category") == pytest.approx([8.0, 1.0])
+    assert levels.call_count == 1
+    assert sum(call.args[1].endswith("examples") for call in folders.call_args_list) == 1
+
+
+def test_past_and_coming_examples_are_the_same_together_as_apart(spark, awkward_dir):
+    tables, is_known = Catalog(spark, awkward_dir), F.col("month") < MARCH
+    sales, indicators = (tables[name].where(is_known) for name in ("retail_sales", "staged_macro"))
+    known = sales, indicators, tables["weather_stats"]
+    together = to_pandas(coming_examples(*known, MARCH, with_past=True))
+    past, coming = together[together.month != MARCH], together[together.month == MARCH]
+    assert len(past) and len(coming)
+    assert_same_rows(past, demand_examples(*known), tolerance=0)
+    assert_same_rows(coming, coming_examples(*known, MARCH), tolerance=0)
+
+
 def test_outlook_is_accurate_and_its_intervals_hold(spark, sample_dir):
     found = to_pandas(queries.demand_outlook(spark, sample_dir))
     assert set(found.category) == {"445", "448"}
